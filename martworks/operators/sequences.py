@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -27,6 +28,10 @@ from martworks.operators.skew import (
 from martworks.session import materialize
 
 START, END = Window.unboundedPreceding, Window.unboundedFollowing
+EXACT_JSON = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
 @dataclass(frozen=True)
@@ -120,18 +125,18 @@ class Sequences:
     _rows: DataFrame
     _key: list[str]
     _order: list[Column]
-    _sliced: bool
+    _hot: HotKeys
 
     def annotate(self, **steps: Step) -> Sequences:
         """Add one column per step."""
-        group = [*self._key, "_slice"] if self._sliced else self._key
+        group = [*self._key, "_slice"] if self._hot else self._key
         window = Window.partitionBy(*group).orderBy(*self._order)
         rows = self._rows.withColumns({name: step.within(window) for name, step in steps.items()})
-        if self._sliced:
+        if self._hot:
             same_slice = all_of(F.col(name).eqNullSafe(F.col("_carried")[name]) for name in group)
             rows = rows.join(F.broadcast(self._carried(steps)), same_slice, "left")
         finished = {
-            name: step.finish(F.col(name), F.col("_carried")[name] if self._sliced else F.lit(None))
+            name: step.finish(F.col(name), F.col("_carried")[name] if self._hot else F.lit(None))
             for name, step in steps.items()
         }
         return replace(self, _rows=rows.withColumns(finished).drop("_carried"))
@@ -147,7 +152,7 @@ class Sequences:
         """One row per slice of a hot key: at most one per cut point and one more per hot key."""
         order = _tuple(self._order)
         summaries = (
-            self._rows.where(F.col("_slice").isNotNull())
+            self._rows.where(self._hot.contains(*self._key))
             .groupBy(*self._key, "_slice")
             .agg(*[step.summary(order).alias(name) for name, step in steps.items()])
         )
@@ -165,31 +170,39 @@ def in_order(rows: DataFrame, key: Names, order: Sequence[ColumnOrName], hot: Ho
     key, order = as_names(key), [as_column(column) for column in order]
     hot = find_hot_keys(rows, key) if hot is None else hot
     if not hot:
-        return Sequences(rows, key, order, _sliced=False)
+        return Sequences(rows, key, order, hot)
 
     cuts = _cut_points(rows, key, order, hot)
-    cut_count, distinct_cuts = cuts.select(F.size("cuts"), F.col("distinct_cuts")).first()
-    if distinct_cuts < cut_count:
+    if cuts.has_repeats:
         # More than a slice of rows tie, and no cut can part them until each has a place of its own.
         order = [*order, F.xxhash64(*rows.columns), F.col("_copy")]
-        rows = materialize(expand_copies(count_copies(rows, "_copy"), "_copy"))
-        cuts = _cut_points(rows, key, order, hot)
-        cut_count = cuts.select(F.size("cuts")).first()[0]
+        numbered = materialize(expand_copies(count_copies(rows.where(hot.contains(*key)), "_copy"), "_copy"))
+        cuts = _cut_points(numbered, key, order, hot)
+        rows = numbered.unionByName(rows.where(~hot.contains(*key)), allowMissingColumns=True)
 
-    sliced = rows.withColumn("_slice", F.when(hot.contains(*key), 0))
-    place, points = _tuple([*key, *order]), cuts.select("cuts").scalar()
-    for bit in reversed(range(cut_count.bit_length())):
-        further = F.col("_slice") + (1 << bit)
-        passed = F.get(points, further - 1) <= place
-        sliced = sliced.withColumn("_slice", F.when(passed, further).otherwise(F.col("_slice")))
-    return Sequences(sliced, key, order, _sliced=True)
+    slice_no = cuts.passed_by(_tuple([*key, *order]))
+    return Sequences(rows.withColumn("_slice", F.when(hot.contains(*key), slice_no)), key, order, hot)
 
 
-def _cut_points(rows: DataFrame, key: list[str], order: list[Column], hot: HotKeys) -> DataFrame:
-    """One row with the sorted places at which slices start, at most ``2 * MAX_SLICES`` of them.
+class _CutPoints(NamedTuple):
+    """The sorted places at which slices start. They are a constant, so every scan and every retry agrees."""
 
-    It is stored so that every scan, and every retried task, cuts at the same points.
-    """
+    places: Column
+    count: int
+    has_repeats: bool
+
+    def passed_by(self, place: Column) -> Column:
+        """Binary search: how many cut points lie at or before ``place``."""
+
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(F.get(self.places, passed + step - 1) <= place, passed + step).otherwise(passed)
+
+        halving_steps = [1 << bit for bit in reversed(range(max(1, self.count.bit_length())))]
+        return F.aggregate(F.lit(halving_steps), F.lit(0), advance)
+
+
+def _cut_points(rows: DataFrame, key: list[str], order: list[Column], hot: HotKeys) -> _CutPoints:
+    """Take evenly spaced places, at most ``2 * MAX_SLICES``, from a sample of the hot keys' rows."""
     rate = min(1.0, SAMPLES_PER_SLICE / hot.slice_rows)
     stride = min(SAMPLES_PER_SLICE, hot.slice_rows)
     sample = (
@@ -200,8 +213,10 @@ def _cut_points(rows: DataFrame, key: list[str], order: list[Column], hot: HotKe
     )
     places = F.sort_array(F.collect_list("place"))
     cuts = sample.agg(F.filter(places, lambda _, index: index % stride == stride - 1).alias("cuts"))
-    changes = F.filter("cuts", lambda cut, index: ~cut.eqNullSafe(F.get("cuts", index - 1)))
-    return materialize(cuts.withColumn("distinct_cuts", F.size(changes)))
+    repeats = F.filter("cuts", lambda cut, index: cut == F.get("cuts", index - 1))
+    text, count, has_repeats = cuts.select(F.to_json("cuts", EXACT_JSON), F.size("cuts"), F.size(repeats) > 0).first()
+    constant = F.from_json(F.lit(text), cuts.schema["cuts"].dataType, EXACT_JSON)
+    return _CutPoints(F.sort_array(constant), count, has_repeats)
 
 
 def _tuple(columns: Sequence[ColumnOrName]) -> Column:
