@@ -45,13 +45,13 @@ def duplicate_accounts(
 ) -> DataFrame:
     """One row per account that probably has a twin, with the ``evidence`` and its person's merged profile.
 
-    Every name and email that an account ever had counts. Names are compared without case, accents or
-    punctuation, and may differ by one slip of the keyboard. Neither a name nor an address is enough by
-    itself, since strangers share names and households share addresses. Two accounts match on:
+    Names are compared without case, accents or punctuation, and may differ by one slip of the keyboard.
+    Neither a name nor an address is enough by itself, since strangers share names and households share
+    addresses. Two accounts match on:
 
-    * ``address``: the same email and a like first name, whatever became of the last name;
-    * ``mailbox``: a like full name and the same numbered mailbox, at any provider;
-    * ``signup``: a like full name, and opened within ``signup_gap`` of each other.
+    * ``address``: at any time, the same email and a like first name, whatever became of the last name;
+    * ``mailbox``: at any time, a like full name and the same numbered mailbox at any provider;
+    * ``signup``: opened under a like full name within ``signup_gap`` of each other.
 
     Each rule is equality on a derived key, so no pairs are compared and no group is too large. Matches
     are transitive. The merged profile has the latest usable name, email and status and the first signup.
@@ -102,15 +102,19 @@ def _shared_email_links(states: DataFrame) -> DataFrame:
     by_address = F.struct(F.lit("address"), F.col("email"), F.get("words", 0))
     by_mailbox = F.struct(F.lit("mailbox"), F.when(mailbox.rlike(r"\d"), mailbox), _whole_name())
     rules = [rule.cast("struct<rule:string,shared:string,name:string>") for rule in (by_address, by_mailbox)]
-    clues = states.select("customer_id", F.inline(F.array(*rules))).where(filled("shared", "name")).distinct()
-    keys = clues.withColumn("spelling", _spellings("name"))
-    return link_by_shared(keys, "customer_id", ["rule", "shared", "spelling"]).select("customer_id", "linked_to", "rule")
+    clues = states.select("customer_id", F.inline(F.array(*rules))).where(filled("shared", "name"))
+    # Most emails belong to one account. Spellings are worked out only for the others.
+    contested = clues.groupBy("rule", "shared").agg((F.min("customer_id") < F.max("customer_id")).alias("is_shared"))
+    clues = lookup_join(clues, contested.where("is_shared"), ["rule", "shared"], "left_semi")
+    keys = materialize(clues.distinct()).withColumn("spelling", _spellings("name"))
+    links = link_by_shared(keys, "customer_id", ["rule", "shared", "spelling"])
+    return links.select("customer_id", "linked_to", "rule")
 
 
 def _signup_links(states: DataFrame, gap: timedelta) -> DataFrame:
     """Linking each signup to the one before it under a like name connects all that are close in time."""
-    signups = states.select("customer_id", "created_at", _whole_name().alias("name")).where(filled("created_at", "name"))
-    keyed = signups.select("customer_id", "created_at", _spellings("name").alias("spelling"))
+    signups = states.select("customer_id", "created_at", _whole_name().alias("name"))
+    keyed = signups.where(filled("created_at", "name")).withColumn("spelling", _spellings("name")).drop("name")
     neighbours = in_order(keyed, "spelling", ["created_at", "customer_id"]).annotate(
         linked_to=previous("customer_id"), linked_at=previous("created_at")
     )

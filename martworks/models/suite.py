@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Sequence
+from datetime import datetime, timedelta
+from functools import reduce
+
+from pyspark.sql import DataFrame
 
 from martworks.models.profiles import PROFILE_COLUMNS
 from martworks.models.staging import CUSTOMER_STATUSES, ORDER_STATUSES
-from martworks.operators.checks import AcceptedValues, Check, Freshness, NotNull, Relationship, Rule, Unique
+from martworks.operators.checks import AcceptedValues, Check, Freshness, NotNull, ReadTable, Relationship, Rule, Unique
 
 
 def required(table: str, *columns: str) -> list[Check]:
@@ -62,3 +66,8 @@ FRESHNESS_RULES = (
 def tables_read_by_checks(table: str) -> list[str]:
     """The table and the parents that its checks look into."""
     return [table, *(check.parent for check in ALL_CHECKS if check.table == table and isinstance(check, Relationship))]
+
+
+def source_freshness(read: ReadTable, as_of: Sequence[datetime]) -> DataFrame:
+    """Grade every source that has a freshness rule at each of the given times."""
+    return reduce(DataFrame.unionByName, [rule.grade(read, as_of) for rule in FRESHNESS_RULES])

@@ -149,10 +149,11 @@ class Relationship(Check):
         return orphans(read(self.table), self.column, read(self.parent), self.parent_column)
 
     def failures(self, read: ReadTable) -> int:
-        """Counts per key before joining, so the join sees each key once."""
-        parents = distinct_keys(read(self.parent), self.parent_column).toDF(self.column)
-        unmatched = _value_counts(read(self.table), [self.column]).join(parents, self.column, "left_anti")
-        return unmatched.agg(zero_fill(F.sum("row_count"))).first()[0]
+        """Groups the keys of both tables together, which takes one shuffle of counts and no join."""
+        children = read(self.table).select(F.col(self.column).alias("key"), F.lit(False).alias("is_parent"))
+        keys = children.union(read(self.parent).select(self.parent_column, F.lit(True))).where(filled("key"))
+        unmatched = keys.groupBy("key").agg(F.when(~F.bool_or("is_parent"), F.count("*")).alias("orphans"))
+        return unmatched.agg(zero_fill(F.sum("orphans"))).first()[0]
 
 
 def quality_report(spark: SparkSession, read: ReadTable, checks: Sequence[Check]) -> DataFrame:

@@ -42,3 +42,9 @@ def delete_insert(
     """
     doomed = distinct_keys(batch if delete is None else delete, key)
     return lookup_join(target, doomed, key, "left_anti", hot).select(*target.columns).unionByName(batch)
+
+
+def row_differences(stored: DataFrame, expected: DataFrame) -> DataFrame:
+    """Each distinct row that two tables hold unequally often, with the ``surplus`` of the first; null equals null."""
+    signed = stored.withColumn("surplus", F.lit(1)).unionByName(expected.withColumn("surplus", F.lit(-1)))
+    return signed.groupBy(*stored.columns).agg(F.sum("surplus").alias("surplus")).where(F.col("surplus") != 0)

@@ -12,18 +12,21 @@ from martworks.functions.columns import Names, all_of, as_names, filled
 from martworks.functions.text import change_hash
 from martworks.functions.times import literal
 
-SNAPSHOT_COLUMNS = ("scd_id", "valid_from", "valid_to")
-
 
 def snapshot_check(
-    history: DataFrame | None, current: DataFrame, key: Names, checked: Sequence[str], run_at: datetime
+    history: DataFrame | None,
+    current: DataFrame,
+    key: Names,
+    checked: Sequence[str],
+    run_at: datetime,
+    close_missing: bool = False,
 ) -> DataFrame:
     """The history after a run at ``run_at`` that saw ``current``. ``history`` is None on the first run.
 
     A new key opens a version. A key whose ``checked`` columns differ from its open version closes that
-    and opens another; null equals only null. A key that is absent or unchanged is left alone. Open
-    versions have a null ``valid_to``. A null or repeated key in ``current``, or a change that is not
-    later than the version it closes, fails the job.
+    and opens another; null equals only null. A key that is absent keeps its open version, unless
+    ``close_missing``. Open versions have a null ``valid_to``. A null or repeated key in ``current``, or a
+    change that is not later than the version it closes, fails the job.
     """
     key, now = as_names(key), literal(run_at)
     opened = _one_row_per_key(current, key).select(
@@ -41,10 +44,12 @@ def snapshot_check(
     closed_at = F.when(old["valid_from"] < now, now).otherwise(
         F.raise_error("A snapshot run must be later than the versions it closes.")
     )
+    closed = old.withField("valid_to", closed_at)
     versions = (
         F.when(old.isNull(), F.array(new))
-        .when(new.isNull() | all_of(old[name].eqNullSafe(new[name]) for name in checked), F.array(old))
-        .otherwise(F.array(old.withField("valid_to", closed_at), new))
+        .when(new.isNull(), F.array(closed if close_missing else old))
+        .when(all_of(old[name].eqNullSafe(new[name]) for name in checked), F.array(old))
+        .otherwise(F.array(closed, new))
     )
     compared = _side_by_side(history.where(is_open), opened, key).select(F.inline(versions))
     return history.where(~is_open).unionByName(compared)

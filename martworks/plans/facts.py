@@ -8,8 +8,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martworks.functions.money import sum_dollars
 from martworks.models.marts import fct_orders
-from martworks.operators.incremental import after_high_water_mark
+from martworks.operators.incremental import after_high_water_mark, row_differences
 from martworks.operators.skew import find_hot_keys, lookup_join
 from martworks.warehouse import Table, by_month
 from martworks.warehouse.layers import AUDIT, MARTS, Warehouse
@@ -51,6 +52,20 @@ def load_new_facts(
     return table
 
 
+def drift_by_month(facts: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The months in which stored facts differ from a full rebuild, and by how much: the months to backfill."""
+    surplus = F.col("surplus")
+    return (
+        row_differences(facts, fct_orders(orders, customers))
+        .groupBy(BY_ORDER_MONTH.value().alias("order_month"))
+        .agg(
+            F.sum(F.greatest(-surplus, F.lit(0))).alias("missing_rows"),
+            F.sum(F.greatest(surplus, F.lit(0))).alias("surplus_rows"),
+            sum_dollars(surplus * F.col("amount_dollars")).alias("drift_dollars"),
+        )
+    )
+
+
 def backfill_months(table: Table, orders: DataFrame, customers: DataFrame, months: Iterable[date]) -> None:
     """Rebuild the given months of a fact table from the staged orders. Other months keep their files."""
     starts = sorted({month.replace(day=1) for month in months})

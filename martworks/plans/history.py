@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -17,42 +18,55 @@ from martworks.operators.scd2 import scd2
 from martworks.operators.skew import find_hot_keys, lookup_join
 from martworks.operators.snapshots import snapshot_check
 from martworks.warehouse import Partitioning, Table, by_bucket
-from martworks.warehouse.layers import MARTS, SNAPSHOTS, STATE, Warehouse
+from martworks.warehouse.layers import MARTS, SNAPSHOTS, STAGING, STATE, Warehouse
 from martworks.warehouse.writes import append_unseen, upsert
 
 # Open versions have no closing day, so they form a partition of their own.
-BY_CLOSING_DAY = Partitioning("closed_on", "valid_to", day_of)
+BY_CLOSING_DAY = Partitioning("closed_on", "valid_to", lambda: day_of("valid_to"))
+# The time of the empty run that creates the table when there is no extract yet.
+BEFORE_ANY_EXTRACT = datetime(1970, 1, 1)
 
 
-def take_snapshot(
-    warehouse: Warehouse, name: str, current: DataFrame, key: Names, checked: Sequence[str], run_at: datetime
-) -> Table:
-    """Record in ``snapshots.<name>`` how a current-state table looks at ``run_at``.
+@dataclass(frozen=True)
+class Snapshot:
+    """The history of a current-state table, kept as ``snapshots.<name>``. See ``snapshot_check`` for the rules."""
 
-    A run reads and rewrites the open versions and those closed on its own day; older history is never
-    touched, however long it grows. A run that is not later than the last one changes nothing.
-    """
-    table, stamp = warehouse.table(name, SNAPSHOTS, BY_CLOSING_DAY), run_at.isoformat()
-    if not table.exists():
-        table.replace(snapshot_check(None, current, key, checked, run_at), stamp)
-    elif run_at > datetime.fromisoformat(table.stamp()):
-        touched = [None, run_at.date().isoformat()]
-        table.replace_partitions(snapshot_check(table.read(touched), current, key, checked, run_at), touched, stamp)
-    return table
+    name: str
+    key: Names
+    checked: Sequence[str]
+    close_missing: bool = False
+
+    def run(self, warehouse: Warehouse, current: DataFrame, run_at: datetime) -> Table:
+        """Record how the table looks at ``run_at``. A run that is not later than the last changes nothing.
+
+        It reads and rewrites the open versions and those closed on its own day. Older history is never
+        touched, however long it grows.
+        """
+        table = warehouse.table(self.name, SNAPSHOTS, BY_CLOSING_DAY)
+        last_run, touched = table.stamp(), [None, run_at.date().isoformat()]
+        if not last_run or run_at > datetime.fromisoformat(last_run):
+            history = table.read(touched) if table.exists() else None
+            updated = snapshot_check(history, current, self.key, self.checked, run_at, self.close_missing)
+            table.replace_partitions(updated, touched, stamp=run_at.isoformat())
+        return table
+
+
+# An edit time that moves by itself opens no version.
+PROFILE_SNAPSHOT = Snapshot("customer_profile_snapshot", "customer_id", PROFILE_COLUMNS)
 
 
-def snapshot_profiles(warehouse: Warehouse, staged: DataFrame, run_at: datetime) -> Table:
-    """One run of the customer profile snapshot. An edit time that moves by itself opens no version."""
-    current = one_profile_each(staged)
-    return take_snapshot(warehouse, "customer_profile_snapshot", current, "customer_id", PROFILE_COLUMNS, run_at)
+def snapshot_profiles(warehouse: Warehouse, run_at: datetime) -> Table:
+    """One run of the profile snapshot over the published staging view of current profiles."""
+    current = one_profile_each(warehouse.read(stg_customer_snapshot_source.name, STAGING))
+    return PROFILE_SNAPSHOT.run(warehouse, current, run_at)
 
 
-def snapshot_extracts(warehouse: Warehouse, raw_extracts: DataFrame) -> Table:
-    """Catch the profile snapshot up: one run per extract, oldest first, each at the time of its extract."""
+def snapshot_extracts(warehouse: Warehouse, raw_extracts: DataFrame, snapshot: Snapshot = PROFILE_SNAPSHOT) -> Table:
+    """Catch a profile snapshot up: one run per extract, oldest first, each at the time of its extract."""
     run_times = raw_extracts.select("extracted_at").distinct().collect()
-    for run_at in sorted(row.extracted_at for row in run_times) or [datetime.min]:
+    for run_at in sorted(row.extracted_at for row in run_times) or [BEFORE_ANY_EXTRACT]:
         extract = raw_extracts.where(F.col("extracted_at") == literal(run_at)).drop("extracted_at")
-        table = snapshot_profiles(warehouse, stg_customer_snapshot_source(extract), run_at)
+        table = snapshot.run(warehouse, one_profile_each(stg_customer_snapshot_source(extract)), run_at)
     return table
 
 

@@ -4,3 +4,37 @@ Jobs that store something run in a trial warehouse that starts empty. Incrementa
 the folder's deliveries in the order they arrived. Beside each query whose result is exact stands a
 ``*_SQL`` constant: the same result stated independently in DuckDB SQL, which the tests compare it with.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from martworks.queries import (
+    builds,
+    customers,
+    estimates,
+    history,
+    loading,
+    marts,
+    predictions,
+    quality,
+    runs,
+    sales,
+    staging,
+    streams,
+)
+
+AREAS = (loading, staging, marts, history, builds, quality, streams, sales, customers, runs, estimates, predictions)
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every query by its name."""
+    return {
+        name: member
+        for area in AREAS
+        for name, member in vars(area).items()
+        if inspect.isfunction(member) and member.__module__ == area.__name__ and not name.startswith("_")
+    }

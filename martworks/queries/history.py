@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from martworks.functions.times import time_text
 from martworks.models import products, profiles
 from martworks.models.staging import stg_customer_profile_history, stg_orders
 from martworks.operators.scd2 import audit_versions, log_neighbours, number_versions, scd2
-from martworks.plans.history import merge_profile_changes, snapshot_extracts
+from martworks.plans.history import PROFILE_SNAPSHOT, merge_profile_changes, snapshot_extracts
 from martworks.queries.shared_sql import (
     EXTRACTED_PROFILES,
     LOG_ORDER,
@@ -159,6 +160,27 @@ FROM (
 """
 
 
+def snapshot_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profile snapshot when a customer who vanishes from an extract is closed, and reopened on return."""
+    snapshot = replace(PROFILE_SNAPSHOT, name="customer_presence_snapshot", close_missing=True)
+    extracts = read_raw(spark, data_dir, "raw_customer_snapshot")
+    return snapshot_extracts(trial_warehouse(spark), extracts, snapshot).read()
+
+
+SNAPSHOT_WITH_DELETES_SQL = f"""
+WITH runs AS (
+    SELECT customer_id, unnest((SELECT list(DISTINCT extracted_at) FROM raw_customer_snapshot)) AS extracted_at
+    FROM raw_customer_snapshot GROUP BY customer_id),
+states AS (
+    SELECT *, if(updated_at IS NULL, NULL, [full_name, email, status]) AS state
+    FROM runs LEFT JOIN {EXTRACTED_PROFILES} USING (customer_id, extracted_at))
+SELECT customer_id, full_name, email, status, updated_at, {hash_of('customer_id', 'extracted_at')} AS scd_id,
+    extracted_at AS valid_from, lead(extracted_at) OVER (PARTITION BY customer_id ORDER BY extracted_at) AS valid_to
+FROM (FROM states QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY customer_id ORDER BY extracted_at))
+QUALIFY state IS NOT NULL
+"""
+
+
 def snapshot_extract_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """A change feed of inserted, updated and deleted customers, from consecutive full extracts."""
     return profiles.extract_changes(read_raw(spark, data_dir, "raw_customer_snapshot"))

@@ -12,7 +12,14 @@ from martworks.models import marts
 from martworks.models.profiles import one_profile_each
 from martworks.models.staging import stg_customer_snapshot_source, stg_customers, stg_orders
 from martworks.plans.customers import update_customer_figures
-from martworks.plans.facts import BY_ORDER_MONTH, backfill_months, fact_table, load_new_facts, repair_names
+from martworks.plans.facts import (
+    BY_ORDER_MONTH,
+    backfill_months,
+    drift_by_month,
+    fact_table,
+    load_new_facts,
+    repair_names,
+)
 from martworks.queries.shared_sql import (
     CUSTOMERS,
     EXTRACTED_PROFILES,
@@ -89,6 +96,24 @@ FCT_ORDERS_INCREMENTAL_SQL = _THREE_RUNS.format(is_taken="ordered_at >")
 FCT_ORDERS_LOOKBACK_SQL = _THREE_RUNS.format(is_taken="ordered_at + INTERVAL 7 DAY >=")
 
 
+def incremental_fact_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the incrementally loaded facts have drifted from a full rebuild, in each month that differs."""
+    orders = stg_orders(read_raw(spark, data_dir, "raw_orders"))
+    customers = stg_customers(read_raw(spark, data_dir, "raw_customers"))
+    return drift_by_month(fct_orders_incremental(spark, data_dir), orders, customers)
+
+
+INCREMENTAL_FACT_DRIFT_SQL = f"""
+WITH stored AS ({FCT_ORDERS_INCREMENTAL_SQL}), rebuilt AS ({FCT_ORDERS_SQL})
+SELECT {month('ordered_at')} AS order_month, count(*) FILTER (sign < 0) AS missing_rows,
+    count(*) FILTER (sign > 0) AS surplus_rows, coalesce(sum(sign * amount_dollars), 0)::DECIMAL(18,2) AS drift_dollars
+FROM (
+    SELECT *, -1 AS sign FROM (FROM rebuilt EXCEPT ALL FROM stored)
+    UNION ALL SELECT *, 1 FROM (FROM stored EXCEPT ALL FROM rebuilt))
+GROUP BY 1
+"""
+
+
 def delete_insert_orders(spark: SparkSession, data_dir: str, stored_at: datetime = MID_YEAR) -> DataFrame:
     """Store the raw orders delivered by ``stored_at``, upsert all later ones by order id, and return the table."""
     table = trial_warehouse(spark).table("upserted_orders", partitioning=BY_ORDER_MONTH)

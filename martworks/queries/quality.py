@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martworks.models import suite
 from martworks.models.marts import fct_orders
 from martworks.models.staging import CUSTOMER_STATUSES, ORDER_STATUSES, stg_customers, stg_orders
-from martworks.models.suite import FRESHNESS_RULES, POSITIVE_AMOUNTS, SOURCE_CHECKS
+from martworks.models.suite import POSITIVE_AMOUNTS, SOURCE_CHECKS
 from martworks.operators.checks import NotNull, Unique, missing_values, orphans, unlisted_values
 from martworks.plans import quarantine
 from martworks.queries.shared_sql import CUSTOMER_IDS, FACTS, IS_VALID, VALID_ORDERS, month, total_dollars
@@ -94,8 +95,7 @@ CHECK_POSITIVE_AMOUNTS_SQL = f"SELECT order_id, amount_dollars FROM {FACTS} WHER
 
 def source_freshness(spark: SparkSession, data_dir: str, as_of: Sequence[datetime] = FRESHNESS_TIMES) -> DataFrame:
     """How stale the customer and order sources are at each time, against their warning and error limits."""
-    read = partial(read_raw, spark, data_dir)
-    return reduce(DataFrame.unionByName, [rule.grade(read, as_of) for rule in FRESHNESS_RULES])
+    return suite.source_freshness(partial(read_raw, spark, data_dir), as_of)
 
 
 SOURCE_FRESHNESS_SQL = """

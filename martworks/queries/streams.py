@@ -24,7 +24,7 @@ from martworks.queries.trial import RUN_CUTOFFS, trial_warehouse
 from martworks.session import scratch_folder
 from martworks.sources.landing import deliveries, land, read_landed
 from martworks.sources.raw import read_raw
-from martworks.streaming import alerts, orders, profiles, totals
+from martworks.streaming import alerts, orders, profiles, signups, totals
 from martworks.warehouse import Table
 
 # The column that tells when a row of each raw table arrived.
@@ -63,7 +63,7 @@ STREAM_DEDUP_ORDERS_SQL = "SELECT DISTINCT * EXCLUDE (loaded_at) FROM raw_orders
 
 def stream_signup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchases in an account's first week, from a stream of accounts and a stream of orders."""
-    return _replayed(spark, data_dir, orders.append_signup_orders, "raw_customers", "raw_orders")
+    return _replayed(spark, data_dir, signups.append_signup_orders, "raw_customers", "raw_orders")
 
 
 STREAM_SIGNUP_ORDERS_SQL = f"""

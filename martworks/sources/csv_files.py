@@ -26,6 +26,18 @@ SPELLINGS = {IntegralType: INTEGER, BooleanType: BOOLEAN, DateType: DATE, Timest
 PART_OF_FILE = r"/part=(\d+)/[^/]+$"
 
 
+def read_csv(spark: SparkSession, path: str, columns: str, quoted_line_breaks: bool = True) -> DataFrame:
+    """The well-formed records of CSV files, typed by the DDL ``columns``. ``load_feed`` also keeps the others."""
+    schema = StructType.fromDDL(columns)
+    parsed = parse_records(read_records(spark, path, quoted_line_breaks), schema)
+    return parsed.where(is_loadable()).select(*schema.names)
+
+
+def is_loadable() -> Column:
+    """True on the rows of ``parse_records`` that become rows of a table."""
+    return F.isnull("reason") & ~F.col("is_header")
+
+
 def read_records(spark: SparkSession, path: str, quoted_line_breaks: bool = True) -> DataFrame:
     """One row per record of the CSV files under ``path``, headers included and blank lines not.
 

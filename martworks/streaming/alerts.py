@@ -41,7 +41,7 @@ def alert_stuck_orders(
         .withColumn("due_at", F.col("pending_since") + patience)
     )
 
-    def apply(batch: DataFrame, _: str) -> None:
+    def apply(batch: DataFrame, _: int) -> None:
         changed = materialize(batch)
         now = changed.agg(F.max("seen_at")).first()[0]
         is_unsettled = due_at.isNotNull() & (F.isnull("settled_at") | (F.col("settled_at") > due_at))

@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from martworks.functions.columns import filled
-from martworks.functions.times import day_of
 from martworks.models.marts import fct_orders
 from martworks.models.orders import latest_orders, valid_orders
 from martworks.models.staging import stg_orders
@@ -16,9 +12,9 @@ from martworks.operators.incremental import distinct_keys
 from martworks.operators.skew import lookup_join
 from martworks.plans.facts import BY_ORDER_MONTH, fact_table
 from martworks.session import materialize
-from martworks.streaming.runner import catch_up, maintain
+from martworks.streaming.runner import maintain
 from martworks.warehouse import Table
-from martworks.warehouse.layers import MARTS, STAGING, Warehouse
+from martworks.warehouse.layers import STAGING, Warehouse
 from martworks.warehouse.writes import append_unseen, upsert
 
 # Stored beside the fact columns, so that a stored row can be weighed against a later delivery.
@@ -35,7 +31,7 @@ def upsert_arriving_orders(
     """
     table = fact_table(warehouse, name)
 
-    def apply(batch: DataFrame, _: str) -> None:
+    def apply(batch: DataFrame, _: int) -> None:
         rivals = valid_orders(batch)
         if table.exists():
             stored = table.read().select(*batch.columns)
@@ -55,47 +51,3 @@ def append_distinct_orders(warehouse: Warehouse, orders: DataFrame, name: str =
     table = warehouse.table(name, STAGING, BY_ORDER_MONTH)
     records = orders.where(filled("order_id")).drop("loaded_at")
     return maintain(table, records, lambda batch, _: append_unseen(table, batch))
-
-
-def append_signup_orders(
-    warehouse: Warehouse,
-    customers: DataFrame,
-    orders: DataFrame,
-    name: str = "signup_orders",
-    days: int = 7,
-    salts: int = 4,
-) -> Table:
-    """Join two raw streams into the valid orders placed in an account's first ``days`` days.
-
-    There is no watermark, so a pair appears whichever side is late and by however much; the price is that
-    the join remembers every row. Its key includes the period of the order and one of ``salts`` salts, which
-    spreads a very busy account over many tasks. Accounts, the small side, are copied to match.
-    """
-
-    def period(time: str) -> Column:
-        return F.floor(F.unix_date(day_of(time)) / days)
-
-    accounts = (
-        customers.where(filled("customer_id", "created_at"))
-        .select("customer_id", "created_at")
-        .withColumn("period", F.explode(F.array(period("created_at"), period("created_at") + 1)))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    )
-    purchases = (
-        stg_orders(orders)
-        .where(filled("customer_id", "ordered_at"))
-        .drop("product_id")
-        .withColumn("period", period("ordered_at"))
-        .withColumn("salt", F.pmod(F.hash("order_id", F.spark_partition_id()), F.lit(salts)))
-    )
-    waited = F.col("ordered_at") - F.col("created_at")
-    pairs = (
-        accounts.join(purchases, ["customer_id", "period", "salt"])
-        .where((waited >= timedelta(0)) & (waited < timedelta(days)))
-        .select("customer_id", "created_at", "order_id", "ordered_at", "amount_dollars", "status")
-    )
-    table = warehouse.table(name, MARTS)
-    folder = f"{table.home}/pairs"
-    catch_up(pairs.writeStream.format("parquet").option("path", folder), table)
-    table.point_at(folder, pairs.schema)
-    return table

@@ -5,27 +5,36 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
+from martworks.session import default_settings
 from martworks.warehouse import Table
 
+# State per order or customer outgrows the heap, so it is kept on disk unless the session says otherwise.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
-def catch_up(writer: DataStreamWriter, table: Table) -> None:
-    """Process the input that is there now, and stop. Progress is kept beside the table's files."""
-    writer.option("checkpointLocation", f"{table.home}/_progress").trigger(availableNow=True).start().awaitTermination()
 
+def maintain(
+    table: Table, stream: DataFrame, apply: Callable[[DataFrame, int], object], mode: str = "append"
+) -> Table:
+    """Call ``apply(batch, batch_no)`` for each micro-batch of the input that is there now, and return.
 
-def maintain(table: Table, stream: DataFrame, apply: Callable[[DataFrame, str], object], mode: str = "append") -> Table:
-    """Call ``apply(batch, stamp)`` for each new micro-batch of the stream.
-
-    After a stop, Spark offers the last batch again, under the same stamp. So ``apply`` must either be
-    harmless to repeat, or store the stamp with its write and look for it first.
+    Progress is kept beside the table's files. After a stop, Spark offers the last batch again under the
+    same number, so ``apply`` must be harmless to repeat or must recognise that number.
     """
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > 0 and not table.exists():
+    def on_batch(batch: DataFrame, batch_no: int) -> None:
+        if batch_no > 0 and not table.exists():
             raise LookupError(f"{table.name} is not in the catalog, but its stream has already consumed input.")
-        apply(batch, f"batch-{batch_id}")
+        apply(batch, batch_no)
 
-    catch_up(stream.writeStream.outputMode(mode).foreachBatch(on_batch), table)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(availableNow=True)
+    with default_settings(table.spark, STATE_SETTINGS):
+        query = writer.start(checkpointLocation=f"{table.home}/_progress")
+    query.awaitTermination()
     return table

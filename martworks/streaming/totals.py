@@ -71,7 +71,8 @@ def update_quality_counts(
     """Add each batch's ``violation_counts`` to the stored ones. The table's stamp keeps one from counting twice."""
     table = warehouse.table(name, AUDIT)
 
-    def apply(batch: DataFrame, stamp: str) -> None:
+    def apply(batch: DataFrame, batch_no: int) -> None:
+        stamp = f"batch {batch_no}"
         if table.stamp() == stamp:
             return
         counts = violation_counts(batch, raw_customers)

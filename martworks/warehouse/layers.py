@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import os
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martworks.warehouse import ddl
-from martworks.warehouse.tables import HOME, STAMP, Partitioning, Table
+from martworks.warehouse.tables import HOME, STAMP, Partitioning, Table, absolute
 
-STAGING, MARTS, SNAPSHOTS, AUDIT, STATE = "staging", "marts", "snapshots", "audit", "state"
+LAYERS = STAGING, MARTS, SNAPSHOTS, AUDIT, STATE = "staging", "marts", "snapshots", "audit", "state"
 
 # The schema of each target, which holds its raw tables. Any other target's schema bears its name.
 TARGET_SCHEMAS = {"dev": "dev", "prod": "analytics"}
@@ -35,7 +34,7 @@ class Warehouse:
         isolated: bool = False,
     ) -> None:
         self.spark = spark
-        self.root = root.rstrip("/") if urlparse(root).scheme else os.path.abspath(root)
+        self.root = absolute(root)
         self.target = target
         self.prefix = prefix
         self.buckets = buckets
@@ -72,3 +71,27 @@ class Warehouse:
             return {}
         found = [entry for entry in self.spark.catalog.listTables(schema) if not entry.isTemporary]
         return {entry.name: "view" if entry.tableType == "VIEW" else "table" for entry in found}
+
+    def unused_folders(self) -> list[str]:
+        """The folders of this warehouse's tables that no table reads any more.
+
+        Nothing is deleted here, since a query may still be reading an earlier state. Expire these folders by
+        your own retention rule, while no job is writing.
+        """
+
+        def folders(rows: DataFrame) -> set[str]:
+            return {unquote(file).rpartition("/")[0] for file in rows.inputFiles()}
+
+        def owner(folder: str) -> tuple[str, ...]:
+            return tuple(folder.partition(f"{urlparse(self.root).path}/")[2].split("/")[:2])
+
+        stored = folders(self.spark.read.load(self.root, "binaryFile", recursiveFileLookup=True))
+        schemas = {owner(folder)[0] for folder in stored} | {self.schema_name(layer) for layer in LAYERS}
+        tables = {
+            (schema, name)
+            for schema in schemas
+            for name, kind in self.contents(schema.removeprefix(self.prefix)).items()
+            if kind == "table" and schema.startswith(self.prefix)
+        }
+        in_use = set().union(*[folders(self.spark.table(ddl.identifier(*table))) for table in tables])
+        return sorted(folder for folder in stored - in_use if owner(folder) in tables)

@@ -9,10 +9,11 @@ that is interrupted is finished by the next job to open the table. A table has o
 from __future__ import annotations
 
 import json
+import os
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from urllib.parse import unquote
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,14 +30,11 @@ Partitions = Collection[str | None]
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A partition ``column`` that is derived from the ``source`` column of each row."""
+    """A partition ``column`` whose ``value`` is derived from the ``source`` column of each row, or from none."""
 
     column: str
-    source: str
-    derive: Callable[[Column], Column]
-
-    def value(self) -> Column:
-        return self.derive(F.col(self.source))
+    source: str | None
+    value: Callable[[], Column]
 
     def values_in(self, rows: DataFrame) -> set[str | None]:
         """The partitions, as text, into which these rows fall."""
@@ -45,12 +43,17 @@ class Partitioning:
 
 def by_month(source: str, column: str) -> Partitioning:
     """One partition per calendar month, named by its first day."""
-    return Partitioning(column, source, month_of)
+    return Partitioning(column, source, lambda: month_of(source))
 
 
 def by_bucket(source: str, buckets: int) -> Partitioning:
     """A fixed number of partitions chosen by hash. The number is in the name, so it cannot change unnoticed."""
-    return Partitioning(f"bucket_of_{buckets}", source, lambda key: F.pmod(F.xxhash64(key), F.lit(buckets)))
+    return Partitioning(f"bucket_of_{buckets}", source, lambda: F.pmod(F.xxhash64(source), F.lit(buckets)))
+
+
+def by_batch(batch_no: int) -> Partitioning:
+    """One partition per batch of a stream. All rows that are written go to this batch's."""
+    return Partitioning("batch_no", None, lambda: F.lit(batch_no).cast("bigint"))
 
 
 @dataclass(frozen=True)
@@ -106,8 +109,11 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame, partitions: Partitions, stamp: str | None = None) -> None:
         """Make the named partitions hold their share of ``rows``. The files of all others stay as they are."""
-        folder = self.new_folder()
         wanted = rows.where(_among(self.partitioning.value(), partitions))
+        if not self.exists():
+            self.replace(wanted, stamp)
+            return
+        folder = self.new_folder()
         self._write(wanted.to(self.read().schema), folder)
         self._switch(folder, partitions, stamp)
 
@@ -126,6 +132,7 @@ class Table:
 
     def point_at(self, folder: str, schema: StructType, stamp: str | None = None) -> None:
         """Make the Parquet files in ``folder`` the content of the table."""
+        folder = absolute(folder)
         if self.exists() and ddl.columns(self.spark.table(self.name).schema) == ddl.columns(schema):
             self._switch(folder, None, stamp)
             return
@@ -146,8 +153,8 @@ class Table:
         """Rebalancing gives each partition few files, yet splits a very large one over many tasks."""
         if self.partitioning is None:
             return rows
-        column = self.partitioning.column
-        return rows.withColumn(column, self.partitioning.value()).hint("rebalance", column)
+        placed = rows.withColumn(self.partitioning.column, self.partitioning.value())
+        return placed.hint("rebalance", self.partitioning.column) if self.partitioning.source else placed
 
     def _write(self, rows: DataFrame, folder: str) -> StructType:
         rows = self._laid_out(rows)
@@ -204,6 +211,11 @@ class Table:
         self.spark.sql(f"ALTER TABLE {self.name} {clause}")
 
 
+def absolute(path: str) -> str:
+    """The catalog would resolve a relative path against its own folder rather than the working one."""
+    return path.rstrip("/") if urlparse(path).scheme else os.path.abspath(path)
+
+
 def _partition_value(folder_name: str) -> str | None:
     value = unquote(folder_name.split("=", 1)[1])
     return None if value == NULL_PARTITION else value
