@@ -25,10 +25,11 @@ CHECK_FAILED, CHECK_BROKEN = 1, 3
 ROWS_SHOWN = 100
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     args = _parser().parse_args(arguments)
-    # Tables must outlive the process, so the catalog is the cluster's metastore or a local embedded one.
-    spark = build_session(settings={"spark.sql.catalogImplementation": "hive"})
+    # A warehouse must outlive the process, so its catalog is the cluster's metastore or an embedded one.
+    catalog = "in-memory" if args.job in (_query, _queries) else "hive"
+    spark = spark or build_session(settings={"spark.sql.catalogImplementation": catalog})
     root = args.root or spark.conf.get("spark.sql.warehouse.dir")
     return args.job(Warehouse(spark, root, args.target, prefix=args.prefix), args) or 0
 

@@ -140,4 +140,4 @@ def _plain_letters(text: Column) -> Column:
     bases = {chr(code): unicodedata.normalize("NFD", chr(code))[0] for block in LATIN_BLOCKS for code in block}
     plain = {letter: base for letter, base in bases.items() if letter.islower() and base != letter} | STROKED_LETTERS
     folded = F.translate(F.lower(text), "".join(plain), "".join(plain.values()))
-    return F.regexp_replace(folded, r"[̀-ͯ]|[^\p{L}\p{M}\p{N} ]", "")
+    return F.regexp_replace(folded, r"[\u0300-\u036f]|[^\p{L}\p{M}\p{N} ]", "")

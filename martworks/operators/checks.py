@@ -178,7 +178,7 @@ def _count_failures(read: ReadTable, checks: list[Check]) -> dict[Check, int | N
             return {checks[0]: checks[0].failures(read)}
         counts = read(checks[0].table).agg(*[F.count_if(check.broken()) for check in checks]).first()
         return dict(zip(checks, counts))
-    except (PySparkException, Py4JJavaError) as error:
+    except (PySparkException, Py4JJavaError, LookupError) as error:
         if len(checks) == 1:
             log.warning("%s could not run: %s", checks[0], str(error).splitlines()[0])
             return {checks[0]: None}

@@ -41,14 +41,16 @@ def is_loadable() -> Column:
 def read_records(spark: SparkSession, path: str, quoted_line_breaks: bool = True) -> DataFrame:
     """One row per record of the CSV files under ``path``, headers included and blank lines not.
 
-    ``body`` is the record's text. ``part``, ``block`` and ``position`` order the records of a ``file_name``;
-    positions within a block are consecutive. A file that may have line breaks inside quotes must be read
-    from its start, by one task; without ``quoted_line_breaks`` a file of any size is split over many.
+    ``body`` is the record's exact text, except that a record of one field loses quotes it doesn't need.
+    ``part``, ``block`` and ``position`` order the records of a ``file_name``; positions within a block are
+    consecutive. A file that may have line breaks inside quotes must be read from its start, by one task;
+    without ``quoted_line_breaks`` a file of any size is split over many.
     """
     reader = spark.read.options(recursiveFileLookup=True, lineSep="\n", escape='"', multiLine=quoted_line_breaks)
     # With one declared column, Spark hands over the exact text of every record that has more.
     records = reader.schema("only_field STRING, text STRING").csv(path, columnNameOfCorruptRecord="text")
-    only_field = F.coalesce("only_field", F.lit(""))
+    records = records.where(F.isnotnull("text") | ~F.col("only_field").eqNullSafe("\r"))
+    only_field = F.regexp_replace(F.coalesce("only_field", F.lit("")), r"\r\z", "")
     quoted = F.concat(F.lit('"'), F.replace(only_field, F.lit('"'), F.lit('""')), F.lit('"'))
     file_path = F.col("_metadata.file_path")
     part = F.regexp_extract(file_path, PART_OF_FILE, 1).try_cast("int")

@@ -95,7 +95,7 @@ class Table:
     def frozen(self) -> DataFrame:
         """Like ``read``, but tied to the present files, so that later writes don't change the result."""
         rows = self.read()
-        files = rows.inputFiles()
+        files = [unquote(file) for file in rows.inputFiles()]
         return self.spark.read.schema(rows.schema).parquet(*files) if files else rows.where(F.lit(False))
 
     def new_folder(self) -> str:
