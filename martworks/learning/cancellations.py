@@ -51,7 +51,8 @@ def predict_cancellations(
 
     hot = {key: find_hot_keys(orders, key) for key in ("customer_id", "category")}
     p_cancelled = fit_probability(with_records(orders.where(is_past & ~is_early), is_early), cancelled, _features())
-    return with_records(orders.where(~is_past), is_past).select("order_id", time, cancelled, p_cancelled.alias("p_cancelled"))
+    later = with_records(orders.where(~is_past), is_past)
+    return later.select("order_id", time, cancelled, p_cancelled.alias("p_cancelled"))
 
 
 def _features() -> list[Column]:

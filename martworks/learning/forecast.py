@@ -42,7 +42,8 @@ def forecast_daily_sales(raw_orders: DataFrame, raw_products: DataFrame, start:
         .agg(share.alias("share"))
         .withColumn("order_date", F.explode(F.sequence(F.lit(start), F.lit(end - timedelta(1)))))
         .join(daily.where(day >= start), ["category", "order_date"], "left")
-        .select("category", day, zero_fill("actual_rows").alias("actual_rows"), (F.col("share") * expected).alias("forecast_rows"))
+        .withColumns({"actual_rows": zero_fill("actual_rows"), "forecast_rows": F.col("share") * expected})
+        .drop("share")
     )
 
 

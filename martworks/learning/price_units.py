@@ -34,7 +34,9 @@ def infer_price_units(raw_prices: DataFrame, held_out: Column) -> DataFrame:
     is_example = filled("is_dollar") & ~F.col("held_out")
     log_dollars = F.log("price") - F.when(F.col("is_dollar"), 0.0).otherwise(LOG_CENTS_PER_DOLLAR)
     categories = materialize(
-        prices.where(is_example).groupBy("category").agg(F.sum(log_dollars).alias("total"), F.count("*").alias("examples"))
+        prices.where(is_example)
+        .groupBy("category")
+        .agg(F.sum(log_dollars).alias("total"), F.count("*").alias("examples"))
     )
     overall = categories.agg(F.try_divide(F.sum("total"), F.sum("examples"))).first()[0] or 0.0
 

@@ -37,7 +37,8 @@ def recommend_products(raw_orders: DataFrame, raw_products: DataFrame, cutoff: d
     owned = lookup_join(past.select("customer_id", "product_id"), catalogue, "product_id")
     owned = materialize(owned.withColumn("category", category_key("category")).distinct())
 
-    tastes = owned.withColumn("shelf", _both_shelves()).groupBy("customer_id", "shelf").agg(F.count("*").alias("bought"))
+    shelved = owned.withColumn("shelf", _both_shelves())
+    tastes = shelved.groupBy("customer_id", "shelf").agg(F.count("*").alias("bought"))
     browsed = materialize(expand_copies(tastes.withColumn("depth", F.col("bought") + count), "depth"))
     liking = F.when(F.col("shelf") != ALL_PRODUCTS, F.col("bought") / F.col("shelf_buyers")).otherwise(0.0)
     score = F.col("buyers") * (liking + PRIOR_PURCHASES / max(1, owned.count()))

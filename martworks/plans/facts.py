@@ -89,7 +89,8 @@ def repair_names(warehouse: Warehouse, name: str, profiles: DataFrame) -> DataFr
     hot = find_hot_keys(table.read(), "customer_id")
     new_name = F.when(F.isnull("present"), F.col("full_name")).otherwise(F.col("present.full_name"))
 
-    stale = lookup_join(table.read(), names, "customer_id", "inner", hot).where(~new_name.eqNullSafe(F.col("full_name")))
+    known = lookup_join(table.read(), names, "customer_id", "inner", hot)
+    stale = known.where(~new_name.eqNullSafe(F.col("full_name")))
     renames = warehouse.table(f"{name}_renames", AUDIT).replace(
         stale.select(
             "order_id", "customer_id", "ordered_at", F.col("full_name").alias("old_name"), new_name.alias("new_name")

@@ -84,7 +84,9 @@ def refresh_marts_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 REFRESH_MARTS_LAYER_SQL = f"WITH {MODELS} {report(suite_sql.MART_CHECKS)}"
 
 
-def refresh_model_with_upstream(spark: SparkSession, data_dir: str, models: Sequence[str] = ("fct_orders",)) -> DataFrame:
+def refresh_model_with_upstream(
+    spark: SparkSession, data_dir: str, models: Sequence[str] = ("fct_orders",)
+) -> DataFrame:
     """Build the named models and their views in an empty warehouse, and describe all that it then holds."""
     warehouse = warehouse_over(spark, data_dir, build.sources_of(models), own_schemas=True)
     build.build_models(warehouse, models, upstream=True)

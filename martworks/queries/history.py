@@ -84,7 +84,9 @@ GROUP BY customer_id HAVING gaps > 0 OR NOT has_current
 def profile_log_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change-log row with its hash, the previous hash and the next time: why it is a version or not."""
     rows = log_neighbours(_profile_log(spark, data_dir), profiles.PROFILE_LOG)
-    return rows.select("customer_id", "log_no", "updated_at", "change_hash", "previous_hash", "next_updated_at", "is_change")
+    return rows.select(
+        "customer_id", "log_no", "updated_at", "change_hash", "previous_hash", "next_updated_at", "is_change"
+    )
 
 
 PROFILE_LOG_NEIGHBOURS_SQL = f"""
@@ -123,9 +125,12 @@ WITH log AS (
     FROM raw_product_history WHERE product_id IS NOT NULL AND effective_on IS NOT NULL),
 changes AS (
     FROM log
-    QUALIFY change_hash IS DISTINCT FROM lag(change_hash) OVER (PARTITION BY product_id ORDER BY valid_from, change_hash))
+    QUALIFY change_hash IS DISTINCT FROM
+        lag(change_hash) OVER (PARTITION BY product_id ORDER BY valid_from, change_hash))
 SELECT * EXCLUDE (next_at), {VALID_TO_TEXT} AS valid_to, next_at IS NULL AS is_current
-FROM (SELECT *, lead(valid_from) OVER (PARTITION BY product_id ORDER BY valid_from, change_hash) AS next_at FROM changes)
+FROM (
+    SELECT *, lead(valid_from) OVER (PARTITION BY product_id ORDER BY valid_from, change_hash) AS next_at
+    FROM changes)
 """
 
 
@@ -189,7 +194,9 @@ def snapshot_extract_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 SNAPSHOT_EXTRACT_DIFF_SQL = f"""
 WITH extracts AS (
     SELECT extracted_at, row_number() OVER (ORDER BY extracted_at) AS n FROM raw_customer_snapshot GROUP BY 1),
-new AS (SELECT n, customer_id, [full_name, email, status] AS b FROM {EXTRACTED_PROFILES} JOIN extracts USING (extracted_at)),
+new AS (
+    SELECT n, customer_id, [full_name, email, status] AS b
+    FROM {EXTRACTED_PROFILES} JOIN extracts USING (extracted_at)),
 old AS (SELECT n + 1 AS n, customer_id, b AS a FROM new)
 SELECT extracted_at, customer_id,
     CASE WHEN a IS NULL THEN 'insert' WHEN b IS NULL THEN 'delete' ELSE 'update' END AS change_kind,
@@ -225,7 +232,8 @@ WHERE NOT EXISTS (
 
 def orders_with_profile_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with its buyer's name, email and status as they were when it was placed."""
-    return profiles.with_profile_as_of(stg_orders(read_raw(spark, data_dir, "raw_orders")), _profile_log(spark, data_dir))
+    orders = stg_orders(read_raw(spark, data_dir, "raw_orders"))
+    return profiles.with_profile_as_of(orders, _profile_log(spark, data_dir))
 
 
 ORDERS_WITH_PROFILE_AS_OF_SQL = f"""

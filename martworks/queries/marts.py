@@ -65,7 +65,10 @@ def fct_orders_incremental(
 
 
 def fct_orders_lookback(
-    spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = RUN_CUTOFFS, look_back: timedelta = timedelta(days=7)
+    spark: SparkSession,
+    data_dir: str,
+    cutoffs: Sequence[datetime] = RUN_CUTOFFS,
+    look_back: timedelta = timedelta(days=7),
 ) -> DataFrame:
     """The incremental fact table when each run looks back from the mark, to catch ties and late rows."""
     return _loaded_run_by_run(spark, data_dir, cutoffs, "fct_orders_lookback", look_back)

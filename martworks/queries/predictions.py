@@ -26,7 +26,9 @@ def predict_cancellation(spark: SparkSession, data_dir: str, cutoff: date = MID_
     return cancellations.predict_cancellations(read("raw_orders"), read("raw_products"), cutoff)
 
 
-def predict_repeat_purchase(spark: SparkSession, data_dir: str, cutoff: date = LAST_QUARTER, until: date = TODAY) -> DataFrame:
+def predict_repeat_purchase(
+    spark: SparkSession, data_dir: str, cutoff: date = LAST_QUARTER, until: date = TODAY
+) -> DataFrame:
     """The chance that each past buyer buys again in the next quarter."""
     return repeat_buyers.predict_repeat_purchases(read_raw(spark, data_dir, "raw_orders"), cutoff, until)
 

@@ -86,7 +86,8 @@ FROM {VALID_ORDERS} WHERE customer_id IS NOT NULL AND customer_id NOT IN {CUSTOM
 def check_positive_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows whose amount is zero or negative."""
     read = partial(read_raw, spark, data_dir)
-    facts = fct_orders(stg_orders(read("raw_orders")).where(POSITIVE_AMOUNTS.broken()), stg_customers(read("raw_customers")))
+    breaking = stg_orders(read("raw_orders")).where(POSITIVE_AMOUNTS.broken())
+    facts = fct_orders(breaking, stg_customers(read("raw_customers")))
     return facts.select("order_id", "amount_dollars")
 
 
@@ -137,7 +138,8 @@ WITH judged AS (
     SELECT *, CASE
         WHEN order_id IS NULL THEN 'missing_id'
         WHEN ({IS_VALID}) IS NOT TRUE THEN 'bad_status'
-        WHEN customer_id IS NULL OR product_id IS NULL OR amount_cents IS NULL OR ordered_at IS NULL THEN 'missing_value'
+        WHEN customer_id IS NULL OR product_id IS NULL OR amount_cents IS NULL OR ordered_at IS NULL
+            THEN 'missing_value'
         WHEN amount_cents <= 0 THEN 'not_positive'
         WHEN customer_id NOT IN {CUSTOMER_IDS} THEN 'unknown_customer' END AS reason
     FROM raw_orders)

@@ -28,7 +28,8 @@ def run_log_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 RUN_LOG_FAILURES_SQL = f"""
 WITH {_ENTRIES}
 SELECT run_id, entry_no, unique_id, status, entry ->> 'message' AS message,
-    CASE WHEN status IS NULL THEN 'missing_status' WHEN status = 'error' THEN 'error' ELSE 'unknown_status' END AS problem
+    CASE WHEN status IS NULL THEN 'missing_status' WHEN status = 'error' THEN 'error'
+        ELSE 'unknown_status' END AS problem
 FROM entries WHERE status IS NULL OR status NOT IN ('success', 'skipped', 'warn', 'pass', 'fail')
 UNION ALL SELECT run_id, 0, NULL, NULL, NULL, 'unreadable_log' FROM logs WHERE NOT is_readable
 """

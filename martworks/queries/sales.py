@@ -48,7 +48,8 @@ FROM daily d
 
 def top_products_by_category(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The best-selling active products of each category in each month."""
-    return revenue.top_products(read_raw(spark, data_dir, "raw_orders"), read_raw(spark, data_dir, "raw_products"), count)
+    orders, products = read_raw(spark, data_dir, "raw_orders"), read_raw(spark, data_dir, "raw_products")
+    return revenue.top_products(orders, products, count)
 
 
 TOP_PRODUCTS_BY_CATEGORY_SQL = f"""
@@ -56,7 +57,8 @@ SELECT order_month, category,
     row_number() OVER (PARTITION BY order_month, category ORDER BY revenue_dollars DESC, product_id)::INT AS place,
     product_id, order_rows, revenue_dollars
 FROM (
-    SELECT {month('ordered_at')} AS order_month, product_id, count(*) AS order_rows, {total_dollars()} AS revenue_dollars
+    SELECT {month('ordered_at')} AS order_month, product_id, count(*) AS order_rows,
+        {total_dollars()} AS revenue_dollars
     FROM {SALES} GROUP BY 1, 2)
 JOIN (SELECT product_id, min(category) AS category FROM raw_products WHERE is_active GROUP BY 1) USING (product_id)
 QUALIFY place <= 10
@@ -72,7 +74,8 @@ NEXT_PURCHASE_PAIRS_SQL = f"""
 SELECT product_id, next_product_id, count(*) AS step_count, count(DISTINCT customer_id) AS customers,
     count(*) / sum(count(*)) OVER (PARTITION BY product_id) AS step_share
 FROM (
-    SELECT *, lead(product_id) OVER (PARTITION BY customer_id ORDER BY ordered_at, order_id, product_id) AS next_product_id
+    SELECT *,
+        lead(product_id) OVER (PARTITION BY customer_id ORDER BY ordered_at, order_id, product_id) AS next_product_id
     FROM (SELECT DISTINCT order_id, customer_id, product_id, ordered_at FROM {SALES})
     WHERE customer_id IS NOT NULL AND product_id IS NOT NULL)
 WHERE next_product_id IS NOT NULL GROUP BY 1, 2

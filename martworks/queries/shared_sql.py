@@ -27,7 +27,8 @@ CUSTOMER_IDS = f"(SELECT customer_id FROM {CUSTOMERS})"
 CUSTOMER_NAMES = f"(SELECT customer_id, full_name FROM {CUSTOMERS})"
 FACTS = f"(FROM {VALID_ORDERS} LEFT JOIN {CUSTOMER_NAMES} USING (customer_id))"
 FACT_COLUMNS = "order_id, customer_id, full_name, amount_dollars, status, ordered_at"
-NEWEST_DELIVERY_FIRST = "loaded_at DESC, ordered_at DESC NULLS LAST, status, amount_cents NULLS LAST, customer_id NULLS LAST"
+NEWEST_DELIVERY_FIRST = """loaded_at DESC, ordered_at DESC NULLS LAST,
+    status, amount_cents NULLS LAST, customer_id NULLS LAST"""
 LATEST_ORDERS = f"""(
     FROM {VALID_ORDERS} QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY {NEWEST_DELIVERY_FIRST}) = 1
 )"""

@@ -103,7 +103,12 @@ FROM {VALID_ORDERS} GROUP BY status
 
 
 def limit_recent_orders(
-    spark: SparkSession, data_dir: str, target: str = "dev", today: date = TODAY, days: int = 100, column: str = "ordered_at"
+    spark: SparkSession,
+    data_dir: str,
+    target: str = "dev",
+    today: date = TODAY,
+    days: int = 100,
+    column: str = "ordered_at",
 ) -> DataFrame:
     """The raw orders as a target sees them: only the last ``days`` days in development, all elsewhere."""
     return limit_recent(read_raw(spark, data_dir, "raw_orders"), column, days, target, today)

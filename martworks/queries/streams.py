@@ -28,15 +28,24 @@ from martworks.streaming import alerts, orders, profiles, signups, totals
 from martworks.warehouse import Table
 
 # The column that tells when a row of each raw table arrived.
-ARRIVAL_COLUMNS = {"raw_orders": "loaded_at", "raw_customer_profile_history": "loaded_at", "raw_customers": "created_at"}
+ARRIVAL_COLUMNS = {
+    "raw_orders": "loaded_at",
+    "raw_customer_profile_history": "loaded_at",
+    "raw_customers": "created_at",
+}
 
 
 def _replayed(
-    spark: SparkSession, data_dir: str, job: Callable[..., Table], *tables: str, cutoffs: Sequence[datetime] = RUN_CUTOFFS
+    spark: SparkSession,
+    data_dir: str,
+    job: Callable[..., Table],
+    *tables: str,
+    cutoffs: Sequence[datetime] = RUN_CUTOFFS,
 ) -> DataFrame:
     """Land the tables' rows delivery by delivery, run ``job(warehouse, *streams)`` after each, and read its table."""
     warehouse, landing = trial_warehouse(spark), scratch_folder(spark, "landing")
-    for batches in zip(*[deliveries(read_raw(spark, data_dir, name), cutoffs, ARRIVAL_COLUMNS[name]) for name in tables]):
+    arrivals = [deliveries(read_raw(spark, data_dir, name), cutoffs, ARRIVAL_COLUMNS[name]) for name in tables]
+    for batches in zip(*arrivals):
         for name, batch in zip(tables, batches):
             land(batch, f"{landing}/{name}")
         table = job(warehouse, *[read_landed(spark, f"{landing}/{name}", name) for name in tables])
@@ -50,7 +59,9 @@ def load_orders_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.select(*marts.FACT_COLUMNS)
 
 
-LOAD_ORDERS_ON_ARRIVAL_SQL = f"SELECT {FACT_COLUMNS} FROM {LATEST_ORDERS} LEFT JOIN {CUSTOMER_NAMES} USING (customer_id)"
+LOAD_ORDERS_ON_ARRIVAL_SQL = f"""
+SELECT {FACT_COLUMNS} FROM {LATEST_ORDERS} LEFT JOIN {CUSTOMER_NAMES} USING (customer_id)
+"""
 
 
 def stream_dedup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +137,8 @@ WHERE due_at < (SELECT max(loaded_at) FROM {VALID_ORDERS})
 
 def stream_profile_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type 2 profile dimension, maintained from change-log rows that arrive out of order."""
-    return _replayed(spark, data_dir, profiles.update_profile_versions, "raw_customer_profile_history").drop("updated_at")
+    versions = _replayed(spark, data_dir, profiles.update_profile_versions, "raw_customer_profile_history")
+    return versions.drop("updated_at")
 
 
 STREAM_PROFILE_SCD2_SQL = f"""

@@ -29,7 +29,8 @@ def _not_null(table: str, columns: str) -> list[str]:
 
 
 def _keyed(table: str, key: str, not_null: str = "") -> list[str]:
-    return [_check(table, key, "unique", f"GROUP BY {key} HAVING count({key}) > 1"), *_not_null(table, f"{key} {not_null}")]
+    unique = _check(table, key, "unique", f"GROUP BY {key} HAVING count({key}) > 1")
+    return [unique, *_not_null(table, f"{key} {not_null}")]
 
 
 def _statuses(table: str, *accepted: str) -> str:
@@ -68,7 +69,8 @@ MART_CHECKS = [
     _customers_in("fct_orders", "dim_customers"),
     _check("fct_orders", "amount_dollars", "positive", "WHERE amount_dollars <= 0"),
     *_keyed("dim_customers", "customer_id", "full_name email total_orders total_spent"),
-    *_not_null("dim_customer_profile_scd2", "customer_id full_name email status updated_at valid_from valid_to is_current"),
+    *_not_null("dim_customer_profile_scd2", "customer_id full_name email status updated_at"),
+    *_not_null("dim_customer_profile_scd2", "valid_from valid_to is_current"),
 ]
 
 

@@ -35,7 +35,9 @@ def trial_warehouse(spark: SparkSession, target: str = "dev", own_schemas: bool
     return Warehouse(spark, scratch_folder(spark, "warehouse"), target, prefix=prefix, isolated=True)
 
 
-def warehouse_over(spark: SparkSession, data_dir: str, raw_tables: Iterable[str], own_schemas: bool = False) -> Warehouse:
+def warehouse_over(
+    spark: SparkSession, data_dir: str, raw_tables: Iterable[str], own_schemas: bool = False
+) -> Warehouse:
     """A trial warehouse that knows the named raw tables of the folder."""
     warehouse = trial_warehouse(spark, own_schemas=own_schemas)
     attach_raw_tables(warehouse, data_dir, raw_tables)
@@ -65,4 +67,5 @@ def after_each_run(
 
 def labelled(column: str, results: Mapping[str | int, DataFrame]) -> DataFrame:
     """Several results of one shape as a single one, with each one's label in a first column."""
-    return reduce(DataFrame.unionByName, [rows.select(F.lit(label).alias(column), "*") for label, rows in results.items()])
+    parts = [rows.select(F.lit(label).alias(column), "*") for label, rows in results.items()]
+    return reduce(DataFrame.unionByName, parts)

@@ -45,7 +45,8 @@ def reconcile_order_totals(raw_orders: DataFrame, raw_customers: DataFrame) -> D
     rows that their customer has.
     """
     is_staged = stg_orders.accepts().eqNullSafe(True)
-    orders = raw_orders.groupBy(month_of("ordered_at").alias("order_month"), "customer_id", is_staged.alias("is_staged")).agg(
+    order_month = month_of("ordered_at").alias("order_month")
+    orders = raw_orders.groupBy(order_month, "customer_id", is_staged.alias("is_staged")).agg(
         F.count("*").alias("rows"), F.sum("amount_cents").alias("cents")
     )
     copies = stg_customers(raw_customers).groupBy("customer_id").agg(F.count("*").alias("copies"))

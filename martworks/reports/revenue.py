@@ -127,6 +127,6 @@ def amount_quantiles(raw_orders: DataFrame, percents: tuple[int, ...] = (50, 90,
         .groupBy(month_of("ordered_at").alias("order_month"), "status")
         .agg(
             F.count("*").alias("order_rows"),
-            *[cents_to_dollars(estimates[index]).alias(f"p{percent}_dollars") for index, percent in enumerate(percents)],
+            *[cents_to_dollars(estimates[at]).alias(f"p{percent}_dollars") for at, percent in enumerate(percents)],
         )
     )

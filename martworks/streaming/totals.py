@@ -61,7 +61,10 @@ def violation_counts(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFra
     return (
         per_customer.join(known, "customer_id", "left")
         .groupBy("load_date")
-        .agg(*[F.sum(name).alias(name) for name in ("order_rows", *rules)], F.sum(unknown_rows).alias("unknown_customers"))
+        .agg(
+            *[F.sum(name).alias(name) for name in ("order_rows", *rules)],
+            F.sum(unknown_rows).alias("unknown_customers"),
+        )
     )
 
 

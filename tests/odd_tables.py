@@ -22,7 +22,8 @@ ARROW_TYPES = {
 }
 CUSTOMERS = [7] * 12 + [-3, 0, 2**40, *range(10, 30)]
 PRODUCTS = [5] * 8 + [-1, 2**35, *range(100, 115)]
-NAMES = ["Ada", "Ada", "ada", " Ada", "", "NULL", "a||b", 'O"Neil, Jr', "back\\slash", "é", "e\u0301", "～", "😀", "a\nb"]
+NAMES = ["Ada", "Ada", "ada", " Ada", "", "NULL", "a||b", 'O"Neil, Jr', "back\\slash"]
+NAMES += ["é", "é", "～", "😀", "a\nb"]
 EMAILS = ["none", "", "unknown@shop.example", " A1@SHOP.example ", "É@x.example", "é@x.example"]
 EMAILS += [f"a{number}@shop.example" for number in range(150)]
 CATEGORIES = ["Toys", "Toys", "Toys", "toys", " Toys", "", "Garden, Patio"]
@@ -44,7 +45,7 @@ MOMENTS = [
 ]
 NUDGES = [timedelta(0)] * 3 + [timedelta(microseconds=n) for n in (-1, 1)] + [timedelta(n) for n in range(-14, 8)]
 EXTRACTS = [datetime(2025, 4, 1), datetime(2025, 7, 1), datetime(2025, 7, 1, 12, 0, 0, 500), datetime(2026, 1, 1)]
-BAD_FIELDS = ["12.50", "N/A", " 1", "١٢", "99999999999999999999", "2025-02-30 00:00:00", "2025-01-01", "yes", "+7", "TRUE"]
+BAD_FIELDS = ["12.50", "N/A", " 1", "١٢", "9" * 20, "2025-02-30 00:00:00", "2025-01-01", "yes", "+7", "TRUE"]
 
 
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
@@ -75,7 +76,8 @@ def odd_rows(seed: int = 0) -> dict[str, list[tuple]]:
     def order() -> tuple:
         placed = pick(times)
         loaded = placed + rng.choice(NUDGES) if placed and rng.random() < 0.7 else rng.choice(times)
-        return pick([1] * 40 + list(range(400))), pick(CUSTOMERS + [99]), pick(PRODUCTS), pick(CENTS), pick(ORDER_STATUSES), placed, loaded
+        ids = pick([1] * 40 + list(range(400))), pick(CUSTOMERS + [99]), pick(PRODUCTS)
+        return *ids, pick(CENTS), pick(ORDER_STATUSES), placed, loaded
 
     def product() -> tuple:
         return pick(PRODUCTS), pick(NAMES), pick(CATEGORIES), pick(CENTS), pick(flags)
@@ -86,7 +88,8 @@ def odd_rows(seed: int = 0) -> dict[str, list[tuple]]:
         return pick(CUSTOMERS), pick(NAMES), pick(EMAILS), pick(account_statuses), pick(times)
 
     def customer() -> tuple:
-        return pick(CUSTOMERS + [50, 51, 52]), pick(NAMES), pick(NAMES), pick(EMAILS), pick(times), pick(account_statuses)
+        customer_id = pick(CUSTOMERS + [50, 51, 52])
+        return customer_id, pick(NAMES), pick(NAMES), pick(EMAILS), pick(times), pick(account_statuses)
 
     tables = {
         "raw_orders": table(900, order),
@@ -97,7 +100,8 @@ def odd_rows(seed: int = 0) -> dict[str, list[tuple]]:
         "raw_customer_profile_history": table(200, lambda: (*profile(), rng.choice(times))),
         "raw_customer_snapshot": table(150, lambda: (*profile(), rng.choice(EXTRACTS))),
     }
-    tables["raw_customer_snapshot"].append((None, "An extract without a usable row", None, None, None, datetime(2025, 9, 1)))
+    unusable_extract = (None, "Ada", None, None, None, datetime(2025, 9, 1))
+    tables["raw_customer_snapshot"].append(unusable_extract)
     return {**tables, "csv_records": _csv_records(rng, tables), "run_logs": _run_logs(rng)}
 
 
@@ -115,7 +119,11 @@ def _csv_records(rng: random.Random, tables: dict[str, list[tuple]]) -> list[tup
         widths = [len(names)] * 20 + [1, len(names) - 1, len(names) + 1]
         bodies = [",".join(map(field, (*row, None)[: rng.choice(widths)])) for row in tables[feed]]
         header = ",".join(names)
-        files = {"first part.csv": [header, *bodies[::2], header, ""], "a/b=c.csv": [header, *bodies[1::2]], "bare.csv": [header]}
+        files = {
+            "first part.csv": [header, *bodies[::2], header, ""],
+            "a/b=c.csv": [header, *bodies[1::2]],
+            "bare.csv": [header],
+        }
         records += [(feed, name, number, body) for name, lines in files.items() for number, body in enumerate(lines, 1)]
     rng.shuffle(records)
     return [(record_id, *record) for record_id, record in enumerate(records)]
@@ -132,9 +140,10 @@ def _run_logs(rng: random.Random) -> list[tuple]:
         }
         return {name: value for name, value in fields.items() if rng.random() < 0.93}
 
-    logs = [{"metadata": {}, "results": [entry() for _ in range(rng.randrange(9))], "elapsed_time": 1.0} for _ in range(50)]
+    logs = [{"metadata": {}, "results": [entry() for _ in range(rng.randrange(9))]} for _ in range(50)]
     bodies = [json.dumps(log, indent=rng.choice([None, 2]), ensure_ascii=rng.random() < 0.5) for log in logs]
     whole = '{"results": [{"unique_id": "model.a", "status": "error"}], "elapsed_time": "soon"}'
-    bodies += [whole, whole, f" {whole}\n", whole[:-1], whole[:57], whole[:30], whole + "}", whole + " x", whole * 2, f"[{whole}]"]
+    bodies += [whole, whole, f" {whole}\n", whole[:-1], whole[:57], whole[:30]]
+    bodies += [whole + "}", whole + " x", whole * 2, f"[{whole}]"]
     bodies += ["", "null", "{}", '{"results": null}', '{"results": {}}', '{"results": "x"}', whole.replace('"', "'")]
     return [(run_id, rng.choice(MOMENTS), body) for run_id, body in enumerate(bodies)]

@@ -94,6 +94,7 @@ def test_the_command_line_runs_jobs_and_reports_by_exit_status(warehouse, odd_di
     assert run("freshness", "--as-of", "2025-01-01") == 0
     assert run("freshness", "--as-of", "2030-01-01") == cli.CHECK_FAILED
     assert run("snapshot", "--at", "2025-01-01") == 0
-    assert bag(warehouse.read("customer_profile_snapshot", "snapshots").select("valid_from").distinct()) == bag([(day(1),)])
+    snapshot = warehouse.read("customer_profile_snapshot", "snapshots")
+    assert bag(snapshot.select("valid_from").distinct()) == bag([(day(1),)])
     assert run("query", "table_audit", odd_dir) == 0
     assert "high_water_mark" in capsys.readouterr().out

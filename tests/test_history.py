@@ -47,7 +47,8 @@ def test_versions_and_their_intervals(log, close_on, versions):
 def test_the_audit_finds_only_what_closing_on_the_next_row_breaks(log):
     def flaws(close_on):
         audit = audit_versions(scd2(log, SPEC, close_on=close_on), SPEC)
-        return bag(audit.where("gaps > 0 OR overlaps > 0 OR current_versions <> 1").select("key", "gaps", "current_versions"))
+        flawed = audit.where("gaps > 0 OR overlaps > 0 OR current_versions <> 1")
+        return bag(flawed.select("key", "gaps", "current_versions"))
 
     assert not flaws("next_change")
     assert flaws("next_row") == bag([(1, 1, 1), (2, 0, 0)])
@@ -87,7 +88,8 @@ def test_snapshot_runs_close_and_open_versions(spark, warehouse):
         table = snapshot.run(warehouse, current(spark, states.items(), f"run {number}"), day(number))
         ids.append({row.scd_id for row in table.read().collect()})
         files.append({file for file in table.read().inputFiles() if "closed_on=2025-01-02" in file})
-    expected = [(1, "A", 1, None), (2, "B", 1, 2), (2, "C", 2, 4), (2, "B", 4, None), (3, None, 1, 2), (3, "D", 2, None)]
+    expected = [(1, "A", 1, None), (2, "B", 1, 2), (2, "C", 2, 4), (2, "B", 4, None)]
+    expected += [(3, None, 1, 2), (3, "D", 2, None)]
     expected = bag((k, s, f"run {a}", day(a), b and day(b)) for k, s, a, b in [*expected, (4, "E", 2, None)])
     assert bag(table.read().drop("scd_id")) == expected
     assert ids[0] < ids[1] == ids[2] < ids[3] and len(ids[3]) == 7

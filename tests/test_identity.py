@@ -34,7 +34,8 @@ LOG = [
 
 
 def test_accounts_match_on_two_kinds_of_evidence_and_get_one_profile(spark):
-    found = duplicate_accounts(frame(spark, "raw_customers", ACCOUNTS), frame(spark, "raw_customer_profile_history", LOG))
+    log = frame(spark, "raw_customer_profile_history", LOG)
+    found = duplicate_accounts(frame(spark, "raw_customers", ACCOUNTS), log)
     mirela = ("Mirela Fairweather", "mf@inbox.example", "inactive", day(1))
     zoe = ("Dambro Zoe\u0308", "zoe_d77+shop@inbox.example", "active", day(10))
     assert bag(found) == bag(

@@ -55,7 +55,7 @@ def test_a_look_back_takes_ties_and_a_finished_run_is_not_repeated(load):
     later = [*LATER, order(3, 60)]
     for _ in range(2):
         table = load(FIRST + later, look_back=timedelta(days=7), run_id="second")
-        assert stored(table) == as_stored([FIRST[1], order(2, 35), order(4, 35), order(3, 36), order(1, 37), order(3, 60)])
+        assert stored(table) == as_stored([FIRST[1], order(2, 35), order(4, 35), *LATER[:2], order(3, 60)])
 
 
 def test_backfilling_a_drifted_month_touches_no_other(spark, load, customers):
@@ -76,7 +76,8 @@ def test_repairing_names_keeps_every_row_and_is_done_once(spark, warehouse, load
     files = table.read().inputFiles()
     assert repair_names(warehouse, "facts", profiles).count() == 0
     assert table.read().inputFiles() == files
-    assert bag(table.read().select("order_id", "full_name")) == bag([(1, None), (1, None), (2, "Late Comer"), (3, None)])
+    names = bag(table.read().select("order_id", "full_name"))
+    assert names == bag([(1, None), (1, None), (2, "Late Comer"), (3, None)])
 
 
 def test_a_moved_order_leaves_its_former_buyer_even_after_a_stop_between_the_writes(spark, warehouse, monkeypatch):

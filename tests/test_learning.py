@@ -84,7 +84,8 @@ def past_purchases(connection):
 def test_recommendations_beat_the_best_sellers(spark, data_dir):
     connection = duck(data_dir)
     owned, _, best_sellers = past_purchases(connection)
-    later = set(connection.execute(f"SELECT customer_id, product_id FROM {PURCHASES} WHERE ordered_at >= '{CUTOFF}'").fetchall())
+    query = f"SELECT customer_id, product_id FROM {PURCHASES} WHERE ordered_at >= DATE '{CUTOFF}'"
+    later = set(connection.execute(query).fetchall())
     naive = {
         (customer, product)
         for customer, products in owned.items()
@@ -110,13 +111,14 @@ def test_recommendations_equal_scoring_the_whole_catalogue(spark, sample_dir, od
         eligible = [product for product in on_sale if product not in products]
         return sorted(eligible, key=lambda p: (-buyers[p] * (liking.get(category[p], 0) + prior), p))[:3]
 
-    found = recommend_products(read_raw(spark, folder, "raw_orders"), read_raw(spark, folder, "raw_products"), CUTOFF, 3)
+    orders, products = read_raw(spark, folder, "raw_orders"), read_raw(spark, folder, "raw_products")
+    found = recommend_products(orders, products, CUTOFF, count=3)
     assert bag(found) == bag((who, place, p) for who in owned for place, p in enumerate(best(owned[who]), start=1))
 
 
 MODELS = {
-    "cancellation": lambda orders, products: predict_cancellations(orders, products, CUTOFF).select("order_id", "p_cancelled"),
-    "repeat": lambda orders, _: predict_repeat_purchases(orders, CUTOFF, date(2026, 1, 1)).select("customer_id", "p_again"),
+    "cancellation": lambda orders, products: predict_cancellations(orders, products, CUTOFF).drop("was_cancelled"),
+    "repeat": lambda orders, _: predict_repeat_purchases(orders, CUTOFF, date(2026, 1, 1)).drop("bought_again"),
     "forecast": lambda orders, products: forecast_daily_sales(orders, products, CUTOFF).drop("actual_rows"),
 }
 

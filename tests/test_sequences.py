@@ -38,7 +38,7 @@ def brute_force(rows, keyed):
 def test_every_step_survives_slicing(spark, tiny_slices, keyed, copies):
     rng = random.Random(copies)
     rows = [
-        (rng.choice([1, 1, 1, None, rng.randrange(40)]), rng.choice([None, *range(99)]), rng.choice([None, None, -4, 3, 9]))
+        tuple(map(rng.choice, ([1, 1, 1, None, rng.randrange(40)], [None, *range(99)], [None, None, -4, 3, 9])))
         for _ in range(300)
     ] + [(1, 50, 2)] * copies
     table = frame(spark, "key INT, time INT, value INT", rows)

@@ -59,7 +59,8 @@ def test_any_text_survives_a_csv_file(spark, tmp_path, line_end, encoding):
 def test_a_value_fits_its_type_or_rejects_its_record(spark, tmp_path, kind, accepted, rejected):
     lines = ["id,value", *[f"1,{text}" for text in [*accepted, *rejected]]]
     (tmp_path / "values.csv").write_text("\n".join(lines), encoding="utf-8")
-    assert bag(read_csv(spark, str(tmp_path), f"id INT, value {kind}")) == bag((1, value) for value in accepted.values())
+    loaded = read_csv(spark, str(tmp_path), f"id INT, value {kind}")
+    assert bag(loaded) == bag((1, value) for value in accepted.values())
 
 
 def test_rejects_keep_their_text_and_their_place_in_the_file(warehouse, tmp_path):

@@ -34,9 +34,10 @@ def maintain_then_stop(table, stream, apply, mode="append"):
 
 
 @pytest.mark.parametrize("query", JOBS, ids=lambda query: query.__name__)
-def test_other_batch_boundaries_and_a_replayed_batch_change_nothing(spark, warehouse, odd_dir, tmp_path, monkeypatch, query):
+def test_batch_boundaries_and_replays_change_nothing(spark, warehouse, odd_dir, tmp_path, monkeypatch, query):
     (job, sources), read = JOBS[query], partial(read_raw, spark, odd_dir)
-    static = [stg_customers(read("raw_customers"))] if job in (orders.upsert_arriving_orders, totals.update_quality_counts) else []
+    takes_customers = job in (orders.upsert_arriving_orders, totals.update_quality_counts)
+    static = [stg_customers(read("raw_customers"))] if takes_customers else []
 
     def deliver(number):
         for name in sources:
@@ -77,7 +78,8 @@ def test_a_restart_reads_only_new_files_and_an_old_delivery_sets_no_order_back(s
 def test_an_order_is_stuck_once_other_orders_move_the_clock_past_its_due_time(spark, warehouse, tmp_path):
     def deliver(*rows):
         land(frame(spark, "raw_orders", rows), str(tmp_path / "landing"))
-        return bag(alerts.alert_stuck_orders(warehouse, read_landed(spark, str(tmp_path / "landing"), "raw_orders")).read())
+        stream = read_landed(spark, str(tmp_path / "landing"), "raw_orders")
+        return bag(alerts.alert_stuck_orders(warehouse, stream).read())
 
     pending = partial(order, status="pending")
     assert not deliver(order(3, 1), pending(1, 2), pending(2, 2), pending(3, 2), order(8, 9))
