@@ -173,6 +173,6 @@ def _show(rows: DataFrame) -> None:
 
 
 def _graded(report: DataFrame) -> int:
-    _show(report)
+    _show(report.orderBy("table_name", "column_name", "check_name"))
     statuses = {row.status for row in report.collect()}
     return CHECK_FAILED if "fail" in statuses else CHECK_BROKEN if "error" in statuses else 0

@@ -8,6 +8,7 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
+from functools import cache
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -162,7 +163,7 @@ def quality_report(spark: SparkSession, read: ReadTable, checks: Sequence[Check]
     All row checks of a table share one scan. A check that cannot run, for instance because its column
     is missing, has null failures and status ``error``; it is logged and does not stop the others.
     """
-    scans = defaultdict(list)
+    read, scans = cache(read), defaultdict(list)
     for check in checks:
         scans[check.table if isinstance(check, RowCheck) else check].append(check)
     failures = {}
@@ -173,19 +174,25 @@ def quality_report(spark: SparkSession, read: ReadTable, checks: Sequence[Check]
 
 
 def _count_failures(read: ReadTable, checks: list[Check]) -> dict[Check, int | None]:
+    """Count one check, or several row checks in one scan. If that scan fails, halve it to find the culprit."""
     try:
-        if len(checks) == 1:
-            return {checks[0]: checks[0].failures(read)}
-        counts = read(checks[0].table).agg(*[F.count_if(check.broken()) for check in checks]).first()
-        return dict(zip(checks, counts))
+        rows = read(checks[0].table)
+        counts = {check: _broken(check, "no such column") for check in checks if check.column not in rows.columns}
+        sound = [check for check in checks if check not in counts]
+        if len(sound) > 1:
+            return counts | dict(zip(sound, rows.agg(*[F.count_if(check.broken()) for check in sound]).first()))
+        return counts | {check: check.failures(read) for check in sound}
     except (PySparkException, Py4JJavaError, LookupError) as error:
         if len(checks) == 1:
-            log.warning("%s could not run: %s", checks[0], str(error).splitlines()[0])
-            return {checks[0]: None}
+            return {checks[0]: _broken(checks[0], str(error).splitlines()[0])}
     half = len(checks) // 2
     return _count_failures(read, checks[:half]) | _count_failures(read, checks[half:])
 
 
+def _broken(check: Check, reason: str) -> None:
+    log.warning("Check %s on %s.%s could not run: %s", check.name, check.table, check.column, reason)
+
+
 def _status(check: Check, failures: int | None) -> str:
     if failures is None:
         return "error"

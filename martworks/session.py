@@ -69,6 +69,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared.rstrip('/')}/martworks-{context.applicationId}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def folder_entries(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly inside a folder, on any file system that Spark can read."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [entry.getPath().getName() for entry in file_system.listStatus(path)]
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the scratch folder, where they outlive any executor, and read them back."""
     folder = scratch_folder(rows.sparkSession, "rows")

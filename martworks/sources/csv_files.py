@@ -38,7 +38,7 @@ def is_loadable() -> Column:
     return F.isnull("reason") & ~F.col("is_header")
 
 
-def read_records(spark: SparkSession, path: str, quoted_line_breaks: bool = True) -> DataFrame:
+def read_records(spark: SparkSession, path: str | list[str], quoted_line_breaks: bool = True) -> DataFrame:
     """One row per record of the CSV files under ``path``, headers included and blank lines not.
 
     ``body`` is the record's exact text, except that a record of one field loses quotes it doesn't need.

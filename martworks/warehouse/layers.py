@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from threading import Lock
 from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,7 @@ class Warehouse:
         self.buckets = buckets
         self.isolated = isolated
         self._created: set[str] = set()
+        self._creating = Lock()
 
     def schema_name(self, layer: str | None = None) -> str:
         """The layer's name, trimmed and never joined to the target's; without one, the target's schema."""
@@ -49,9 +51,10 @@ class Warehouse:
         """A handle on the named table. Its schema is created if it is missing."""
         schema = self.schema_name(layer)
         folder = f"{self.root}/{schema}"
-        if schema not in self._created:
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {ddl.identifier(schema)} LOCATION {ddl.text(folder)}")
-            self._created.add(schema)
+        with self._creating:
+            if schema not in self._created:
+                self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {ddl.identifier(schema)} LOCATION {ddl.text(folder)}")
+                self._created.add(schema)
         return Table(self.spark, ddl.identifier(schema, name), f"{folder}/{name}", partitioning, self.isolated)
 
     def read(self, name: str, layer: str | None = None) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martworks.functions.times import month_of
+from martworks.session import folder_entries
 from martworks.warehouse import ddl
 
 HOME, STAMP, SWITCH = "martworks.home", "martworks.stamp", "martworks.switch"
@@ -196,8 +197,7 @@ class Table:
 
     def _written(self, folder: str) -> dict[str | None, str]:
         """The partitions found in a folder, with their paths."""
-        files = self.spark.read.format("binaryFile").load(folder).inputFiles()
-        names = {unquote(file.split("/")[-2]) for file in files}
+        names = folder_entries(self.spark, folder)
         return {_partition_value(name): f"{folder}/{name}" for name in names if "=" in name}
 
     def _spec(self, value: str | None, column: str | None = None) -> str:

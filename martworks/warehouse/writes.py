@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from martworks.functions.columns import Names, as_names
 from martworks.operators.incremental import delete_insert, distinct_keys
 from martworks.operators.skew import NO_HOT_KEYS, find_hot_keys, lookup_join
-from martworks.session import shuffle_partitions
+from martworks.session import folder_entries, shuffle_partitions
 from martworks.warehouse.tables import Table
 
 # Spark numbers its part files with five digits; beyond that, names no longer sort in order.
@@ -76,8 +76,7 @@ def append_unseen(table: Table, batch: DataFrame) -> None:
 def write_split(rows: DataFrame, condition: Column, folder: str) -> tuple[str, str]:
     """Write the rows that meet the condition, and all others, to two folders in one pass; return both."""
     rows.withColumn("matches", condition.eqNullSafe(True)).write.parquet(folder, partitionBy="matches")
-    written = {file.split("/")[-2] for file in rows.sparkSession.read.schema(rows.schema).parquet(folder).inputFiles()}
-    for side in {"matches=true", "matches=false"} - written:
+    for side in {"matches=true", "matches=false"} - set(folder_entries(rows.sparkSession, folder)):
         rows.where(F.lit(False)).write.parquet(f"{folder}/{side}")
     return f"{folder}/matches=true", f"{folder}/matches=false"
 
