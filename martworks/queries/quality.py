@@ -7,7 +7,6 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martworks.models import suite
 from martworks.models.marts import fct_orders

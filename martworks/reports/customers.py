@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martworks.functions.columns import filled, zero_fill
-from martworks.functions.money import cents_to_dollars, sum_as_dollars, sum_cents
+from martworks.functions.money import cents_to_dollars, sum_as_dollars
 from martworks.functions.times import day_of, month_of, months_apart
 from martworks.models.orders import completed_sales, valid_orders
 from martworks.models.staging import stg_customers
