@@ -41,5 +41,9 @@ def change_hash(columns: Sequence[ColumnOrName], null_token: str = NULL_TOKEN) -
 
 def email_address(email: ColumnOrName) -> Column:
     """An email in comparable form: trimmed, ASCII letters lowered. Null for placeholders and non-addresses."""
-    address = F.translate(F.trim(email), string.ascii_uppercase, string.ascii_lowercase)
+    text = F.trim(email)
+    # Both branches agree on plain ASCII, where lower() is much the faster.
+    address = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(
+        F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    )
     return F.when(address.contains("@") & ~address.startswith(PLACEHOLDER_MAILBOX), address)

@@ -34,19 +34,22 @@ def recommend_products(raw_orders: DataFrame, raw_products: DataFrame, cutoff: d
     catalogue = raw_products.groupBy("product_id").agg(
         F.min("category").alias("category"), F.bool_or("is_active").alias("is_active")
     )
-    owned = lookup_join(past.select("customer_id", "product_id"), catalogue, "product_id")
-    owned = materialize(owned.withColumn("category", category_key("category")).distinct())
+    bought = past.select("customer_id", "product_id")
+    owned = lookup_join(bought, catalogue, "product_id").withColumn("category", category_key("category"))
+    owned = materialize(owned.distinct())
+    shelves = materialize(_shelves(owned))
 
-    shelved = owned.withColumn("shelf", _both_shelves())
-    tastes = shelved.groupBy("customer_id", "shelf").agg(F.count("*").alias("bought"))
-    browsed = materialize(expand_copies(tastes.withColumn("depth", F.col("bought") + count), "depth"))
-    liking = F.when(F.col("shelf") != ALL_PRODUCTS, F.col("bought") / F.col("shelf_buyers")).otherwise(0.0)
+    tastes = owned.withColumn("shelf", _both_shelves()).groupBy("customer_id", "shelf").count()
+    browsed = expand_copies(tastes.withColumn("depth", F.col("count") + count), "depth", together="customer_id")
+    liking = F.when(F.col("shelf") != ALL_PRODUCTS, F.col("count") / F.col("shelf_buyers")).otherwise(0.0)
     score = F.col("buyers") * (liking + PRIOR_PURCHASES / max(1, owned.count()))
+    offered = lookup_join(browsed, shelves, ["shelf", "depth"], "inner").select(*bought.columns, score.alias("score"))
+    # An owned product enters without a score, so one grouping both merges the shelves and rules it out.
     candidates = (
-        lookup_join(browsed, _shelves(owned), ["shelf", "depth"], "inner")
+        offered.unionByName(owned.select(*bought.columns), allowMissingColumns=True)
         .groupBy("customer_id", "product_id")
-        .agg(F.max(score).alias("score"))
-        .join(owned, ["customer_id", "product_id"], "left_anti")
+        .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
+        .where(~F.col("is_owned"))
     )
     best = top_per_key(candidates, "customer_id", [F.desc("score"), "product_id"], count, "place")
     return best.select("customer_id", "place", "product_id")

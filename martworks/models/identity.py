@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from martworks.functions.columns import filled
 from martworks.functions.text import email_address
 from martworks.operators.components import connected_components, link_by_shared
-from martworks.operators.incremental import distinct_keys
+from martworks.operators.keys import distinct_keys
 from martworks.operators.sequences import in_order, previous
 from martworks.operators.skew import lookup_join
 from martworks.session import materialize
@@ -26,7 +26,7 @@ SHORTEST_MISSPELT, LONGEST_MISSPELT = 6, 80
 
 def identity_groups(profile_log: DataFrame) -> DataFrame:
     """Each customer with the least id and the size of the group that shared addresses tie them into."""
-    addresses = profile_log.select("customer_id", email_address("email").alias("address"))
+    addresses = materialize(profile_log.select("customer_id", email_address("email").alias("address")))
     links = link_by_shared(addresses, "customer_id", "address")
     groups = connected_components(links, "customer_id", "linked_to").withColumnRenamed("node", "customer_id")
     return (

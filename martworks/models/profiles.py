@@ -15,7 +15,7 @@ from martworks.operators.asof import as_of_join
 from martworks.operators.ranking import first_per_key
 from martworks.operators.scd2 import ChangeLog
 from martworks.operators.sequences import following, in_order
-from martworks.operators.skew import join_if_small
+from martworks.operators.skew import lookup_join
 from martworks.operators.snapshots import diff_states
 from martworks.session import materialize
 
@@ -40,7 +40,7 @@ def extract_changes(raw_extracts: DataFrame) -> DataFrame:
     times = materialize(raw_extracts.select("extracted_at").distinct())
     successors = in_order(times, [], ["extracted_at"]).annotate(next_at=following("extracted_at")).to_frame()
     profiles = extracted_profiles(raw_extracts)
-    before = join_if_small(profiles, successors.where(filled("next_at")), "extracted_at", "inner")
+    before = lookup_join(profiles, successors.where(filled("next_at")), "extracted_at", "inner")
     before = before.withColumn("extracted_at", F.col("next_at"))
     return diff_states(before, profiles, ["extracted_at", "customer_id"], PROFILE_COLUMNS)
 

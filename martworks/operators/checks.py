@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from martworks.functions.columns import Names, as_names, filled, zero_fill
 from martworks.functions.times import literal, seconds_between, to_naive_timestamp
-from martworks.operators.incremental import distinct_keys
+from martworks.operators.keys import distinct_keys
 from martworks.operators.skew import lookup_join
-from martworks.session import concurrently, report_frame
+from martworks.session import concurrently, is_small, materialize, report_frame
 
 log = logging.getLogger(__name__)
 
@@ -45,10 +45,21 @@ def unlisted_values(rows: DataFrame, column: str, accepted: Sequence) -> DataFra
     return _value_counts(rows.where(~F.col(column).isin(*accepted)), [column])
 
 
+def unknown_keys(rows: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+    """Each non-null value of ``column`` that is found nowhere in the parent table, once. Only keys are shuffled."""
+    return distinct_keys(rows, column).join(distinct_keys(parent, parent_column).toDF(column), column, "left_anti")
+
+
 def orphans(rows: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """The rows whose non-null ``column`` is found nowhere in the parent table."""
+    """The rows whose non-null ``column`` is found nowhere in the parent table.
+
+    Against a large parent, the unknown keys are found first. Usually they are few, and no row is shuffled.
+    """
     parents = distinct_keys(parent, parent_column).toDF(column)
-    return lookup_join(rows.where(filled(column)), parents, column, "left_anti").select(*rows.columns)
+    if is_small(parents):
+        return rows.where(filled(column)).join(parents, column, "left_anti").select(*rows.columns)
+    unknown = materialize(unknown_keys(rows, column, parent, parent_column))
+    return lookup_join(rows, unknown, column, "left_semi").select(*rows.columns)
 
 
 def _value_counts(rows: DataFrame, columns: list[str]) -> DataFrame:
@@ -81,8 +92,19 @@ class Check(ABC):
         return self.violations(read).count()
 
 
-class RowCheck(Check):
-    """A check that each row passes or fails by itself, so that many can share one scan."""
+class ScanCheck(Check):
+    """A check whose failures are one aggregate over its table, so that many can share one scan."""
+
+    @abstractmethod
+    def tally(self) -> Column:
+        """Aggregate: how many violations there are."""
+
+
+class RowCheck(ScanCheck):
+    """A check that each row passes or fails by itself."""
+
+    def tally(self) -> Column:
+        return F.count_if(self.broken())
 
     @abstractmethod
     def broken(self) -> Column:
@@ -128,7 +150,7 @@ class Unique(Check):
 
 
 @dataclass(frozen=True)
-class AcceptedValues(Check):
+class AcceptedValues(ScanCheck):
     """Only listed values occur. Each other value is one failure."""
 
     values: tuple
@@ -137,6 +159,9 @@ class AcceptedValues(Check):
     def violations(self, read: ReadTable) -> DataFrame:
         return unlisted_values(read(self.table), self.column, self.values)
 
+    def tally(self) -> Column:
+        return F.count_distinct(F.when(~F.col(self.column).isin(*self.values), F.col(self.column)))
+
 
 @dataclass(frozen=True)
 class Relationship(Check):
@@ -160,12 +185,12 @@ class Relationship(Check):
 def quality_report(spark: SparkSession, read: ReadTable, checks: Sequence[Check]) -> DataFrame:
     """Run the checks and return one row each, with its failures and status: pass, warn, fail or error.
 
-    All row checks of a table share one scan. A check that cannot run, for instance because its column
-    is missing, has null failures and status ``error``; it is logged and does not stop the others.
+    Only keys and relationships need a scan of their own. A check that cannot run, for instance because its
+    column is missing, has null failures and status ``error``; it is logged and does not stop the others.
     """
     read, scans = cache(read), defaultdict(list)
     for check in checks:
-        scans[check.table if isinstance(check, RowCheck) else check].append(check)
+        scans[check.table if isinstance(check, ScanCheck) else check].append(check)
     failures = {}
     for counted in concurrently(spark, lambda scan: _count_failures(read, scan), scans.values()):
         failures.update(counted)
@@ -174,13 +199,13 @@ def quality_report(spark: SparkSession, read: ReadTable, checks: Sequence[Check]
 
 
 def _count_failures(read: ReadTable, checks: list[Check]) -> dict[Check, int | None]:
-    """Count one check, or several row checks in one scan. If that scan fails, halve it to find the culprit."""
+    """Count one check, or several in one scan. If that scan fails, halve it to find the culprit."""
     try:
         rows = read(checks[0].table)
         counts = {check: _broken(check, "no such column") for check in checks if check.column not in rows.columns}
         sound = [check for check in checks if check not in counts]
         if len(sound) > 1:
-            return counts | dict(zip(sound, rows.agg(*[F.count_if(check.broken()) for check in sound]).first()))
+            return counts | dict(zip(sound, rows.agg(*[check.tally() for check in sound]).first()))
         return counts | {check: check.failures(read) for check in sound}
     except (PySparkException, Py4JJavaError, LookupError) as error:
         if len(checks) == 1:

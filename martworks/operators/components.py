@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martworks.functions.columns import Names, as_names, filled
-from martworks.operators.skew import NO_HOT_KEYS, find_hot_keys, lookup_join, min_slice_rows
+from martworks.operators.skew import find_hot_keys, lookup_join
 from martworks.session import materialize
 
 
@@ -32,7 +32,7 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     edges = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     edges, before = materialize(edges.where("high > low").distinct()), None
     while (weight := _weight(edges)) != before:
-        edges, before = materialize(_contract(edges, edge_count=weight[0])), weight
+        edges, before = materialize(_contract(edges)), weight
 
     sizes = edges.groupBy("low").agg((F.count("*") + 1).alias("size"))
     members = lookup_join(edges, sizes, "low", "inner").select("high", "low", "size")
@@ -45,14 +45,12 @@ def _weight(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.sum(ends)).first())
 
 
-def _contract(edges: DataFrame, edge_count: int) -> DataFrame:
+def _contract(edges: DataFrame) -> DataFrame:
     def least_neighbours(pairs: DataFrame) -> DataFrame:
         return pairs.groupBy("high").agg(F.min("low").alias("least"))
 
-    can_be_hot = edge_count > min_slice_rows(edges.sparkSession)
-    hot = {end: find_hot_keys(edges, end) if can_be_hot else NO_HOT_KEYS for end in ("high", "low")}
-    jumped = lookup_join(edges, least_neighbours(edges).toDF("low", "least"), "low", "left", hot["low"])
+    jumped = lookup_join(edges, least_neighbours(edges).toDF("low", "least"), "low", "left")
     large = jumped.select("high", F.coalesce("least", "low").alias("low"))
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    small = lookup_join(large, least_neighbours(large), "high", "inner", hot["high"])
+    small = lookup_join(large, least_neighbours(large), "high", "inner", find_hot_keys(edges, "high"))
     return small.select(moved.alias("high"), F.col("least").alias("low")).distinct()

@@ -7,7 +7,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martworks.functions.columns import Names, as_names, filled
+from martworks.functions.columns import Names
+from martworks.operators.keys import distinct_keys
 from martworks.operators.skew import HotKeys, lookup_join
 
 
@@ -27,12 +28,6 @@ def after_high_water_mark(
     return source.where(F.col(column) > mark if look_back is None else F.col(column) >= mark - F.lit(look_back))
 
 
-def distinct_keys(rows: DataFrame, key: Names) -> DataFrame:
-    """The keys that occur in ``rows``, once each. Null is no key."""
-    key = as_names(key)
-    return rows.where(filled(*key)).select(*key).distinct()
-
-
 def delete_insert(
     target: DataFrame, batch: DataFrame, key: Names, delete: DataFrame | None = None, hot: HotKeys | None = None
 ) -> DataFrame:

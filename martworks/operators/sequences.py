@@ -3,7 +3,8 @@
 ``Window.partitionBy(key)`` sorts all rows of a key in one task. Here a hot key is cut into slices
 along its sort order, at points taken from a sample. The window runs per slice; then each slice is
 told what it needs from the others (the value just before it, the sum so far) by a table with one row
-per slice. Ordinary keys are never cut, and without hot keys the plan is the plain window.
+per slice. That costs further scans, so unless a key outweighs an average shuffle partition the plan is the
+plain window. Ordinary keys are never cut.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from martworks.functions.columns import ColumnOrName, Names, all_of, as_column, as_names, zero_fill
 from martworks.operators.skew import (
     MAX_SLICES,
+    NO_HOT_KEYS,
     SAMPLE_SEED,
     SAMPLES_PER_SLICE,
     HotKeys,
@@ -153,7 +155,7 @@ class Sequences:
         order = _tuple(self._order)
         summaries = (
             self._rows.where(self._hot.contains(*self._key))
-            .groupBy(*self._key, "_slice")
+            .groupBy("_slice", *self._key)
             .agg(*[step.summary(order).alias(name) for name, step in steps.items()])
         )
         slices = Window.partitionBy(*self._key).orderBy("_slice")
@@ -169,8 +171,8 @@ def in_order(rows: DataFrame, key: Names, order: Sequence[ColumnOrName], hot: Ho
     """
     key, order = as_names(key), [as_column(column) for column in order]
     hot = find_hot_keys(rows, key) if hot is None else hot
-    if not hot:
-        return Sequences(rows, key, order, hot)
+    if hot.largest_rows <= hot.partition_rows:
+        return Sequences(rows, key, order, NO_HOT_KEYS)
 
     cuts = _cut_points(rows, key, order, hot)
     if cuts.has_repeats:
@@ -180,25 +182,29 @@ def in_order(rows: DataFrame, key: Names, order: Sequence[ColumnOrName], hot: Ho
         cuts = _cut_points(numbered, key, order, hot)
         rows = numbered.unionByName(rows.where(~hot.contains(*key)), allowMissingColumns=True)
 
-    slice_no = cuts.passed_by(_tuple([*key, *order]))
-    return Sequences(rows.withColumn("_slice", F.when(hot.contains(*key), slice_no)), key, order, hot)
+    place = F.when(hot.contains(*key), _tuple([*key, *order]))
+    return Sequences(cuts.with_slice(rows, place), key, order, hot)
 
 
 class _CutPoints(NamedTuple):
     """The sorted places at which slices start. They are a constant, so every scan and every retry agrees."""
 
     places: Column
+    place_type: str
     count: int
     has_repeats: bool
 
-    def passed_by(self, place: Column) -> Column:
-        """Binary search: how many cut points lie at or before ``place``."""
+    def with_slice(self, rows: DataFrame, place: Column) -> DataFrame:
+        """Add ``_slice``, the number of cut points at or before each row's ``place``.
 
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(self.places, passed + step - 1) <= place, passed + step).otherwise(passed)
-
-        halving_steps = [1 << bit for bit in reversed(range(max(1, self.count.bit_length())))]
-        return F.aggregate(F.lit(halving_steps), F.lit(0), advance)
+        It is a binary search with one projection per step, because a loop over an array is not compiled.
+        """
+        searched = rows.withColumns({"_cuts": self.places, "_place": place.cast(self.place_type), "_slice": F.lit(0)})
+        for bit in reversed(range(self.count.bit_length())):
+            further = F.col("_slice") + (1 << bit)
+            is_passed = F.get("_cuts", further - 1) <= F.col("_place")
+            searched = searched.withColumn("_slice", F.when(is_passed, further).otherwise(F.col("_slice")))
+        return searched.drop("_cuts", "_place")
 
 
 def _cut_points(rows: DataFrame, key: list[str], order: list[Column], hot: HotKeys) -> _CutPoints:
@@ -215,8 +221,9 @@ def _cut_points(rows: DataFrame, key: list[str], order: list[Column], hot: HotKe
     cuts = sample.agg(F.filter(places, lambda _, index: index % stride == stride - 1).alias("cuts"))
     repeats = F.filter("cuts", lambda cut, index: cut == F.get("cuts", index - 1))
     text, count, has_repeats = cuts.select(F.to_json("cuts", EXACT_JSON), F.size("cuts"), F.size(repeats) > 0).first()
-    constant = F.from_json(F.lit(text), cuts.schema["cuts"].dataType, EXACT_JSON)
-    return _CutPoints(F.sort_array(constant), count, has_repeats)
+    place_type = dict(sample.dtypes)["place"]
+    constant = F.from_json(F.lit(text), f"array<{place_type}>", EXACT_JSON)
+    return _CutPoints(F.sort_array(constant), place_type, count, has_repeats)
 
 
 def _tuple(columns: Sequence[ColumnOrName]) -> Column:

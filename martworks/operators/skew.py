@@ -2,7 +2,8 @@
 
 Adaptive execution splits a skewed partition only when both inputs of a join come straight from a
 shuffle, and never on the optional side of an outer join. Joins against aggregated or repeated
-dimension rows fall outside that, so the hot keys are found here and salted explicitly.
+dimension rows fall outside that, so the hot keys are found here and salted explicitly. A lookup within
+``spark.sql.autoBroadcastJoinThreshold`` needs none of this, and is left to Spark to broadcast.
 """
 
 from __future__ import annotations
@@ -10,11 +11,11 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martworks.functions.columns import ColumnOrName, Names, as_names, filled
-from martworks.session import concurrently, shuffle_partitions
+from martworks.session import concurrently, is_small, shuffle_partitions
 
 MIN_SLICE_ROWS_SETTING = "spark.martworks.minSliceRows"
 MIN_SLICE_ROWS = 100_000
@@ -32,6 +33,7 @@ class HotKeys:
     hashes: tuple[int, ...]
     slice_rows: int
     largest_rows: int
+    partition_rows: int
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -46,27 +48,26 @@ class HotKeys:
 
 
 # For tables whose keys are unique by construction, which need no sampling.
-NO_HOT_KEYS = HotKeys((), MIN_SLICE_ROWS, 0)
+NO_HOT_KEYS = HotKeys((), MIN_SLICE_ROWS, 0, 0)
 
 
 def _key_hash(*key: ColumnOrName) -> Column:
     return F.xxhash64(F.lit(0), *key)
 
 
-def min_slice_rows(spark: SparkSession) -> int:
-    """The size up to which a group is cheaper to leave in one task than to split."""
-    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-
-
 def find_hot_keys(rows: DataFrame, key: Names) -> HotKeys:
     """Estimate the hot keys from a thin sample of the key columns. With no key, the table is one group.
 
     A slice is a quarter of an average shuffle partition, and at least ``spark.martworks.minSliceRows``
     rows. A key is hot if it overfills one, so there are never more than ``MAX_SLICES`` of them. The
-    estimate decides only how work is spread, never what an operator returns.
+    estimate decides only how work is spread, never what an operator returns. A table that is small enough
+    to broadcast is not sampled at all.
     """
-    min_rows = min_slice_rows(rows.sparkSession)
-    max_slices = min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    if is_small(rows):
+        return NO_HOT_KEYS
+    partitions = shuffle_partitions(rows.sparkSession)
+    min_rows = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
+    max_slices = min(MAX_SLICES, SLICES_PER_PARTITION * partitions)
     rate = min(1.0, SAMPLES_PER_SLICE / min_rows)
     largest = (
         rows.select(_key_hash(*as_names(key)).alias("key_hash"))
@@ -77,9 +78,10 @@ def find_hot_keys(rows: DataFrame, key: Names) -> HotKeys:
         .take(max_slices + 1)
     )
     sizes = {key_hash: math.ceil(sampled / rate) for key_hash, sampled in largest}
-    slice_rows = max(min_rows, math.ceil(sizes.pop(None, 0) / max_slices))
+    all_rows = sizes.pop(None, 0)
+    slice_rows = max(min_rows, math.ceil(all_rows / max_slices))
     hot = {key_hash: size for key_hash, size in sizes.items() if size > slice_rows}
-    return HotKeys(tuple(hot), slice_rows, max(hot.values(), default=0))
+    return HotKeys(tuple(hot), slice_rows, max(hot.values(), default=0), all_rows // partitions)
 
 
 def lookup_join(
@@ -93,7 +95,8 @@ def lookup_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup join is inner, left, left_semi or left_anti, not {how}.")
     key = as_names(key)
-    hot = find_hot_keys(rows, key) if hot is None else hot
+    if hot is None:
+        hot = NO_HOT_KEYS if is_small(lookup) else find_hot_keys(rows, key)
     if not hot:
         return rows.join(lookup, key, how)
     is_hot = hot.contains(*_typed_like(rows, key))
@@ -109,6 +112,8 @@ def enrich_left(facts: DataFrame, dimension: DataFrame, key: Names) -> DataFrame
     """
     key = as_names(key)
     dimension = dimension.where(filled(*key))
+    if is_small(dimension):
+        return facts.join(dimension, key, "left")
     hot, repeated = concurrently(facts.sparkSession, lambda side: find_hot_keys(side, key), [facts, dimension])
     if not repeated:
         return lookup_join(facts, dimension, key, "left", hot)
@@ -127,13 +132,6 @@ def enrich_left(facts: DataFrame, dimension: DataFrame, key: Names) -> DataFrame
     return joined.drop("_salt", "_share", "_matched")
 
 
-def join_if_small(rows: DataFrame, lookup: DataFrame, key: Names, how: str, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast a lookup of fixed-width rows if it has at most ``max_rows``; otherwise salt and shuffle."""
-    if lookup.count() <= max_rows:
-        return rows.join(F.broadcast(lookup), as_names(key), how)
-    return lookup_join(rows, lookup, key, how)
-
-
 def _typed_like(rows: DataFrame, key: list[str]) -> list[Column]:
     """The key in the types it has in ``rows``, since equal numbers of different widths hash differently."""
     return [F.col(name).try_cast(rows.schema[name].dataType) for name in key]
@@ -154,15 +152,17 @@ def count_copies(rows: DataFrame, copies: str) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias(copies))
 
 
-def expand_copies(counted: DataFrame, copies: str) -> DataFrame:
+def expand_copies(counted: DataFrame, copies: str, together: Names = ()) -> DataFrame:
     """Undo ``count_copies``; the count column then numbers each row's copies from 1.
 
-    Large counts are cut into blocks that are shuffled apart first, so no task writes them all.
+    Large counts are cut into blocks that are shuffled apart first, so no task writes them all. Rows that
+    agree in the ``together`` columns share a task block by block, which helps a later grouping by those.
     """
     total, first = F.col(copies), F.col("_first_copy")
     blocks = counted.where(total > 0).withColumn(
         "_first_copy", F.explode(F.sequence(F.lit(1), total, F.lit(COPIES_PER_BLOCK)))
     )
     numbers = F.sequence(first, F.least(total, first + COPIES_PER_BLOCK - 1))
-    spread = blocks.repartition(shuffle_partitions(counted.sparkSession), *blocks.columns)
+    spread_by = as_names(together) or counted.columns
+    spread = blocks.repartition(shuffle_partitions(counted.sparkSession), *spread_by, first)
     return spread.withColumn(copies, F.explode(numbers)).drop("_first_copy")

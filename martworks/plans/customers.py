@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 from martworks.models.marts import lifetime_figures
 from martworks.models.orders import latest_orders, valid_orders
 from martworks.models.staging import stg_orders
-from martworks.operators.incremental import delete_insert, distinct_keys
-from martworks.operators.skew import NO_HOT_KEYS, lookup_join
-from martworks.plans.facts import BY_ORDER_MONTH
-from martworks.session import materialize
-from martworks.warehouse import Table, by_bucket
+from martworks.operators.keys import distinct_keys
+from martworks.operators.skew import NO_HOT_KEYS
+from martworks.plans.facts import by_order_time
+from martworks.session import cached
+from martworks.warehouse import Table
 from martworks.warehouse.layers import MARTS, STATE, Warehouse
-from martworks.warehouse.writes import upsert
+from martworks.warehouse.writes import keys_for, swap_rows
 
 
 def update_customer_figures(warehouse: Warehouse, delivery: DataFrame, name: str = "customer_figures") -> Table:
@@ -21,22 +21,32 @@ def update_customer_figures(warehouse: Warehouse, delivery: DataFrame, name: str
 
     A correction can change an order's amount, time or buyer, and a first or last order time cannot be
     undone from the figures alone. So each order's latest row is kept in ``state.<name>_orders``. That
-    table is written last: until then a repeated run finds the same customers to recompute.
+    table is updated last: until then a repeated run finds the same customers to recompute.
     """
-    figures = warehouse.table(name, MARTS, by_bucket("customer_id", warehouse.buckets))
-    latest = warehouse.table(f"{name}_orders", STATE, BY_ORDER_MONTH)
+    figures = warehouse.table(name, MARTS, warehouse.by_key("customer_id"))
+    latest = warehouse.table(f"{name}_orders", STATE, by_order_time(warehouse))
     if not latest.exists():
-        orders = materialize(latest_orders(delivery))
-        figures.replace(lifetime_figures(stg_orders(orders)))
-        latest.replace(orders)
+        figures.replace(_figures(latest.replace(latest_orders(delivery))))
         return figures
+    if not figures.exists():
+        figures.replace(_figures(latest.read()))
 
-    stored = latest.read()
-    superseded = materialize(stored.join(distinct_keys(valid_orders(delivery), "order_id"), "order_id", "left_semi"))
-    winners = materialize(latest_orders(superseded.unionByName(delivery)))
-    buyers = distinct_keys(superseded.unionByName(winners), "customer_id")
-    their_orders = lookup_join(stored, buyers, "customer_id", "left_semi")
-    their_orders = delete_insert(their_orders, winners, "order_id", delete=superseded, hot=NO_HOT_KEYS)
-    upsert(figures, materialize(lifetime_figures(stg_orders(their_orders))), "customer_id", delete=buyers, unique=True)
-    upsert(latest, winners, "order_id", unique=True)
+    stored, arriving = latest.read(), keys_for(latest, valid_orders(delivery), "order_id")
+    with (
+        cached(arriving.matching(stored, NO_HOT_KEYS)) as superseded,
+        cached(latest_orders(superseded.unionByName(delivery))) as winners,
+        cached(distinct_keys(superseded.unionByName(winners), "customer_id")) as buyer_ids,
+    ):
+        leaving, buyers = keys_for(latest, superseded, "order_id"), keys_for(figures, buyer_ids, "customer_id")
+        orders = leaving.others(stored, NO_HOT_KEYS).unionByName(winners)
+        if buyers.is_broadcast:
+            swap_rows(figures, buyers, _figures(buyers.matching(orders)))
+        else:
+            # Picking out this many buyers would shuffle every order, which costs more than summing them all.
+            figures.replace(_figures(orders))
+        swap_rows(latest, leaving, winners, arriving.partitions)
     return figures
+
+
+def _figures(raw_orders: DataFrame) -> DataFrame:
+    return lifetime_figures(stg_orders(raw_orders))

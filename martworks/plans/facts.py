@@ -1,26 +1,33 @@
-"""Keep stored order facts current without rebuilding them. They are partitioned by order month."""
+"""Keep stored order facts current without rebuilding them. They are partitioned by order time."""
 
 from __future__ import annotations
 
+from calendar import monthrange
 from collections.abc import Iterable
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martworks.functions.money import sum_dollars
+from martworks.functions.times import month_of
 from martworks.models.marts import fct_orders
 from martworks.operators.incremental import after_high_water_mark, row_differences
-from martworks.operators.skew import find_hot_keys, lookup_join
-from martworks.warehouse import Table, by_month
+from martworks.operators.skew import lookup_join
+from martworks.session import is_small, materialize
+from martworks.warehouse import Partitioning, Table
 from martworks.warehouse.layers import AUDIT, MARTS, Warehouse
 from martworks.warehouse.writes import upsert
 
-BY_ORDER_MONTH = by_month("ordered_at", "order_month")
+
+def by_order_time(warehouse: Warehouse) -> Partitioning:
+    """The layout of every table of orders."""
+    return warehouse.by_time("ordered_at", "order")
 
 
 def fact_table(warehouse: Warehouse, name: str) -> Table:
-    return warehouse.table(name, MARTS, BY_ORDER_MONTH)
+    return warehouse.table(name, MARTS, by_order_time(warehouse))
 
 
 def load_new_facts(
@@ -42,13 +49,13 @@ def load_new_facts(
     table = fact_table(warehouse, name)
     if run_id and table.stamp() == run_id:
         return table
-    months = table.partitions() if table.exists() and not full_refresh else set()
-    if not months:
+    periods = table.partitions() if table.exists() and not full_refresh else set()
+    if not periods:
         table.replace(fct_orders(orders, customers), run_id)
         return table
-    newest_month = table.read([max(months - {None}, default=None)])
-    new_orders = after_high_water_mark(orders, newest_month, "ordered_at", look_back)
-    upsert(table, fct_orders(new_orders, customers), "order_id", delete=new_orders, stamp=run_id)
+    newest_period = table.read([max(periods - {None}, default=None)])
+    new_orders = after_high_water_mark(orders, newest_period, "ordered_at", look_back)
+    upsert(table, fct_orders(new_orders, customers), "order_id", source=new_orders, stamp=run_id)
     return table
 
 
@@ -57,7 +64,7 @@ def drift_by_month(facts: DataFrame, orders: DataFrame, customers: DataFrame) ->
     surplus = F.col("surplus")
     return (
         row_differences(facts, fct_orders(orders, customers))
-        .groupBy(BY_ORDER_MONTH.value().alias("order_month"))
+        .groupBy(month_of("ordered_at").alias("order_month"))
         .agg(
             F.sum(F.greatest(-surplus, F.lit(0))).alias("missing_rows"),
             F.sum(F.greatest(surplus, F.lit(0))).alias("surplus_rows"),
@@ -74,29 +81,35 @@ def backfill_months(table: Table, orders: DataFrame, customers: DataFrame, month
     # A range on the time itself reaches the scan, which a condition on its month would not.
     lowest, beyond = F.lit(starts[0]), F.add_months(F.lit(starts[-1]), 1)
     in_range = orders.where((F.col("ordered_at") >= lowest) & (F.col("ordered_at") < beyond))
-    chosen = in_range.where(BY_ORDER_MONTH.value().isin(starts))
-    table.replace_partitions(fct_orders(chosen, customers), [start.isoformat() for start in starts])
+    chosen = in_range.where(month_of("ordered_at").isin(starts))
+    # A partition is named by its first day, whether it holds a day or a month.
+    days = [start + timedelta(offset) for start in starts for offset in range(monthrange(start.year, start.month)[1])]
+    table.replace_partitions(fct_orders(chosen, customers), [day.isoformat() for day in days])
 
 
 def repair_names(warehouse: Warehouse, name: str, profiles: DataFrame) -> DataFrame:
     """Give the rows of a fact table their customers' present names; ``profiles`` has one row per customer.
 
-    Rows of customers who are not in ``profiles`` keep their name. Only months with a change are
-    rewritten. The changed rows are stored as ``audit.<name>_renames`` and returned.
+    Rows of customers who are not in ``profiles`` keep their name. The changed rows are stored as
+    ``audit.<name>_renames`` and returned. The renamed customers are found first, from the distinct stored
+    names. Usually they are few, and the partitions with a change are then rewritten without a shuffle.
     """
-    table = fact_table(warehouse, name)
-    names = profiles.select("customer_id", F.struct("full_name").alias("present"))
-    hot = find_hot_keys(table.read(), "customer_id")
+    layout = by_order_time(warehouse)
+    facts = fact_table(warehouse, name).read()
+    present = profiles.select("customer_id", F.struct("full_name").alias("present"))
     new_name = F.when(F.isnull("present"), F.col("full_name")).otherwise(F.col("present.full_name"))
+    is_stale = ~new_name.eqNullSafe(F.col("full_name"))
 
-    known = lookup_join(table.read(), names, "customer_id", "inner", hot)
-    stale = known.where(~new_name.eqNullSafe(F.col("full_name")))
+    compared = facts.select("customer_id", "full_name").distinct().join(present, "customer_id")
+    renamed = materialize(compared.where(is_stale).select(*present.columns).distinct())
+    stale = lookup_join(facts, renamed, "customer_id", "inner").where(is_stale)
     renames = warehouse.table(f"{name}_renames", AUDIT).replace(
         stale.select(
             "order_id", "customer_id", "ordered_at", F.col("full_name").alias("old_name"), new_name.alias("new_name")
         )
     )
-    if months := BY_ORDER_MONTH.values_in(renames):
-        joined = lookup_join(table.read(months), names, "customer_id", "left", hot)
-        table.replace_partitions(joined.withColumn("full_name", new_name).drop("present"), months)
+    if touched := layout.values_in(renames):
+        table = warehouse.table(name, MARTS, replace(layout, rebalance=not is_small(renamed)))
+        joined = lookup_join(table.read(touched), renamed, "customer_id")
+        table.replace_partitions(joined.withColumn("full_name", new_name), touched)
     return renames

@@ -10,19 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martworks.functions.columns import Names
-from martworks.functions.times import day_of, literal
+from martworks.functions.times import literal
 from martworks.models.profiles import PROFILE_COLUMNS, PROFILE_LOG, one_profile_each
 from martworks.models.staging import stg_customer_profile_history, stg_customer_snapshot_source
-from martworks.operators.incremental import distinct_keys
 from martworks.operators.scd2 import scd2
-from martworks.operators.skew import find_hot_keys, lookup_join
 from martworks.operators.snapshots import snapshot_check
-from martworks.warehouse import Partitioning, Table, by_bucket
+from martworks.session import cached
+from martworks.warehouse import Table, by_day
 from martworks.warehouse.layers import MARTS, SNAPSHOTS, STAGING, STATE, Warehouse
-from martworks.warehouse.writes import append_unseen, upsert
+from martworks.warehouse.writes import append_unseen, distinct_with_origin, keys_for, swap_rows
 
 # Open versions have no closing day, so they form a partition of their own.
-BY_CLOSING_DAY = Partitioning("closed_on", "valid_to", lambda: day_of("valid_to"))
+BY_CLOSING_DAY = by_day("valid_to", "closed_on", rebalance=False)
 # The time of the empty run that creates the table when there is no extract yet.
 BEFORE_ANY_EXTRACT = datetime(1970, 1, 1)
 
@@ -71,7 +70,7 @@ def snapshot_extracts(warehouse: Warehouse, raw_extracts: DataFrame, snapshot: S
 
 
 def profile_versions_table(warehouse: Warehouse, name: str) -> Table:
-    return warehouse.table(name, MARTS, by_bucket("customer_id", warehouse.buckets))
+    return warehouse.table(name, MARTS, warehouse.by_key("customer_id"))
 
 
 def merge_profile_changes(warehouse: Warehouse, delivery: DataFrame, name: str = "customer_profile_versions") -> Table:
@@ -84,10 +83,17 @@ def merge_profile_changes(warehouse: Warehouse, delivery: DataFrame, name: str =
     dimension = profile_versions_table(warehouse, name)
     log = warehouse.table(f"{name}_log", STATE, dimension.partitioning)
     changes = stg_customer_profile_history(delivery)
-    append_unseen(log, changes)
-
-    logged = log.read(log.partitioning.values_in(changes))
-    hot = find_hot_keys(logged, "customer_id")
-    their_log = lookup_join(logged, distinct_keys(changes, "customer_id"), "customer_id", "left_semi", hot)
-    upsert(dimension, scd2(their_log, PROFILE_LOG, open_end=None, hot=hot), "customer_id", delete=changes)
+    if not dimension.exists():
+        append_unseen(log, changes, "customer_id")
+        dimension.replace(_versions(log.read(log.partitions())))
+        return dimension
+
+    concerned = keys_for(dimension, changes, "customer_id")
+    with cached(distinct_with_origin(concerned.matching(log.read(concerned.partitions)), changes)) as their_log:
+        swap_rows(dimension, concerned, _versions(their_log.drop("is_new")))
+        log.append(their_log.where("is_new"), concerned.partitions)
     return dimension
+
+
+def _versions(log: DataFrame) -> DataFrame:
+    return scd2(log, PROFILE_LOG, open_end=None)

@@ -8,25 +8,29 @@ from pyspark.sql import functions as F
 from martworks.functions.columns import filled
 from martworks.functions.times import END_OF_TIME, literal
 from martworks.models.staging import ORDER_STATUSES
-from martworks.operators.incremental import distinct_keys
+from martworks.operators.checks import unknown_keys
 from martworks.operators.sequences import in_order, position
 from martworks.operators.skew import find_hot_keys, lookup_join
+from martworks.session import materialize
 from martworks.warehouse.layers import AUDIT, STAGING, Warehouse
 from martworks.warehouse.writes import write_split
 
 
 def with_rejection_reason(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
     """Add the first ``reason`` to hold each row back. It is null on one row per sound order: the latest."""
-    known = distinct_keys(raw_customers, "customer_id").withColumn("is_known", F.lit(True))
+    strangers = materialize(unknown_keys(raw_orders, "customer_id", raw_customers, "customer_id"))
+    marked = lookup_join(raw_orders, strangers.withColumn("is_stranger", F.lit(True)), "customer_id")
     defect = (
         F.when(F.isnull("order_id"), "missing_id")
         .when(F.isnull("status") | ~F.col("status").isin(*ORDER_STATUSES), "bad_status")
         .when(~filled("customer_id", "product_id", "amount_cents", "ordered_at"), "missing_value")
         .when(F.col("amount_cents") <= 0, "not_positive")
-        .when(F.isnull("is_known"), "unknown_customer")
+        .when(F.col("is_stranger"), "unknown_customer")
     )
-    judged = lookup_join(raw_orders, known, "customer_id").select(*raw_orders.columns, defect.alias("defect"))
-    newest_first = [literal(END_OF_TIME) - F.col(name) for name in ("loaded_at", "ordered_at")]
+    judged = marked.select(*raw_orders.columns, defect.alias("defect"))
+    # Orders that were loaded from CSV have no delivery time.
+    times = [name for name in ("loaded_at", "ordered_at") if name in raw_orders.columns]
+    newest_first = [literal(END_OF_TIME) - F.col(name) for name in times]
     sound_first = ["defect", *newest_first, "status", "amount_cents", "customer_id", "product_id"]
     ranked = in_order(judged, "order_id", sound_first, find_hot_keys(raw_orders, "order_id"))
     reason = F.coalesce("defect", F.when(F.col("place") > 1, "superseded"))

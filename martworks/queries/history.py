@@ -68,7 +68,8 @@ SCD2_CLOSE_ON_NEXT_ROW_SQL = f"SELECT {_VERSION_COLUMNS} FROM {_CLOSED_ON_NEXT_R
 def scd2_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers left with a gap, or without a current version, when versions end at the next log row."""
     dimension = scd2(_profile_log(spark, data_dir), profiles.PROFILE_LOG, close_on="next_row")
-    audit = audit_versions(dimension, profiles.PROFILE_LOG).withColumn("has_current", F.col("current_versions") > 0)
+    stored = materialize(dimension.select("customer_id", "valid_from", "valid_to", "is_current"))
+    audit = audit_versions(stored, profiles.PROFILE_LOG).withColumn("has_current", F.col("current_versions") > 0)
     flawed = audit.where((F.col("gaps") > 0) | ~F.col("has_current"))
     return flawed.select("customer_id", "versions", "gaps", "first_gap_at", "has_current")
 

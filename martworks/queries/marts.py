@@ -13,8 +13,8 @@ from martworks.models.profiles import one_profile_each
 from martworks.models.staging import stg_customer_snapshot_source, stg_customers, stg_orders
 from martworks.plans.customers import update_customer_figures
 from martworks.plans.facts import (
-    BY_ORDER_MONTH,
     backfill_months,
+    by_order_time,
     drift_by_month,
     fact_table,
     load_new_facts,
@@ -119,7 +119,8 @@ GROUP BY 1
 
 def delete_insert_orders(spark: SparkSession, data_dir: str, stored_at: datetime = MID_YEAR) -> DataFrame:
     """Store the raw orders delivered by ``stored_at``, upsert all later ones by order id, and return the table."""
-    table = trial_warehouse(spark).table("upserted_orders", partitioning=BY_ORDER_MONTH)
+    warehouse = trial_warehouse(spark)
+    table = warehouse.table("upserted_orders", partitioning=by_order_time(warehouse))
     earlier, batch = deliveries(read_raw(spark, data_dir, "raw_orders"), [stored_at])
     table.replace(earlier)
     upsert(table, batch, "order_id")

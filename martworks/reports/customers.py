@@ -14,7 +14,7 @@ from martworks.functions.times import day_of, month_of, months_apart
 from martworks.models.orders import completed_sales, valid_orders
 from martworks.models.staging import stg_customers
 from martworks.operators.checks import orphans
-from martworks.operators.incremental import distinct_keys
+from martworks.operators.keys import distinct_keys
 from martworks.operators.ranking import cumulative_counts, quantile
 from martworks.operators.sequences import in_order, position, running_sum, total
 from martworks.operators.sketches import distinct_estimate, distinct_sketch

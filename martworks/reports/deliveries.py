@@ -14,7 +14,7 @@ from martworks.models.staging import stg_orders
 from martworks.operators.calendar import with_look_back
 from martworks.operators.ranking import cumulative_counts, quantile
 from martworks.operators.sequences import following, greatest_before, in_order, position, previous
-from martworks.operators.skew import find_hot_keys, join_if_small
+from martworks.operators.skew import find_hot_keys, lookup_join
 from martworks.session import materialize
 
 # When one delivery gives an order several statuses, the later one in this list holds.
@@ -71,7 +71,7 @@ def missed_by_daily_load(raw_orders: DataFrame) -> DataFrame:
     time, mark = F.col("ordered_at"), F.col("high_water_mark")
     reason = F.when(time.isNull(), "no_time").when(time == mark, "tie").when(time < mark, "late")
     return (
-        join_if_small(orders, marks.where(filled(mark)), "load_date", "inner")
+        lookup_join(orders, marks.where(filled(mark)), "load_date", "inner")
         .select("order_id", "status", "amount_dollars", time, "loaded_at", mark, reason.alias("reason"))
         .where(filled("reason"))
     )

@@ -15,7 +15,7 @@ from martworks.models.products import product_categories
 from martworks.operators.calendar import with_look_back
 from martworks.operators.ranking import top_per_key
 from martworks.operators.sequences import following, in_order, total
-from martworks.operators.skew import find_hot_keys, lookup_join
+from martworks.operators.skew import lookup_join
 from martworks.session import materialize
 
 SAME_WEEKDAY_A_YEAR_AGO = 364
@@ -80,22 +80,19 @@ def top_products(raw_orders: DataFrame, raw_products: DataFrame, count: int = 10
     return best.select("order_month", "category", "place", "product_id", "order_rows", "revenue_dollars")
 
 
-def purchases(raw_orders: DataFrame) -> DataFrame:
-    """Who bought what and when, counting a re-sent sale once."""
-    columns = ("customer_id", "ordered_at", "order_id", "product_id")
-    return completed_sales(raw_orders).where(filled(*columns)).select(*columns).distinct()
-
-
 def next_purchase_pairs(raw_orders: DataFrame) -> DataFrame:
-    """How often, and by how many customers, each product was followed by each other as the next purchase."""
-    sales = completed_sales(raw_orders)
+    """How often, and by how many customers, each product was followed by each other as the next purchase.
+
+    A re-sent sale counts once: its copies sort next to each other, and the steps between them are dropped.
+    """
     by_time = ["ordered_at", "order_id", "product_id"]
-    histories = in_order(purchases(raw_orders), "customer_id", by_time, find_hot_keys(sales, "customer_id"))
+    sales = completed_sales(raw_orders).select("customer_id", *by_time).dropna()
     pairs = (
-        histories.annotate(next_product_id=following("product_id"))
+        in_order(sales, "customer_id", by_time)
+        .annotate(next_sale=following(F.struct(*by_time)))
         .to_frame()
-        .where(filled("next_product_id"))
-        .groupBy("product_id", "next_product_id")
+        .where(F.col("next_sale") != F.struct(*by_time))
+        .groupBy("product_id", F.col("next_sale.product_id").alias("next_product_id"))
         .agg(F.count("*").alias("step_count"), F.count_distinct("customer_id").alias("customers"))
     )
     leaving = in_order(materialize(pairs), "product_id", ["next_product_id"]).annotate(steps=total("step_count"))

@@ -22,8 +22,12 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Each batch runs the same few hundred generated classes, which the default cache of 100 would recompile.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 CONCURRENT_JOBS = 8
+# Spark's default broadcast threshold. A session that raises its own does not make larger tables small.
+SMALL_BYTES = 10 << 20
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -54,6 +58,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast the rows by itself, going by the size of their files. It runs no job."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= min(limit, SMALL_BYTES)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach.
 

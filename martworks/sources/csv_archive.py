@@ -2,27 +2,26 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martworks.sources.csv_files import parse_records
+from martworks.sources.csv_files import first_fault, typed_fields, with_fields
 from martworks.sources.raw import FEED_SCHEMAS
 
-RECORDS_PER_PART = 1_000_000
+RECORDS_PER_PART = 250_000
 
 
 def ill_formed_records(archive: DataFrame) -> DataFrame:
-    """The records of the known feeds that cannot be loaded, with ``reason`` and ``column_name``."""
-
-    def of_feed(feed: str) -> DataFrame:
-        records = archive.where((F.col("feed") == feed) & (F.col("record_no") != 1))
-        parsed = parse_records(records, StructType.fromDDL(FEED_SCHEMAS[feed]))
-        return parsed.where(F.col("reason").isNotNull()).select(*archive.columns, "reason", "column_name")
-
-    return reduce(DataFrame.unionByName, map(of_feed, FEED_SCHEMAS))
+    """The records of the known feeds that cannot be loaded, with ``reason`` and ``column_name``, in one scan."""
+    feed = F.col("feed")
+    faults = [
+        F.when(feed == name, first_fault(typed_fields(StructType.fromDDL(columns))))
+        for name, columns in FEED_SCHEMAS.items()
+    ]
+    records = with_fields(archive.where(feed.isin(*FEED_SCHEMAS) & (F.col("record_no") != 1)))
+    judged = records.withColumn("fault", F.coalesce(*faults))
+    return judged.where(F.isnotnull("fault")).select(*archive.columns, "fault.*")
 
 
 def restore_files(archive: DataFrame, folder: str, records_per_part: int = RECORDS_PER_PART) -> None:
@@ -31,16 +30,14 @@ def restore_files(archive: DataFrame, folder: str, records_per_part: int = RECOR
     A long file is written as several parts, each under the feed's header, so that neither writing nor
     reading it falls to one task. An empty record is spelt ``""``, as a blank line would be no record.
     """
-    headers = [F.lit(text) for feed, ddl in FEED_SCHEMAS.items() for text in (feed, _header(ddl))]
-    is_header = F.col("record_no") == 1
-    part = F.floor(F.greatest(F.col("record_no") - 2, F.lit(0)) / records_per_part)
-    parts = ["feed", "file_name", "part"]
-    records = archive.where(F.col("feed").isin(*FEED_SCHEMAS)).withColumn("part", part)
-    bodies = records.where(~is_header).select(*parts, "record_no", "body").replace("", '""', "body")
-    header_lines = records.select(*parts).distinct().withColumn("body", F.create_map(*headers)[F.col("feed")])
-    lines = bodies.unionByName(header_lines, allowMissingColumns=True)
-    ordered = lines.repartition(*parts).sortWithinPartitions(*parts, F.asc_nulls_first("record_no"))
-    ordered.drop("record_no").write.partitionBy(*parts).option("maxRecordsPerFile", 0).text(folder)
+    headers = F.create_map(*[F.lit(text) for feed, ddl in FEED_SCHEMAS.items() for text in (feed, _header(ddl))])
+    parts, record_no = ["feed", "file_name", "part"], F.col("record_no")
+    part = F.floor(F.greatest(record_no - 2, F.lit(0)) / records_per_part)
+    records = archive.where(F.col("feed").isin(*FEED_SCHEMAS)).withColumn("part", part).replace("", '""', "body")
+    opens_part = F.row_number().over(Window.partitionBy(*parts).orderBy(record_no)) == 1
+    lines = F.concat_ws("\n", F.when(opens_part, headers[F.col("feed")]), F.when(record_no != 1, F.col("body")))
+    ordered = records.withColumn("lines", lines).where(F.col("lines") != "").sortWithinPartitions(*parts, record_no)
+    ordered.select(*parts, "lines").write.partitionBy(*parts).option("maxRecordsPerFile", 0).text(folder)
 
 
 def _header(columns: str) -> str:

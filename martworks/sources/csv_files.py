@@ -10,20 +10,19 @@ are ordinary, nothing is trimmed, and an empty field is null whether quoted or n
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DateType, IntegralType, StructType, TimestampNTZType
 
 # One field with the comma that ends it, and the spellings accepted for each type.
 FIELD = r'\G("(?:[^"]++|"")*+"|[^,]*+),'
-INTEGER = r"\A([+-]?\d+)\z"
-BOOLEAN = r"(?i)\A(true|false)\z"
-DATE = r"\A((?!0000)\d{4}-\d\d-\d\d)\z"
+INTEGER = r"\A[+-]?\d++\z"
+BOOLEAN = r"(?i)\A(?:true|false)\z"
+DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 TIMESTAMP = r"\A((?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?)(?:Z|[+-]\d\d:\d\d)?\z"
-SPELLINGS = {IntegralType: INTEGER, BooleanType: BOOLEAN, DateType: DATE, TimestampNTZType: TIMESTAMP}
-
-# A long file may come as a folder of numbered parts, each with the header.
-PART_OF_FILE = r"/part=(\d+)/[^/]+$"
+SPELLINGS = {IntegralType: INTEGER, BooleanType: BOOLEAN, DateType: DATE}
 
 
 def read_csv(spark: SparkSession, path: str, columns: str, quoted_line_breaks: bool = True) -> DataFrame:
@@ -42,9 +41,9 @@ def read_records(spark: SparkSession, path: str | list[str], quoted_line_breaks:
     """One row per record of the CSV files under ``path``, headers included and blank lines not.
 
     ``body`` is the record's exact text, except that a record of one field loses quotes it doesn't need.
-    ``part``, ``block`` and ``position`` order the records of a ``file_name``; positions within a block are
-    consecutive. A file that may have line breaks inside quotes must be read from its start, by one task;
-    without ``quoted_line_breaks`` a file of any size is split over many.
+    ``block`` and ``position`` order the records of a file's ``path``; positions within a block are consecutive.
+    A file that may have line breaks inside quotes must be read from its start, by one task; without
+    ``quoted_line_breaks`` a file of any size is split over many.
     """
     reader = spark.read.options(recursiveFileLookup=True, lineSep="\n", escape='"', multiLine=quoted_line_breaks)
     # With one declared column, Spark hands over the exact text of every record that has more.
@@ -52,11 +51,8 @@ def read_records(spark: SparkSession, path: str | list[str], quoted_line_breaks:
     records = records.where(F.isnotnull("text") | ~F.col("only_field").eqNullSafe("\r"))
     only_field = F.regexp_replace(F.coalesce("only_field", F.lit("")), r"\r\z", "")
     quoted = F.concat(F.lit('"'), F.replace(only_field, F.lit('"'), F.lit('""')), F.lit('"'))
-    file_path = F.col("_metadata.file_path")
-    part = F.regexp_extract(file_path, PART_OF_FILE, 1).try_cast("int")
     return records.select(
-        F.regexp_replace(file_path, PART_OF_FILE, "").alias("file_name"),
-        F.coalesce(part, F.lit(0)).alias("part"),
+        F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),
         F.coalesce("text", F.when(only_field.rlike(r'[",\r\n]'), quoted), only_field).alias("body"),
@@ -66,43 +62,52 @@ def read_records(spark: SparkSession, path: str | list[str], quoted_line_breaks:
 def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
     """Type the ``body`` of each record: adds the schema's columns, ``reason``, ``column_name`` and ``is_header``.
 
-    ``reason`` is null for a well-formed record, ``field_count`` if it has too few or too many fields, and
-    otherwise ``bad_value``, with the leftmost column that does not fit. Zone suffixes are dropped without
-    shifting the time. ``is_header`` is true if the fields are the schema's column names.
+    See ``first_fault`` for the reasons. Zone suffixes are dropped without shifting the time. ``is_header``
+    is true if the fields are the schema's column names.
     """
+    typed = with_fields(records).withColumns(typed_fields(schema))
+    judged = typed.withColumn("_fault", first_fault({name: F.col(name) for name in schema.names}))
+    is_header = F.col("_fields") == F.lit(schema.names)
+    return judged.select(*records.columns, *schema.names, "_fault.*", is_header.alias("is_header"))
+
+
+def with_fields(records: DataFrame) -> DataFrame:
+    """Add ``_fields``, the unquoted texts in each record's ``body``. Most have no quotes and are simply split."""
     body = F.col("body")
-    quoted_fields = F.regexp_extract_all(F.concat(body, F.lit(",")), F.lit(FIELD))
-    fields = F.when(body.contains('"'), quoted_fields).otherwise(F.split(body, ","))
-    texts = [_unquoted(F.get("_fields", index)).alias(name) for index, name in enumerate(schema.names)]
-    text = F.col("_texts")
-    values = [_typed(text[field.name], field.dataType).alias(field.name) for field in schema]
-    typed = _once(_once(records.withColumn("_fields", fields), F.struct(*texts).alias("_texts")), *values)
-
-    is_complete = F.size("_fields") == len(schema)
-    unfit = F.coalesce(*[F.when(text[name].isNotNull() & F.isnull(name), F.lit(name)) for name in schema.names])
-    header = F.struct(*[F.lit(name).alias(name) for name in schema.names])
-    return typed.select(
-        *records.columns,
-        *schema.names,
-        F.when(~is_complete, "field_count").when(unfit.isNotNull(), "bad_value").alias("reason"),
-        F.when(is_complete, unfit).alias("column_name"),
-        (is_complete & (text == header)).alias("is_header"),
-    )
+    unquoted = F.transform(F.regexp_extract_all(F.concat(body, F.lit(",")), F.lit(FIELD)), _unquoted)
+    fields = F.when(body.contains('"'), unquoted).otherwise(F.split(body, ","))
+    # Behind a generator, a later filter reuses the fields instead of splitting the record for each of them.
+    return records.withColumn("_fields", F.explode(F.array(fields)))
+
+
+def typed_fields(schema: StructType) -> dict[str, Column]:
+    """The value of each column in ``_fields``; null if its field is empty or does not fit."""
+    return {field.name: _typed(F.get("_fields", index), field.dataType) for index, field in enumerate(schema)}
+
+
+def first_fault(values: Mapping[str, Column]) -> Column:
+    """A struct of ``reason`` and ``column_name``, given a record's typed values; null if it is well-formed.
+
+    The reason is ``field_count`` if there are too few or too many fields, and otherwise ``bad_value``, with
+    the leftmost column that does not fit.
+    """
 
+    def fault(reason: str, column: str | None = None) -> Column:
+        return F.struct(F.lit(reason).alias("reason"), F.lit(column).alias("column_name"))
 
-def _once(rows: DataFrame, *columns: Column) -> DataFrame:
-    """Add columns through a generator, so that a later filter reuses them rather than repeating their work."""
-    return rows.select("*", F.inline(F.array(F.struct(*columns))))
+    found = F.when(F.size("_fields") != len(values), fault("field_count"))
+    for index, (name, value) in enumerate(values.items()):
+        found = found.when(F.isnull(value) & (F.get("_fields", index) != ""), fault("bad_value", name))
+    return found
 
 
 def _unquoted(field: Column) -> Column:
     inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
-    return F.when(~field.isin("", '""'), F.when(is_quoted, inside).otherwise(field))
+    return F.when(field.startswith('"') & field.endswith('"') & (field != '"'), inside).otherwise(field)
 
 
 def _typed(text: Column, data_type: DataType) -> Column:
-    for kind, spelling in SPELLINGS.items():
-        if isinstance(data_type, kind):
-            return F.regexp_extract(text, spelling, 1).try_cast(data_type)
-    return text.try_cast(data_type)
+    if isinstance(data_type, TimestampNTZType):
+        return F.regexp_extract(text, TIMESTAMP, 1).try_cast(data_type)
+    spelling = next((pattern for kind, pattern in SPELLINGS.items() if isinstance(data_type, kind)), None)
+    return F.when(text.rlike(spelling) if spelling else text != "", text.try_cast(data_type))

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from martworks.session import concurrently
 from martworks.warehouse import Warehouse
 
 _PRODUCT = "product_id BIGINT, product_name STRING, category STRING"
@@ -51,5 +52,8 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def attach_raw_tables(warehouse: Warehouse, data_dir: str, names: Iterable[str] = FEED_SCHEMAS) -> None:
     """Make Parquet tables known by name in the target's schema, where they lie and without copying them."""
-    for name in names:
+
+    def attach(name: str) -> None:
         warehouse.table(name).point_at(raw_path(data_dir, name), StructType.fromDDL(TABLE_SCHEMAS[name]))
+
+    concurrently(warehouse.spark, attach, set(names))

@@ -11,9 +11,9 @@ from martworks.functions.times import literal
 from martworks.models.orders import valid_orders
 from martworks.operators.incremental import delete_insert
 from martworks.operators.skew import NO_HOT_KEYS
-from martworks.session import materialize
+from martworks.session import cached
 from martworks.streaming.runner import maintain
-from martworks.warehouse import Table, by_month
+from martworks.warehouse import Table
 from martworks.warehouse.layers import AUDIT, STATE, Warehouse
 from martworks.warehouse.writes import append_unseen
 
@@ -27,7 +27,7 @@ def alert_stuck_orders(
     order was first pending and first settled. The orders still waiting are kept in the small table
     ``state.<name>_waiting``, so that an alert is raised even if an order never gets another row.
     """
-    alerts = warehouse.table(name, AUDIT, by_month("due_at", "due_month"))
+    alerts = warehouse.table(name, AUDIT, warehouse.by_time("due_at", "due"))
     waiting = warehouse.table(f"{name}_waiting", STATE)
     is_pending, loaded_at, due_at = F.col("status") == "pending", F.col("loaded_at"), F.col("due_at")
     progress = (
@@ -41,16 +41,19 @@ def alert_stuck_orders(
         .withColumn("due_at", F.col("pending_since") + patience)
     )
 
+    def unsettled_after(changed: DataFrame) -> DataFrame:
+        pending = changed.where(due_at.isNotNull())
+        unsettled = pending.where(F.isnull("settled_at") | (F.col("settled_at") > due_at)).drop("settled_at", "seen_at")
+        if not waiting.exists():
+            return unsettled
+        return delete_insert(waiting.read(), unsettled, "order_id", delete=pending, hot=NO_HOT_KEYS)
+
     def apply(batch: DataFrame, _: int) -> None:
-        changed = materialize(batch)
-        now = changed.agg(F.max("seen_at")).first()[0]
-        is_unsettled = due_at.isNotNull() & (F.isnull("settled_at") | (F.col("settled_at") > due_at))
-        unsettled = changed.where(is_unsettled).select("order_id", "pending_since", "due_at")
-        if waiting.exists():
-            unsettled = delete_insert(waiting.read(), unsettled, "order_id", delete=changed, hot=NO_HOT_KEYS)
-        is_overdue = (due_at < literal(now)).eqNullSafe(True)
-        # Alerts first: an order leaves the waiting table only once its alert is stored.
-        append_unseen(alerts, unsettled.where(is_overdue))
-        waiting.replace(unsettled.where(~is_overdue))
+        with cached(batch) as changed, cached(unsettled_after(changed)) as unsettled:
+            now = changed.agg(F.max("seen_at")).first()[0]
+            is_overdue = (due_at < literal(now)).eqNullSafe(True)
+            # Alerts first: an order leaves the waiting table only once its alert is stored.
+            append_unseen(alerts, unsettled.where(is_overdue), "order_id")
+            waiting.replace(unsettled.where(~is_overdue))
 
     return maintain(alerts, progress, apply, "update")

@@ -8,14 +8,12 @@ from martworks.functions.columns import filled
 from martworks.models.marts import fct_orders
 from martworks.models.orders import latest_orders, valid_orders
 from martworks.models.staging import stg_orders
-from martworks.operators.incremental import distinct_keys
-from martworks.operators.skew import lookup_join
-from martworks.plans.facts import BY_ORDER_MONTH, fact_table
-from martworks.session import materialize
+from martworks.plans.facts import by_order_time, fact_table
+from martworks.session import cached
 from martworks.streaming.runner import maintain
 from martworks.warehouse import Table
 from martworks.warehouse.layers import STAGING, Warehouse
-from martworks.warehouse.writes import append_unseen, upsert
+from martworks.warehouse.writes import append_unseen, keys_for, swap_rows
 
 # Stored beside the fact columns, so that a stored row can be weighed against a later delivery.
 DELIVERY_COLUMNS = ("product_id", "amount_cents", "loaded_at")
@@ -31,13 +29,20 @@ def upsert_arriving_orders(
     """
     table = fact_table(warehouse, name)
 
+    def facts(latest: DataFrame) -> DataFrame:
+        return fct_orders(stg_orders(latest, keep=["amount_cents", "loaded_at"]), customers, keep=DELIVERY_COLUMNS)
+
     def apply(batch: DataFrame, _: int) -> None:
-        rivals = valid_orders(batch)
-        if table.exists():
-            stored = table.read().select(*batch.columns)
-            rivals = rivals.unionByName(lookup_join(stored, distinct_keys(rivals, "order_id"), "order_id", "left_semi"))
-        staged = materialize(stg_orders(latest_orders(rivals), keep=["amount_cents", "loaded_at"]))
-        upsert(table, fct_orders(staged, customers, keep=DELIVERY_COLUMNS), "order_id", delete=staged)
+        if not table.exists():
+            with cached(latest_orders(batch)) as winners:
+                table.replace(facts(winners))
+            return
+        arriving = keys_for(table, valid_orders(batch), "order_id")
+        with (
+            cached(arriving.matching(table.read().select(*batch.columns))) as rivals,
+            cached(latest_orders(rivals.unionByName(batch))) as winners,
+        ):
+            swap_rows(table, keys_for(table, rivals, "order_id"), facts(winners), arriving.partitions)
 
     return maintain(table, orders, apply)
 
@@ -48,6 +53,6 @@ def append_distinct_orders(warehouse: Warehouse, orders: DataFrame, name: str =
     Spark's streaming deduplication would need a second copy of every record in its state, for ever. Here
     the table itself is the memory, and a batch consults only the months that it has records in.
     """
-    table = warehouse.table(name, STAGING, BY_ORDER_MONTH)
+    table = warehouse.table(name, STAGING, by_order_time(warehouse))
     records = orders.where(filled("order_id")).drop("loaded_at")
-    return maintain(table, records, lambda batch, _: append_unseen(table, batch))
+    return maintain(table, records, lambda batch, _: append_unseen(table, batch, "order_id"))

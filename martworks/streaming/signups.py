@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from martworks.functions.columns import filled
 from martworks.functions.times import day_of, literal
 from martworks.models.staging import stg_orders
-from martworks.operators.skew import lookup_join
+from martworks.operators.skew import enrich_left
 from martworks.session import concurrently
 from martworks.streaming.runner import maintain
 from martworks.warehouse import Table, by_batch
@@ -30,7 +30,7 @@ def first_orders(accounts: DataFrame, orders: DataFrame, days: int) -> DataFrame
         return F.floor(F.unix_date(day_of(time)) / days)
 
     eligible = accounts.withColumn("period", F.explode(F.array(period("created_at"), period("created_at") + 1)))
-    pairs = lookup_join(orders.withColumn("period", period("ordered_at")), eligible, ["customer_id", "period"], "inner")
+    pairs = enrich_left(orders.withColumn("period", period("ordered_at")), eligible, ["customer_id", "period"])
     waited = F.col("ordered_at") - F.col("created_at")
     in_time = pairs.where((waited >= timedelta(0)) & (waited < timedelta(days)))
     return in_time.select(*ACCOUNT_COLUMNS, *ORDER_COLUMNS[1:])
@@ -55,7 +55,7 @@ def append_signup_orders(
     def apply(batch: DataFrame, batch_no: int) -> None:
         def store(table: str, layer: str, rows: DataFrame) -> DataFrame:
             warehouse.table(table, layer, by_batch(batch_no)).replace_partitions(rows, [str(batch_no)])
-            return warehouse.read(table, layer)
+            return warehouse.read(table, layer).where(F.col("batch_no") <= batch_no)
 
         def remember(side: str) -> DataFrame:
             return store(f"{name}_{side}", STATE, batch.where(F.col("side") == side).select(*sides[side].columns))

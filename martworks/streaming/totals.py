@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martworks.functions.columns import Names, filled
+from martworks.functions.columns import filled
 from martworks.functions.money import sum_as_dollars
 from martworks.functions.times import day_of
 from martworks.models.marts import lifetime_figures
 from martworks.models.orders import valid_orders
 from martworks.models.staging import ORDER_STATUSES, stg_orders
-from martworks.operators.incremental import distinct_keys
-from martworks.session import materialize
+from martworks.operators.keys import distinct_keys
+from martworks.session import cached
 from martworks.streaming.runner import maintain
-from martworks.warehouse import Table, by_bucket
+from martworks.warehouse import Table
 from martworks.warehouse.layers import AUDIT, MARTS, Warehouse
 from martworks.warehouse.writes import upsert
 
@@ -27,18 +27,23 @@ def update_daily_revenue(warehouse: Warehouse, orders: DataFrame, name: str = "d
         .groupBy(day_of("ordered_at").alias("order_date"), "status")
         .agg(F.count("*").alias("order_rows"), sum_as_dollars("amount_cents").alias("total_dollars"))
     )
-    return _upsert_totals(warehouse.table(name, MARTS), totals, ["order_date", "status"])
+    table = warehouse.table(name, MARTS)
+    # There are three rows a day however large the shop, so every batch stores them all.
+    return maintain(table, totals, lambda days, _: table.replace(days), "complete")
 
 
 def update_customer_totals(warehouse: Warehouse, orders: DataFrame, name: str = "customer_totals") -> Table:
-    """Keep every buyer's lifetime figures, counted as in the customer dimension."""
-    table = warehouse.table(name, MARTS, by_bucket("customer_id", warehouse.buckets))
-    return _upsert_totals(table, lifetime_figures(stg_orders(orders)), "customer_id")
+    """Keep every buyer's lifetime figures, counted as in the customer dimension.
 
+    Spark's state holds the totals and emits those that changed. Storing a total twice changes nothing.
+    """
+    table = warehouse.table(name, MARTS, warehouse.by_key("customer_id"))
+
+    def apply(batch: DataFrame, _: int) -> None:
+        with cached(batch) as changed:
+            upsert(table, changed, "customer_id")
 
-def _upsert_totals(table: Table, totals: DataFrame, key: Names) -> Table:
-    """Spark's state holds the totals and emits those that changed. Storing a total twice changes nothing."""
-    return maintain(table, totals, lambda changed, _: upsert(table, materialize(changed), key, unique=True), "update")
+    return maintain(table, lifetime_figures(stg_orders(orders)), apply, "update")
 
 
 def violation_counts(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:

@@ -8,20 +8,23 @@ from urllib.parse import unquote, urlparse
 from pyspark.sql import DataFrame, SparkSession
 
 from martworks.warehouse import ddl
-from martworks.warehouse.tables import HOME, STAMP, Partitioning, Table, absolute
+from martworks.warehouse.tables import HOME, STAMP, Partitioning, Table, absolute, by_bucket, by_day, by_month
 
 LAYERS = STAGING, MARTS, SNAPSHOTS, AUDIT, STATE = "staging", "marts", "snapshots", "audit", "state"
 
 # The schema of each target, which holds its raw tables. Any other target's schema bears its name.
 TARGET_SCHEMAS = {"dev": "dev", "prod": "analytics"}
+PERIODS = {"month": by_month, "day": by_day}
 
 
 class Warehouse:
     """Tables and views in the session's catalog, with their files under ``root``.
 
-    ``prefix`` goes before every schema name, so that several warehouses can share a catalog. ``buckets``
-    is the number of partitions of tables that are laid out by key. An ``isolated`` warehouse treats
-    tables made under another root as missing, so with a new root it starts empty.
+    ``prefix`` goes before every schema name, so that several warehouses can share a catalog. An ``isolated``
+    warehouse treats tables made under another root as missing, so with a new root it starts empty.
+
+    A partition is the least that a change rewrites, so a large warehouse wants many. Tables that are laid
+    out by key have ``buckets`` of them, and those laid out by time one per ``period``: ``month`` or ``day``.
     """
 
     def __init__(
@@ -32,13 +35,17 @@ class Warehouse:
         *,
         prefix: str = "",
         buckets: int = 8,
+        period: str = "month",
         isolated: bool = False,
     ) -> None:
+        if period not in PERIODS:
+            raise ValueError(f"The period is one of {', '.join(PERIODS)}, not {period!r}.")
         self.spark = spark
         self.root = absolute(root)
         self.target = target
         self.prefix = prefix
         self.buckets = buckets
+        self.period = period
         self.isolated = isolated
         self._created: set[str] = set()
         self._creating = Lock()
@@ -47,6 +54,14 @@ class Warehouse:
         """The layer's name, trimmed and never joined to the target's; without one, the target's schema."""
         return self.prefix + ((layer or "").strip() or TARGET_SCHEMAS.get(self.target, self.target))
 
+    def by_key(self, source: str) -> Partitioning:
+        """The layout for tables that are looked up by this column."""
+        return by_bucket(source, self.buckets)
+
+    def by_time(self, source: str, label: str) -> Partitioning:
+        """The layout for tables that grow along this column. It adds ``<label>_month`` or ``<label>_day``."""
+        return PERIODS[self.period](source, f"{label}_{self.period}")
+
     def table(self, name: str, layer: str | None = None, partitioning: Partitioning | None = None) -> Table:
         """A handle on the named table. Its schema is created if it is missing."""
         schema = self.schema_name(layer)

@@ -12,14 +12,14 @@ import json
 import os
 import uuid
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from urllib.parse import unquote, urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martworks.functions.times import month_of
+from martworks.functions.times import day_of, month_of
 from martworks.session import folder_entries
 from martworks.warehouse import ddl
 
@@ -31,15 +31,21 @@ Partitions = Collection[str | None]
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A partition ``column`` whose ``value`` is derived from the ``source`` column of each row, or from none."""
+    """A partition ``column`` whose ``value`` is derived from the ``source`` column of each row, or from none.
+
+    Rows are shuffled to their partitions before they are written, so that each gets few files. Turn
+    ``rebalance`` off where a write reaches only one or two partitions.
+    """
 
     column: str
     source: str | None
     value: Callable[[], Column]
+    rebalance: bool = True
 
     def values_in(self, rows: DataFrame) -> set[str | None]:
         """The partitions, as text, into which these rows fall."""
-        return {row[0] for row in rows.select(self.value().cast("string")).distinct().collect()}
+        values = rows.select(self.value().alias("value")).distinct()
+        return {row.value for row in values.select(F.col("value").cast("string")).collect()}
 
 
 def by_month(source: str, column: str) -> Partitioning:
@@ -47,6 +53,11 @@ def by_month(source: str, column: str) -> Partitioning:
     return Partitioning(column, source, lambda: month_of(source))
 
 
+def by_day(source: str, column: str, rebalance: bool = True) -> Partitioning:
+    """One partition per calendar day."""
+    return Partitioning(column, source, lambda: day_of(source), rebalance)
+
+
 def by_bucket(source: str, buckets: int) -> Partitioning:
     """A fixed number of partitions chosen by hash. The number is in the name, so it cannot change unnoticed."""
     return Partitioning(f"bucket_of_{buckets}", source, lambda: F.pmod(F.xxhash64(source), F.lit(buckets)))
@@ -54,12 +65,12 @@ def by_bucket(source: str, buckets: int) -> Partitioning:
 
 def by_batch(batch_no: int) -> Partitioning:
     """One partition per batch of a stream. All rows that are written go to this batch's."""
-    return Partitioning("batch_no", None, lambda: F.lit(batch_no).cast("bigint"))
+    return Partitioning("batch_no", None, lambda: F.lit(batch_no).cast("bigint"), rebalance=False)
 
 
-@dataclass(frozen=True)
+@dataclass
 class Table:
-    """A Parquet table, which need not exist yet. Get one from ``Warehouse.table``.
+    """A handle on a Parquet table, which need not exist yet. Each job gets its own from ``Warehouse.table``.
 
     Each write can carry a ``stamp``, a label that is stored with it. A job that finds its own stamp on a
     table knows that this step is done.
@@ -70,9 +81,10 @@ class Table:
     home: str
     partitioning: Partitioning | None = None
     isolated: bool = False
+    _is_known_whole: bool = field(default=False, init=False, repr=False)
 
     def exists(self) -> bool:
-        return self._properties() is not None
+        return self._is_known_whole or self._properties() is not None
 
     def stamp(self) -> str | None:
         return (self._properties() or {}).get(STAMP) or None
@@ -104,19 +116,25 @@ class Table:
 
     def replace(self, rows: DataFrame, stamp: str | None = None) -> DataFrame:
         """Make ``rows`` the whole content of the table, and return them as stored."""
-        folder = self.new_folder()
-        self.point_at(folder, self._write(rows, folder), stamp)
+        placed = self._laid_out(rows)
+        self.point_at(self._write(placed), placed.schema, stamp)
         return self.read()
 
-    def replace_partitions(self, rows: DataFrame, partitions: Partitions, stamp: str | None = None) -> None:
-        """Make the named partitions hold their share of ``rows``. The files of all others stay as they are."""
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Partitions, stamp: str | None = None, kept: DataFrame | None = None
+    ) -> None:
+        """Make the named partitions hold their share of ``rows``. The files of all others stay as they are.
+
+        ``kept`` are further rows, read from these partitions without a shuffle. They are copied file by file.
+        """
         wanted = rows.where(_among(self.partitioning.value(), partitions))
         if not self.exists():
             self.replace(wanted, stamp)
             return
-        folder = self.new_folder()
-        self._write(wanted.to(self.read().schema), folder)
-        self._switch(folder, partitions, stamp)
+        placed = self._laid_out(wanted.to(self.read().schema))
+        if kept is not None:
+            placed = placed.unionByName(kept.withColumn(self.partitioning.column, self.partitioning.value()))
+        self._switch(self._write(placed), partitions, stamp)
 
     def append(self, rows: DataFrame, partitions: Partitions | None = None) -> None:
         """Add rows to the table in place. ``partitions`` saves a scan where the caller knows theirs."""
@@ -134,7 +152,9 @@ class Table:
     def point_at(self, folder: str, schema: StructType, stamp: str | None = None) -> None:
         """Make the Parquet files in ``folder`` the content of the table."""
         folder = absolute(folder)
-        if self.exists() and ddl.columns(self.spark.table(self.name).schema) == ddl.columns(schema):
+        # A table made elsewhere may be a managed one, and Spark would then own, and one day delete, the folder.
+        is_ours = HOME in (self._properties() or {})
+        if is_ours and ddl.columns(self.spark.table(self.name).schema) == ddl.columns(schema):
             self._switch(folder, None, stamp)
             return
         switch = {"folder": folder, "emptied": None, "stamp": stamp}
@@ -142,6 +162,7 @@ class Table:
         if self.partitioning:
             switch["column"] = self.partitioning.column
             layout, state = f"PARTITIONED BY ({ddl.identifier(switch['column'])})", {SWITCH: json.dumps(switch)}
+        self._is_known_whole = False
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
         self.spark.sql(
             f"CREATE TABLE {self.name} ({ddl.columns(schema)}) USING parquet {layout} "
@@ -149,18 +170,19 @@ class Table:
         )
         if self.partitioning:
             self._finish_switch(**switch)
+        self._is_known_whole = True
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives each partition few files, yet splits a very large one over many tasks."""
         if self.partitioning is None:
             return rows
         placed = rows.withColumn(self.partitioning.column, self.partitioning.value())
-        return placed.hint("rebalance", self.partitioning.column) if self.partitioning.source else placed
+        return placed.hint("rebalance", self.partitioning.column) if self.partitioning.rebalance else placed
 
-    def _write(self, rows: DataFrame, folder: str) -> StructType:
-        rows = self._laid_out(rows)
-        rows.write.parquet(folder, partitionBy=self.partitioning.column if self.partitioning else None)
-        return rows.schema
+    def _write(self, placed: DataFrame) -> str:
+        folder = self.new_folder()
+        placed.write.parquet(folder, partitionBy=self.partitioning.column if self.partitioning else None)
+        return folder
 
     def _properties(self) -> dict[str, str] | None:
         """The table's properties, after finishing an interrupted switch; None if there is no such table."""
@@ -172,15 +194,19 @@ class Table:
         if found.get(SWITCH):
             self._finish_switch(**json.loads(found[SWITCH]))
             return self._properties()
+        self._is_known_whole = True
         return found
 
     def _switch(self, folder: str, partitions: Partitions | None, stamp: str | None) -> None:
         emptied = None if partitions is None else list(set(partitions) - set(self._written(folder)))
+        emptied = emptied and list(self.partitions().intersection(emptied))
         switch = {"folder": folder, "emptied": emptied, "stamp": stamp}
         if self.partitioning:
             switch["column"] = self.partitioning.column
+        self._is_known_whole = False
         self._alter(f"SET {ddl.properties({SWITCH: json.dumps(switch)})}")
         self._finish_switch(**switch)
+        self._is_known_whole = True
 
     def _finish_switch(
         self, folder: str, emptied: Partitions | None, stamp: str | None, column: str | None = None
@@ -222,5 +248,5 @@ def _partition_value(folder_name: str) -> str | None:
 
 
 def _among(value: Column, partitions: Partitions) -> Column:
-    listed = value.cast("string").isin([partition for partition in partitions if partition is not None])
+    listed = value.isin([partition for partition in partitions if partition is not None])
     return listed | value.isNull() if None in partitions else listed

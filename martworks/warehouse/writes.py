@@ -7,70 +7,80 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martworks.functions.columns import Names, as_names
-from martworks.operators.incremental import delete_insert, distinct_keys
-from martworks.operators.skew import NO_HOT_KEYS, find_hot_keys, lookup_join
-from martworks.session import folder_entries, shuffle_partitions
-from martworks.warehouse.tables import Table
+from martworks.functions.columns import Names, as_names, filled
+from martworks.operators.keys import KeySet, measure_keys
+from martworks.session import cached, folder_entries, shuffle_partitions
+from martworks.warehouse.tables import Partitions, Table
 
 # Spark numbers its part files with five digits; beyond that, names no longer sort in order.
 MAX_ORDERED_FILES = 100_000
 
 
+def keys_for(table: Table, batch: DataFrame, key: Names) -> KeySet:
+    """The keys of a batch, with the partitions of the table that its rows belong in."""
+    return measure_keys(batch, key, table.partitioning.value() if table.partitioning else None)
+
+
 def upsert(
-    table: Table,
-    batch: DataFrame,
-    key: Names,
-    *,
-    delete: DataFrame | None = None,
-    unique: bool = False,
-    stamp: str | None = None,
+    table: Table, batch: DataFrame, key: Names, *, source: DataFrame | None = None, stamp: str | None = None
 ) -> None:
     """Delete the stored rows whose key is in the batch, then insert the whole batch.
 
     Only partitions that gain or lose a row are rewritten. If the partition does not follow from the key,
-    those that lose one are found by scanning the key column.
-
-    ``delete`` holds the keys to delete, if they are more than the batch's or cheaper to get elsewhere;
-    it must cover the batch's. ``unique`` says that no stored key repeats, so none can be hot.
+    those that lose one are found by scanning the key column. ``source`` is a table with the batch's keys
+    and partitions that is cheaper to read, such as the batch before a join.
     """
     if not table.exists():
         table.replace(batch, stamp)
         return
-    key, layout, stored = as_names(key), table.partitioning, table.read()
-    delete = batch if delete is None else delete
-    hot = NO_HOT_KEYS if unique else find_hot_keys(stored, key)
-    if layout is None:
-        table.replace(delete_insert(stored, batch, key, delete, hot), stamp)
+    key, layout = as_names(key), table.partitioning
+    arriving = keys_for(table, batch if source is None else source, key)
+    if layout is None or layout.source in key:
+        swap_rows(table, arriving, batch, stamp=stamp)
         return
+    # Most keys of a batch are new, so those that were stored can be broadcast even when the batch's cannot.
+    with cached(arriving.matching(table.spark.table(table.name).select(*key, layout.column)).distinct()) as found:
+        swap_rows(table, measure_keys(found, key, F.col(layout.column)), batch, arriving.partitions, stamp)
 
-    if layout.source in key:
-        touched = layout.values_in(delete)
-    else:
-        placed = stored.select(*key, layout.source)
-        leaving = lookup_join(placed, distinct_keys(delete, key), key, "left_semi", hot)
-        touched = layout.values_in(batch.select(layout.source).union(leaving.select(layout.source)))
-    if touched:
-        table.replace_partitions(delete_insert(table.read(touched), batch, key, delete, hot), touched, stamp)
-    else:
+
+def swap_rows(table: Table, leaving: KeySet, rows: DataFrame, into: Partitions = (), stamp: str | None = None) -> None:
+    """Delete the stored rows with the ``leaving`` keys and insert ``rows``, as one change to the table.
+
+    The deleted rows must lie in the partitions of ``leaving``, and the inserted ones in those or in ``into``.
+    """
+    touched = leaving.partitions.union(into)
+    if not touched:
         table.set_stamp(stamp)
+        return
+    kept = leaving.others(table.read(touched))
+    if table.partitioning is None:
+        table.replace(kept.unionByName(rows), stamp)
+    elif leaving.is_broadcast:
+        table.replace_partitions(rows, touched, stamp, kept)
+    else:
+        table.replace_partitions(kept.unionByName(rows), touched, stamp)
+
+
+def distinct_with_origin(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The distinct rows of both tables, with ``is_new`` true on those that only the batch has. Null equals null."""
+    both = stored.withColumn("is_new", F.lit(False)).unionByName(batch.withColumn("is_new", F.lit(True)))
+    return both.groupBy(*stored.columns).agg(F.bool_and("is_new").alias("is_new"))
 
 
-def append_unseen(table: Table, batch: DataFrame) -> None:
+def append_unseen(table: Table, batch: DataFrame, key: Names) -> None:
     """Append, once each, the rows that a partitioned table does not hold yet. Null equals null.
 
-    Repeating it adds only what a stopped attempt left out. No stored file is rewritten, and only the
-    batch's partitions are read.
+    Repeating it adds only what a stopped attempt left out. No stored file is rewritten. Whole rows are
+    compared; the batch's partitions and its values of ``key`` only narrow down the stored ones.
     """
     if not table.exists():
         table.replace(batch.distinct())
         return
-    touched = table.partitioning.values_in(batch)
-    if touched:
-        stored = table.read(touched)
-        both = batch.withColumn("_stored", F.lit(False)).unionByName(stored.withColumn("_stored", F.lit(True)))
-        seen = both.groupBy(*stored.columns).agg(F.max("_stored").alias("_stored"))
-        table.append(seen.where(~F.col("_stored")).drop("_stored"), touched)
+    arriving = keys_for(table, batch, key)
+    if arriving.partitions:
+        stored = table.read(arriving.partitions)
+        alike = arriving.narrow(stored).unionByName(stored.where(~filled(*as_names(key))))
+        table.append(distinct_with_origin(alike, batch).where("is_new"), arriving.partitions)
 
 
 def write_split(rows: DataFrame, condition: Column, folder: str) -> tuple[str, str]:

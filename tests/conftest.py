@@ -8,6 +8,7 @@ import uuid
 import pytest
 
 from martworks import Warehouse, build_session
+from martworks.operators import keys
 from martworks.operators.skew import MIN_SLICE_ROWS_SETTING
 from martworks.session import default_settings
 from tests.odd_tables import odd_rows, write_tables
@@ -37,10 +38,14 @@ def warehouse(spark, tmp_path):
 
 
 @pytest.fixture
-def tiny_slices(spark):
+def tiny_slices(spark, monkeypatch):
     """Make a handful of rows a hot key, and rule out the broadcasts that would hide a bad shuffle."""
+    monkeypatch.setattr(keys, "MAX_BROADCAST_BYTES", 0)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
     with default_settings(spark, {MIN_SLICE_ROWS_SETTING: "4", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+    spark.conf.set("spark.sql.shuffle.partitions", usual)
 
 
 @pytest.fixture(scope="session")

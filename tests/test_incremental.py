@@ -84,16 +84,16 @@ def test_a_moved_order_leaves_its_former_buyer_even_after_a_stop_between_the_wri
     def deliver(*rows):
         return bag(customer_jobs.update_customer_figures(warehouse, frame(spark, "raw_orders", rows)).read())
 
-    upsert = customer_jobs.upsert
+    swap_rows = customer_jobs.swap_rows
 
     def stop_after_first_table(*arguments, **options):
-        upsert(*arguments, **options)
+        swap_rows(*arguments, **options)
         raise Stop
 
     deliver(order(1, 1, customer=1), order(2, 2, customer=2), order(3, 3, customer=2))
     corrections = [order(1, 4, customer=3, cents=250), order(3, 5, customer=3)]
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(customer_jobs, "upsert", stop_after_first_table)
+        patch.setattr(customer_jobs, "swap_rows", stop_after_first_table)
         deliver(*corrections)
     expected = bag([(2, 1, Decimal("1.00"), day(2), day(2)), (3, 2, Decimal("3.50"), day(4), day(5))])
     assert deliver(*corrections) == expected

@@ -15,7 +15,8 @@ SPLITTING = """
     dim_customer_profile_scd2 scd2_gap_audit profile_log_neighbours sort_history snapshot_vs_change_log
     orders_with_profile_as_of orders_with_list_price order_status_history quarantine_orders late_arrival_report
     incremental_missed_orders revenue_rollup next_purchase_pairs customer_spend_ranking rfm_scores
-    customer_identity_groups run_log_timings run_log_failure_streaks
+    customer_identity_groups run_log_timings run_log_failure_streaks fct_orders_lookback scd2_merge_late_changes
+    snapshot_extract_diff load_orders_on_arrival stream_signup_orders
 """.split()
 
 

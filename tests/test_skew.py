@@ -11,9 +11,9 @@ from martworks.operators.skew import (
     enrich_left,
     expand_copies,
     find_hot_keys,
-    join_if_small,
     lookup_join,
 )
+from martworks.session import default_settings
 from tests.helpers import bag, frame, largest_share, plan_of
 
 
@@ -51,12 +51,19 @@ def test_a_key_with_all_rows_is_joined_by_several_tasks(spark, tiny_slices):
     assert largest_share(lookup_join(rows, names, "key")) < 0.5
 
 
-def test_only_a_lookup_within_the_bound_is_broadcast(spark, tiny_slices, facts):
+def test_only_a_lookup_within_the_bound_is_broadcast(spark, facts):
     marks = spark.range(10).toDF("key")
-    assert "Broadcast" in plan_of(join_if_small(facts, marks, "key", "inner", max_rows=10))
-    beyond = join_if_small(facts, marks, "key", "inner", max_rows=9)
-    assert "Broadcast" not in plan_of(beyond)
-    assert bag(beyond) == bag(facts.join(marks, "key"))
+
+    def joined(bound):
+        settings = {"spark.martworks.minSliceRows": "4", "spark.sql.autoBroadcastJoinThreshold": bound}
+        with default_settings(spark, settings):
+            rows = lookup_join(facts, marks, "key", "inner")
+            return plan_of(rows), bag(rows)
+
+    (within, rows_within), (beyond, rows_beyond) = joined("80"), joined("79")
+    assert "Broadcast" in within and "_salt" not in within
+    assert "Broadcast" not in beyond and "_salt" in beyond
+    assert rows_within == rows_beyond == bag(facts.join(marks, "key"))
 
 
 def test_copies_come_back_numbered(spark, facts):

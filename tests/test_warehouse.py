@@ -39,6 +39,16 @@ def test_a_table_can_be_replaced_from_itself_and_with_other_columns(spark, wareh
     assert before.count() == 3
 
 
+def test_a_managed_table_of_the_same_name_never_comes_to_own_attached_files(spark, warehouse, tmp_path):
+    table, folder = warehouse.table("numbers"), str(tmp_path / "attached")
+    spark.range(3).write.saveAsTable(table.name)
+    spark.range(5).write.parquet(folder)
+    table.point_at(folder, spark.range(5).schema)
+    assert table.read().count() == 5
+    table.replace(spark.range(2).toDF("other"))
+    assert spark.read.parquet(folder).count() == 5
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     table = warehouse.table("numbers")
     table.replace(spark.range(3), stamp="first")
@@ -47,8 +57,14 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     assert (table.read().count(), table.stamp()) == (3, "first")
 
 
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request):
+    if request.param == "shuffled":
+        request.getfixturevalue("tiny_slices")
+
+
 @pytest.mark.parametrize("layout", [None, BY_MONTH, by_bucket("id", 4)], ids=["plain", "by month", "by key"])
-def test_upsert_deletes_by_key_and_inserts_the_whole_batch(spark, warehouse, layout):
+def test_upsert_deletes_by_key_and_inserts_the_whole_batch(spark, warehouse, either_join, layout):
     table = warehouse.table("events", partitioning=layout)
     for batch, expected in [(STORED, STORED), (BATCH, UPSERTED), ([], UPSERTED)]:
         upsert(table, frame(spark, COLUMNS, batch), "id")
@@ -90,12 +106,12 @@ def test_a_stop_at_any_catalog_statement_leaves_the_old_rows_or_the_new(spark, w
     assert outcomes[0] == "old" and outcomes[-1] == "new"
 
 
-def test_append_unseen_adds_each_row_once_and_keeps_every_file(spark, warehouse):
+def test_append_unseen_adds_each_row_once_and_keeps_every_file(spark, warehouse, either_join):
     table = warehouse.table("events", partitioning=BY_MONTH)
-    append_unseen(table, frame(spark, COLUMNS, STORED * 2))
+    append_unseen(table, frame(spark, COLUMNS, STORED * 2), "id")
     before = set(table.read().inputFiles())
     for _ in range(2):
-        append_unseen(table, frame(spark, COLUMNS, STORED + BATCH))
+        append_unseen(table, frame(spark, COLUMNS, STORED + BATCH), "id")
         assert bag(table.read()) == bag(set(STORED + BATCH))
     assert before < set(table.read().inputFiles())
 
