@@ -7,31 +7,52 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martworks.models.profiles import one_profile_each
 from martworks.models.suite import source_freshness
-from martworks.plans import build, history, load
+from martworks.plans import build, facts, history, load
+from martworks.plans.quarantine import quarantine_orders
+from martworks.plans.run_logs import archived_run, log_folder
 from martworks.queries import all_queries
-from martworks.session import build_session
+from martworks.reports import runs
+from martworks.session import build_session, cached
 from martworks.sources.landing import read_landed
 from martworks.sources.raw import FEED_SCHEMAS, attach_raw_tables
-from martworks.streaming.orders import upsert_arriving_orders
-from martworks.warehouse import Warehouse
+from martworks.sources.run_logs import read_log_files
+from martworks.streaming import alerts, orders, profiles, totals
+from martworks.warehouse.layers import PERIODS, Warehouse
 
 CHECK_FAILED, CHECK_BROKEN = 1, 3
 ROWS_SHOWN = 100
+RUN_REPORTS = {"failures": runs.run_failures, "timings": runs.run_timings, "streaks": runs.failure_streaks}
+# Each streaming job, the raw table whose files it reads, and the static tables that it looks into.
+STREAMS = {
+    "facts": (orders.upsert_arriving_orders, "raw_orders", ["stg_customers"]),
+    "distinct-orders": (orders.append_distinct_orders, "raw_orders", []),
+    "daily-revenue": (totals.update_daily_revenue, "raw_orders", []),
+    "customer-totals": (totals.update_customer_totals, "raw_orders", []),
+    "quality-counts": (totals.update_quality_counts, "raw_orders", ["raw_customers"]),
+    "stuck-orders": (alerts.alert_stuck_orders, "raw_orders", []),
+    "profile-versions": (profiles.update_profile_versions, "raw_customer_profile_history", []),
+}
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     args = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("martworks").setLevel(logging.INFO)
     # A warehouse must outlive the process, so its catalog is the cluster's metastore or an embedded one.
     catalog = "in-memory" if args.job in (_query, _queries) else "hive"
     spark = spark or build_session(settings={"spark.sql.catalogImplementation": catalog})
     root = args.root or spark.conf.get("spark.sql.warehouse.dir")
-    return args.job(Warehouse(spark, root, args.target, prefix=args.prefix), args) or 0
+    warehouse = Warehouse(spark, root, args.target, prefix=args.prefix, buckets=args.buckets, period=args.period)
+    with archived_run(warehouse, args.command):
+        return args.job(warehouse, args) or 0
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -39,7 +60,9 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--root", help="folder of the warehouse's files (default: spark.sql.warehouse.dir)")
     parser.add_argument("--target", default="dev", help="dev, prod or a name of your own")
     parser.add_argument("--prefix", default="", help="text before every schema name")
-    commands = parser.add_subparsers(required=True, metavar="command")
+    parser.add_argument("--buckets", type=int, default=8, help="partitions of the tables laid out by customer")
+    parser.add_argument("--period", choices=PERIODS, default="month", help="span of a partition of the order tables")
+    commands = parser.add_subparsers(required=True, dest="command", metavar="command")
     now = datetime.now(timezone.utc).replace(tzinfo=None)
 
     def command(job: Callable[[Warehouse, argparse.Namespace], int | None]) -> argparse.ArgumentParser:
@@ -55,7 +78,10 @@ def _parser() -> argparse.ArgumentParser:
     command(_prices)
     command(_freshness).add_argument("--as-of", type=datetime.fromisoformat, default=now)
     command(_snapshot).add_argument("--at", type=datetime.fromisoformat, default=now)
-    command(_ingest).add_argument("landing_folder")
+    command(_drift)
+    command(_backfill).add_argument("months", nargs="+", type=_month, metavar="YYYY-MM")
+    command(_repair)
+    command(_quarantine)
     command(_unused)
     command(_queries)
 
@@ -69,11 +95,24 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("models", nargs="+")
     options.add_argument("--upstream", action="store_true", help="also publish the views that they read")
     options.add_argument("--full-refresh", action="store_true", help="rebuild the incremental mart from scratch")
+    options.add_argument("--look-back", type=_days, metavar="DAYS", help="let the incremental mart take late orders")
 
     options = command(_check)
     options.add_argument("tables", nargs="*")
     options.add_argument("--warn", action="append", default=[], metavar="CHECK", help="let this check only warn")
 
+    options = command(_violations)
+    options.add_argument("check", metavar="TABLE.COLUMN.CHECK")
+    options.add_argument("--output", help="write them all to this new folder, as Parquet")
+
+    options = command(_ingest)
+    options.add_argument("landing_folder")
+    options.add_argument("--into", choices=STREAMS, default="facts", help="the table to keep current")
+
+    options = command(_runs)
+    options.add_argument("report", choices=RUN_REPORTS)
+    options.add_argument("--folder", help="read the JSON logs under this folder instead of the warehouse's own")
+
     options = command(_query)
     options.add_argument("name", choices=all_queries(), metavar="name")
     options.add_argument("data_dir")
@@ -81,6 +120,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _month(text: str) -> date:
+    return date.fromisoformat(f"{text}-01")
+
+
+def _days(text: str) -> timedelta:
+    return timedelta(days=float(text))
+
+
 def _build(warehouse: Warehouse, args: argparse.Namespace) -> int:
     """Load CSV files, build all views and marts, and run all checks."""
     return _graded(build.build_warehouse(warehouse, args.csv_folder))
@@ -98,8 +145,10 @@ def _attach(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def _run(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Build the named views and marts."""
-    build.build_models(warehouse, args.models, upstream=args.upstream, full_refresh=args.full_refresh)
+    """Build the named views, marts and layers."""
+    build.build_models(
+        warehouse, args.models, upstream=args.upstream, full_refresh=args.full_refresh, look_back=args.look_back
+    )
 
 
 def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> int:
@@ -125,15 +174,26 @@ def _prices(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def _check(warehouse: Warehouse, args: argparse.Namespace) -> int:
-    """Run the checks of the named tables, or all."""
+    """Run the checks of the named tables and layers, or all."""
     return _graded(build.check_tables(warehouse, args.tables or None, dict.fromkeys(args.warn, "warn")))
 
 
+def _violations(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Show the rows or values that fail one check."""
+    _show(build.violations_of(warehouse, args.check), args.output)
+
+
+def _quarantine(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Split the raw orders into clean and quarantined ones, and count the latter by reason."""
+    held = quarantine_orders(warehouse, *_tables(warehouse, "raw_orders", "raw_customers"))
+    _show(held.groupBy("reason").count())
+
+
 def _freshness(warehouse: Warehouse, args: argparse.Namespace) -> int:
     """Grade the age of the newest customers and orders."""
-    grades = source_freshness(warehouse.read, [args.as_of]).cache()
-    _show(grades)
-    return 0 if grades.where("status = 'error'").isEmpty() else CHECK_FAILED
+    with cached(source_freshness(warehouse.read, [args.as_of])) as grades:
+        _show(grades)
+        return 0 if grades.where("status = 'error'").isEmpty() else CHECK_FAILED
 
 
 def _snapshot(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -141,10 +201,33 @@ def _snapshot(warehouse: Warehouse, args: argparse.Namespace) -> None:
     history.snapshot_profiles(warehouse, args.at)
 
 
+def _drift(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Show the months in which the incremental mart differs from a full rebuild."""
+    stored = facts.fact_table(warehouse, facts.INCREMENTAL_MART).read()
+    _show(facts.drift_by_month(stored, *_tables(warehouse, "stg_orders", "stg_customers")).orderBy("order_month"))
+
+
+def _backfill(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Rebuild some months of the incremental mart, to take in their late orders."""
+    table = facts.fact_table(warehouse, facts.INCREMENTAL_MART)
+    facts.backfill_months(table, *_tables(warehouse, "stg_orders", "stg_customers"), args.months)
+
+
+def _repair(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Give the incremental mart's rows the names of the current profiles."""
+    current = one_profile_each(build.read_model(warehouse, "stg_customer_snapshot_source"))
+    print(f"{facts.repair_names(warehouse, facts.INCREMENTAL_MART, current).count()} rows renamed")
+
+
 def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Upsert the order files that have landed since the last run."""
-    orders = read_landed(warehouse.spark, args.landing_folder, "raw_orders")
-    upsert_arriving_orders(warehouse, orders, build.read_model(warehouse, "stg_customers"))
+    """Take in the files that have landed since the last run."""
+    job, source, static = STREAMS[args.into]
+    job(warehouse, read_landed(warehouse.spark, args.landing_folder, source), *_tables(warehouse, *static))
+
+
+def _runs(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Report on the logs of past runs."""
+    _show(RUN_REPORTS[args.report](read_log_files(warehouse.spark, args.folder or log_folder(warehouse))))
 
 
 def _unused(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -161,15 +244,18 @@ def _queries(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _query(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of raw Parquet tables, leaving the warehouse alone."""
-    result = all_queries()[args.name](warehouse.spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(result)
+    _show(all_queries()[args.name](warehouse.spark, args.data_dir), args.output)
+
 
+def _tables(warehouse: Warehouse, *names: str) -> list[DataFrame]:
+    return [build.read_model(warehouse, name) for name in names]
 
-def _show(rows: DataFrame) -> None:
-    rows.show(ROWS_SHOWN, truncate=False)
+
+def _show(rows: DataFrame, output: str | None = None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(ROWS_SHOWN, truncate=False)
 
 
 def _graded(report: DataFrame) -> int:

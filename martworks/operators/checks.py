@@ -83,6 +83,10 @@ class Check(ABC):
     def name(self) -> str:
         """What the report calls this kind of check."""
 
+    @property
+    def id(self) -> str:
+        return f"{self.table}.{self.column}.{self.name}"
+
     @abstractmethod
     def violations(self, read: ReadTable) -> DataFrame:
         """The offending rows or values."""

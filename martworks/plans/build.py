@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import replace
+from datetime import timedelta
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -19,7 +21,7 @@ from martworks.models.staging import STAGING_MODELS
 from martworks.models.suite import ALL_CHECKS, MART_CHECKS, STAGING_CHECKS
 from martworks.operators.checks import Check, quality_report
 from martworks.operators.filters import any_row
-from martworks.plans.facts import load_new_facts
+from martworks.plans.facts import INCREMENTAL_MART, load_new_facts
 from martworks.plans.load import load_feed, load_feeds
 from martworks.session import concurrently, report_frame
 from martworks.warehouse.layers import AUDIT, MARTS, STAGING, Warehouse
@@ -32,7 +34,6 @@ class Mart(NamedTuple):
     inputs: tuple[str, ...]
 
 
-INCREMENTAL_MART = "fct_orders_incremental"
 MART_MODELS = {
     "fct_orders": Mart(marts.fct_orders, ("stg_orders", "stg_customers")),
     INCREMENTAL_MART: Mart(marts.fct_orders, ("stg_orders", "stg_customers")),
@@ -52,9 +53,14 @@ def read_model(warehouse: Warehouse, name: str) -> DataFrame:
     return warehouse.read(name, layer_of(name))
 
 
+def selected(names: Iterable[str]) -> list[str]:
+    """The named tables, once each. The name of a layer stands for all its models."""
+    return list(dict.fromkeys(table for name in names for table in LAYERS.get(name, [name])))
+
+
 def with_upstream(names: Iterable[str]) -> list[str]:
     """The named models and the staging views they read."""
-    names = list(names)
+    names = selected(names)
     inputs = [view for name in names if name in MART_MODELS for view in MART_MODELS[name].inputs]
     return list(dict.fromkeys([*inputs, *names]))
 
@@ -70,30 +76,33 @@ def build_models(
     *,
     upstream: bool = False,
     full_refresh: bool = False,
+    look_back: timedelta | None = None,
     run_id: str | None = None,
 ) -> None:
     """Publish the named staging views, then store the named marts side by side, and nothing else.
 
-    ``upstream`` adds the views that the marts read. ``full_refresh`` rebuilds the incremental mart from
-    scratch. Models already built under this ``run_id`` are skipped, so a stopped run resumes.
+    ``upstream`` adds the views that the marts read. ``full_refresh`` and ``look_back`` are for the incremental
+    mart; see ``load_new_facts``. Models already built under this ``run_id`` are skipped, so a stopped run resumes.
     """
-    names = with_upstream(names) if upstream else list(dict.fromkeys(names))
+    names = with_upstream(names) if upstream else selected(names)
     if unknown := [name for name in names if layer_of(name) is None]:
         raise ValueError(f"Unknown models: {', '.join(unknown)}.")
     due = [name for name in names if not run_id or warehouse.table(name, layer_of(name)).stamp() != run_id]
 
     def publish(name: str) -> None:
         model = STAGING_MODELS[name]
-        raw = warehouse.table(model.source)
-        warehouse.publish_view(name, STAGING, model.sql(raw.name, raw.read().columns), run_id)
+        with warehouse.run_log.step("model", name):
+            raw = warehouse.table(model.source)
+            warehouse.publish_view(name, STAGING, model.sql(raw.name, raw.read().columns), run_id)
 
     def store(name: str) -> None:
         mart = MART_MODELS[name]
-        inputs = [warehouse.read(view, STAGING) for view in mart.inputs]
-        if name == INCREMENTAL_MART:
-            load_new_facts(warehouse, *inputs, name=name, full_refresh=full_refresh, run_id=run_id)
-        else:
-            warehouse.table(name, MARTS).replace(mart.query(*inputs), run_id)
+        with warehouse.run_log.step("model", name) as result:
+            inputs = [warehouse.read(view, STAGING) for view in mart.inputs]
+            if name == INCREMENTAL_MART:
+                load_new_facts(warehouse, *inputs, full_refresh=full_refresh, look_back=look_back, run_id=run_id)
+            else:
+                result.count_rows = warehouse.table(name, MARTS).replace(mart.query(*inputs), run_id).count
 
     concurrently(warehouse.spark, publish, [name for name in due if name in STAGING_MODELS])
     concurrently(warehouse.spark, store, [name for name in due if name in MART_MODELS])
@@ -102,37 +111,47 @@ def build_models(
 def check_tables(
     warehouse: Warehouse, tables: Iterable[str] | None = None, severities: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Run the checks of the named tables, or all of them.
+    """Run the checks of the named tables and layers, or all of them.
 
     ``severities`` maps a kind of check (``relationships``), or one check (``stg_orders.status.not_null``),
     to ``warn`` or ``fail`` for this run.
     """
     known = {check.table for check in ALL_CHECKS} | set(MART_MODELS)
-    tables = known if tables is None else set(tables)
+    tables = known if tables is None else set(selected(tables))
     if unknown := tables - known:
         raise ValueError(f"Unknown tables: {', '.join(sorted(unknown))}.")
     chosen = severities or {}
+    if unknown := set(chosen) - {label for check in ALL_CHECKS for label in (check.name, check.id)}:
+        raise ValueError(f"Unknown checks: {', '.join(sorted(unknown))}.")
 
     def graded(check: Check) -> Check:
         of_kind = chosen.get(check.name, check.severity)
-        return replace(check, severity=chosen.get(f"{check.table}.{check.column}.{check.name}", of_kind))
+        return replace(check, severity=chosen.get(check.id, of_kind))
 
     return _run_checks(warehouse, [graded(check) for check in ALL_CHECKS if check.table in tables])
 
 
+def violations_of(warehouse: Warehouse, check_id: str) -> DataFrame:
+    """The rows or values behind one line of a quality report, such as ``stg_orders.order_id.unique``."""
+    checks = {check.id: check for check in ALL_CHECKS}
+    if check_id not in checks:
+        raise ValueError(f"Unknown check: {check_id}.")
+    return checks[check_id].violations(partial(read_model, warehouse))
+
+
 def refresh_layer(warehouse: Warehouse, scope: str | None = None) -> DataFrame:
     """Rebuild one layer, by default staging, and return the results of its checks."""
     scope = (scope or "").strip() or STAGING
     if scope not in LAYERS:
         raise ValueError(f"The scope is one of {', '.join(LAYERS)}, not {scope!r}.")
-    build_models(warehouse, LAYERS[scope])
-    return check_tables(warehouse, LAYERS[scope])
+    build_models(warehouse, [scope])
+    return check_tables(warehouse, [scope])
 
 
 def build_warehouse(warehouse: Warehouse, csv_folder: str, **load_options: bool) -> DataFrame:
     """From CSV files to raw tables, views and marts; store and return all checks as ``audit.quality_report``."""
     load_feeds(warehouse, csv_folder, **load_options)
-    build_models(warehouse, [*STAGING_MODELS, *MART_MODELS])
+    build_models(warehouse, LAYERS)
     return warehouse.table("quality_report", AUDIT).replace(check_tables(warehouse))
 
 
@@ -143,7 +162,7 @@ def build_by_layer(warehouse: Warehouse, run_id: str) -> DataFrame:
     ``run_id`` (the day, say) does only the steps that did not finish. Returns one row per model, whose
     ``failed_checks`` is null if its layer's checks were skipped.
     """
-    models = [*STAGING_MODELS, *MART_MODELS]
+    models = selected(LAYERS)
     build_models(warehouse, models, run_id=run_id)
 
     def failing_tables(layer: str, checks: Sequence[Check]) -> list[str]:
@@ -192,4 +211,7 @@ def normalize_prices_if_mixed(warehouse: Warehouse) -> DataFrame:
 
 
 def _run_checks(warehouse: Warehouse, checks: Sequence[Check]) -> DataFrame:
-    return quality_report(warehouse.spark, lambda name: read_model(warehouse, name), checks)
+    report = quality_report(warehouse.spark, partial(read_model, warehouse), checks)
+    for check, outcome in zip(checks, report.collect()):
+        warehouse.run_log.add("test", check.id, outcome.status, outcome.failures)
+    return report

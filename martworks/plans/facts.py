@@ -20,6 +20,8 @@ from martworks.warehouse import Partitioning, Table
 from martworks.warehouse.layers import AUDIT, MARTS, Warehouse
 from martworks.warehouse.writes import upsert
 
+INCREMENTAL_MART = "fct_orders_incremental"
+
 
 def by_order_time(warehouse: Warehouse) -> Partitioning:
     """The layout of every table of orders."""
@@ -35,7 +37,7 @@ def load_new_facts(
     orders: DataFrame,
     customers: DataFrame,
     *,
-    name: str = "fct_orders_incremental",
+    name: str = INCREMENTAL_MART,
     look_back: timedelta | None = None,
     full_refresh: bool = False,
     run_id: str | None = None,

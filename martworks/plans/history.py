@@ -44,9 +44,10 @@ class Snapshot:
         table = warehouse.table(self.name, SNAPSHOTS, BY_CLOSING_DAY)
         last_run, touched = table.stamp(), [None, run_at.date().isoformat()]
         if not last_run or run_at > datetime.fromisoformat(last_run):
-            history = table.read(touched) if table.exists() else None
-            updated = snapshot_check(history, current, self.key, self.checked, run_at, self.close_missing)
-            table.replace_partitions(updated, touched, stamp=run_at.isoformat())
+            with warehouse.run_log.step("snapshot", self.name):
+                history = table.read(touched) if table.exists() else None
+                updated = snapshot_check(history, current, self.key, self.checked, run_at, self.close_missing)
+                table.replace_partitions(updated, touched, stamp=run_at.isoformat())
         return table
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +14,16 @@ RESULTS = """ARRAY<STRUCT<
     unique_id: STRING, status: STRING, execution_time: DOUBLE,
     adapter_response: STRUCT<rows_affected: BIGINT>, message: STRING, failures: BIGINT
 >>"""
+LOG = f"metadata MAP<STRING, STRING>, elapsed_time DOUBLE, results {RESULTS}"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def write_log_file(spark: SparkSession, log: Mapping, folder: str) -> None:
+    """Write one log as the only JSON file of a new folder."""
+    one_row = spark.range(1, numPartitions=1)
+    one_row.select(F.from_json(F.lit(json.dumps(log)), LOG).alias("log")).select("log.*").write.json(folder)
+
+
 def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``*.json`` files under a folder in the form of the ``run_logs`` table, one row per file."""
     files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)

@@ -8,6 +8,7 @@ from urllib.parse import unquote, urlparse
 from pyspark.sql import DataFrame, SparkSession
 
 from martworks.warehouse import ddl
+from martworks.warehouse.run_log import RunLog
 from martworks.warehouse.tables import HOME, STAMP, Partitioning, Table, absolute, by_bucket, by_day, by_month
 
 LAYERS = STAGING, MARTS, SNAPSHOTS, AUDIT, STATE = "staging", "marts", "snapshots", "audit", "state"
@@ -47,6 +48,7 @@ class Warehouse:
         self.buckets = buckets
         self.period = period
         self.isolated = isolated
+        self.run_log = RunLog(prefix + target)
         self._created: set[str] = set()
         self._creating = Lock()
 

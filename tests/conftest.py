@@ -12,6 +12,7 @@ from martworks.operators import keys
 from martworks.operators.skew import MIN_SLICE_ROWS_SETTING
 from martworks.session import default_settings
 from tests.odd_tables import odd_rows, write_tables
+from tests.small_shop import FEEDS
 
 
 @pytest.fixture(scope="session")
@@ -48,6 +49,15 @@ def tiny_slices(spark, monkeypatch):
     spark.conf.set("spark.sql.shuffle.partitions", usual)
 
 
+@pytest.fixture
+def csv_folder(tmp_path):
+    folder = tmp_path / "feeds"
+    folder.mkdir()
+    for feed, text in FEEDS.items():
+        (folder / f"{feed}.csv").write_text(text)
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return lambda scale: os.path.join(os.environ["TEST_DATA_DIR"], f"sf{scale}")

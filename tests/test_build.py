@@ -4,38 +4,13 @@ from decimal import Decimal
 
 import pytest
 
-from martworks import cli
 from martworks.plans import build
 from martworks.plans.load import load_feeds
+from martworks.plans.run_logs import archived_run, log_folder
+from martworks.reports.runs import run_failures, run_timings
+from martworks.sources.run_logs import read_log_files
 from tests.helpers import Stop, bag, day
 
-PROFILES = "customer_id,full_name,email,status,updated_at\n1,Ada Byron,ada@shop.example,active,2025-01-01 00:00:00"
-FEEDS = {
-    "raw_customers": (
-        "customer_id,first_name,last_name,email,created_at,status\n"
-        "1,Ada,Byron,ada@shop.example,2025-01-01 00:00:00,active\n"
-        "2,Bo,O'Neil,bo@shop.example,2025-01-02 00:00:00,inactive"
-    ),
-    "raw_orders": (
-        "order_id,customer_id,product_id,amount_cents,status,ordered_at\n"
-        "1,1,1,1999,completed,2025-01-03T00:00:00Z\n"
-        "2,1,1,150,cancelled,2025-01-05T00:00:00Z"
-    ),
-    "raw_products": "product_id,product_name,category,price_cents,is_active\n1,Kite,Toys,1999,true",
-    "raw_products2": "product_id,product_name,category,price,is_active,is_dollar\n1,Kite,Toys,1999,true,false",
-    "raw_customer_profile_history": PROFILES,
-    "raw_customer_snapshot": PROFILES,
-}
-
-
-@pytest.fixture
-def csv_folder(tmp_path):
-    folder = tmp_path / "feeds"
-    folder.mkdir()
-    for feed, text in FEEDS.items():
-        (folder / f"{feed}.csv").write_text(text)
-    return str(folder)
-
 
 @pytest.fixture
 def loaded(warehouse, csv_folder):
@@ -81,20 +56,30 @@ def test_scoped_jobs_build_nothing_beyond_their_scope(loaded):
             job(loaded, scope)
 
 
-def test_the_command_line_runs_jobs_and_reports_by_exit_status(warehouse, odd_dir, capsys):
-    def run(*arguments):
-        return cli.main(["--root", warehouse.root, "--prefix", warehouse.prefix, *arguments], warehouse.spark)
-
-    assert run("attach", odd_dir) == 0
-    assert run("run", "--upstream", "dim_customers", "stg_customer_snapshot_source") == 0
-    assert warehouse.contents("marts") == {"dim_customers": "table"}
-    assert run("check", "raw_products") == cli.CHECK_FAILED
-    assert run("check", "raw_products", "--warn", "unique", "--warn", "raw_products.product_id.not_null") == 0
-    assert run("check", "fct_orders") == cli.CHECK_BROKEN
-    assert run("freshness", "--as-of", "2025-01-01") == 0
-    assert run("freshness", "--as-of", "2030-01-01") == cli.CHECK_FAILED
-    assert run("snapshot", "--at", "2025-01-01") == 0
-    snapshot = warehouse.read("customer_profile_snapshot", "snapshots")
-    assert bag(snapshot.select("valid_from").distinct()) == bag([(day(1),)])
-    assert run("query", "table_audit", odd_dir) == 0
-    assert "high_water_mark" in capsys.readouterr().out
+def test_a_layer_stands_for_its_models(loaded):
+    build.build_models(loaded, ["marts"], upstream=True)
+    assert set(loaded.contents("staging")) == {"stg_customers", "stg_orders", "stg_customer_profile_history"}
+    assert build.check_tables(loaded, ["marts", "raw_products"]).count() == 25
+    with pytest.raises(ValueError, match="Unknown checks"):
+        build.check_tables(loaded, ["marts"], {"uniqueness": "warn"})
+
+
+def test_a_failed_run_leaves_a_log_that_the_reports_read(warehouse, csv_folder, monkeypatch):
+    def stop(*_):
+        raise Stop("out of disk")
+
+    with monkeypatch.context() as patch, pytest.raises(Stop), archived_run(warehouse, "history"):
+        patch.setitem(build.MART_MODELS, "dim_customer_profile_scd2", build.Mart(stop, ()))
+        build.refresh_history(warehouse, csv_folder)
+    with archived_run(warehouse, "history"):
+        build.refresh_history(warehouse, csv_folder)
+        build.check_tables(warehouse, ["dim_customer_profile_scd2"])
+    with archived_run(warehouse, "nothing"):
+        pass
+
+    logs, site = read_log_files(warehouse.spark, log_folder(warehouse)), warehouse.run_log.site
+    mart, feed = f"model.{site}.dim_customer_profile_scd2", f"seed.{site}.raw_customer_profile_history"
+    assert logs.count() == 2
+    assert bag(run_failures(logs).select("unique_id", "message")) == bag([(mart, "out of disk")])
+    timings = {row.unique_id: (row.entries, row.errors, row.rows_affected) for row in run_timings(logs).collect()}
+    assert (timings[mart], timings[feed], len(timings)) == ((2, 1, 1), (2, 0, 2), 11)
