@@ -39,11 +39,15 @@ def change_hash(columns: Sequence[ColumnOrName], null_token: str = NULL_TOKEN) -
     return F.md5(F.concat_ws(HASH_SEPARATOR, *texts))
 
 
+def is_ascii(text: Column) -> Column:
+    """A cheap test that lets most texts skip ``translate``, which looks up every character."""
+    return F.octet_length(text) == F.length(text)
+
+
 def email_address(email: ColumnOrName) -> Column:
     """An email in comparable form: trimmed, ASCII letters lowered. Null for placeholders and non-addresses."""
     text = F.trim(email)
-    # Both branches agree on plain ASCII, where lower() is much the faster.
-    address = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(
+    address = F.when(is_ascii(text), F.lower(text)).otherwise(
         F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
     )
     return F.when(address.contains("@") & ~address.startswith(PLACEHOLDER_MAILBOX), address)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from martworks.functions.columns import filled, zero_fill
 from martworks.learning.logistic import fit_probability
 from martworks.models.products import category_key, product_categories
-from martworks.operators.skew import find_hot_keys, lookup_join
+from martworks.operators.skew import lookup_join
 from martworks.session import materialize
 
 # A buyer's or category's cancellation rate starts from the shop's, which weighs as much as this many orders.
@@ -28,31 +28,36 @@ def predict_cancellations(
     span, so no order's own outcome is among its features.
     """
     settled = raw_orders.where(filled("order_id", "ordered_at") & F.col("status").isin("completed", "cancelled"))
-    orders = materialize(
-        lookup_join(settled, product_categories(raw_products), "product_id").select(
-            "order_id",
-            "ordered_at",
-            "customer_id",
-            "amount_cents",
-            category_key("category").alias("category"),
-            (F.col("status") == "cancelled").alias("was_cancelled"),
-        )
-    )
-    time, cancelled = F.col("ordered_at"), F.col("was_cancelled")
-    is_past, is_early = time < cutoff, time < cutoff - training_span
-    shop_rate = orders.where(is_past).agg((F.count_if(cancelled) + 1) / (F.count("*") + 2)).first()[0]
-
-    def with_records(rows: DataFrame, known: Column) -> DataFrame:
-        for key in ("customer_id", "category"):
-            rate = (F.count_if(cancelled) + PRIOR_ORDERS * shop_rate) / (F.count("*") + PRIOR_ORDERS)
-            record = (_log_odds(rate) - _log_odds(F.lit(shop_rate))).alias(f"{key}_record")
-            rows = lookup_join(rows, orders.where(known).groupBy(key).agg(record), key, hot=hot[key])
-        return rows
-
-    hot = {key: find_hot_keys(orders, key) for key in ("customer_id", "category")}
-    p_cancelled = fit_probability(with_records(orders.where(is_past & ~is_early), is_early), cancelled, _features())
-    later = with_records(orders.where(~is_past), is_past)
-    return later.select("order_id", time, cancelled, p_cancelled.alias("p_cancelled"))
+    time, cancelled = F.col("ordered_at"), F.col("status") == "cancelled"
+    spans = {"early": time < cutoff - training_span, "past": time < cutoff}
+    counted = spans | {f"{span}_cancelled": within & cancelled for span, within in spans.items()}
+
+    def tallies(key: str) -> DataFrame:
+        counts = [F.count_if(condition).alias(name) for name, condition in counted.items()]
+        return settled.where(spans["past"]).groupBy(key).agg(*counts)
+
+    products = product_categories(raw_products).withColumn("category", category_key("category"))
+    by_category = tallies("product_id").join(products, "product_id").groupBy("category")
+    categories = by_category.agg(*[F.sum(name).alias(name) for name in counted])
+    # A product is judged by the record of its whole category.
+    records = {
+        "customer_id": materialize(tallies("customer_id")),
+        "product_id": materialize(lookup_join(products, categories, "category")),
+    }
+    smoothed_rate = (zero_fill(F.sum("past_cancelled")) + 1) / (zero_fill(F.sum("past")) + 2)
+    shop_rate = records["customer_id"].agg(smoothed_rate).first()[0]
+
+    def with_records(orders: DataFrame, span: str) -> DataFrame:
+        rate = (F.col(f"{span}_cancelled") + PRIOR_ORDERS * shop_rate) / (F.col(span) + PRIOR_ORDERS)
+        record, joined = _log_odds(rate) - _log_odds(F.lit(shop_rate)), orders
+        for key, table in records.items():
+            joined = lookup_join(joined, table.select(key, record.alias(f"{key}_record")), key, like=orders)
+        return joined
+
+    examples = with_records(settled.where(spans["past"] & ~spans["early"]), "early")
+    p_cancelled = fit_probability(examples, cancelled, _features()).alias("p_cancelled")
+    later = with_records(settled.where(~spans["past"]), "past")
+    return later.select("order_id", time, cancelled.alias("was_cancelled"), p_cancelled)
 
 
 def _features() -> list[Column]:
@@ -60,7 +65,7 @@ def _features() -> list[Column]:
     shift = F.floor(F.hour("ordered_at") / HOURS_PER_SHIFT)
     return [
         zero_fill("customer_id_record"),
-        zero_fill("category_record"),
+        zero_fill("product_id_record"),
         zero_fill(log_amount),
         log_amount.isNull().cast("int"),
         *[(shift == number).cast("int") for number in range(24 // HOURS_PER_SHIFT - 1)],

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martworks.functions.columns import filled
-from martworks.functions.text import email_address
+from martworks.functions.text import email_address, is_ascii
 from martworks.operators.components import connected_components, link_by_shared
 from martworks.operators.keys import distinct_keys
 from martworks.operators.sequences import in_order, previous
@@ -22,6 +22,9 @@ STROKED_LETTERS = {"đ": "d", "ł": "l", "ø": "o"}
 
 # One wrong letter makes a shorter name another name (Ana, Ann); a longer one was not typed by hand.
 SHORTEST_MISSPELT, LONGEST_MISSPELT = 6, 80
+# What the source writes for a name that it does not have.
+NO_NAMES = ("", "NULL", "NULL NULL")
+LINK_COLUMNS = ("customer_id", "linked_to", "rule")
 
 
 def identity_groups(profile_log: DataFrame) -> DataFrame:
@@ -84,37 +87,45 @@ def _account_states(raw_customers: DataFrame, profile_log: DataFrame) -> DataFra
         {"full_name": F.concat_ws(" ", "first_name", "last_name"), "seen_at": F.col("created_at")}
     )
     states = opened.unionByName(profile_log.withColumnRenamed("updated_at", "seen_at"), allowMissingColumns=True)
-    tidy_name = F.trim(F.regexp_replace("full_name", r"\s+", " "))
-    name = F.when(~tidy_name.rlike(r"^(NULL ?)*$"), tidy_name)
-    return states.where(filled("customer_id")).select(
-        "customer_id",
-        "created_at",
-        "seen_at",
-        name.alias("full_name"),
-        F.array_remove(F.split(_plain_letters(name), " "), "").alias("words"),
-        email_address("email").alias("email"),
-        F.nullif(F.lower(F.trim("status")), F.lit("")).alias("status"),
+    name = F.col("full_name")
+    return (
+        states.where(filled("customer_id"))
+        .withColumn("full_name", F.trim(F.regexp_replace(name, r"\s+", " ")))
+        .withColumn("full_name", F.when(~name.isin(*NO_NAMES), name))
+        .select(
+            "customer_id",
+            "created_at",
+            "seen_at",
+            name,
+            F.array_remove(F.split(_plain_letters(name), " "), "").alias("words"),
+            email_address("email").alias("email"),
+            F.nullif(F.lower(F.trim("status")), F.lit("")).alias("status"),
+        )
     )
 
 
 def _shared_email_links(states: DataFrame) -> DataFrame:
+    """Accounts under the very same name are linked first. One of them then stands for all in the search for slips."""
     mailbox = F.regexp_replace(F.substring_index("email", "@", 1), r"\+.*|[._-]", "")
     by_address = F.struct(F.lit("address"), F.col("email"), F.get("words", 0))
     by_mailbox = F.struct(F.lit("mailbox"), F.when(mailbox.rlike(r"\d"), mailbox), _whole_name())
     rules = [rule.cast("struct<rule:string,shared:string,name:string>") for rule in (by_address, by_mailbox)]
     clues = states.select("customer_id", F.inline(F.array(*rules))).where(filled("shared", "name"))
-    # Most emails belong to one account. Spellings are worked out only for the others.
-    contested = clues.groupBy("rule", "shared").agg((F.min("customer_id") < F.max("customer_id")).alias("is_shared"))
-    clues = lookup_join(clues, contested.where("is_shared"), ["rule", "shared"], "left_semi")
-    keys = materialize(clues.distinct()).withColumn("spelling", _spellings("name"))
-    links = link_by_shared(keys, "customer_id", ["rule", "shared", "spelling"])
-    return links.select("customer_id", "linked_to", "rule")
+    clues, shared = materialize(clues.distinct()), ["rule", "shared"]
+    same = link_by_shared(clues, "customer_id", [*shared, "name"])
+
+    names = clues.groupBy(*shared, "name").agg(F.min("customer_id").alias("customer_id"))
+    # Most emails now belong to one account. Spellings are worked out only for the others.
+    contested = names.groupBy(*shared).agg((F.min("customer_id") < F.max("customer_id")).alias("is_shared"))
+    names = lookup_join(names, contested.where("is_shared"), shared, "left_semi", like=clues)
+    alike = link_by_shared(_with_spellings(materialize(names)), "customer_id", [*shared, "spelling"])
+    return same.select(*LINK_COLUMNS).union(alike.select(*LINK_COLUMNS))
 
 
 def _signup_links(states: DataFrame, gap: timedelta) -> DataFrame:
     """Linking each signup to the one before it under a like name connects all that are close in time."""
     signups = states.select("customer_id", "created_at", _whole_name().alias("name"))
-    keyed = signups.where(filled("created_at", "name")).withColumn("spelling", _spellings("name")).drop("name")
+    keyed = _with_spellings(signups.where(filled("created_at", "name")))
     neighbours = in_order(keyed, "spelling", ["created_at", "customer_id"]).annotate(
         linked_to=previous("customer_id"), linked_at=previous("created_at")
     )
@@ -127,17 +138,19 @@ def _whole_name() -> Column:
     return F.when(F.size("words") > 1, F.array_join(F.sort_array("words"), " "))
 
 
-def _spellings(name: str) -> Column:
-    """Generate the name and every way to drop one letter. Names one slip apart have one of these in common."""
-    text, length = F.col(name), F.length(name)
-    shortened = F.transform(F.sequence(F.lit(1), length + 1), lambda at: F.overlay(text, F.lit(""), at, 1))
-    is_typed = length.between(SHORTEST_MISSPELT, LONGEST_MISSPELT)
-    return F.explode(F.when(is_typed, F.array_distinct(shortened)).otherwise(F.array(text)))
+def _with_spellings(rows: DataFrame) -> DataFrame:
+    """Replace ``name`` by itself and every way to drop one letter. Names one slip apart share a ``spelling``."""
+    length = F.length("name")
+    first = F.when(length.between(SHORTEST_MISSPELT, LONGEST_MISSPELT), 1).otherwise(length + 1)
+    dropping = rows.withColumn("at", F.explode(F.sequence(first, length + 1)))
+    return dropping.withColumn("spelling", F.overlay("name", F.lit(""), "at", 1)).drop("name", "at")
 
 
 def _plain_letters(text: Column) -> Column:
     """Lower case without accents or punctuation. Letters of other scripts stay."""
     bases = {chr(code): unicodedata.normalize("NFD", chr(code))[0] for block in LATIN_BLOCKS for code in block}
     plain = {letter: base for letter, base in bases.items() if letter.islower() and base != letter} | STROKED_LETTERS
-    folded = F.translate(F.lower(text), "".join(plain), "".join(plain.values()))
+    folded = F.when(is_ascii(text), F.lower(text)).otherwise(
+        F.translate(F.lower(text), "".join(plain), "".join(plain.values()))
+    )
     return F.regexp_replace(folded, r"[\u0300-\u036f]|[^\p{L}\p{M}\p{N} ]", "")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martworks.functions.columns import Names, as_names, filled
-from martworks.operators.skew import find_hot_keys, lookup_join
+from martworks.operators.skew import lookup_join
 from martworks.session import materialize
 
 
@@ -52,5 +52,5 @@ def _contract(edges: DataFrame) -> DataFrame:
     jumped = lookup_join(edges, least_neighbours(edges).toDF("low", "least"), "low", "left")
     large = jumped.select("high", F.coalesce("least", "low").alias("low"))
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    small = lookup_join(large, least_neighbours(large), "high", "inner", find_hot_keys(edges, "high"))
+    small = lookup_join(large, least_neighbours(large), "high", "inner", like=edges)
     return small.select(moved.alias("high"), F.col("least").alias("low")).distinct()

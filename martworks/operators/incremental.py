@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martworks.functions.columns import Names
 from martworks.operators.keys import distinct_keys
-from martworks.operators.skew import HotKeys, lookup_join
+from martworks.operators.skew import lookup_join
 
 
 def after_high_water_mark(
@@ -28,15 +28,13 @@ def after_high_water_mark(
     return source.where(F.col(column) > mark if look_back is None else F.col(column) >= mark - F.lit(look_back))
 
 
-def delete_insert(
-    target: DataFrame, batch: DataFrame, key: Names, delete: DataFrame | None = None, hot: HotKeys | None = None
-) -> DataFrame:
+def delete_insert(target: DataFrame, batch: DataFrame, key: Names, delete: DataFrame | None = None) -> DataFrame:
     """Drop the target rows whose key is in the batch, then add the whole batch, repeats included.
 
     Null keys match nothing. ``delete`` names the keys to drop when they are more than the batch's own.
     """
     doomed = distinct_keys(batch if delete is None else delete, key)
-    return lookup_join(target, doomed, key, "left_anti", hot).select(*target.columns).unionByName(batch)
+    return lookup_join(target, doomed, key, "left_anti").select(*target.columns).unionByName(batch)
 
 
 def row_differences(stored: DataFrame, expected: DataFrame) -> DataFrame:

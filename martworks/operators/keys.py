@@ -15,7 +15,7 @@ from pyspark.sql.types import NumericType, StructField
 
 from martworks.functions.columns import Names, as_names, filled
 from martworks.functions.times import literal
-from martworks.operators.skew import HotKeys, lookup_join
+from martworks.operators.skew import lookup_join
 
 # The most that is broadcast: a little over a million integer keys.
 MAX_BROADCAST_BYTES = 32 << 20
@@ -37,23 +37,23 @@ class KeySet:
     in_range: Column
     partitions: frozenset[str | None]
 
-    def matching(self, rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    def matching(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""
-        return self._join(rows.where(self.in_range), "left_semi", hot)
+        return self._join(rows.where(self.in_range), "left_semi")
 
-    def others(self, rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    def others(self, rows: DataFrame) -> DataFrame:
         """The rows that have none of the keys, or no key at all."""
-        return self._join(rows, "left_anti", hot)
+        return self._join(rows, "left_anti")
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """The ``matching`` rows, and those others that only a shuffle could tell from them."""
         return self.matching(rows) if self.is_broadcast else rows.where(self.in_range)
 
-    def _join(self, rows: DataFrame, how: str, hot: HotKeys | None) -> DataFrame:
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
         if self.is_broadcast:
             joined = rows.join(F.broadcast(self.keys), self.keys.columns, how)
         else:
-            joined = lookup_join(rows, self.keys.distinct(), self.keys.columns, how, hot)
+            joined = lookup_join(rows, self.keys.distinct(), self.keys.columns, how)
         return joined.select(*rows.columns)
 
 

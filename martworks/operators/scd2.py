@@ -13,7 +13,6 @@ from martworks.functions.columns import Names, as_names
 from martworks.functions.text import NULL_TOKEN, change_hash
 from martworks.functions.times import END_OF_TIME, literal, to_naive_timestamp
 from martworks.operators.sequences import Sequences, following, in_order, position, previous
-from martworks.operators.skew import HotKeys
 
 
 @dataclass(frozen=True)
@@ -42,7 +41,6 @@ def scd2(
     close_on: str = "next_change",
     open_end: datetime | None = END_OF_TIME,
     keep_helpers: bool = False,
-    hot: HotKeys | None = None,
 ) -> DataFrame:
     """One row per version: a key's first log row and each that differs from the one before it.
 
@@ -57,9 +55,9 @@ def scd2(
     look_ahead = {"_next": following(F.struct(to_naive_timestamp(spec.time).alias("time")))}
     is_change = _differs(spec.change_hash, before)
     if close_on == "next_change":
-        versions = _ordered(log, spec, hot).annotate(**look_back).where(is_change).annotate(**look_ahead)
+        versions = _ordered(log, spec).annotate(**look_back).where(is_change).annotate(**look_ahead)
     elif close_on == "next_row":
-        versions = _ordered(log, spec, hot).annotate(**look_back, **look_ahead).where(is_change)
+        versions = _ordered(log, spec).annotate(**look_back, **look_ahead).where(is_change)
     else:
         raise ValueError(f"close_on is 'next_change' or 'next_row', not {close_on!r}.")
     return versions.to_frame().select(
@@ -103,10 +101,10 @@ def number_versions(dimension: DataFrame, spec: ChangeLog) -> DataFrame:
     return in_order(dimension, [], order).annotate(row_no=position()).to_frame()
 
 
-def _ordered(log: DataFrame, spec: ChangeLog, hot: HotKeys | None = None) -> Sequences:
+def _ordered(log: DataFrame, spec: ChangeLog) -> Sequences:
     hashed = log.withColumn(spec.change_hash, change_hash(spec.tracked, spec.null_token))
     order = [F.isnull(spec.time), spec.time, *spec.tie_breakers, spec.change_hash]
-    return in_order(hashed, spec.key, order, hot)
+    return in_order(hashed, spec.key, order)
 
 
 def _differs(column: str, other: str) -> Column:

@@ -163,14 +163,14 @@ class Sequences:
         return summaries.select(F.struct(*self._key, "_slice", *carries).alias("_carried"))
 
 
-def in_order(rows: DataFrame, key: Names, order: Sequence[ColumnOrName], hot: HotKeys | None = None) -> Sequences:
+def in_order(rows: DataFrame, key: Names, order: Sequence[ColumnOrName], like: DataFrame | None = None) -> Sequences:
     """Order each key's rows by ``order``, ascending with nulls first. An empty key orders the whole table.
 
-    Rows that tie must agree in the columns that steps read, as in any window. Pass ``hot`` when the hot
-    keys are cheaper to find in the table that ``rows`` came from.
+    Rows that tie must agree in the columns that steps read, as in any window. ``like`` is a table with the
+    same hot keys that is cheaper to sample, such as the one that ``rows`` came from.
     """
     key, order = as_names(key), [as_column(column) for column in order]
-    hot = find_hot_keys(rows, key) if hot is None else hot
+    hot = find_hot_keys(rows if like is None else like, key)
     if hot.largest_rows <= hot.partition_rows:
         return Sequences(rows, key, order, NO_HOT_KEYS)
 

@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martworks.functions.columns import ColumnOrName, Names, as_names, filled
-from martworks.session import concurrently, is_small, shuffle_partitions
+from martworks.session import concurrently, estimated_bytes, is_small, shuffle_partitions
 
 MIN_SLICE_ROWS_SETTING = "spark.martworks.minSliceRows"
 MIN_SLICE_ROWS = 100_000
+TYPICAL_ROW_BYTES = 20
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 16
@@ -47,7 +48,6 @@ class HotKeys:
         return _key_hash(*key).isin(*self.hashes) if self else F.lit(False)
 
 
-# For tables whose keys are unique by construction, which need no sampling.
 NO_HOT_KEYS = HotKeys((), MIN_SLICE_ROWS, 0, 0)
 
 
@@ -60,13 +60,13 @@ def find_hot_keys(rows: DataFrame, key: Names) -> HotKeys:
 
     A slice is a quarter of an average shuffle partition, and at least ``spark.martworks.minSliceRows``
     rows. A key is hot if it overfills one, so there are never more than ``MAX_SLICES`` of them. The
-    estimate decides only how work is spread, never what an operator returns. A table that is small enough
-    to broadcast is not sampled at all.
+    estimate decides only how work is spread, never what an operator returns. A table whose files hold
+    about one slice is not sampled at all.
     """
-    if is_small(rows):
+    min_rows = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
+    if estimated_bytes(rows) <= min_rows * TYPICAL_ROW_BYTES:
         return NO_HOT_KEYS
     partitions = shuffle_partitions(rows.sparkSession)
-    min_rows = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
     max_slices = min(MAX_SLICES, SLICES_PER_PARTITION * partitions)
     rate = min(1.0, SAMPLES_PER_SLICE / min_rows)
     largest = (
@@ -85,18 +85,19 @@ def find_hot_keys(rows: DataFrame, key: Names) -> HotKeys:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: Names, how: str = "left", hot: HotKeys | None = None
+    rows: DataFrame, lookup: DataFrame, key: Names, how: str = "left", like: DataFrame | None = None
 ) -> DataFrame:
     """Join ``rows`` to a table that has few rows per key, however many keys it has.
 
     The rows of a hot key are dealt out over several tasks, and that key's lookup rows go to each of
-    them. Pass ``hot`` when the hot keys are known, or cheaper to find in the table ``rows`` came from.
+    them. ``like`` is a table with the same hot keys that is cheaper to sample, such as the one ``rows`` came from.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup join is inner, left, left_semi or left_anti, not {how}.")
     key = as_names(key)
-    if hot is None:
-        hot = NO_HOT_KEYS if is_small(lookup) else find_hot_keys(rows, key)
+    if is_small(lookup):
+        return rows.join(lookup, key, how)
+    hot = find_hot_keys(rows if like is None else like, key)
     if not hot:
         return rows.join(lookup, key, how)
     is_hot = hot.contains(*_typed_like(rows, key))

@@ -8,7 +8,6 @@ from martworks.models.marts import lifetime_figures
 from martworks.models.orders import latest_orders, valid_orders
 from martworks.models.staging import stg_orders
 from martworks.operators.keys import distinct_keys
-from martworks.operators.skew import NO_HOT_KEYS
 from martworks.plans.facts import by_order_time
 from martworks.session import cached
 from martworks.warehouse import Table
@@ -33,12 +32,12 @@ def update_customer_figures(warehouse: Warehouse, delivery: DataFrame, name: str
 
     stored, arriving = latest.read(), keys_for(latest, valid_orders(delivery), "order_id")
     with (
-        cached(arriving.matching(stored, NO_HOT_KEYS)) as superseded,
+        cached(arriving.matching(stored)) as superseded,
         cached(latest_orders(superseded.unionByName(delivery))) as winners,
         cached(distinct_keys(superseded.unionByName(winners), "customer_id")) as buyer_ids,
     ):
         leaving, buyers = keys_for(latest, superseded, "order_id"), keys_for(figures, buyer_ids, "customer_id")
-        orders = leaving.others(stored, NO_HOT_KEYS).unionByName(winners)
+        orders = leaving.others(stored).unionByName(winners)
         if buyers.is_broadcast:
             swap_rows(figures, buyers, _figures(buyers.matching(orders)))
         else:

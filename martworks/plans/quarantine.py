@@ -10,7 +10,7 @@ from martworks.functions.times import END_OF_TIME, literal
 from martworks.models.staging import ORDER_STATUSES
 from martworks.operators.checks import unknown_keys
 from martworks.operators.sequences import in_order, position
-from martworks.operators.skew import find_hot_keys, lookup_join
+from martworks.operators.skew import lookup_join
 from martworks.session import materialize
 from martworks.warehouse.layers import AUDIT, STAGING, Warehouse
 from martworks.warehouse.writes import write_split
@@ -32,7 +32,7 @@ def with_rejection_reason(raw_orders: DataFrame, raw_customers: DataFrame) -> Da
     times = [name for name in ("loaded_at", "ordered_at") if name in raw_orders.columns]
     newest_first = [literal(END_OF_TIME) - F.col(name) for name in times]
     sound_first = ["defect", *newest_first, "status", "amount_cents", "customer_id", "product_id"]
-    ranked = in_order(judged, "order_id", sound_first, find_hot_keys(raw_orders, "order_id"))
+    ranked = in_order(judged, "order_id", sound_first, like=raw_orders)
     reason = F.coalesce("defect", F.when(F.col("place") > 1, "superseded"))
     return ranked.annotate(place=position()).to_frame().select(*raw_orders.columns, reason.alias("reason"))
 

@@ -14,7 +14,7 @@ from martworks.models.staging import stg_orders
 from martworks.operators.calendar import with_look_back
 from martworks.operators.ranking import cumulative_counts, quantile
 from martworks.operators.sequences import following, greatest_before, in_order, position, previous
-from martworks.operators.skew import find_hot_keys, lookup_join
+from martworks.operators.skew import lookup_join
 from martworks.session import materialize
 
 # When one delivery gives an order several statuses, the later one in this list holds.
@@ -29,7 +29,7 @@ def status_periods(raw_orders: DataFrame) -> DataFrame:
         F.element_at(statuses, strongest).alias("status")
     )
     periods = (
-        in_order(states, "order_id", ["valid_from"], find_hot_keys(orders, "order_id"))
+        in_order(states, "order_id", ["valid_from"], like=orders)
         .annotate(previous_status=previous("status"))
         .where(~F.col("status").eqNullSafe(F.col("previous_status")))
         .annotate(period_no=position(), valid_to=following("valid_from"))

@@ -26,8 +26,6 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 CONCURRENT_JOBS = 8
-# Spark's default broadcast threshold. A session that raises its own does not make larger tables small.
-SMALL_BYTES = 10 << 20
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -58,10 +56,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with, which it derives from the files behind the rows. It runs no job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether Spark would broadcast the rows by itself, going by the size of their files. It runs no job."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= min(limit, SMALL_BYTES)
+    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``, so that Spark would broadcast them."""
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from martworks.functions.times import literal
 from martworks.models.orders import valid_orders
 from martworks.operators.incremental import delete_insert
-from martworks.operators.skew import NO_HOT_KEYS
 from martworks.session import cached
 from martworks.streaming.runner import maintain
 from martworks.warehouse import Table
@@ -46,7 +45,7 @@ def alert_stuck_orders(
         unsettled = pending.where(F.isnull("settled_at") | (F.col("settled_at") > due_at)).drop("settled_at", "seen_at")
         if not waiting.exists():
             return unsettled
-        return delete_insert(waiting.read(), unsettled, "order_id", delete=pending, hot=NO_HOT_KEYS)
+        return delete_insert(waiting.read(), unsettled, "order_id", delete=pending)
 
     def apply(batch: DataFrame, _: int) -> None:
         with cached(batch) as changed, cached(unsettled_after(changed)) as unsettled:

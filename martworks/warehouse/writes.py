@@ -83,6 +83,14 @@ def append_unseen(table: Table, batch: DataFrame, key: Names) -> None:
         table.append(distinct_with_origin(alike, batch).where("is_new"), arriving.partitions)
 
 
+def compact(table: Table, partitions: Partitions | None = None) -> None:
+    """Rewrite the named partitions, or all, so that the small files of many batches become a few large ones."""
+    if not (table.partitioning and table.partitioning.rebalance):
+        raise ValueError(f"{table.name} is not laid out by key or by period.")
+    partitions = table.partitions() if partitions is None else partitions
+    table.replace_partitions(table.read(partitions), partitions, table.stamp())
+
+
 def write_split(rows: DataFrame, condition: Column, folder: str) -> tuple[str, str]:
     """Write the rows that meet the condition, and all others, to two folders in one pass; return both."""
     rows.withColumn("matches", condition.eqNullSafe(True)).write.parquet(folder, partitionBy="matches")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from martworks import Warehouse
 from martworks.session import materialize, scratch_folder
 from martworks.warehouse import by_bucket, by_month
-from martworks.warehouse.writes import append_unseen, export_in_order, upsert
+from martworks.warehouse.writes import append_unseen, compact, export_in_order, upsert
 from tests.helpers import Stop, bag, day, frame
 
 COLUMNS = "id BIGINT, at TIMESTAMP_NTZ"
@@ -116,6 +116,18 @@ def test_append_unseen_adds_each_row_once_and_keeps_every_file(spark, warehouse,
     assert before < set(table.read().inputFiles())
 
 
+def test_compacting_merges_files_and_keeps_the_rows_and_the_stamp(spark, warehouse):
+    table = warehouse.table("events", partitioning=BY_MONTH)
+    table.replace(frame(spark, COLUMNS, STORED), stamp="monday")
+    table.append(frame(spark, COLUMNS, STORED))
+    for partitions, files in [(["2025-01-01"], 7), (None, 4)]:
+        compact(table, partitions)
+        assert (len(table.read().inputFiles()), table.stamp()) == (files, "monday")
+        assert bag(table.read()) == bag(STORED * 2)
+    with pytest.raises(ValueError):
+        compact(warehouse.table("events"))
+
+
 def test_appending_to_an_emptied_partition_does_not_bring_its_old_rows_back(spark, warehouse):
     table = warehouse.table("events", partitioning=BY_MONTH)
     table.replace(frame(spark, COLUMNS, STORED))
