@@ -8,24 +8,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martworks.functions.columns import Names
+from martworks.functions.times import day_of
 from martworks.operators.keys import distinct_keys
 from martworks.operators.skew import lookup_join
 
 
 def after_high_water_mark(
-    source: DataFrame, target: DataFrame, column: str, look_back: timedelta | None = None
+    source: DataFrame, target: DataFrame, column: str, look_back: timedelta | None = None, day: str | None = None
 ) -> DataFrame:
     """The source rows strictly newer than everything in the target, or all of them if it is empty.
 
     With ``look_back``, rows at or after the mark minus that span are taken, which catches ties and late
-    rows. A target that has only nulls has no mark, and nothing is taken. The mark enters the filter as
-    a literal, so the scan can skip old files.
+    rows. A target that has only nulls has no mark, and nothing is taken.
+
+    The mark reaches the scan as a literal. Spark's Parquet reader skips no rows by a time without a zone,
+    though, so name in ``day`` a column or partition of the source that holds that time's date, if it has one.
     """
-    stored_rows, mark = target.agg(F.count("*"), F.max(column).cast("string")).first()
+    stored_rows, newest = target.agg(F.count("*"), F.max(column).cast("string")).first()
     if not stored_rows:
         return source
-    mark = F.lit(mark).cast(target.schema[column].dataType)
-    return source.where(F.col(column) > mark if look_back is None else F.col(column) >= mark - F.lit(look_back))
+    mark = F.lit(newest).cast(target.schema[column].dataType)
+    start = mark if look_back is None else mark - F.lit(look_back)
+    recent = source.where(F.col(day) >= day_of(start)) if day else source
+    return recent.where(F.col(column) > start if look_back is None else F.col(column) >= start)
 
 
 def delete_insert(target: DataFrame, batch: DataFrame, key: Names, delete: DataFrame | None = None) -> DataFrame:

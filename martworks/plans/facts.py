@@ -15,7 +15,7 @@ from martworks.functions.times import month_of
 from martworks.models.marts import fct_orders
 from martworks.operators.incremental import after_high_water_mark, row_differences
 from martworks.operators.skew import lookup_join
-from martworks.session import is_small, materialize
+from martworks.session import cached, is_small, materialize
 from martworks.warehouse import Partitioning, Table
 from martworks.warehouse.layers import AUDIT, MARTS, Warehouse
 from martworks.warehouse.writes import upsert
@@ -47,6 +47,8 @@ def load_new_facts(
     A missing or empty table, or a ``full_refresh``, takes all orders. Otherwise late rows and ties are
     missed unless ``look_back`` reaches them. A run whose ``run_id`` the table already bears is skipped;
     give one with a look-back, where the mark has moved by the time a run is repeated.
+
+    The orders are scanned once. If they carry their date as ``ordered_on``, old files are not read at all.
     """
     table = fact_table(warehouse, name)
     if run_id and table.stamp() == run_id:
@@ -56,8 +58,9 @@ def load_new_facts(
         table.replace(fct_orders(orders, customers), run_id)
         return table
     newest_period = table.read([max(periods - {None}, default=None)])
-    new_orders = after_high_water_mark(orders, newest_period, "ordered_at", look_back)
-    upsert(table, fct_orders(new_orders, customers), "order_id", source=new_orders, stamp=run_id)
+    day = "ordered_on" if "ordered_on" in orders.columns else None
+    with cached(after_high_water_mark(orders, newest_period, "ordered_at", look_back, day)) as new_orders:
+        upsert(table, fct_orders(new_orders, customers), "order_id", source=new_orders, stamp=run_id)
     return table
 
 
@@ -80,7 +83,7 @@ def backfill_months(table: Table, orders: DataFrame, customers: DataFrame, month
     starts = sorted({month.replace(day=1) for month in months})
     if not starts:
         return
-    # A range on the time itself reaches the scan, which a condition on its month would not.
+    # A source that can skip rows by time needs a range on the time itself, not a condition on its month.
     lowest, beyond = F.lit(starts[0]), F.add_months(F.lit(starts[-1]), 1)
     in_range = orders.where((F.col("ordered_at") >= lowest) & (F.col("ordered_at") < beyond))
     chosen = in_range.where(month_of("ordered_at").isin(starts))

@@ -15,7 +15,7 @@ from martworks.models.profiles import PROFILE_COLUMNS, PROFILE_LOG, one_profile_
 from martworks.models.staging import stg_customer_profile_history, stg_customer_snapshot_source
 from martworks.operators.scd2 import scd2
 from martworks.operators.snapshots import snapshot_check
-from martworks.session import cached
+from martworks.session import cached, materialize
 from martworks.warehouse import Table, by_day
 from martworks.warehouse.layers import MARTS, SNAPSHOTS, STAGING, STATE, Warehouse
 from martworks.warehouse.writes import append_unseen, distinct_with_origin, keys_for, swap_rows
@@ -24,6 +24,8 @@ from martworks.warehouse.writes import append_unseen, distinct_with_origin, keys
 BY_CLOSING_DAY = by_day("valid_to", "closed_on", rebalance=False)
 # The time of the empty run that creates the table when there is no extract yet.
 BEFORE_ANY_EXTRACT = datetime(1970, 1, 1)
+# Beyond this many extracts, copying each to a folder of its own is cheaper than scanning them all in every run.
+MAX_RESCANS = 8
 
 
 @dataclass(frozen=True)
@@ -64,6 +66,8 @@ def snapshot_profiles(warehouse: Warehouse, run_at: datetime) -> Table:
 def snapshot_extracts(warehouse: Warehouse, raw_extracts: DataFrame, snapshot: Snapshot = PROFILE_SNAPSHOT) -> Table:
     """Catch a profile snapshot up: one run per extract, oldest first, each at the time of its extract."""
     run_times = raw_extracts.select("extracted_at").distinct().collect()
+    if len(run_times) > MAX_RESCANS:
+        raw_extracts = materialize(raw_extracts.hint("rebalance", "extracted_at"), partition_by="extracted_at")
     for run_at in sorted(row.extracted_at for row in run_times) or [BEFORE_ANY_EXTRACT]:
         extract = raw_extracts.where(F.col("extracted_at") == literal(run_at)).drop("extracted_at")
         table = snapshot.run(warehouse, one_profile_each(stg_customer_snapshot_source(extract)), run_at)

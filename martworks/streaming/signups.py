@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martworks.functions.columns import filled
-from martworks.functions.times import day_of, literal
+from martworks.functions.times import day_of
 from martworks.models.staging import stg_orders
 from martworks.operators.skew import enrich_left
 from martworks.session import concurrently
@@ -46,9 +46,11 @@ def append_signup_orders(
     accounts with the earlier orders of their time span. Every table has one partition per batch, so a
     replayed batch only replaces what it wrote before.
     """
+    # Parquet scans skip rows by a date, but not by a time without a zone.
+    ordered_on = day_of("ordered_at").alias("ordered_on")
     sides = {
         "accounts": customers.where(filled(*ACCOUNT_COLUMNS)).select(*ACCOUNT_COLUMNS),
-        "orders": stg_orders(orders).where(filled("customer_id", "ordered_at")).select(*ORDER_COLUMNS),
+        "orders": stg_orders(orders).where(filled("customer_id", "ordered_at")).select(*ORDER_COLUMNS, ordered_on),
     }
     tagged = [rows.withColumn("side", F.lit(side)) for side, rows in sides.items()]
 
@@ -65,7 +67,7 @@ def append_signup_orders(
         pairs = first_orders(accounts, placed.where(is_new), days)
         earliest, latest = accounts.where(is_new).agg(F.min("created_at"), F.max("created_at")).first()
         if earliest and batch_no > 0:
-            in_reach = F.col("ordered_at").between(literal(earliest), literal(latest) + timedelta(days))
+            in_reach = F.col("ordered_on").between(earliest.date(), F.date_add(F.lit(latest.date()), days))
             pairs = pairs.unionByName(first_orders(accounts.where(is_new), placed.where(~is_new & in_reach), days))
         store(name, MARTS, pairs)
 

@@ -176,8 +176,14 @@ class Table:
         """Rebalancing gives each partition few files, yet splits a very large one over many tasks."""
         if self.partitioning is None:
             return rows
-        placed = rows.withColumn(self.partitioning.column, self.partitioning.value())
-        return placed.hint("rebalance", self.partitioning.column) if self.partitioning.rebalance else placed
+        column = self.partitioning.column
+        placed = rows.withColumn(column, self.partitioning.value())
+        if not self.partitioning.rebalance:
+            return placed
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+            return placed.hint("rebalance", column)
+        # The hint needs adaptive execution, which Spark turns off inside a stream that has state.
+        return placed.repartitionByRange(column, F.xxhash64(*rows.columns))
 
     def _write(self, placed: DataFrame) -> str:
         folder = self.new_folder()

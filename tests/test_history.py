@@ -8,8 +8,10 @@ from pyspark.errors import SparkRuntimeException
 from martworks.functions.times import END_OF_TIME
 from martworks.operators.scd2 import ChangeLog, audit_versions, scd2
 from martworks.operators.snapshots import snapshot_check
-from martworks.plans.history import Snapshot, merge_profile_changes
-from tests.helpers import bag, day, frame
+from martworks.plans.history import Snapshot, merge_profile_changes, snapshot_extracts
+from martworks.queries.history import CUSTOMER_PROFILE_SNAPSHOT_SQL
+from martworks.sources.raw import read_raw
+from tests.helpers import bag, day, duck, frame
 
 SPEC = ChangeLog("key", ["state"], "at", tie_breakers=["seq"])
 LOGS = {
@@ -105,3 +107,9 @@ def test_a_snapshot_refuses_bad_keys_and_runs_out_of_order(spark, states, run):
     history = snapshot_check(None, current(spark, [(1, "A")]), "key", ["state"], day(5))
     with pytest.raises(SparkRuntimeException, match="snapshot"):
         snapshot_check(history, current(spark, states), "key", ["state"], day(run)).collect()
+
+
+def test_catching_up_on_many_extracts_from_their_own_folders(spark, warehouse, odd_dir, monkeypatch):
+    monkeypatch.setattr("martworks.plans.history.MAX_RESCANS", 2)
+    table = snapshot_extracts(warehouse, read_raw(spark, odd_dir, "raw_customer_snapshot"))
+    assert bag(table.read()) == bag(duck(odd_dir).execute(CUSTOMER_PROFILE_SNAPSHOT_SQL).fetchall())

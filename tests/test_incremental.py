@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from martworks.functions.times import day_of
 from martworks.models.staging import stg_customers, stg_orders
 from martworks.plans import customers as customer_jobs
 from martworks.plans.facts import backfill_months, drift_by_month, load_new_facts, repair_names
@@ -45,6 +46,17 @@ def test_only_rows_strictly_past_the_mark_are_taken(load):
     assert stored(load(FIRST + LATER, full_refresh=True)) == as_stored(FIRST + LATER)
 
 
+def test_orders_partitioned_by_date_are_read_only_from_the_mark_on(spark, warehouse, load, customers, tmp_path):
+    load(FIRST)
+    dated = frame(spark, "raw_orders", FIRST + LATER).withColumn("ordered_on", day_of("ordered_at"))
+    dated.write.parquet(str(tmp_path / "orders"), partitionBy="ordered_on")
+    # Damaged on purpose, so that opening an old file would fail the run.
+    for file in tmp_path.glob("orders/ordered_on=2025-01-0?/*.parquet"):
+        file.write_text("not Parquet")
+    orders = stg_orders(spark.read.schema(dated.schema).parquet(str(tmp_path / "orders")), keep=["ordered_on"])
+    assert stored(load_new_facts(warehouse, orders, customers)) == as_stored([FIRST[1], order(3, 36), order(1, 37)])
+
+
 def test_a_table_with_only_null_times_takes_nothing(load):
     load([order(6, None)])
     assert stored(load(FIRST + LATER)) == as_stored([order(6, None)])

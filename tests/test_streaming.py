@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from martworks.models.staging import stg_customers
 from martworks.queries import streams
+from martworks.session import shuffle_partitions
 from martworks.sources.landing import deliveries, land, read_landed
 from martworks.sources.raw import read_raw
 from martworks.streaming import alerts, orders, profiles, runner, signups, totals
@@ -86,3 +87,9 @@ def test_an_order_is_stuck_once_other_orders_move_the_clock_past_its_due_time(sp
     assert not deliver(order(2, 9), order(9, 50, status="returned"))
     assert deliver(order(9, 10)) == bag([(1, day(2), day(9))])
     assert deliver(pending(1, 11), order(1, 12), order(9, 30)) == bag([(1, day(2), day(9))])
+
+
+def test_a_stream_with_state_does_not_write_a_file_per_task_and_partition(spark, warehouse, tmp_path):
+    land(frame(spark, "raw_orders", [order(number, customer=number) for number in range(500)]), str(tmp_path / "in"))
+    table = totals.update_customer_totals(warehouse, read_landed(spark, str(tmp_path / "in"), "raw_orders"))
+    assert len(table.read().inputFiles()) < warehouse.buckets + shuffle_partitions(spark)
