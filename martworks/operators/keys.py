@@ -16,6 +16,7 @@ from pyspark.sql.types import NumericType, StructField
 from martworks.functions.columns import Names, as_names, filled
 from martworks.functions.times import literal
 from martworks.operators.skew import lookup_join
+from martworks.session import is_small
 
 # The most that is broadcast: a little over a million integer keys.
 MAX_BROADCAST_BYTES = 32 << 20
@@ -79,6 +80,11 @@ def measure_keys(batch: DataFrame, key: Names, partition: Column | None = None)
     )
 
 
+def narrowed_to(lookup: DataFrame, batch: DataFrame, key: Names) -> DataFrame:
+    """Drop rows of a large lookup table that the batch cannot match, so that their join need not shuffle them."""
+    return lookup if is_small(lookup) else measure_keys(batch, key).narrow(lookup)
+
+
 def _field_bytes(field: StructField) -> Column:
     if isinstance(field.dataType, NumericType):
         return F.lit(FIELD_BYTES)

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -174,56 +173,40 @@ def in_order(rows: DataFrame, key: Names, order: Sequence[ColumnOrName], like: D
     if hot.largest_rows <= hot.partition_rows:
         return Sequences(rows, key, order, NO_HOT_KEYS)
 
-    cuts = _cut_points(rows, key, order, hot)
-    if cuts.has_repeats:
+    is_hot = hot.contains(*key)
+    cuts = _cut_points(rows.where(is_hot), _tuple([*key, *order]), hot.slice_rows)
+    if len(set(cuts)) < len(cuts):
         # More than a slice of rows tie, and no cut can part them until each has a place of its own.
         order = [*order, F.xxhash64(*rows.columns), F.col("_copy")]
-        numbered = materialize(expand_copies(count_copies(rows.where(hot.contains(*key)), "_copy"), "_copy"))
-        cuts = _cut_points(numbered, key, order, hot)
-        rows = numbered.unionByName(rows.where(~hot.contains(*key)), allowMissingColumns=True)
-
-    place = F.when(hot.contains(*key), _tuple([*key, *order]))
-    return Sequences(cuts.with_slice(rows, place), key, order, hot)
-
-
-class _CutPoints(NamedTuple):
-    """The sorted places at which slices start. They are a constant, so every scan and every retry agrees."""
-
-    places: Column
-    place_type: str
-    count: int
-    has_repeats: bool
-
-    def with_slice(self, rows: DataFrame, place: Column) -> DataFrame:
-        """Add ``_slice``, the number of cut points at or before each row's ``place``.
-
-        It is a binary search with one projection per step, because a loop over an array is not compiled.
-        """
-        searched = rows.withColumns({"_cuts": self.places, "_place": place.cast(self.place_type), "_slice": F.lit(0)})
-        for bit in reversed(range(self.count.bit_length())):
-            further = F.col("_slice") + (1 << bit)
-            is_passed = F.get("_cuts", further - 1) <= F.col("_place")
-            searched = searched.withColumn("_slice", F.when(is_passed, further).otherwise(F.col("_slice")))
-        return searched.drop("_cuts", "_place")
-
-
-def _cut_points(rows: DataFrame, key: list[str], order: list[Column], hot: HotKeys) -> _CutPoints:
-    """Take evenly spaced places, at most ``2 * MAX_SLICES``, from a sample of the hot keys' rows."""
-    rate = min(1.0, SAMPLES_PER_SLICE / hot.slice_rows)
-    stride = min(SAMPLES_PER_SLICE, hot.slice_rows)
-    sample = (
-        rows.where(hot.contains(*key))
-        .select(_tuple([*key, *order]).alias("place"))
-        .sample(rate, SAMPLE_SEED)
-        .limit(2 * MAX_SLICES * stride)
-    )
-    places = F.sort_array(F.collect_list("place"))
-    cuts = sample.agg(F.filter(places, lambda _, index: index % stride == stride - 1).alias("cuts"))
-    repeats = F.filter("cuts", lambda cut, index: cut == F.get("cuts", index - 1))
-    text, count, has_repeats = cuts.select(F.to_json("cuts", EXACT_JSON), F.size("cuts"), F.size(repeats) > 0).first()
-    place_type = dict(sample.dtypes)["place"]
-    constant = F.from_json(F.lit(text), f"array<{place_type}>", EXACT_JSON)
-    return _CutPoints(F.sort_array(constant), place_type, count, has_repeats)
+        numbered = materialize(expand_copies(count_copies(rows.where(is_hot), "_copy"), "_copy"))
+        cuts = _cut_points(numbered, _tuple([*key, *order]), hot.slice_rows)
+        rows = numbered.unionByName(rows.where(~is_hot), allowMissingColumns=True)
+    return Sequences(_with_slice(rows, F.when(is_hot, _tuple([*key, *order])), cuts), key, order, hot)
+
+
+def _cut_points(rows: DataFrame, place: Column, slice_rows: int) -> list[str]:
+    """Evenly spaced values of ``place`` from a sample, in order and as JSON; at most ``2 * MAX_SLICES``."""
+    stride = min(SAMPLES_PER_SLICE, slice_rows)
+    sample = rows.select(place.alias("place")).sample(stride / slice_rows, SAMPLE_SEED).limit(2 * MAX_SLICES * stride)
+    cuts = F.filter(F.sort_array(F.collect_list("place")), lambda _, index: index % stride == stride - 1)
+    return sample.agg(F.transform(cuts, lambda cut: F.to_json(cut, EXACT_JSON))).first()[0]
+
+
+def _with_slice(rows: DataFrame, place: Column, cuts: list[str]) -> DataFrame:
+    """Add ``_slice``, the number of cut points at or before each row's ``place``.
+
+    The cut points become constants, so every scan and every retry agrees. The binary search over them has
+    one projection per halving, because a loop over an array would not be compiled.
+    """
+    searched = rows.withColumns({"_place": place, "_slice": F.lit(0)})
+    place_type = dict(searched.dtypes)["_place"]
+    searched = searched.withColumn("_place", F.col("_place").cast(place_type))
+    for bit in reversed(range(len(cuts).bit_length())):
+        midpoints = cuts[(1 << bit) - 1 :: 2 << bit]
+        constants = F.from_json(F.lit(f"[{','.join(midpoints)}]"), f"array<{place_type}>", EXACT_JSON)
+        is_passed = F.get(constants, F.col("_slice")) <= F.col("_place")
+        searched = searched.withColumn("_slice", F.col("_slice") * 2 + F.when(is_passed, 1).otherwise(0))
+    return searched.drop("_place")
 
 
 def _tuple(columns: Sequence[ColumnOrName]) -> Column:

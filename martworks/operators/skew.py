@@ -97,7 +97,10 @@ def lookup_join(
     key = as_names(key)
     if is_small(lookup):
         return rows.join(lookup, key, how)
-    hot = find_hot_keys(rows if like is None else like, key)
+    return _salted_join(rows, lookup, key, how, find_hot_keys(rows if like is None else like, key))
+
+
+def _salted_join(rows: DataFrame, lookup: DataFrame, key: list[str], how: str, hot: HotKeys) -> DataFrame:
     if not hot:
         return rows.join(lookup, key, how)
     is_hot = hot.contains(*_typed_like(rows, key))
@@ -117,7 +120,7 @@ def enrich_left(facts: DataFrame, dimension: DataFrame, key: Names) -> DataFrame
         return facts.join(dimension, key, "left")
     hot, repeated = concurrently(facts.sparkSession, lambda side: find_hot_keys(side, key), [facts, dimension])
     if not repeated:
-        return lookup_join(facts, dimension, key, "left", hot)
+        return _salted_join(facts, dimension, key, "left", hot)
     is_hot = hot.contains(*_typed_like(facts, key))
     is_repeated = repeated.contains(*_typed_like(dimension, key))
     left = facts.select(

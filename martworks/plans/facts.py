@@ -14,6 +14,7 @@ from martworks.functions.money import sum_dollars
 from martworks.functions.times import month_of
 from martworks.models.marts import fct_orders
 from martworks.operators.incremental import after_high_water_mark, row_differences
+from martworks.operators.keys import narrowed_to
 from martworks.operators.skew import lookup_join
 from martworks.session import cached, is_small, materialize
 from martworks.warehouse import Partitioning, Table
@@ -60,7 +61,8 @@ def load_new_facts(
     newest_period = table.read([max(periods - {None}, default=None)])
     day = "ordered_on" if "ordered_on" in orders.columns else None
     with cached(after_high_water_mark(orders, newest_period, "ordered_at", look_back, day)) as new_orders:
-        upsert(table, fct_orders(new_orders, customers), "order_id", source=new_orders, stamp=run_id)
+        buyers = narrowed_to(customers, new_orders, "customer_id")
+        upsert(table, fct_orders(new_orders, buyers), "order_id", source=new_orders, stamp=run_id)
     return table
 
 

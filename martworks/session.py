@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -69,14 +71,17 @@ def is_small(rows: DataFrame) -> bool:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Without that setting a local session uses a temporary folder. A cluster has no safe default.
+    Without that setting a local session makes a temporary folder, which goes when the process ends.
+    A cluster has no safe default.
     """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
         if not is_local(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="martworks-"))
+        temporary = tempfile.mkdtemp(prefix="martworks-")
+        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+        context.setCheckpointDir(temporary)
         shared = context.getCheckpointDir()
     return f"{shared.rstrip('/')}/martworks-{context.applicationId}/{label}-{uuid.uuid4().hex[:12]}"
 

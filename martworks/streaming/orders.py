@@ -8,6 +8,7 @@ from martworks.functions.columns import filled
 from martworks.models.marts import fct_orders
 from martworks.models.orders import latest_orders, valid_orders
 from martworks.models.staging import stg_orders
+from martworks.operators.keys import narrowed_to
 from martworks.plans.facts import by_order_time, fact_table
 from martworks.session import cached
 from martworks.streaming.runner import maintain
@@ -30,7 +31,8 @@ def upsert_arriving_orders(
     table = fact_table(warehouse, name)
 
     def facts(latest: DataFrame) -> DataFrame:
-        return fct_orders(stg_orders(latest, keep=["amount_cents", "loaded_at"]), customers, keep=DELIVERY_COLUMNS)
+        buyers = narrowed_to(customers, latest, "customer_id")
+        return fct_orders(stg_orders(latest, keep=["amount_cents", "loaded_at"]), buyers, keep=DELIVERY_COLUMNS)
 
     def apply(batch: DataFrame, _: int) -> None:
         if not table.exists():

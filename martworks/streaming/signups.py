@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from martworks.functions.columns import filled
 from martworks.functions.times import day_of
 from martworks.models.staging import stg_orders
+from martworks.operators.keys import narrowed_to
 from martworks.operators.skew import enrich_left
 from martworks.session import concurrently
 from martworks.streaming.runner import maintain
@@ -64,7 +65,7 @@ def append_signup_orders(
 
         accounts, placed = concurrently(warehouse.spark, remember, sides)
         is_new = F.col("batch_no") == batch_no
-        pairs = first_orders(accounts, placed.where(is_new), days)
+        pairs = first_orders(narrowed_to(accounts, placed.where(is_new), "customer_id"), placed.where(is_new), days)
         earliest, latest = accounts.where(is_new).agg(F.min("created_at"), F.max("created_at")).first()
         if earliest and batch_no > 0:
             in_reach = F.col("ordered_on").between(earliest.date(), F.date_add(F.lit(latest.date()), days))

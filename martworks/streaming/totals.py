@@ -11,7 +11,7 @@ from martworks.functions.times import day_of
 from martworks.models.marts import lifetime_figures
 from martworks.models.orders import valid_orders
 from martworks.models.staging import ORDER_STATUSES, stg_orders
-from martworks.operators.keys import distinct_keys
+from martworks.operators.keys import distinct_keys, narrowed_to
 from martworks.session import cached
 from martworks.streaming.runner import maintain
 from martworks.warehouse import Table
@@ -83,7 +83,7 @@ def update_quality_counts(
         stamp = f"batch {batch_no}"
         if table.stamp() == stamp:
             return
-        counts = violation_counts(batch, raw_customers)
+        counts = violation_counts(batch, narrowed_to(raw_customers, batch, "customer_id"))
         if table.exists():
             sums = [F.sum(column).alias(column) for column in counts.columns[1:]]
             counts = counts.unionByName(table.read()).groupBy("load_date").agg(*sums)

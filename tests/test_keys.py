@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martworks.operators import keys
-from martworks.operators.keys import measure_keys
+from martworks.operators.keys import measure_keys, narrowed_to
 from martworks.sources.raw import read_raw
 from tests.helpers import bag, day, frame, plan_of
 
@@ -48,3 +48,9 @@ def test_a_small_batch_shuffles_no_stored_row_and_its_range_reaches_the_scan(spa
     plan = plan_of(found.matching(read_raw(spark, odd_dir, "raw_orders")), "formatted")
     assert "GreaterThanOrEqual(order_id,5), LessThanOrEqual(order_id,8)" in plan
     assert "hashpartitioning" not in plan
+
+
+def test_a_large_lookup_is_narrowed_to_the_keys_of_the_batch(spark):
+    batch, small, large = frame(spark, "id BIGINT", [(3,), (3,), (None,), (70,)]), spark.range(99), spark.range(10**7)
+    assert narrowed_to(small, batch, "id") is small
+    assert bag(narrowed_to(large, batch, "id")) == bag([(3,), (70,)])

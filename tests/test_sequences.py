@@ -13,7 +13,7 @@ from martworks.operators import sequences as steps
 from martworks.operators.asof import as_of_join
 from martworks.operators.components import connected_components
 from martworks.operators.ranking import cumulative_counts, median, quantile
-from tests.helpers import bag, day, frame, largest_share
+from tests.helpers import bag, day, frame, largest_share, plan_of
 
 
 def nulls_first(values):
@@ -62,6 +62,11 @@ def test_a_group_with_all_rows_is_sorted_by_several_tasks(spark, tiny_slices, ti
     assert largest_share(numbered.where("place > 0")) < 0.6
 
 
+def test_cut_points_are_parsed_while_planning_and_not_for_each_row(spark, tiny_slices):
+    numbered = steps.in_order(spark.range(2_000), [], ["id"]).annotate(place=steps.position()).to_frame()
+    assert "_slice" in plan_of(numbered) and "from_json" not in plan_of(numbered)
+
+
 def test_as_of_join_takes_the_greatest_entry_at_or_before_each_row(spark, tiny_slices):
     rng = random.Random(2)
 

@@ -38,6 +38,11 @@ def test_lookup_join_equals_the_plain_join_even_with_a_narrower_key(spark, tiny_
     assert bag(lookup_join(facts, names, "key", how)) == bag(facts.join(names, "key", how))
 
 
+def test_enrich_left_equals_the_plain_join_with_hot_facts(spark, tiny_slices, facts):
+    names = frame(spark, "key INT, name STRING", [(7, "a"), (7, "b"), (8, "c")])
+    assert bag(enrich_left(facts, names, "key")) == bag(facts.join(names, "key", "left"))
+
+
 def test_enrich_left_equals_the_plain_join_with_hot_keys_on_both_sides(spark, tiny_slices, facts):
     rows = [(7, str(n)) for n in range(30)] + [(8, "copy")] * 30 + [(None, "x")] * 30 + [(500, "y")] * 30 + [(9, None)]
     names = frame(spark, "key INT, name STRING", rows)
