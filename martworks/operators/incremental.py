@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from martworks.functions.columns import Names
 from martworks.functions.times import day_of
-from martworks.operators.keys import distinct_keys
-from martworks.operators.skew import lookup_join
+from martworks.operators.keys import measure_keys
 
 
 def after_high_water_mark(
@@ -33,13 +32,9 @@ def after_high_water_mark(
     return recent.where(F.col(column) > start if look_back is None else F.col(column) >= start)
 
 
-def delete_insert(target: DataFrame, batch: DataFrame, key: Names, delete: DataFrame | None = None) -> DataFrame:
-    """Drop the target rows whose key is in the batch, then add the whole batch, repeats included.
-
-    Null keys match nothing. ``delete`` names the keys to drop when they are more than the batch's own.
-    """
-    doomed = distinct_keys(batch if delete is None else delete, key)
-    return lookup_join(target, doomed, key, "left_anti").select(*target.columns).unionByName(batch)
+def delete_insert(target: DataFrame, batch: DataFrame, key: Names) -> DataFrame:
+    """Drop the target rows whose key is in the batch, then add the whole batch. Null keys match nothing."""
+    return measure_keys(batch, key).others(target).unionByName(batch)
 
 
 def row_differences(stored: DataFrame, expected: DataFrame) -> DataFrame:

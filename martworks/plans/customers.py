@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from martworks.models.marts import lifetime_figures
 from martworks.models.orders import latest_orders, valid_orders
 from martworks.models.staging import stg_orders
-from martworks.operators.keys import distinct_keys
 from martworks.plans.facts import by_order_time
 from martworks.session import cached
 from martworks.warehouse import Table
@@ -34,9 +33,9 @@ def update_customer_figures(warehouse: Warehouse, delivery: DataFrame, name: str
     with (
         cached(arriving.matching(stored)) as superseded,
         cached(latest_orders(superseded.unionByName(delivery))) as winners,
-        cached(distinct_keys(superseded.unionByName(winners), "customer_id")) as buyer_ids,
     ):
-        leaving, buyers = keys_for(latest, superseded, "order_id"), keys_for(figures, buyer_ids, "customer_id")
+        leaving = keys_for(latest, superseded, "order_id")
+        buyers = keys_for(figures, superseded.unionByName(winners), "customer_id")
         orders = leaving.others(stored).unionByName(winners)
         if buyers.is_broadcast:
             swap_rows(figures, buyers, _figures(buyers.matching(orders)))

@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martworks.functions.times import literal
+from martworks.functions.times import day_of, literal
 from martworks.models.orders import valid_orders
-from martworks.operators.incremental import delete_insert
-from martworks.session import cached
+from martworks.operators.keys import measure_keys
 from martworks.streaming.runner import maintain
-from martworks.warehouse import Table
+from martworks.warehouse import Table, by_batch
 from martworks.warehouse.layers import AUDIT, STATE, Warehouse
-from martworks.warehouse.writes import append_unseen
 
 
 def alert_stuck_orders(
@@ -22,37 +20,46 @@ def alert_stuck_orders(
 ) -> Table:
     """Append one alert per order that is neither completed nor cancelled within ``patience`` of first pending.
 
-    The raw stream must come in order of ``loaded_at``, which is the clock. Spark's state remembers when each
-    order was first pending and first settled. The orders still waiting are kept in the small table
-    ``state.<name>_waiting``, so that an alert is raised even if an order never gets another row.
+    The raw stream must come in order of ``loaded_at``, which is the clock. Each batch moves the clock on and
+    judges the orders that fell due meanwhile, whether or not they got another row. The clock is stored as the
+    stamp of the alerts, so a replayed batch finds that nothing more fell due.
+
+    An order can be settled any time before it is pending, so none may be forgotten. What was seen of each is
+    kept in ``state.<name>_seen``, of which a batch reads little, where streaming state is reloaded whole.
     """
-    alerts = warehouse.table(name, AUDIT, warehouse.by_time("due_at", "due"))
-    waiting = warehouse.table(f"{name}_waiting", STATE)
-    is_pending, loaded_at, due_at = F.col("status") == "pending", F.col("loaded_at"), F.col("due_at")
-    progress = (
-        valid_orders(orders)
+    sightings = valid_orders(orders).select("order_id", "status", "loaded_at", day_of("loaded_at").alias("loaded_on"))
+
+    def apply(batch: DataFrame, batch_no: int) -> None:
+        seen = warehouse.table(f"{name}_seen", STATE, by_batch(batch_no))
+        alerts = warehouse.table(name, AUDIT, by_batch(batch_no))
+        seen.replace_partitions(batch, [str(batch_no)])
+        clock = alerts.stamp()
+        before = datetime.fromisoformat(clock) if clock else datetime.min + patience
+        now = max(before, batch.agg(F.max("loaded_at")).first()[0] or before)
+        if now > before or not clock:
+            stuck = _stuck_between(seen.read(), before, now, patience)
+            alerts.replace_partitions(stuck, [str(batch_no)], stamp=now.isoformat())
+
+    return maintain(warehouse.table(name, AUDIT, by_batch(0)), sightings, apply)
+
+
+def _stuck_between(seen: DataFrame, start: datetime, end: datetime, patience: timedelta) -> DataFrame:
+    """The orders that were still unsettled when their wait ran out, from ``start`` to just before ``end``."""
+
+    def runs_out(since: str) -> Column:
+        return (F.col(since) >= literal(start - patience)) & (F.col(since) < literal(end - patience))
+
+    is_pending, loaded_at = F.col("status") == "pending", F.col("loaded_at")
+    recent = seen.where(F.col("loaded_on") >= day_of(literal(start - patience)))
+    suspects = measure_keys(recent.where(is_pending & runs_out("loaded_at")), "order_id")
+    return (
+        suspects.narrow(seen)
         .groupBy("order_id")
         .agg(
             F.min(F.when(is_pending, loaded_at)).alias("pending_since"),
             F.min(F.when(~is_pending, loaded_at)).alias("settled_at"),
-            F.max(loaded_at).alias("seen_at"),
         )
         .withColumn("due_at", F.col("pending_since") + patience)
+        .where(runs_out("pending_since") & (F.isnull("settled_at") | (F.col("settled_at") > F.col("due_at"))))
+        .drop("settled_at")
     )
-
-    def unsettled_after(changed: DataFrame) -> DataFrame:
-        pending = changed.where(due_at.isNotNull())
-        unsettled = pending.where(F.isnull("settled_at") | (F.col("settled_at") > due_at)).drop("settled_at", "seen_at")
-        if not waiting.exists():
-            return unsettled
-        return delete_insert(waiting.read(), unsettled, "order_id", delete=pending)
-
-    def apply(batch: DataFrame, _: int) -> None:
-        with cached(batch) as changed, cached(unsettled_after(changed)) as unsettled:
-            now = changed.agg(F.max("seen_at")).first()[0]
-            is_overdue = (due_at < literal(now)).eqNullSafe(True)
-            # Alerts first: an order leaves the waiting table only once its alert is stored.
-            append_unseen(alerts, unsettled.where(is_overdue), "order_id")
-            waiting.replace(unsettled.where(~is_overdue))
-
-    return maintain(alerts, progress, apply, "update")

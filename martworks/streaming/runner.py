@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from martworks.session import default_settings
 from martworks.warehouse import Table
 
-# State per order or customer outgrows the heap, so it is kept on disk unless the session says otherwise.
+# State per customer outgrows the heap, so it is kept on disk unless the session says otherwise.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

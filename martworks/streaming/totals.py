@@ -12,12 +12,14 @@ from martworks.models.marts import lifetime_figures
 from martworks.models.orders import valid_orders
 from martworks.models.staging import ORDER_STATUSES, stg_orders
 from martworks.operators.keys import distinct_keys, narrowed_to
-from martworks.session import cached
+from martworks.session import cached, changed_settings
 from martworks.streaming.runner import maintain
 from martworks.warehouse import Table
 from martworks.warehouse.layers import AUDIT, MARTS, Warehouse
 from martworks.warehouse.writes import upsert
 
+DAILY_STATE_STORES = 4
+
 
 def update_daily_revenue(warehouse: Warehouse, orders: DataFrame, name: str = "daily_revenue") -> Table:
     """Keep the count and value of valid orders per day and status. A late row corrects its own day."""
@@ -28,8 +30,9 @@ def update_daily_revenue(warehouse: Warehouse, orders: DataFrame, name: str = "d
         .agg(F.count("*").alias("order_rows"), sum_as_dollars("amount_cents").alias("total_dollars"))
     )
     table = warehouse.table(name, MARTS)
-    # There are three rows a day however large the shop, so every batch stores them all.
-    return maintain(table, totals, lambda days, _: table.replace(days), "complete")
+    # There are three rows a day however large the shop. They need few state stores, and each batch stores them all.
+    with changed_settings(warehouse.spark, {"spark.sql.shuffle.partitions": str(DAILY_STATE_STORES)}):
+        return maintain(table, totals, lambda days, _: table.replace(days), "complete")
 
 
 def update_customer_totals(warehouse: Warehouse, orders: DataFrame, name: str = "customer_totals") -> Table:

@@ -25,6 +25,8 @@ from martworks.warehouse import ddl
 
 HOME, STAMP, SWITCH = "martworks.home", "martworks.stamp", "martworks.switch"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Spark splits a partition by its compressed size, which repeated rows keep low. So it is dealt out first.
+WRITERS_PER_PARTITION = 8
 
 Partitions = Collection[str | None]
 
@@ -101,6 +103,8 @@ class Table:
         if self.partitioning is None:
             return rows
         column = self.partitioning.column
+        if column not in rows.columns:
+            raise ValueError(f"{self.name} is not partitioned by {column}. Rebuild it to change its layout.")
         if partitions is not None:
             rows = rows.where(_among(F.col(column), partitions))
         return rows.drop(column)
@@ -180,10 +184,11 @@ class Table:
         placed = rows.withColumn(column, self.partitioning.value())
         if not self.partitioning.rebalance:
             return placed
-        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
-            return placed.hint("rebalance", column)
-        # The hint needs adaptive execution, which Spark turns off inside a stream that has state.
-        return placed.repartitionByRange(column, F.xxhash64(*rows.columns))
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() != "true":
+            # The hint needs adaptive execution, which Spark turns off inside a stream that has state.
+            return placed.repartitionByRange(column, F.xxhash64(*rows.columns))
+        dealt = placed.withColumn("_writer", F.spark_partition_id() % WRITERS_PER_PARTITION)
+        return dealt.hint("rebalance", column, "_writer").drop("_writer")
 
     def _write(self, placed: DataFrame) -> str:
         folder = self.new_folder()

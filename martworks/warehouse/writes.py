@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martworks.functions.columns import Names, as_names, filled
+from martworks.operators.incremental import delete_insert
 from martworks.operators.keys import KeySet, measure_keys
 from martworks.session import cached, folder_entries, shuffle_partitions
 from martworks.warehouse.tables import Partitions, Table
@@ -18,7 +19,7 @@ MAX_ORDERED_FILES = 100_000
 
 def keys_for(table: Table, batch: DataFrame, key: Names) -> KeySet:
     """The keys of a batch, with the partitions of the table that its rows belong in."""
-    return measure_keys(batch, key, table.partitioning.value() if table.partitioning else None)
+    return measure_keys(batch, key, table.partitioning.value())
 
 
 def upsert(
@@ -34,8 +35,11 @@ def upsert(
         table.replace(batch, stamp)
         return
     key, layout = as_names(key), table.partitioning
+    if layout is None:
+        table.replace(delete_insert(table.read(), batch, key), stamp)
+        return
     arriving = keys_for(table, batch if source is None else source, key)
-    if layout is None or layout.source in key:
+    if layout.source in key:
         swap_rows(table, arriving, batch, stamp=stamp)
         return
     # Most keys of a batch are new, so those that were stored can be broadcast even when the batch's cannot.
@@ -44,7 +48,7 @@ def upsert(
 
 
 def swap_rows(table: Table, leaving: KeySet, rows: DataFrame, into: Partitions = (), stamp: str | None = None) -> None:
-    """Delete the stored rows with the ``leaving`` keys and insert ``rows``, as one change to the table.
+    """Delete the stored rows with the ``leaving`` keys and insert ``rows``, as one change to a partitioned table.
 
     The deleted rows must lie in the partitions of ``leaving``, and the inserted ones in those or in ``into``.
     """
@@ -53,9 +57,7 @@ def swap_rows(table: Table, leaving: KeySet, rows: DataFrame, into: Partitions =
         table.set_stamp(stamp)
         return
     kept = leaving.others(table.read(touched))
-    if table.partitioning is None:
-        table.replace(kept.unionByName(rows), stamp)
-    elif leaving.is_broadcast:
+    if leaving.is_broadcast:
         table.replace_partitions(rows, touched, stamp, kept)
     else:
         table.replace_partitions(kept.unionByName(rows), touched, stamp)

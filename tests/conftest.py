@@ -10,7 +10,7 @@ import pytest
 from martworks import Warehouse, build_session
 from martworks.operators import keys
 from martworks.operators.skew import MIN_SLICE_ROWS_SETTING
-from martworks.session import default_settings
+from martworks.session import changed_settings
 from tests.odd_tables import odd_rows, write_tables
 from tests.small_shop import FEEDS
 
@@ -42,11 +42,9 @@ def warehouse(spark, tmp_path):
 def tiny_slices(spark, monkeypatch):
     """Make a handful of rows a hot key, and rule out the broadcasts that would hide a bad shuffle."""
     monkeypatch.setattr(keys, "MAX_BROADCAST_BYTES", 0)
-    usual = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "16")
-    with default_settings(spark, {MIN_SLICE_ROWS_SETTING: "4", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    settings = {"spark.sql.shuffle.partitions": "16", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with changed_settings(spark, {MIN_SLICE_ROWS_SETTING: "4", **settings}):
         yield
-    spark.conf.set("spark.sql.shuffle.partitions", usual)
 
 
 @pytest.fixture

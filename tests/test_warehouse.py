@@ -116,6 +116,14 @@ def test_append_unseen_adds_each_row_once_and_keeps_every_file(spark, warehouse,
     assert before < set(table.read().inputFiles())
 
 
+def test_a_layout_changes_only_by_replacing_the_whole_table(spark, warehouse):
+    monthly = warehouse.table("events", partitioning=BY_MONTH).replace(frame(spark, COLUMNS, STORED))
+    by_key = warehouse.table("events", partitioning=by_bucket("id", 4))
+    with pytest.raises(ValueError, match="not partitioned by"):
+        by_key.replace_partitions(frame(spark, COLUMNS, BATCH), ["0"])
+    assert bag(by_key.replace(monthly)) == bag(STORED)
+
+
 def test_compacting_merges_files_and_keeps_the_rows_and_the_stamp(spark, warehouse):
     table = warehouse.table("events", partitioning=BY_MONTH)
     table.replace(frame(spark, COLUMNS, STORED), stamp="monday")
