@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martworks.sources.csv_files import first_fault, typed_fields, with_fields
+from martworks.sources.csv_files import first_fault, quoted, typed_fields, with_fields
 from martworks.sources.raw import FEED_SCHEMAS
 
 RECORDS_PER_PART = 250_000
+# Text that reads as exactly one record: it is not blank, its quotes close, and it breaks lines only inside them.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,\n]*+)'
+ONE_RECORD = rf"\A(?!\s*+\z){_FIELD}(?:,{_FIELD})*+\z"
 
 
 def ill_formed_records(archive: DataFrame) -> DataFrame:
@@ -28,16 +31,20 @@ def restore_files(archive: DataFrame, folder: str, records_per_part: int = RECOR
     """Write the known feeds back as CSV files, into a new folder that the loader can read.
 
     A long file is written as several parts, each under the feed's header, so that neither writing nor
-    reading it falls to one task. An empty record is spelt ``""``, as a blank line would be no record.
+    reading it falls to one task. A record that would vanish, fall apart or swallow the next ones is written
+    as a single quoted field, so that it is rejected and harms no other.
     """
     headers = F.create_map(*[F.lit(text) for feed, ddl in FEED_SCHEMAS.items() for text in (feed, _header(ddl))])
     parts, record_no = ["feed", "file_name", "part"], F.col("record_no")
     part = F.floor(F.greatest(record_no - 2, F.lit(0)) / records_per_part)
-    records = archive.where(F.col("feed").isin(*FEED_SCHEMAS)).withColumn("part", part).replace("", '""', "body")
+    records = archive.where(F.col("feed").isin(*FEED_SCHEMAS)).withColumn("part", part)
+    without_line_end = F.regexp_replace("body", r"\r++\z", "")
+    body = F.when(F.col("body").rlike(ONE_RECORD), F.col("body")).otherwise(quoted(without_line_end))
     opens_part = F.row_number().over(Window.partitionBy(*parts).orderBy(record_no)) == 1
-    lines = F.concat_ws("\n", F.when(opens_part, headers[F.col("feed")]), F.when(record_no != 1, F.col("body")))
-    ordered = records.withColumn("lines", lines).where(F.col("lines") != "").sortWithinPartitions(*parts, record_no)
-    ordered.select(*parts, "lines").write.partitionBy(*parts).option("maxRecordsPerFile", 0).text(folder)
+    ordered = records.withColumn("opens_part", opens_part).where(F.col("opens_part") | (record_no != 1))
+    lines = F.concat_ws("\n", F.when(F.col("opens_part"), headers[F.col("feed")]), F.when(record_no != 1, body))
+    files = ordered.sortWithinPartitions(*parts, record_no).select(*parts, lines.alias("lines"))
+    files.write.partitionBy(*parts).option("maxRecordsPerFile", 0).text(folder)
 
 
 def _header(columns: str) -> str:

@@ -50,12 +50,11 @@ def read_records(spark: SparkSession, path: str | list[str], quoted_line_breaks:
     records = reader.schema("only_field STRING, text STRING").csv(path, columnNameOfCorruptRecord="text")
     records = records.where(F.isnotnull("text") | ~F.col("only_field").eqNullSafe("\r"))
     only_field = F.regexp_replace(F.coalesce("only_field", F.lit("")), r"\r\z", "")
-    quoted = F.concat(F.lit('"'), F.replace(only_field, F.lit('"'), F.lit('""')), F.lit('"'))
     return records.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),
-        F.coalesce("text", F.when(only_field.rlike(r'[",\r\n]'), quoted), only_field).alias("body"),
+        F.coalesce("text", F.when(only_field.rlike(r'[",\r\n]'), quoted(only_field)), only_field).alias("body"),
     )
 
 
@@ -65,6 +64,8 @@ def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
     See ``first_fault`` for the reasons. Zone suffixes are dropped without shifting the time. ``is_header``
     is true if the fields are the schema's column names.
     """
+    if taken := {*records.columns, "reason", "column_name", "is_header"} & {name.lower() for name in schema.names}:
+        raise ValueError(f"A feed cannot have a column named {', '.join(sorted(taken))}.")
     typed = with_fields(records).withColumns(typed_fields(schema))
     judged = typed.withColumn("_fault", first_fault({name: F.col(name) for name in schema.names}))
     is_header = F.col("_fields") == F.lit(schema.names)
@@ -101,6 +102,11 @@ def first_fault(values: Mapping[str, Column]) -> Column:
     return found
 
 
+def quoted(text: Column) -> Column:
+    """Any text as one CSV field."""
+    return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+
+
 def _unquoted(field: Column) -> Column:
     inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"') & field.endswith('"') & (field != '"'), inside).otherwise(field)

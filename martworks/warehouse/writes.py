@@ -95,7 +95,7 @@ def compact(table: Table, partitions: Partitions | None = None) -> None:
 
 def write_split(rows: DataFrame, condition: Column, folder: str) -> tuple[str, str]:
     """Write the rows that meet the condition, and all others, to two folders in one pass; return both."""
-    rows.withColumn("matches", condition.eqNullSafe(True)).write.parquet(folder, partitionBy="matches")
+    rows.select("*", condition.eqNullSafe(True).alias("matches")).write.parquet(folder, partitionBy="matches")
     for side in {"matches=true", "matches=false"} - set(folder_entries(rows.sparkSession, folder)):
         rows.where(F.lit(False)).write.parquet(f"{folder}/{side}")
     return f"{folder}/matches=true", f"{folder}/matches=false"

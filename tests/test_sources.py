@@ -114,6 +114,21 @@ def test_files_restored_in_parts_load_with_the_rejects_that_the_archive_predicts
         validate_archive(warehouse, archive, strict=True)
 
 
+def test_a_damaged_archived_record_takes_no_neighbour_with_it(spark, warehouse, tmp_path):
+    damaged = ['2,"cut off', "", " ", "\r", "3,two\nlines,Toys,5,true", '4,"closed" late,"Toys,5,true', '"']
+    bodies = ["header", *[body for record in damaged for body in (record, '1,5" nail,"To""ys",5,true')]]
+    archive = frame(spark, "csv_records", [(n, "raw_products", "a.csv", n, body) for n, body in enumerate(bodies, 1)])
+    restore_files(archive, str(tmp_path / "feeds"))
+    load = load_feed(warehouse, str(tmp_path / "feeds"), "raw_products")
+    assert load.rejected_rows == len(damaged)
+    assert bag(warehouse.read("raw_products")) == {(1, '5" nail', 'To"ys', 5, True): len(damaged)}
+
+
+def test_a_feed_cannot_take_the_name_of_a_helper_column(spark, tmp_path):
+    with pytest.raises(ValueError, match="body"):
+        read_csv(spark, str(tmp_path), "id INT, Body STRING")
+
+
 def test_run_logs_are_read_from_files_over_many_lines(spark, tmp_path):
     log = json.dumps({"results": [{"status": "pass"}, {"unique_id": "model.a", "status": "error"}]}, indent=2)
     (tmp_path / "site").mkdir()
