@@ -30,19 +30,20 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     number of edges never grows. Each pass is stored, so a lost executor costs at most that pass.
     """
     edges = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    edges, before = materialize(edges.where("high > low").distinct()), None
-    while (weight := _weight(edges)) != before:
-        edges, before = materialize(_contract(edges)), weight
+    edges = materialize(edges.where("high > low").distinct())
+    while not _are_stars(edges):
+        edges = materialize(_contract(edges))
 
     sizes = edges.groupBy("low").agg((F.count("*") + 1).alias("size"))
     members = lookup_join(edges, sizes, "low", "inner").select("high", "low", "size")
     return members.union(sizes.select("low", "low", "size")).toDF("node", "component", "size")
 
 
-def _weight(edges: DataFrame) -> tuple:
-    """A pass only removes edges or lowers their ends, so an equal count and sum mean that nothing moved."""
-    ends = F.col("high").cast("decimal(20,0)") + F.col("low")
-    return tuple(edges.agg(F.count("*"), F.sum(ends)).first())
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a lesser neighbour has no other neighbour."""
+    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
+    nodes = ends.groupBy("node").agg((F.bool_or("is_high") & (F.count("*") > 1)).alias("unsettled"))
+    return not nodes.where("unsettled").count()
 
 
 def _contract(edges: DataFrame) -> DataFrame:

@@ -96,11 +96,21 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def folder_entries(spark: SparkSession, folder: str) -> list[str]:
     """The names of the files and folders directly inside a folder, on any file system that Spark can read."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system, path = _located(spark, folder)
     return [entry.getPath().getName() for entry in file_system.listStatus(path)]
 
 
+def qualified(spark: SparkSession, folder: str) -> str:
+    """The folder as Spark understands it, with its file system named: ``file:/data`` or ``hdfs://host/data``."""
+    file_system, path = _located(spark, folder)
+    return file_system.makeQualified(path).toString()
+
+
+def _located(spark: SparkSession, folder: str) -> tuple:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into the scratch folder, where they outlive any executor, and read them back."""
     folder = scratch_folder(rows.sparkSession, "rows")
