@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 
 # 2**64 divided by the golden ratio, and the two multipliers of the SplitMix64 finaliser.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -20,6 +21,10 @@ class Ragged(NamedTuple):
     values: np.ndarray
     offsets: np.ndarray
 
+    @classmethod
+    def from_rows(cls, rows: list[np.ndarray]) -> Ragged:
+        return cls(np.concatenate(rows), offsets_of(list(map(len, rows))))
+
     @classmethod
     def from_arrow(cls, lists: pa.Array) -> Ragged:
         """A null list becomes an empty row."""
@@ -41,6 +46,9 @@ class Ragged(NamedTuple):
     def row(self, index: int) -> np.ndarray:
         return self.values[self.offsets[index] : self.offsets[index + 1]]
 
+    def rows(self) -> list[np.ndarray]:
+        return [self.row(index) for index in range(len(self.offsets) - 1)]
+
     def take(self, rows: np.ndarray) -> Ragged:
         starts = self.offsets[rows]
         lengths = self.offsets[rows + 1] - starts
@@ -140,7 +148,7 @@ class SortedHashes:
 class Memo:
     """A cache of fixed size for a costly function of 64-bit keys. A new key evicts the one in its slot."""
 
-    def __init__(self, dtype: type, bits: int = 21):
+    def __init__(self, dtype: DTypeLike, bits: int = 21):
         self.keys, self.values = np.zeros(2**bits, np.uint64), np.zeros(2**bits, dtype)
         # Key 0 belongs in slot 0 and key 1 does not, so no slot starts out with a key of its own.
         self.keys[0] = 1
@@ -150,9 +158,10 @@ class Memo:
         """The value of every key. ``compute`` gets one position in ``keys`` for each distinct key that is unknown."""
         keys = keys.astype(np.uint64)
         slots = ((keys * GOLDEN) >> self.shift).view(np.int64)
-        values, unknown = self.values[slots], np.flatnonzero(self.keys[slots] != keys)
+        values, unknown = self.values.take(slots, axis=0), np.flatnonzero(self.keys[slots] != keys)
         if len(unknown):
-            _, firsts, inverse = np.unique(keys[unknown], return_index=True, return_inverse=True)
-            values[unknown] = compute(unknown[firsts])[inverse]
+            unknown = unknown[np.argsort(keys[unknown])]
+            runs = run_offsets(keys[unknown])
+            values[unknown] = np.repeat(compute(unknown[runs[:-1]]), np.diff(runs), axis=0)
             self.keys[slots[unknown]], self.values[slots[unknown]] = keys[unknown], values[unknown]
         return values

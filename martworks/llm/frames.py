@@ -69,25 +69,34 @@ def map_groups(rows: DataFrame, key: str, columns: str, work: Callable[[pa.Table
     return rows.groupBy(key).applyInArrow(lambda group: pa.table(record_batch(schema, work(group))), columns)
 
 
-def annotate(
-    docs: DataFrame, text: str, columns: str, measure: Callable[..., Mapping], *others: Column, size: int = SLICE_BYTES
-) -> DataFrame:
-    """Add the DDL ``columns`` that ``measure(texts, *others)`` returns by name for each slice of the documents.
+def add_columns(rows: DataFrame, columns: str, work: Callable[..., Iterator[Mapping]], *inputs: Column) -> DataFrame:
+    """Add the DDL ``columns`` that ``work(*inputs)`` yields by name, for one stretch of a batch's rows after another.
 
-    Only the text and ``others`` travel to Python, and nothing is shuffled.
+    Only the inputs travel to Python, and nothing is shuffled.
     """
-    expose_package(docs.sparkSession)
-    schema, result = arrow_schema(columns), unused_name(docs, "measured")
+    expose_package(rows.sparkSession)
+    schema, result = arrow_schema(columns), unused_name(rows, "added")
 
-    def measure_texts(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+    def compute(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
-            for arguments in text_slices(*(batch if isinstance(batch, tuple) else [batch]), size=size):
-                yield record_batch(schema, measure(*arguments)).to_struct_array()
+            for stretch in work(*(batch if isinstance(batch, tuple) else [batch])):
+                yield record_batch(schema, stretch).to_struct_array()
 
     # The mark keeps the optimizer from running the function a second time for a filter on its result.
-    function = F.arrow_udf(measure_texts, StructType.fromDDL(columns)).asNondeterministic()
-    measured = docs.withColumn(result, function(clean_text(text), *others))
-    return measured.withColumns({name: F.col(result)[name] for name in schema.names}).drop(result)
+    function = F.arrow_udf(compute, StructType.fromDDL(columns)).asNondeterministic()
+    computed = rows.withColumn(result, function(*inputs))
+    return computed.withColumns({name: F.col(result)[name] for name in schema.names}).drop(result)
+
+
+def annotate(
+    docs: DataFrame, text: str, columns: str, measure: Callable[..., Mapping], *others: Column, size: int = SLICE_BYTES
+) -> DataFrame:
+    """Add the DDL ``columns`` that ``measure(texts, *others)`` returns by name for each slice of the documents."""
+
+    def work(*batch: pa.Array) -> Iterator[Mapping]:
+        return (measure(*arguments) for arguments in text_slices(*batch, size=size))
+
+    return add_columns(docs, columns, work, clean_text(text), *others)
 
 
 def store(rows: DataFrame) -> DataFrame:

@@ -69,8 +69,8 @@ class Resemblance:
         counts = np.maximum(words.counts - self.width + 1, words.counts > 0)
         widths = np.repeat(np.minimum(words.counts, self.width), counts)
         shingles = Ragged(mix(words.rolling_hashes(ranges(words.offsets[:-1], counts), widths)), offsets_of(counts))
-        for row in range(len(texts)):
-            shingles.row(row).sort()
+        for row in shingles.rows():
+            row.sort()
         distinct = run_offsets(owners_of(shingles.offsets), shingles.values)[:-1]
         return Ragged(shingles.values[distinct], np.searchsorted(distinct, shingles.offsets))
 
@@ -105,7 +105,7 @@ class Resemblance:
         sized = np.column_stack([sets.lengths.astype(np.uint64), self.odd_sketches(samples)])
         return {
             "n_shingles": sets.lengths,
-            "digest": [xxhash.xxh3_128_digest(sets.row(row).tobytes()) for row in range(len(texts))],
+            "digest": [xxhash.xxh3_128_digest(row.tobytes()) for row in sets.rows()],
             "bands": Ragged(bands.ravel(), np.arange(len(texts) + 1) * bands.shape[1]).to_arrow(),
             "sketch": [row.tobytes() for row in sized],
         }
@@ -128,8 +128,8 @@ class Resemblance:
 
         def similar(left: np.ndarray, right: np.ndarray) -> np.ndarray:
             possible = np.flatnonzero(self._sizes_allow(sizes[left], sizes[right]))
-            by_left, shared = Ragged(possible, run_offsets(left[possible])), np.zeros(len(left), np.int64)
-            for pairs in map(by_left.row, range(len(by_left.lengths))):
+            shared = np.zeros(len(left), np.int64)
+            for pairs in Ragged(possible, run_offsets(left[possible])).rows():
                 own, others = sets.row(left[pairs[0]]), sets.take(right[pairs])
                 marked[own] = True
                 shared[pairs] = row_sums(marked[others.values], others.offsets)

@@ -10,19 +10,64 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martworks.llm.capture_index import capture_histories
 from martworks.llm.decontamination import find_contamination
+from martworks.llm.fertility import MEASURES, judge_quality
+from martworks.llm.frames import clean_text
+from martworks.llm.language_id import identify_languages, train_language_models
 from martworks.llm.near_dedup import Resemblance, near_duplicate_groups
+from martworks.llm.piece_coding import decode_pieces, encode_pieces
+from martworks.llm.secret_scan import PATTERNS, TAGGED, find_secrets, train_tagger
 from martworks.llm.substring_dedup import remove_repeated_passages
 from martworks.llm.token_counts import count_tokens
+from martworks.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from martworks.llm.warc import read_archives, write_archives
+from martworks.operators.skew import lookup_join
+from martworks.session import scratch_folder
 from martworks.sources.raw import raw_path
 
 CONTEXT_TOKENS = 4096
+HELD_OUT_SHARE = 5
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(raw_path(data_dir, name))
 
 
+def held_out() -> Column:
+    """Whether a document is in the fifth that no model learns from. One without an id is, too."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_SHARE == 0, F.lit(True))
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Learn from the labelled documents that are not held out. Of a document's conflicting labels, toxic wins."""
+    verdicts = labels.where(~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    return train_toxicity(lookup_join(docs.select("doc_id", "text"), verdicts, "doc_id", "inner"))
+
+
+def tokenizer_fertility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's word counts and fertility, and whether it passes the base rules and its language's bands."""
+    judged = judge_quality(read_table(spark, data_dir, "documents").select("doc_id", "text", "lang"), keep_text=False)
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return judged.select("doc_id", *counts, "base_failed", "kept", "n_tokens", *MEASURES, "band", "outside")
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document has credentials, as ``kind:start:end``, by the fixed patterns and by the tagger."""
+    docs = read_table(spark, data_dir, "documents")
+
+    def listed(*kinds: str) -> Column:
+        chosen = F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+        return F.transform(chosen, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+
+    return find_secrets(docs, train_tagger(docs)).select(
+        "doc_id",
+        *(F.size(listed(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        _list_digest(listed(*PATTERNS)).alias("base_sha256"),
+        F.array_join(listed(*PATTERNS, TAGGED), ",").alias("spans"),
+    )
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 13-word passages that an earlier document has."""
     cut = remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"), width=13)
@@ -30,6 +75,18 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"), "removed")
 
 
+def sentencepiece_coding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's piece ids, and whether decoding them gives its text back."""
+    docs = read_table(spark, data_dir, "documents").withColumn("text_hash", F.xxhash64(clean_text("text")))
+    return decode_pieces(encode_pieces(docs)).select(
+        "doc_id",
+        F.size("piece_ids").cast("long").alias("n_pieces"),
+        "n_chunks",
+        (F.xxhash64("decoded") == F.col("text_hash")).alias("round_trip"),
+        "piece_ids",
+    )
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes and tokens of each document, and whether it overflows a context of 4,096 tokens."""
     counted = count_tokens(read_table(spark, data_dir, "documents"))
@@ -55,5 +112,27 @@ def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), Resemblance(threshold=0.85))
 
 
+def warc_capture_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages in the scratch folder, read the archives back, and give each capture its place in the index."""
+    files = write_archives(read_table(spark, data_dir, "pages"), scratch_folder(spark, "archives"))
+    index = capture_histories(read_archives(files, payloads=False))
+    record = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    return index.select(*record, "url_key", "position", "capture_no")
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic. The held-out ones show how well the model does on new texts."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_toxicity(docs, toxicity_model(docs, read_table(spark, data_dir, "labels")))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted", "toxic_windows")
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, by models of the documents that are not held out."""
+    docs = read_table(spark, data_dir, "documents")
+    identified = identify_languages(docs, train_language_models(docs.where(~held_out())))
+    return identified.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "cross_entropy", "rejected")
+
+
 def _list_digest(strings: Column) -> Column:
     return F.sha2(F.array_join(strings, ","), 256)

@@ -65,3 +65,37 @@ SELECT doc_id, (SELECT count(*) FROM shingles WHERE shingles.doc_id = reach.doc_
        min(reached) AS component_id, doc_id = min(reached) AS kept
 FROM reach GROUP BY doc_id
 """
+
+TEXT_STATISTICS_SQL = r"""
+WITH split AS (
+    SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+           list_filter(string_split(body, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+    FROM documents
+), repeats AS (
+    SELECT doc_id, start FROM split, range(1, len(words) - 1) AS starts(start)
+    QUALIFY count(*) OVER (PARTITION BY doc_id, array_to_string(words[start:start + 2], ' ')) > 1
+), covered AS (
+    SELECT doc_id, count(DISTINCT start + step) AS places FROM repeats, range(3) AS steps(step) GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+       len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+       coalesce(places, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+FROM split LEFT JOIN covered USING (doc_id)
+"""
+
+PATTERN_SECRET_COUNTS_SQL = r"""
+SELECT doc_id,
+       len(list_filter(
+           regexp_extract_all(body, '(?i)(password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([A-Z0-9+/_.=-]+)', 2),
+           lambda found: length(found) >= 8)) AS n_assign,
+       len(list_filter(regexp_extract_all(body, 'AKIA[A-Z0-9]+'), lambda found: length(found) >= 16)) AS n_access,
+       len(list_filter(regexp_extract_all(body, '[0-9a-f]+'), lambda found: length(found) >= 32)) AS n_hex
+FROM (SELECT doc_id, coalesce(text, '') AS body FROM documents)
+"""
+
+ARCHIVE_RECORDS_SQL = """
+SELECT page_id, strlen(payload) AS payload_bytes,
+       CASE WHEN page_id = original THEN 'response' ELSE 'revisit' END AS record_type,
+       nullif(original, page_id) AS refers_to
+FROM (SELECT page_id, coalesce(html, '') AS payload, max(page_id) OVER (PARTITION BY payload) AS original FROM pages)
+"""

@@ -71,10 +71,13 @@ class Words:
     def hashes(self) -> np.ndarray:
         return hash_spans(self.data, self.starts, self.ends)
 
-    def strings(self, words: np.ndarray) -> pa.Array:
+    def binaries(self, words: np.ndarray) -> pa.Array:
         lengths = self.ends[words] - self.starts[words]
         letters = np.frombuffer(self.data, np.uint8)[ranges(self.starts[words], lengths)]
-        return Ragged(letters, offsets_of(lengths)).to_binary().cast(pa.string())
+        return Ragged(letters, offsets_of(lengths)).to_binary()
+
+    def strings(self, words: np.ndarray) -> pa.Array:
+        return self.binaries(words).cast(pa.string())
 
     def window_starts(self, width: int) -> np.ndarray:
         """The first word of every run of ``width`` words that lies within one text."""

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import heapq
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from martworks.llm.arrays import Ragged, offsets_of, ranges, row_sums
+from martworks.llm.arrays import Memo, Ragged, offsets_of, ranges
 from martworks.llm.frames import annotate
 from martworks.llm.texts import Texts
 from martworks.llm.vocabulary import DEFAULT_MODEL, NO_PIECE, Vocabulary, load_vocabulary
@@ -17,29 +18,37 @@ LONGEST_IN_STEP = 128
 PLACE_BITS = 40
 
 
+class Merger:
+    """Encodes texts with a SentencePiece BPE model."""
+
+    def __init__(self, model: str):
+        self.vocabulary = load_vocabulary(model)
+        if not self.vocabulary.is_bpe:
+            raise ValueError(f"{model} is not a BPE model.")
+
+    def encode(self, texts: Texts) -> Ragged:
+        merge = partial(merge_in_step, self.vocabulary)
+        return self.vocabulary.by_pre_token(self.vocabulary.symbols(texts), merge, self._recent)
+
+    @cached_property
+    def _recent(self) -> Memo:
+        return self.vocabulary.new_memo()
+
+
 def count_tokens(docs: DataFrame, model: str = DEFAULT_MODEL, text: str = "text") -> DataFrame:
     """Add ``n_bytes`` (UTF-8) and ``n_tokens``, exactly as SentencePiece counts them with the BPE ``model``.
 
     No begin or end token is added, and ``<s>`` in a text is ordinary text. A null or empty text has 0 of both.
     Rows are counted one by one and whole, so ids, repeats and other columns make no difference. There is no shuffle.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(load_bpe(model))
+    shared = docs.sparkSession.sparkContext.broadcast(Merger(model))
 
     def count(texts: Texts) -> dict:
-        distinct, uses = shared.value.pre_tokens(shared.value.symbols(texts))
-        survivors = merge_in_step(shared.value, distinct).lengths
-        return {"n_bytes": pc.binary_length(texts.array), "n_tokens": row_sums(survivors[uses.values], uses.offsets)}
+        return {"n_bytes": pc.binary_length(texts.array), "n_tokens": shared.value.encode(texts).lengths}
 
     return annotate(docs, text, "n_bytes BIGINT, n_tokens BIGINT", count)
 
 
-def load_bpe(model: str) -> Vocabulary:
-    vocabulary = load_vocabulary(model)
-    if not vocabulary.is_bpe:
-        raise ValueError(f"{model} is not a BPE model.")
-    return vocabulary
-
-
 def merge_in_step(vocabulary: Vocabulary, sequences: Ragged) -> Ragged:
     """The pieces that survive in each sequence of symbols.
 

@@ -4,20 +4,20 @@ from __future__ import annotations
 
 import os
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
-from typing import NamedTuple
 
 import numpy as np
 
-from martworks.llm.arrays import Ragged, SortedHashes, offsets_of, ranges
-from martworks.llm.texts import CODE_POINTS, Texts
+from martworks.llm.arrays import Memo, Ragged, SortedHashes, offsets_of, ranges
+from martworks.llm.texts import CODE_POINTS, Texts, hash_spans
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 NO_PIECE = -1
 NEIGHBOUR_SLOTS = 1 << 22
+REMEMBERED_PIECES = 8
 
 # Numbers from SentencePiece's model schema: kinds of piece, kinds of model, and the fields that are read.
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
@@ -28,18 +28,6 @@ MODEL_KIND, SPACE_AS_SUFFIX, BYTE_FALLBACK, UNKNOWN_SURFACE = 3, 24, 35, 44
 CHARACTER_MAP, DUMMY_PREFIX, SQUEEZE_SPACES, ESCAPE_SPACES = 2, 3, 4, 5
 
 
-class PreTokens(NamedTuple):
-    """The ``distinct`` pre-tokens of some texts, and for each text its ``uses`` of them, in order."""
-
-    distinct: Ragged
-    uses: Ragged
-
-    def spell_out(self, pieces: Ragged) -> Ragged:
-        """The pieces of each text, given those of each distinct pre-token."""
-        used = pieces.take(self.uses.values)
-        return Ragged(used.values, used.offsets[self.uses.offsets])
-
-
 class Vocabulary:
     """The pieces of a model that keeps its input as it is and spells unknown characters as bytes.
 
@@ -71,6 +59,7 @@ class Vocabulary:
         spelt = [[ids[letter] for letter in name] if name in ids else [number] for number, name in enumerate(names)]
         self.spellings = Ragged(np.concatenate(spelt).astype(np.int32), offsets_of(list(map(len, spelt))))
 
+        self._narrow = np.min_scalar_type(-self.size)
         self._symbols = np.full(CODE_POINTS, NO_PIECE, np.int32)
         letters = {ord(name): number for name, number in ids.items() if len(name) == 1} | {ord(" "): ids[SPACE_MARK]}
         self._symbols[list(letters)] = list(letters.values())
@@ -113,11 +102,31 @@ class Vocabulary:
         cuts[symbols.offsets] = True
         return np.flatnonzero(cuts)
 
-    def pre_tokens(self, symbols: Ragged) -> PreTokens:
-        cuts = self.forced_cuts(symbols)
-        encoded = Ragged(symbols.values, cuts).to_binary().dictionary_encode()
-        uses = Ragged(encoded.indices.to_numpy().astype(np.int64), np.searchsorted(cuts, symbols.offsets))
-        return PreTokens(Ragged.from_binary(encoded.dictionary, np.int32), uses)
+    def new_memo(self) -> Memo:
+        """Room for the pieces of a million pre-tokens, for ``by_pre_token``."""
+        return Memo((self._narrow, REMEMBERED_PIECES), bits=20)
+
+    def by_pre_token(self, symbols: Ragged, segment: Callable[[Ragged], Ragged], recent: Memo) -> Ragged:
+        """The pieces of each row, from those that ``segment`` gives for the stretches between its forced cuts.
+
+        Most pre-tokens were met a moment ago, and unless they have very many pieces they are not segmented again.
+        """
+        pre_tokens = Ragged(symbols.values, self.forced_cuts(symbols))
+
+        def as_table(rows: np.ndarray) -> np.ndarray:
+            pieces, table = segment(pre_tokens.take(rows)), np.full((len(rows), REMEMBERED_PIECES), NO_PIECE)
+            fits = pieces.lengths <= REMEMBERED_PIECES
+            table[np.arange(REMEMBERED_PIECES) < (pieces.lengths * fits)[:, None]] = pieces.take(*fits.nonzero()).values
+            return table
+
+        edges = pre_tokens.offsets * self._narrow.itemsize
+        table = recent.get(hash_spans(symbols.values.astype(self._narrow).tobytes(), edges[:-1], edges[1:]), as_table)
+        cells, long = np.flatnonzero(table != NO_PIECE), np.flatnonzero(table[:, 0] == NO_PIECE)
+        rest = segment(pre_tokens.take(long))
+        places = np.repeat(np.searchsorted(cells, long * REMEMBERED_PIECES), rest.lengths)
+        firsts = np.searchsorted(pre_tokens.offsets, symbols.offsets)
+        offsets = np.searchsorted(cells, firsts * REMEMBERED_PIECES) + rest.offsets[np.searchsorted(long, firsts)]
+        return Ragged(np.insert(table.ravel()[cells].astype(np.int32), places, rest.values), offsets)
 
 
 def tokenizer_path(model: str) -> str:

@@ -7,8 +7,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from martworks.llm.texts import Texts
-from martworks.llm.token_counts import count_tokens, merge_in_step
-from martworks.llm.vocabulary import DEFAULT_MODEL, Vocabulary, load_vocabulary, tokenizer_path
+from martworks.llm.token_counts import Merger, count_tokens
+from martworks.llm.vocabulary import DEFAULT_MODEL, Vocabulary, tokenizer_path
 from tests.helpers import bag, plan_of
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, prose
 
@@ -16,10 +16,7 @@ from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, prose
 @settings(deadline=None, max_examples=150)
 @given(st.lists(st.text() | st.text("aeinrst =.\r▁", max_size=200), min_size=1, max_size=5))
 def test_merging_in_step_gives_the_pieces_of_the_library(library, texts):
-    vocabulary = load_vocabulary()
-    pre_tokens = vocabulary.pre_tokens(vocabulary.symbols(Texts(texts)))
-    pieces = pre_tokens.spell_out(merge_in_step(vocabulary, pre_tokens.distinct))
-    assert pieces.to_arrow().to_pylist() == library.encode(texts)
+    assert Merger(DEFAULT_MODEL).encode(Texts(texts)).to_arrow().to_pylist() == library.encode(texts)
 
 
 def test_odd_long_and_repeated_rows_are_counted_as_the_library_does(spark, library):
