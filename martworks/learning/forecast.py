@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martworks.functions.columns import filled, zero_fill
@@ -14,18 +14,26 @@ from martworks.models.products import product_categories
 from martworks.operators.skew import lookup_join
 from martworks.session import materialize
 
-# The weekly rhythm and the categories' shares are steady, so they get a longer history than the level.
-PATTERN_DAYS = 182
-LEVEL_DAYS = 42
-# The share of days dropped at each end before averaging, which removes promotions and outages.
-TRIMMED_SHARE = 0.15
+# The mean of these quantiles is a mean without the highest and lowest days: promotions and outages.
+CENTRAL_QUANTILES = [0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8]
+DAYS_PER_YEAR = 365.25
+# What earlier years say about the season is believed by half once it rests on this many sales.
+SEASON_SALES = 2000
 
 
-def forecast_daily_sales(raw_orders: DataFrame, raw_products: DataFrame, start: date, days: int = 28) -> DataFrame:
+def forecast_daily_sales(
+    raw_orders: DataFrame,
+    raw_products: DataFrame,
+    start: date,
+    days: int = 28,
+    level_half_life: float = 14,
+    pattern_half_life: float = 90,
+) -> DataFrame:
     """Forecast each category's sales for ``days`` days from ``start``, beside the sales that came.
 
-    A forecast is the shop's recent level, times the weekday's factor, times the category's share. Level and
-    rhythm are learned over all categories together, since a small category alone shows mostly noise.
+    A forecast is the shop's level, times the change that these weeks brought in earlier years, times the weekday's
+    factor, times the category's share. All but the share are learned over all categories together, since a small
+    category alone shows mostly noise. Every past day counts, by a weight that halves with each half-life, in days.
     """
     end, day = start + timedelta(days), F.col("order_date")
     sales = completed_sales(raw_orders).where(F.col("ordered_at") < end)
@@ -33,13 +41,16 @@ def forecast_daily_sales(raw_orders: DataFrame, raw_products: DataFrame, start:
     categorised = lookup_join(sales, product_categories(raw_products).where(filled("category")), "product_id", "inner")
     daily = materialize(categorised.groupBy("category", day).agg(F.count("*").alias("actual_rows")))
 
-    past, is_recent = daily.where(day < start), day >= start - timedelta(PATTERN_DAYS)
-    shop_totals = dict(past.where(is_recent).groupBy(day).sum("actual_rows").collect())
-    expected = F.lit(_expected_by_weekday(shop_totals, start))[F.weekday(day)]
-    share = F.sum(F.when(is_recent, F.col("actual_rows")).otherwise(0)) / max(1, sum(shop_totals.values()))
+    past = daily.where(day < start).withColumn("age", F.datediff(F.lit(start), day))
+    weighted_sales = F.sum(F.col("actual_rows").cast("double") * _weight(F.col("age"), pattern_half_life))
+    all_sales, oldest = past.agg(weighted_sales, F.max("age")).first()
+    quiet_days = past.sparkSession.range(1, (oldest or 0) + 1).select(F.col("id").cast("int").alias("age"))
+    totals = past.unionByName(quiet_days, allowMissingColumns=True).groupBy("age")
+    totals = totals.agg(zero_fill(F.sum("actual_rows")).alias("sales"))
+    expected = F.lit(_expected_by_weekday(totals, start, days, level_half_life, pattern_half_life))[F.weekday(day)]
     return (
         past.groupBy("category")
-        .agg(share.alias("share"))
+        .agg((weighted_sales / F.lit(all_sales)).alias("share"))
         .withColumn("order_date", F.explode(F.sequence(F.lit(start), F.lit(end - timedelta(1)))))
         .join(daily.where(day >= start), ["category", "order_date"], "left")
         .withColumns({"actual_rows": zero_fill("actual_rows"), "forecast_rows": F.col("share") * expected})
@@ -47,16 +58,33 @@ def forecast_daily_sales(raw_orders: DataFrame, raw_products: DataFrame, start:
     )
 
 
-def _expected_by_weekday(totals: dict[date, int], start: date) -> list[float]:
-    """The shop's expected sales from Monday to Sunday, given its totals on at most ``PATTERN_DAYS`` days."""
-    first = min(totals, default=start)
-    history = [first + timedelta(offset) for offset in range((start - first).days)]
-    usual = [_trimmed_mean([totals.get(day, 0) for day in history if day.weekday() == weekday]) for weekday in range(7)]
-    recent = [totals.get(day, 0) / usual[day.weekday()] for day in history[-LEVEL_DAYS:] if usual[day.weekday()]]
-    return [sales * _trimmed_mean(recent) for sales in usual]
+def _expected_by_weekday(
+    totals: DataFrame, start: date, days: int, level_half_life: float, pattern_half_life: float
+) -> list[float]:
+    """The shop's expected sales from Monday to Sunday, given its ``sales`` on the day of each ``age``."""
+    age, weekday = F.col("age"), F.weekday(F.date_sub(F.lit(start), "age"))
+    rhythm = dict(totals.groupBy(weekday).agg(_central_mean(F.col("sales"), _weight(age, pattern_half_life))).collect())
+    usual = [rhythm.get(number, 0.0) for number in range(7)]
+    relative = F.try_divide("sales", F.lit(usual)[weekday])
 
+    years_ago = F.round(age / DAYS_PER_YEAR)
+    past_anniversary = F.when(years_ago > 0, F.round(years_ago * DAYS_PER_YEAR) - age)
+    level, before, after = totals.agg(
+        _central_mean(relative, _weight(age, level_half_life)),
+        _central_mean(F.when(past_anniversary < 0, relative), _weight(F.abs(past_anniversary), level_half_life)),
+        _central_mean(F.when(past_anniversary.between(0, days - 1), relative), F.lit(1)),
+    ).first()
+    season, sales_in_span = 1.0, sum(usual) / 7 * days
+    if before and after is not None:
+        season = (after * sales_in_span + SEASON_SALES) / (before * sales_in_span + SEASON_SALES)
+    return [sales * (level or 0.0) * season for sales in usual]
 
-def _trimmed_mean(values: list[float]) -> float:
-    dropped = int(len(values) * TRIMMED_SHARE)
-    kept = sorted(values)[dropped : len(values) - dropped]
-    return sum(kept) / len(kept) if kept else 0.0
+
+def _weight(age: Column, half_life: float) -> Column:
+    """A whole number, as quantiles need, and never 0."""
+    return F.greatest(F.ceil(F.pow(0.5, age / half_life) * 1e9), F.lit(1))
+
+
+def _central_mean(value: Column, weight: Column) -> Column:
+    quantiles = F.percentile(value, CENTRAL_QUANTILES, weight)
+    return F.aggregate(quantiles, F.lit(0.0), lambda so_far, quantile: so_far + quantile) / len(CENTRAL_QUANTILES)

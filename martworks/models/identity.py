@@ -12,7 +12,6 @@ from martworks.functions.columns import filled
 from martworks.functions.text import email_address, is_ascii
 from martworks.operators.components import connected_components, link_by_shared
 from martworks.operators.keys import distinct_keys
-from martworks.operators.sequences import in_order, previous
 from martworks.operators.skew import lookup_join
 from martworks.session import materialize
 
@@ -20,8 +19,8 @@ from martworks.session import materialize
 LATIN_BLOCKS = (range(0x00C0, 0x0250), range(0x1E00, 0x1F00))
 STROKED_LETTERS = {"đ": "d", "ł": "l", "ø": "o"}
 
-# One wrong letter makes a shorter name another name (Ana, Ann); a longer one was not typed by hand.
-SHORTEST_MISSPELT, LONGEST_MISSPELT = 6, 80
+# One wrong letter makes a shorter first name another one (Ana, Ann), unless the last name agrees as well.
+SHORTEST_MISSPELT_ALONE = 6
 # What the source writes for a name that it does not have.
 NO_NAMES = ("", "NULL", "NULL NULL")
 LINK_COLUMNS = ("customer_id", "linked_to", "rule")
@@ -52,9 +51,10 @@ def duplicate_accounts(
     Neither a name nor an address is enough by itself, since strangers share names and households share
     addresses. Two accounts match on:
 
-    * ``address``: at any time, the same email and a like first name, whatever became of the last name;
+    * ``address``: at any time, the same email and a like full name, or a like first name with any last name;
     * ``mailbox``: at any time, a like full name and the same numbered mailbox at any provider;
-    * ``signup``: opened under a like full name within ``signup_gap`` of each other.
+    * ``signup``: opened within ``signup_gap`` of each other, under a full name like that of no third account.
+      The larger the shop, the fewer names are that rare, so namesakes never form a chain.
 
     Each rule is equality on a derived key, so no pairs are compared and no group is too large. Matches
     are transitive. The merged profile has the latest usable name, email and status and the first signup.
@@ -85,7 +85,7 @@ def _account_states(raw_customers: DataFrame, profile_log: DataFrame) -> DataFra
     """Every known state of every account, tidied, with the words of its name in comparable form."""
     opened = raw_customers.withColumns(
         {"full_name": F.concat_ws(" ", "first_name", "last_name"), "seen_at": F.col("created_at")}
-    )
+    ).withColumn("is_signup", F.lit(True))
     states = opened.unionByName(profile_log.withColumnRenamed("updated_at", "seen_at"), allowMissingColumns=True)
     name = F.col("full_name")
     return (
@@ -96,6 +96,7 @@ def _account_states(raw_customers: DataFrame, profile_log: DataFrame) -> DataFra
             "customer_id",
             "created_at",
             "seen_at",
+            "is_signup",
             name,
             F.array_remove(F.split(_plain_letters(name), " "), "").alias("words"),
             email_address("email").alias("email"),
@@ -107,9 +108,9 @@ def _account_states(raw_customers: DataFrame, profile_log: DataFrame) -> DataFra
 def _shared_email_links(states: DataFrame) -> DataFrame:
     """Accounts under the very same name are linked first. One of them then stands for all in the search for slips."""
     mailbox = F.regexp_replace(F.substring_index("email", "@", 1), r"\+.*|[._-]", "")
-    by_address = F.struct(F.lit("address"), F.col("email"), F.get("words", 0))
+    by_address = [F.struct(F.lit("address"), F.col("email"), name) for name in (F.get("words", 0), _whole_name())]
     by_mailbox = F.struct(F.lit("mailbox"), F.when(mailbox.rlike(r"\d"), mailbox), _whole_name())
-    rules = [rule.cast("struct<rule:string,shared:string,name:string>") for rule in (by_address, by_mailbox)]
+    rules = [rule.cast("struct<rule:string,shared:string,name:string>") for rule in (*by_address, by_mailbox)]
     clues = states.select("customer_id", F.inline(F.array(*rules))).where(filled("shared", "name"))
     clues, shared = materialize(clues.distinct()), ["rule", "shared"]
     same = link_by_shared(clues, "customer_id", [*shared, "name"])
@@ -123,14 +124,18 @@ def _shared_email_links(states: DataFrame) -> DataFrame:
 
 
 def _signup_links(states: DataFrame, gap: timedelta) -> DataFrame:
-    """Linking each signup to the one before it under a like name connects all that are close in time."""
-    signups = states.select("customer_id", "created_at", _whole_name().alias("name"))
-    keyed = _with_spellings(signups.where(filled("created_at", "name")))
-    neighbours = in_order(keyed, "spelling", ["created_at", "customer_id"]).annotate(
-        linked_to=previous("customer_id"), linked_at=previous("created_at")
-    )
-    is_close = (F.col("created_at") - F.col("linked_at") <= gap) & (F.col("linked_to") != F.col("customer_id"))
-    return neighbours.to_frame().where(is_close).select("customer_id", "linked_to", F.lit("signup").alias("rule"))
+    """The pairs of accounts that were opened close in time and are each other's only namesake."""
+    signups = states.where("is_signup").select("customer_id", "created_at", _whole_name().alias("name"))
+    spelt = _with_spellings(signups.where(filled("name"))).groupBy("spelling", "customer_id")
+    spelt, account = materialize(spelt.agg(F.min("created_at").alias("created_at"))), F.col("customer_id")
+    bearers = spelt.groupBy("spelling").agg(F.struct(F.count("*"), F.min(account), F.max(account)).alias("bearers"))
+    bearers = bearers.withColumn("bearers", F.col("bearers").cast("struct<accounts:bigint,low:bigint,high:bigint>"))
+    namesakes = lookup_join(spelt, bearers.where("bearers.accounts > 1"), "spelling", "inner").groupBy(account)
+    only_bearers = F.when(F.min("bearers") == F.max("bearers"), F.min("bearers"))
+    namesakes = namesakes.agg(only_bearers.alias("pair"), F.min("created_at").alias("opened"))
+    is_close = (F.count("opened") == 2) & (F.max("opened") - F.min("opened") <= gap)
+    pairs = namesakes.where("pair.accounts = 2").groupBy("pair").agg(is_close.alias("is_close")).where("is_close")
+    return pairs.select("pair.high", "pair.low", F.lit("signup")).toDF(*LINK_COLUMNS)
 
 
 def _whole_name() -> Column:
@@ -139,11 +144,11 @@ def _whole_name() -> Column:
 
 
 def _with_spellings(rows: DataFrame) -> DataFrame:
-    """Replace ``name`` by itself and every way to drop one letter. Names one slip apart share a ``spelling``."""
+    """Replace ``name`` by hashes of itself and of each way to drop a letter. Names one slip apart share one."""
     length = F.length("name")
-    first = F.when(length.between(SHORTEST_MISSPELT, LONGEST_MISSPELT), 1).otherwise(length + 1)
+    first = F.when(F.col("name").contains(" ") | (length >= SHORTEST_MISSPELT_ALONE), 1).otherwise(length + 1)
     dropping = rows.withColumn("at", F.explode(F.sequence(first, length + 1)))
-    return dropping.withColumn("spelling", F.overlay("name", F.lit(""), "at", 1)).drop("name", "at")
+    return dropping.withColumn("spelling", F.xxhash64(F.overlay("name", F.lit(""), "at", 1))).drop("name", "at")
 
 
 def _plain_letters(text: Column) -> Column:

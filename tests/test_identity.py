@@ -1,5 +1,10 @@
 """Matching duplicate accounts. All people and addresses are made up."""
 
+import random
+import string
+
+import pytest
+
 from martworks.models.identity import duplicate_accounts
 from tests.helpers import bag, customer, day, frame
 
@@ -53,3 +58,33 @@ def test_a_flood_of_alike_accounts_becomes_one_person(spark, tiny_slices):
     flood = frame(spark, "raw_customers", [customer(number, created=number / 10) for number in range(300)])
     found = duplicate_accounts(flood, frame(spark, "raw_customer_profile_history", []))
     assert bag(found.select("person_id", "accounts")) == {(0, 300): 300}
+
+
+def people(spark, accounts):
+    found = duplicate_accounts(frame(spark, "raw_customers", accounts), frame(spark, "raw_customer_profile_history", []))
+    return dict(found.where("customer_id != person_id").select("customer_id", "person_id").collect())
+
+
+def test_namesakes_stay_apart_and_a_slip_matches_in_a_name_of_any_length(spark):
+    accounts = [customer(n, "John", "Smith", email=f"user{n}@post.example", created=5 * n) for n in range(250)]
+    accounts += [customer(301, "Maria", "Lopez", created=1), customer(302, "Marja", "Lopez", created=500)]
+    for number in (410, 490):
+        long_name = f"{'lo' * 300}{number}{'ng' * 300}"
+        accounts.append(customer(number, "Ada", long_name, email=f"ada7@{number}.example", created=number))
+    assert people(spark, accounts) == {302: 301, 490: 410}
+
+
+@pytest.mark.parametrize("size", [1_000, 20_000])
+def test_planted_duplicates_are_found_with_few_strangers_at_any_size(spark, size):
+    rng = random.Random(size)
+    first_names, last_names = (["".join(rng.choices(string.ascii_lowercase, k=7)) for _ in range(80)] for _ in range(2))
+    accounts, planted = [], {}
+    for number in range(size):
+        first, last, created = rng.choice(first_names), rng.choice(last_names), rng.uniform(0, 1400)
+        accounts.append(customer(number, first, last, email=f"{first}{number}@post.example", created=created))
+        if number % 10 == 0:
+            email, planted[size + number] = f"{first}{number}@{rng.choice(['post', 'inbox'])}.example", number
+            accounts.append(customer(size + number, first, last[:-1], email=email, created=created + 90))
+    found = people(spark, accounts)
+    right = len(found.items() & planted.items())
+    assert right / len(found) >= 0.97 and right / len(planted) >= 0.97

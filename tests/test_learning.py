@@ -15,7 +15,7 @@ from martworks.learning.repeat_buyers import predict_repeat_purchases
 from martworks.queries import predictions
 from martworks.queries.shared_sql import SALES
 from martworks.sources.raw import read_raw
-from tests.helpers import bag, duck
+from tests.helpers import bag, duck, frame
 
 CUTOFF = date(2025, 10, 1)
 PURCHASES = f"(FROM {SALES} WHERE customer_id IS NOT NULL AND product_id IS NOT NULL)"
@@ -70,6 +70,20 @@ def test_the_forecast_against_the_mean_of_the_last_four_weeks(spark, data_dir):
     assert (days.forecast_rows - days.actual_rows).abs().sum() <= allowed * naive_error
 
 
+def test_the_forecast_learns_from_sales_of_any_age(spark):
+    """A year ago, the weeks to be forecast sold twice as much as usual. Crafts have not sold since."""
+    products = frame(spark, "raw_products", [(1, "Kite", "Toys", 1, True), (2, "Yarn", "Crafts", 1, True)])
+    days = spark.range(1, 500).selectExpr("id AS age", "explode(sequence(1, if(id BETWEEN 338 AND 365, 400, 200))) AS n")
+    orders = days.selectExpr(
+        "n AS order_id",
+        "if(age > 400 AND n = 1, 2, 1) AS product_id",
+        "'completed' AS status",
+        f"cast(date_sub(DATE '{CUTOFF}', int(age)) AS TIMESTAMP_NTZ) AS ordered_at",
+    )
+    forecast = dict(forecast_daily_sales(orders, products, CUTOFF).groupBy("category").avg("forecast_rows").collect())
+    assert 0 < forecast["Crafts"] < 1 and 320 < forecast["Toys"] < 400
+
+
 def past_purchases(connection):
     """What each customer owns, each product's buyers, and the categories of the active products."""
     owned = defaultdict(set)
