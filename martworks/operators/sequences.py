@@ -1,10 +1,10 @@
 """Window functions over keys of any size.
 
-``Window.partitionBy(key)`` sorts all rows of a key in one task. Here a hot key is cut into slices
-along its sort order, at points taken from a sample. The window runs per slice; then each slice is
-told what it needs from the others (the value just before it, the sum so far) by a table with one row
-per slice. That costs further scans, so unless a key outweighs an average shuffle partition the plan is the
-plain window. Ordinary keys are never cut.
+``Window.partitionBy(key)`` sorts all rows of a key in one task. Here the rows of hot keys are stored apart
+and cut into slices along their sort order, at points taken from a sample. The window runs per slice; then
+each slice is told what it needs from the others (the value just before it, the sum so far) by a table with
+one row per slice. All other keys take one scan and the plain window, and so does the whole table unless
+some key outweighs an average shuffle partition.
 """
 
 from __future__ import annotations
@@ -18,10 +18,8 @@ from pyspark.sql import functions as F
 from martworks.functions.columns import ColumnOrName, Names, all_of, as_column, as_names, zero_fill
 from martworks.operators.skew import (
     MAX_SLICES,
-    NO_HOT_KEYS,
     SAMPLE_SEED,
     SAMPLES_PER_SLICE,
-    HotKeys,
     count_copies,
     expand_copies,
     find_hot_keys,
@@ -123,43 +121,39 @@ def total(column: ColumnOrName) -> Step:
 class Sequences:
     """Rows in order within their keys. Build it with ``in_order``; chained calls share one shuffle."""
 
-    _rows: DataFrame
+    _whole: DataFrame
+    _sliced: DataFrame | None
     _key: list[str]
     _order: list[Column]
-    _hot: HotKeys
+    _ties: tuple[Column, ...] = ()
 
     def annotate(self, **steps: Step) -> Sequences:
         """Add one column per step."""
-        group = [*self._key, "_slice"] if self._hot else self._key
-        window = Window.partitionBy(*group).orderBy(*self._order)
-        rows = self._rows.withColumns({name: step.within(window) for name, step in steps.items()})
-        if self._hot:
-            same_slice = all_of(F.col(name).eqNullSafe(F.col("_carried")[name]) for name in group)
-            rows = rows.join(F.broadcast(self._carried(steps)), same_slice, "left")
-        finished = {
-            name: step.finish(F.col(name), F.col("_carried")[name] if self._hot else F.lit(None))
-            for name, step in steps.items()
-        }
-        return replace(self, _rows=rows.withColumns(finished).drop("_carried"))
+        window = Window.partitionBy(*self._key).orderBy(*self._order)
+        plain = {name: step.finish(step.within(window), F.lit(None)) for name, step in steps.items()}
+        sliced = None if self._sliced is None else self._annotate_slices(steps)
+        return replace(self, _whole=self._whole.withColumns(plain), _sliced=sliced)
 
     def where(self, condition: Column | str) -> Sequences:
         """Keep some rows; later steps see only those."""
-        return replace(self, _rows=self._rows.where(condition))
+        sliced = None if self._sliced is None else self._sliced.where(condition)
+        return replace(self, _whole=self._whole.where(condition), _sliced=sliced)
 
     def to_frame(self) -> DataFrame:
-        return self._rows.drop("_slice", "_copy")
-
-    def _carried(self, steps: dict[str, Step]) -> DataFrame:
-        """One row per slice of a hot key: at most one per cut point and one more per hot key."""
-        order = _tuple(self._order)
-        summaries = (
-            self._rows.where(self._hot.contains(*self._key))
-            .groupBy("_slice", *self._key)
-            .agg(*[step.summary(order).alias(name) for name, step in steps.items()])
-        )
-        slices = Window.partitionBy(*self._key).orderBy("_slice")
+        return self._whole if self._sliced is None else self._whole.unionByName(self._sliced.drop("_slice", "_copy"))
+
+    def _annotate_slices(self, steps: dict[str, Step]) -> DataFrame:
+        """What is broadcast has one row per slice: at most one per cut point and one more per hot key."""
+        group, order = [*self._key, "_slice"], [*self._order, *self._ties]
+        window, slices = Window.partitionBy(*group).orderBy(*order), Window.partitionBy(*self._key).orderBy("_slice")
+        summaries = [step.summary(_tuple(order)).alias(name) for name, step in steps.items()]
         carries = [step.carry(F.col(name), slices).alias(name) for name, step in steps.items()]
-        return summaries.select(F.struct(*self._key, "_slice", *carries).alias("_carried"))
+        carried = self._sliced.groupBy(*group).agg(*summaries).select(F.struct(*group, *carries).alias("_carried"))
+
+        rows = self._sliced.withColumns({name: step.within(window) for name, step in steps.items()})
+        same_slice = all_of(F.col(name).eqNullSafe(F.col("_carried")[name]) for name in group)
+        finished = {name: step.finish(F.col(name), F.col("_carried")[name]) for name, step in steps.items()}
+        return rows.join(F.broadcast(carried), same_slice, "left").withColumns(finished).drop("_carried")
 
 
 def in_order(rows: DataFrame, key: Names, order: Sequence[ColumnOrName], like: DataFrame | None = None) -> Sequences:
@@ -171,17 +165,17 @@ def in_order(rows: DataFrame, key: Names, order: Sequence[ColumnOrName], like: D
     key, order = as_names(key), [as_column(column) for column in order]
     hot = find_hot_keys(rows if like is None else like, key)
     if hot.largest_rows <= hot.partition_rows:
-        return Sequences(rows, key, order, NO_HOT_KEYS)
+        return Sequences(rows, None, key, order)
 
-    is_hot = hot.contains(*key)
-    cuts = _cut_points(rows.where(is_hot), _tuple([*key, *order]), hot.slice_rows)
+    hot_rows, ties = materialize(rows.where(hot.contains(*key))), ()
+    cuts = _cut_points(hot_rows, _tuple([*key, *order]), hot.slice_rows)
     if len(set(cuts)) < len(cuts):
         # More than a slice of rows tie, and no cut can part them until each has a place of its own.
-        order = [*order, F.xxhash64(*rows.columns), F.col("_copy")]
-        numbered = materialize(expand_copies(count_copies(rows.where(is_hot), "_copy"), "_copy"))
-        cuts = _cut_points(numbered, _tuple([*key, *order]), hot.slice_rows)
-        rows = numbered.unionByName(rows.where(~is_hot), allowMissingColumns=True)
-    return Sequences(_with_slice(rows, F.when(is_hot, _tuple([*key, *order])), cuts), key, order, hot)
+        ties = F.xxhash64(*rows.columns), F.col("_copy")
+        hot_rows = materialize(expand_copies(count_copies(hot_rows, "_copy"), "_copy"))
+        cuts = _cut_points(hot_rows, _tuple([*key, *order, *ties]), hot.slice_rows)
+    sliced = _with_slice(hot_rows, _tuple([*key, *order, *ties]), cuts)
+    return Sequences(rows.where(~hot.contains(*key)), sliced, key, order, ties)
 
 
 def _cut_points(rows: DataFrame, place: Column, slice_rows: int) -> list[str]:

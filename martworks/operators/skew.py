@@ -15,11 +15,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martworks.functions.columns import ColumnOrName, Names, as_names, filled
-from martworks.session import concurrently, estimated_bytes, is_small, shuffle_partitions
+from martworks.session import (
+    TYPICAL_ROW_BYTES,
+    broadcast_limit,
+    concurrently,
+    estimated_bytes,
+    fits_in,
+    is_small,
+    shuffle_partitions,
+)
 
 MIN_SLICE_ROWS_SETTING = "spark.martworks.minSliceRows"
 MIN_SLICE_ROWS = 100_000
-TYPICAL_ROW_BYTES = 20
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 16
@@ -64,7 +71,7 @@ def find_hot_keys(rows: DataFrame, key: Names) -> HotKeys:
     about one slice is not sampled at all.
     """
     min_rows = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-    if estimated_bytes(rows) <= min_rows * TYPICAL_ROW_BYTES:
+    if fits_in(rows, min_rows * TYPICAL_ROW_BYTES):
         return NO_HOT_KEYS
     partitions = shuffle_partitions(rows.sparkSession)
     max_slices = min(MAX_SLICES, SLICES_PER_PARTITION * partitions)
@@ -97,14 +104,19 @@ def lookup_join(
     key = as_names(key)
     if is_small(lookup):
         return rows.join(lookup, key, how)
-    return _salted_join(rows, lookup, key, how, find_hot_keys(rows if like is None else like, key))
+    return _salted_join(rows, _never_broadcast(lookup), key, how, find_hot_keys(rows if like is None else like, key))
+
+
+def _never_broadcast(large: DataFrame) -> DataFrame:
+    """Spark goes by compressed bytes alone, and would broadcast many millions of rows if they are much alike."""
+    return large.hint("merge") if estimated_bytes(large) <= broadcast_limit(large.sparkSession) else large
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, key: list[str], how: str, hot: HotKeys) -> DataFrame:
     if not hot:
         return rows.join(lookup, key, how)
     is_hot = hot.contains(*_typed_like(rows, key))
-    dealt = rows.withColumn("_salt", _one_salt(rows, is_hot, hot.slices))
+    dealt = _with_one_salt(rows, "_salt", is_hot, hot.slices)
     copied = lookup.withColumn("_salt", _every_salt(is_hot, hot.slices))
     return dealt.join(copied, [*key, "_salt"], how).drop("_salt")
 
@@ -118,19 +130,16 @@ def enrich_left(facts: DataFrame, dimension: DataFrame, key: Names) -> DataFrame
     dimension = dimension.where(filled(*key))
     if is_small(dimension):
         return facts.join(dimension, key, "left")
+    dimension = _never_broadcast(dimension)
     hot, repeated = concurrently(facts.sparkSession, lambda side: find_hot_keys(side, key), [facts, dimension])
     if not repeated:
         return _salted_join(facts, dimension, key, "left", hot)
     is_hot = hot.contains(*_typed_like(facts, key))
     is_repeated = repeated.contains(*_typed_like(dimension, key))
-    left = facts.select(
-        "*",
-        _one_salt(facts, is_hot, hot.slices).alias("_salt"),
-        _every_salt(is_repeated, repeated.slices).alias("_share"),
-    )
-    right = dimension.select(
-        "*", _one_salt(dimension, is_repeated, repeated.slices).alias("_share"), F.lit(True).alias("_matched")
-    ).withColumn("_salt", _every_salt(is_hot, hot.slices))
+    left = _with_one_salt(facts, "_salt", is_hot, hot.slices)
+    left = left.withColumn("_share", _every_salt(is_repeated, repeated.slices))
+    right = _with_one_salt(dimension, "_share", is_repeated, repeated.slices).withColumn("_matched", F.lit(True))
+    right = right.withColumn("_salt", _every_salt(is_hot, hot.slices))
     # A repeated key has dimension rows somewhere, so a copy that met none in its share is no orphan.
     joined = left.join(right, [*key, "_salt", "_share"], "left").where(F.col("_matched") | ~is_repeated)
     return joined.drop("_salt", "_share", "_matched")
@@ -141,10 +150,14 @@ def _typed_like(rows: DataFrame, key: list[str]) -> list[Column]:
     return [F.col(name).try_cast(rows.schema[name].dataType) for name in key]
 
 
-def _one_salt(rows: DataFrame, is_hot: Column, salts: int) -> Column:
-    """Pick a salt from the row and its partition: that spreads exact copies, and a retried task agrees."""
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(salts))
-    return F.when(is_hot, salt.cast("int")).otherwise(0)
+def _with_one_salt(rows: DataFrame, salt: str, is_hot: Column, salts: int) -> DataFrame:
+    """Deal the hot rows out in turn, which parts even exact copies. They are sorted first, so a retried task agrees."""
+    if salts == 1:
+        return rows.withColumn(salt, F.lit(0))
+    content = F.xxhash64(F.struct(*[rows[index] for index in range(len(rows.columns))]).cast("string"))
+    in_turn = F.pmod(F.monotonically_increasing_id() + F.hash(F.spark_partition_id()), F.lit(salts))
+    ordered = rows.sortWithinPartitions(F.when(is_hot, content).otherwise(0))
+    return ordered.withColumn(salt, F.when(is_hot, in_turn.cast("int")).otherwise(0))
 
 
 def _every_salt(is_hot: Column, salts: int) -> Column:

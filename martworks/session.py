@@ -9,7 +9,9 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from functools import lru_cache
 from typing import TypeVar
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -28,6 +30,7 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 CONCURRENT_JOBS = 8
+TYPICAL_ROW_BYTES = 20
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -71,9 +74,27 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def fits_in(rows: DataFrame, size: int) -> bool:
+    """Whether the rows take at most ``size`` bytes. Repeated rows compress to nothing, so their number counts too."""
+    if estimated_bytes(rows) > size:
+        return False
+    files = frozenset(unquote(file) for file in rows.inputFiles() if file.endswith(".parquet"))
+    return not files or _rows_in(rows.sparkSession, files) * TYPICAL_ROW_BYTES <= size
+
+
+@lru_cache(maxsize=256)
+def _rows_in(spark: SparkSession, parquet_files: frozenset[str]) -> int:
+    """It reads only the files' footers."""
+    return spark.read.schema(StructType()).parquet(*parquet_files).count()
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``, so that Spark would broadcast them."""
-    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``, so that Spark may broadcast them."""
+    return fits_in(rows, broadcast_limit(rows.sparkSession))
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -100,6 +121,24 @@ def folder_entries(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(path)]
 
 
+def folder_exists(spark: SparkSession, folder: str) -> bool:
+    file_system, path = _located(spark, folder)
+    return file_system.exists(path)
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    file_system, path = _located(spark, folder)
+    file_system.mkdirs(path)
+
+
+def move_files(spark: SparkSession, folder: str, target: str) -> None:
+    """Move a folder's files into another on the same file system. If it is stopped, a second call moves the rest."""
+    file_system, path = _located(spark, folder)
+    for entry in file_system.listStatus(path):
+        if not file_system.rename(entry.getPath(), _located(spark, f"{target}/{entry.getPath().getName()}")[1]):
+            raise OSError(f"{entry.getPath().toString()} could not be moved to {target}.")
+
+
 def qualified(spark: SparkSession, folder: str) -> str:
     """The folder as Spark understands it, with its file system named: ``file:/data`` or ``hdfs://host/data``."""
     file_system, path = _located(spark, folder)

@@ -46,6 +46,12 @@ def test_history_operators_shuffle_once(orders, profile_log):
     assert plan_of(with_profile_as_of(stg_orders(orders), profile_log)).count("Exchange") == 1
 
 
+def test_with_hot_keys_the_whole_log_is_still_scanned_and_shuffled_once(profile_log, tiny_slices):
+    plan = plan_of(dim_customer_profile_scd2(profile_log), "formatted")
+    assert "_slice" in plan and plan.count("raw_customer_profile_history.parquet") == 1
+    assert plan[: plan.index("Scan parquet")].count("Exchange") == 1
+
+
 def test_latest_rows_are_picked_before_the_shuffle(orders):
     assert re.search(r"Exchange.*WindowGroupLimit.*Partial", plan_of(latest_orders(orders)), re.DOTALL)
 

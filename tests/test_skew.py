@@ -13,7 +13,7 @@ from martworks.operators.skew import (
     find_hot_keys,
     lookup_join,
 )
-from martworks.session import default_settings
+from martworks.session import default_settings, estimated_bytes, is_small
 from tests.helpers import bag, frame, largest_share, plan_of
 
 
@@ -56,6 +56,19 @@ def test_a_key_with_all_rows_is_joined_by_several_tasks(spark, tiny_slices):
     assert largest_share(lookup_join(rows, names, "key")) < 0.5
 
 
+def test_exact_copies_in_one_partition_are_joined_by_several_tasks(spark, tiny_slices):
+    rows = frame(spark, "key BIGINT", [(0,)] * 500).coalesce(1).withColumn("notes", F.create_map(F.lit(1), "key"))
+    assert largest_share(lookup_join(rows, frame(spark, "key BIGINT", [(0,), (1,)]), "key")) < 0.5
+
+
+def test_millions_of_copies_in_a_tiny_file_are_hot_and_not_broadcast(spark, tmp_path):
+    spark.range(3_000_000).selectExpr("7L AS key", "'copy' AS name").write.parquet(str(tmp_path / "copies"))
+    copies, facts = spark.read.parquet(str(tmp_path / "copies")), spark.range(10).toDF("key")
+    assert estimated_bytes(copies) < 200_000
+    assert not is_small(copies) and find_hot_keys(copies, "key")
+    assert "Broadcast" not in plan_of(enrich_left(facts, copies, "key")) + plan_of(lookup_join(facts, copies, "key"))
+
+
 def test_only_a_lookup_within_the_bound_is_broadcast(spark, facts):
     marks = spark.range(10).toDF("key")
 
