@@ -50,7 +50,7 @@ def _contract(edges: DataFrame) -> DataFrame:
     def least_neighbours(pairs: DataFrame) -> DataFrame:
         return pairs.groupBy("high").agg(F.min("low").alias("least"))
 
-    jumped = lookup_join(edges, least_neighbours(edges).toDF("low", "least"), "low", "left")
+    jumped = lookup_join(edges, materialize(least_neighbours(edges).toDF("low", "least")), "low", "left")
     large = jumped.select("high", F.coalesce("least", "low").alias("low"))
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     small = lookup_join(large, least_neighbours(large), "high", "inner", like=edges)
