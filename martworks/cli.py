@@ -6,6 +6,7 @@ The exit status is 1 if a check fails or a source is stale, 3 if none fails but
 from __future__ import annotations
 
 import argparse
+import hashlib
 import inspect
 import logging
 from collections.abc import Callable, Sequence
@@ -25,10 +26,12 @@ from martworks.sources.landing import read_landed
 from martworks.sources.raw import FEED_SCHEMAS, attach_raw_tables
 from martworks.sources.run_logs import read_log_files
 from martworks.streaming import alerts, orders, profiles, totals
-from martworks.warehouse.layers import PERIODS, Warehouse
+from martworks.warehouse.layers import PERIODS, STAGING, Warehouse
 
 CHECK_FAILED, CHECK_BROKEN = 1, 3
 ROWS_SHOWN = 100
+OUTPUT_HELP = "write the whole result to this new folder, as Parquet"
+CURRENT_PROFILES = "stg_customer_snapshot_source"
 RUN_REPORTS = {"failures": runs.run_failures, "timings": runs.run_timings, "streaks": runs.failure_streaks}
 # Each streaming job, the raw table whose files it reads, and the static tables that it looks into.
 STREAMS = {
@@ -70,32 +73,33 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(job=job)
         return options
 
-    command(_build).add_argument("csv_folder")
     command(_attach).add_argument("data_dir")
     command(_daily).add_argument("--run-id", default=now.date().isoformat())
     command(_refresh).add_argument("scope", nargs="?")
-    command(_history).add_argument("csv_folder")
     command(_prices)
     command(_freshness).add_argument("--as-of", type=datetime.fromisoformat, default=now)
     command(_snapshot).add_argument("--at", type=datetime.fromisoformat, default=now)
-    command(_drift)
+    command(_drift).add_argument("--output", help=OUTPUT_HELP)
     command(_backfill).add_argument("months", nargs="+", type=_month, metavar="YYYY-MM")
     command(_repair)
     command(_quarantine)
     command(_unused)
     command(_queries)
 
-    options = command(_load)
-    options.add_argument("csv_folder")
-    options.add_argument("--feed", action="append", choices=FEED_SCHEMAS, help="load only this feed")
-    options.add_argument("--strict", action="store_true", help="refuse a feed that has a rejected record")
-    options.add_argument("--single-line", action="store_true", help="no field holds a line break: split large files")
+    for job in (_build, _history, _load):
+        options = command(job)
+        options.add_argument("csv_folder")
+        options.add_argument("--strict", action="store_true", help="refuse a feed that has a rejected record")
+        options.add_argument("--single-line", action="store_true", help="no field holds a line break: save a scan")
+        if job is _load:
+            options.add_argument("--feed", action="append", choices=FEED_SCHEMAS, help="load only this feed")
 
     options = command(_run)
     options.add_argument("models", nargs="+")
     options.add_argument("--upstream", action="store_true", help="also publish the views that they read")
     options.add_argument("--full-refresh", action="store_true", help="rebuild the incremental mart from scratch")
     options.add_argument("--look-back", type=_days, metavar="DAYS", help="let the incremental mart take late orders")
+    options.add_argument("--run-id", help="skip what this run has built (default with a look-back: its input files)")
 
     options = command(_check)
     options.add_argument("tables", nargs="*")
@@ -103,7 +107,7 @@ def _parser() -> argparse.ArgumentParser:
 
     options = command(_violations)
     options.add_argument("check", metavar="TABLE.COLUMN.CHECK")
-    options.add_argument("--output", help="write them all to this new folder, as Parquet")
+    options.add_argument("--output", help=OUTPUT_HELP)
 
     options = command(_ingest)
     options.add_argument("landing_folder")
@@ -112,11 +116,12 @@ def _parser() -> argparse.ArgumentParser:
     options = command(_runs)
     options.add_argument("report", choices=RUN_REPORTS)
     options.add_argument("--folder", help="read the JSON logs under this folder instead of the warehouse's own")
+    options.add_argument("--output", help=OUTPUT_HELP)
 
     options = command(_query)
     options.add_argument("name", choices=all_queries(), metavar="name")
     options.add_argument("data_dir")
-    options.add_argument("--output", help="write the whole result to this new folder, as Parquet")
+    options.add_argument("--output", help=OUTPUT_HELP)
     return parser
 
 
@@ -130,13 +135,12 @@ def _days(text: str) -> timedelta:
 
 def _build(warehouse: Warehouse, args: argparse.Namespace) -> int:
     """Load CSV files, build all views and marts, and run all checks."""
-    return _graded(build.build_warehouse(warehouse, args.csv_folder))
+    return _graded(build.build_warehouse(warehouse, args.csv_folder, **_load_options(args)))
 
 
 def _load(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Load CSV files into the raw tables."""
-    feeds, line_breaks = args.feed or FEED_SCHEMAS, not args.single_line
-    _show(load.load_feeds(warehouse, args.csv_folder, feeds, strict=args.strict, quoted_line_breaks=line_breaks))
+    _show(load.load_feeds(warehouse, args.csv_folder, args.feed or FEED_SCHEMAS, **_load_options(args)))
 
 
 def _attach(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -146,9 +150,12 @@ def _attach(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _run(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Build the named views, marts and layers."""
-    build.build_models(
-        warehouse, args.models, upstream=args.upstream, full_refresh=args.full_refresh, look_back=args.look_back
-    )
+    run_id = args.run_id
+    if args.look_back is not None and not run_id:
+        files = sorted(file for name in build.sources_of(args.models) for file in warehouse.read(name).inputFiles())
+        run_id = hashlib.sha256(repr((files, args.look_back, args.full_refresh)).encode()).hexdigest()
+    options = {"upstream": args.upstream, "full_refresh": args.full_refresh, "look_back": args.look_back}
+    build.build_models(warehouse, args.models, run_id=run_id, **options)
 
 
 def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> int:
@@ -158,14 +165,18 @@ def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> int:
 
 def _daily(warehouse: Warehouse, args: argparse.Namespace) -> int:
     """Build and check layer by layer, resuming the day's run if it was stopped."""
-    summary = build.build_by_layer(warehouse, args.run_id)
+    try:
+        summary = build.build_by_layer(warehouse, args.run_id)
+    except build.ChecksInterrupted as interruption:
+        print(interruption)
+        return CHECK_BROKEN
     _show(summary)
     return 0 if summary.where("failed_checks > 0").isEmpty() else CHECK_FAILED
 
 
 def _history(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Load the profile change log, rebuild its dimension and print the row counts."""
-    _show(build.refresh_history(warehouse, args.csv_folder))
+    _show(build.refresh_history(warehouse, args.csv_folder, **_load_options(args)))
 
 
 def _prices(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -204,19 +215,19 @@ def _snapshot(warehouse: Warehouse, args: argparse.Namespace) -> None:
 def _drift(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Show the months in which the incremental mart differs from a full rebuild."""
     stored = facts.fact_table(warehouse, facts.INCREMENTAL_MART).read()
-    _show(facts.drift_by_month(stored, *_tables(warehouse, "stg_orders", "stg_customers")).orderBy("order_month"))
+    _show(facts.drift_by_month(stored, *_fact_sources(warehouse)).orderBy("order_month"), args.output)
 
 
 def _backfill(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Rebuild some months of the incremental mart, to take in their late orders."""
     table = facts.fact_table(warehouse, facts.INCREMENTAL_MART)
-    facts.backfill_months(table, *_tables(warehouse, "stg_orders", "stg_customers"), args.months)
+    facts.backfill_months(table, *_fact_sources(warehouse), args.months)
 
 
 def _repair(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Give the incremental mart's rows the names of the current profiles."""
-    current = one_profile_each(build.read_model(warehouse, "stg_customer_snapshot_source"))
-    print(f"{facts.repair_names(warehouse, facts.INCREMENTAL_MART, current).count()} rows renamed")
+    renames = facts.repair_names(warehouse, facts.INCREMENTAL_MART, _current_profiles(warehouse))
+    print(f"{renames.count()} rows renamed")
 
 
 def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -227,7 +238,7 @@ def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _runs(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Report on the logs of past runs."""
-    _show(RUN_REPORTS[args.report](read_log_files(warehouse.spark, args.folder or log_folder(warehouse))))
+    _show(RUN_REPORTS[args.report](read_log_files(warehouse.spark, args.folder or log_folder(warehouse))), args.output)
 
 
 def _unused(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -247,6 +258,22 @@ def _query(warehouse: Warehouse, args: argparse.Namespace) -> None:
     _show(all_queries()[args.name](warehouse.spark, args.data_dir), args.output)
 
 
+def _load_options(args: argparse.Namespace) -> dict[str, bool]:
+    return {"strict": args.strict, "quoted_line_breaks": not args.single_line}
+
+
+def _current_profiles(warehouse: Warehouse) -> DataFrame:
+    return one_profile_each(build.read_model(warehouse, CURRENT_PROFILES))
+
+
+def _fact_sources(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """The orders and the names that upkeep goes by. The names are those that a repair gives, so none undoes one."""
+    customers = build.read_model(warehouse, "stg_customers")
+    if warehouse.table(CURRENT_PROFILES, STAGING).exists():
+        customers = facts.with_present_names(customers, _current_profiles(warehouse))
+    return facts.staged_orders(warehouse), customers
+
+
 def _tables(warehouse: Warehouse, *names: str) -> list[DataFrame]:
     return [build.read_model(warehouse, name) for name in names]
 

@@ -9,9 +9,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from functools import cache
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -186,46 +187,68 @@ class Relationship(Check):
         return unmatched.agg(zero_fill(F.sum("orphans"))).first()[0]
 
 
+class Outcome(NamedTuple):
+    """A check's ``failures``, or None if it could not run. It was ``interrupted`` if running it again may help."""
+
+    check: Check
+    failures: int | None
+    interrupted: bool = False
+
+    @property
+    def status(self) -> str:
+        if self.failures is None:
+            return "error"
+        return self.check.severity if self.failures else "pass"
+
+
 def quality_report(spark: SparkSession, read: ReadTable, checks: Sequence[Check]) -> DataFrame:
     """Run the checks and return one row each, with its failures and status: pass, warn, fail or error.
 
     Only keys and relationships need a scan of their own. A check that cannot run, for instance because its
     column is missing, has null failures and status ``error``; it is logged and does not stop the others.
     """
+    return as_report(spark, run_checks(spark, read, checks))
+
+
+def run_checks(spark: SparkSession, read: ReadTable, checks: Sequence[Check]) -> list[Outcome]:
     read, scans = cache(read), defaultdict(list)
     for check in checks:
         scans[check.table if isinstance(check, ScanCheck) else check].append(check)
-    failures = {}
-    for counted in concurrently(spark, lambda scan: _count_failures(read, scan), scans.values()):
-        failures.update(counted)
-    rows = [(c.table, c.column, c.name, failures[c], _status(c, failures[c])) for c in checks]
+    scanned = concurrently(spark, lambda scan: _count_failures(read, scan), scans.values())
+    outcomes = {outcome.check: outcome for scan in scanned for outcome in scan}
+    return [outcomes[check] for check in checks]
+
+
+def as_report(spark: SparkSession, outcomes: Sequence[Outcome]) -> DataFrame:
+    rows = [(o.check.table, o.check.column, o.check.name, o.failures, o.status) for o in outcomes]
     return report_frame(spark, rows, REPORT_COLUMNS)
 
 
-def _count_failures(read: ReadTable, checks: list[Check]) -> dict[Check, int | None]:
-    """Count one check, or several in one scan. If that scan fails, halve it to find the culprit."""
+def _count_failures(read: ReadTable, checks: list[Check]) -> list[Outcome]:
+    """Count one check, or several in one scan. If one of them makes that scan fail, halve it to find the culprit."""
     try:
         rows = read(checks[0].table)
-        counts = {check: _broken(check, "no such column") for check in checks if check.column not in rows.columns}
-        sound = [check for check in checks if check not in counts]
-        if len(sound) > 1:
-            return counts | dict(zip(sound, rows.agg(*[check.tally() for check in sound]).first()))
-        return counts | {check: check.failures(read) for check in sound}
+        sound = [check for check in checks if check.column in rows.columns]
+        counts = rows.agg(*[c.tally() for c in sound]).first() if len(sound) > 1 else [c.failures(read) for c in sound]
+        return [*map(Outcome, sound, counts), *(_broken(c, "no such column") for c in checks if c not in sound)]
     except (PySparkException, Py4JJavaError, LookupError) as error:
-        if len(checks) == 1:
-            return {checks[0]: _broken(checks[0], str(error).splitlines()[0])}
+        interrupted = not _is_caused_by_a_check(error)
+        if interrupted or len(checks) == 1:
+            return [_broken(check, str(error).partition("\n")[0], interrupted) for check in checks]
     half = len(checks) // 2
-    return _count_failures(read, checks[:half]) | _count_failures(read, checks[half:])
+    return _count_failures(read, checks[:half]) + _count_failures(read, checks[half:])
 
 
-def _broken(check: Check, reason: str) -> None:
-    log.warning("Check %s on %s.%s could not run: %s", check.name, check.table, check.column, reason)
+def _is_caused_by_a_check(error: Exception) -> bool:
+    """True for a name that does not resolve, and for SQLSTATE class 22: a value that an expression cannot take."""
+    if isinstance(error, (AnalysisException, LookupError)):
+        return True
+    return isinstance(error, PySparkException) and (error.getSqlState() or "").startswith("22")
 
 
-def _status(check: Check, failures: int | None) -> str:
-    if failures is None:
-        return "error"
-    return check.severity if failures else "pass"
+def _broken(check: Check, reason: str, interrupted: bool = False) -> Outcome:
+    log.warning("Check %s on %s.%s could not run: %s", check.name, check.table, check.column, reason)
+    return Outcome(check, None, interrupted)
 
 
 @dataclass(frozen=True)

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martworks.functions.columns import Names
-from martworks.functions.times import day_of
 from martworks.operators.keys import measure_keys
 
 
 def after_high_water_mark(
-    source: DataFrame, target: DataFrame, column: str, look_back: timedelta | None = None, day: str | None = None
+    source: DataFrame,
+    target: DataFrame,
+    column: str,
+    look_back: timedelta | None = None,
+    periods: Mapping[str, Callable[[Column], Column]] | None = None,
 ) -> DataFrame:
     """The source rows strictly newer than everything in the target, or all of them if it is empty.
 
@@ -21,15 +25,16 @@ def after_high_water_mark(
     rows. A target that has only nulls has no mark, and nothing is taken.
 
     The mark reaches the scan as a literal. Spark's Parquet reader skips no rows by a time without a zone,
-    though, so name in ``day`` a column or partition of the source that holds that time's date, if it has one.
+    though. If the source has date columns or partitions, ``periods`` says how each follows from that time.
     """
     stored_rows, newest = target.agg(F.count("*"), F.max(column).cast("string")).first()
     if not stored_rows:
         return source
     mark = F.lit(newest).cast(target.schema[column].dataType)
     start = mark if look_back is None else mark - F.lit(look_back)
-    recent = source.where(F.col(day) >= day_of(start)) if day else source
-    return recent.where(F.col(column) > start if look_back is None else F.col(column) >= start)
+    for name, period in (periods or {}).items():
+        source = source.where(F.col(name) >= period(start))
+    return source.where(F.col(column) > start if look_back is None else F.col(column) >= start)
 
 
 def delete_insert(target: DataFrame, batch: DataFrame, key: Names) -> DataFrame:

@@ -20,16 +20,18 @@ def snapshot_check(
     checked: Sequence[str],
     run_at: datetime,
     close_missing: bool = False,
+    check_keys: bool = True,
 ) -> DataFrame:
     """The history after a run at ``run_at`` that saw ``current``. ``history`` is None on the first run.
 
     A new key opens a version. A key whose ``checked`` columns differ from its open version closes that
     and opens another; null equals only null. A key that is absent keeps its open version, unless
     ``close_missing``. Open versions have a null ``valid_to``. A null or repeated key in ``current``, or a
-    change that is not later than the version it closes, fails the job.
+    change that is not later than the version it closes, fails the job. Turn ``check_keys`` off only for
+    rows that were just made unique.
     """
     key, now = as_names(key), literal(run_at)
-    opened = _one_row_per_key(current, key).select(
+    opened = (_one_row_per_key(current, key) if check_keys else current).select(
         *current.columns,
         change_hash([*key, now]).alias("scd_id"),
         now.alias("valid_from"),

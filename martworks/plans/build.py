@@ -19,14 +19,18 @@ from martworks.functions.money import DOLLARS, sum_dollars
 from martworks.models import marts
 from martworks.models.staging import STAGING_MODELS
 from martworks.models.suite import ALL_CHECKS, MART_CHECKS, STAGING_CHECKS
-from martworks.operators.checks import Check, quality_report
+from martworks.operators.checks import Check, Outcome, as_report, run_checks
 from martworks.operators.filters import any_row
-from martworks.plans.facts import INCREMENTAL_MART, load_new_facts
+from martworks.plans.facts import INCREMENTAL_MART, ORDER_PERIODS, fact_table, load_new_facts, staged_orders
 from martworks.plans.load import load_feed, load_feeds
 from martworks.session import concurrently, report_frame
 from martworks.warehouse.layers import AUDIT, MARTS, STAGING, Warehouse
 
 
+class ChecksInterrupted(RuntimeError):
+    """The job behind some checks died, so they have neither passed nor failed. Run the step again."""
+
+
 class Mart(NamedTuple):
     """A mart's query and the staging views that are its arguments."""
 
@@ -49,8 +53,8 @@ def layer_of(name: str) -> str | None:
 
 
 def read_model(warehouse: Warehouse, name: str) -> DataFrame:
-    """A raw table, staging view or mart by its logical name."""
-    return warehouse.read(name, layer_of(name))
+    """A raw table, staging view or mart by its logical name, without the date that it may be partitioned by."""
+    return warehouse.read(name, layer_of(name)).drop(*ORDER_PERIODS)
 
 
 def selected(names: Iterable[str]) -> list[str]:
@@ -99,13 +103,20 @@ def build_models(
         mart = MART_MODELS[name]
         with warehouse.run_log.step("model", name) as result:
             inputs = [warehouse.read(view, STAGING) for view in mart.inputs]
-            if name == INCREMENTAL_MART:
-                load_new_facts(warehouse, *inputs, full_refresh=full_refresh, look_back=look_back, run_id=run_id)
-            else:
+            if name != INCREMENTAL_MART:
                 result.count_rows = warehouse.table(name, MARTS).replace(mart.query(*inputs), run_id).count
+            elif copies_facts:
+                fact_table(warehouse, name).replace(warehouse.read("fct_orders", MARTS), run_id)
+            else:
+                options = {"full_refresh": full_refresh, "look_back": look_back, "run_id": run_id}
+                load_new_facts(warehouse, staged_orders(warehouse), inputs[1], **options)
 
     concurrently(warehouse.spark, publish, [name for name in due if name in STAGING_MODELS])
-    concurrently(warehouse.spark, store, [name for name in due if name in MART_MODELS])
+    # When the incremental mart starts from nothing it equals the whole one, and is copied from it after one join.
+    facts = ["fct_orders", INCREMENTAL_MART]
+    copies_facts = set(facts) <= set(due) and (full_refresh or not fact_table(warehouse, INCREMENTAL_MART).exists())
+    alone = [[name] for name in due if name in MART_MODELS and not (copies_facts and name in facts)]
+    concurrently(warehouse.spark, lambda chain: list(map(store, chain)), [facts, *alone] if copies_facts else alone)
 
 
 def check_tables(
@@ -128,7 +139,8 @@ def check_tables(
         of_kind = chosen.get(check.name, check.severity)
         return replace(check, severity=chosen.get(check.id, of_kind))
 
-    return _run_checks(warehouse, [graded(check) for check in ALL_CHECKS if check.table in tables])
+    checks = [graded(check) for check in ALL_CHECKS if check.table in tables]
+    return as_report(warehouse.spark, _logged_checks(warehouse, checks))
 
 
 def violations_of(warehouse: Warehouse, check_id: str) -> DataFrame:
@@ -160,7 +172,8 @@ def build_by_layer(warehouse: Warehouse, run_id: str) -> DataFrame:
 
     Results go to ``audit.staging_checks`` and ``audit.marts_checks``. Calling it again with the same
     ``run_id`` (the day, say) does only the steps that did not finish. Returns one row per model, whose
-    ``failed_checks`` is null if its layer's checks were skipped.
+    ``failed_checks`` is null if its layer's checks were skipped. If a check's job dies, its step is left
+    unfinished and ``ChecksInterrupted`` is raised.
     """
     models = selected(LAYERS)
     build_models(warehouse, models, run_id=run_id)
@@ -168,7 +181,11 @@ def build_by_layer(warehouse: Warehouse, run_id: str) -> DataFrame:
     def failing_tables(layer: str, checks: Sequence[Check]) -> list[str]:
         results = warehouse.table(f"{layer}_checks", AUDIT)
         if results.stamp() != run_id:
-            results.replace(_run_checks(warehouse, checks), run_id)
+            outcomes = _logged_checks(warehouse, checks)
+            unfinished = [outcome.check.id for outcome in outcomes if outcome.interrupted]
+            results.replace(as_report(warehouse.spark, outcomes), None if unfinished else run_id)
+            if unfinished:
+                raise ChecksInterrupted(f"These checks were interrupted: {', '.join(unfinished)}.")
         return [row.table_name for row in results.read().where(F.col("status") == "fail").collect()]
 
     in_staging = failing_tables(STAGING, STAGING_CHECKS)
@@ -210,8 +227,8 @@ def normalize_prices_if_mixed(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _run_checks(warehouse: Warehouse, checks: Sequence[Check]) -> DataFrame:
-    report = quality_report(warehouse.spark, partial(read_model, warehouse), checks)
-    for check, outcome in zip(checks, report.collect()):
-        warehouse.run_log.add("test", check.id, outcome.status, outcome.failures)
-    return report
+def _logged_checks(warehouse: Warehouse, checks: Sequence[Check]) -> list[Outcome]:
+    outcomes = run_checks(warehouse.spark, partial(read_model, warehouse), checks)
+    for outcome in outcomes:
+        warehouse.run_log.add("test", outcome.check.id, outcome.status, outcome.failures)
+    return outcomes

@@ -7,42 +7,34 @@ from pyspark.sql import DataFrame
 from martworks.models.marts import lifetime_figures
 from martworks.models.orders import latest_orders, valid_orders
 from martworks.models.staging import stg_orders
-from martworks.plans.facts import by_order_time
-from martworks.session import cached
-from martworks.warehouse import Table
+from martworks.operators.keys import measure_keys
+from martworks.session import cached, materialize
+from martworks.warehouse import RevisedTable
 from martworks.warehouse.layers import MARTS, STATE, Warehouse
-from martworks.warehouse.writes import keys_for, swap_rows
 
 
-def update_customer_figures(warehouse: Warehouse, delivery: DataFrame, name: str = "customer_figures") -> Table:
-    """Take in new raw order rows and recompute the figures of just the customers they concern.
+def update_customer_figures(warehouse: Warehouse, delivery: DataFrame, name: str = "customer_figures") -> RevisedTable:
+    """Take in new raw order rows, and recompute and write the figures of just the customers they concern.
 
     A correction can change an order's amount, time or buyer, and a first or last order time cannot be
     undone from the figures alone. So each order's latest row is kept in ``state.<name>_orders``. That
     table is updated last: until then a repeated run finds the same customers to recompute.
     """
-    figures = warehouse.table(name, MARTS, warehouse.by_key("customer_id"))
-    latest = warehouse.table(f"{name}_orders", STATE, by_order_time(warehouse))
+    figures = RevisedTable(warehouse, name, MARTS, "customer_id")
+    latest = RevisedTable(warehouse, f"{name}_orders", STATE, "order_id")
     if not latest.exists():
         figures.replace(_figures(latest.replace(latest_orders(delivery))))
         return figures
     if not figures.exists():
         figures.replace(_figures(latest.read()))
 
-    stored, arriving = latest.read(), keys_for(latest, valid_orders(delivery), "order_id")
-    with (
-        cached(arriving.matching(stored)) as superseded,
-        cached(latest_orders(superseded.unionByName(delivery))) as winners,
-    ):
-        leaving = keys_for(latest, superseded, "order_id")
-        buyers = keys_for(figures, superseded.unionByName(winners), "customer_id")
-        orders = leaving.others(stored).unionByName(winners)
-        if buyers.is_broadcast:
-            swap_rows(figures, buyers, _figures(buyers.matching(orders)))
-        else:
-            # Picking out this many buyers would shuffle every order, which costs more than summing them all.
-            figures.replace(_figures(orders))
-        swap_rows(latest, leaving, winners, arriving.partitions)
+    arriving = measure_keys(valid_orders(delivery), "order_id")
+    rivals = materialize(latest.read(arriving).unionByName(valid_orders(delivery)))
+    buyers = measure_keys(rivals, "customer_id")
+    with cached(latest_orders(rivals)) as winners:
+        orders = arriving.others(buyers.narrow(latest.read())).unionByName(winners)
+        figures.rebuild(buyers, buyers.matching(_figures(orders)))
+        latest.revise(winners)
     return figures
 
 

@@ -3,25 +3,29 @@
 from __future__ import annotations
 
 from calendar import monthrange
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import replace
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martworks.functions.columns import all_of
 from martworks.functions.money import sum_dollars
-from martworks.functions.times import month_of
+from martworks.functions.times import day_of, month_of
 from martworks.models.marts import fct_orders
+from martworks.models.staging import stg_orders
 from martworks.operators.incremental import after_high_water_mark, row_differences
-from martworks.operators.keys import narrowed_to
+from martworks.operators.keys import distinct_keys, narrowed_to
 from martworks.operators.skew import lookup_join
 from martworks.session import cached, is_small, materialize
 from martworks.warehouse import Partitioning, Table
-from martworks.warehouse.layers import AUDIT, MARTS, Warehouse
+from martworks.warehouse.layers import AUDIT, MARTS, STAGING, Warehouse
 from martworks.warehouse.writes import upsert
 
 INCREMENTAL_MART = "fct_orders_incremental"
+# The date columns by which a scan of orders can skip files, and how each follows from the order time.
+ORDER_PERIODS = {"ordered_on": day_of, "order_day": day_of, "order_month": month_of}
 
 
 def by_order_time(warehouse: Warehouse) -> Partitioning:
@@ -33,6 +37,16 @@ def fact_table(warehouse: Warehouse, name: str) -> Table:
     return warehouse.table(name, MARTS, by_order_time(warehouse))
 
 
+def staged_orders(warehouse: Warehouse) -> DataFrame:
+    """The rows of ``stg_orders``, with the raw table's date partition if it has one, so that old files can be skipped."""
+    published, raw = warehouse.read(stg_orders.name, STAGING), warehouse.read(stg_orders.source)
+    return stg_orders(raw, keep=list(periods)) if (periods := _periods_of(raw)) else published
+
+
+def _periods_of(orders: DataFrame) -> dict[str, Callable[[Column], Column]]:
+    return {name: period for name, period in ORDER_PERIODS.items() if name in orders.columns}
+
+
 def load_new_facts(
     warehouse: Warehouse,
     orders: DataFrame,
@@ -46,11 +60,13 @@ def load_new_facts(
     """One incremental run: take the staged orders past the table's high-water mark and replace by order id.
 
     A missing or empty table, or a ``full_refresh``, takes all orders. Otherwise late rows and ties are
-    missed unless ``look_back`` reaches them. A run whose ``run_id`` the table already bears is skipped;
-    give one with a look-back, where the mark has moved by the time a run is repeated.
+    missed unless ``look_back`` reaches them. A run whose ``run_id`` the table already bears is skipped.
+    A look-back needs one: its repeat would start from the moved mark, and replace orders by only some of their rows.
 
-    The orders are scanned once. If they carry their date as ``ordered_on``, old files are not read at all.
+    The orders are scanned once. If they carry one of the ``ORDER_PERIODS``, old files are not read at all.
     """
+    if look_back is not None and not run_id:
+        raise ValueError("A run with a look-back needs a run_id, by which a repeat of it is recognised.")
     table = fact_table(warehouse, name)
     if run_id and table.stamp() == run_id:
         return table
@@ -59,8 +75,8 @@ def load_new_facts(
         table.replace(fct_orders(orders, customers), run_id)
         return table
     newest_period = table.read([max(periods - {None}, default=None)])
-    day = "ordered_on" if "ordered_on" in orders.columns else None
-    with cached(after_high_water_mark(orders, newest_period, "ordered_at", look_back, day)) as new_orders:
+    past_mark = after_high_water_mark(orders, newest_period, "ordered_at", look_back, _periods_of(orders))
+    with cached(past_mark) as new_orders:
         buyers = narrowed_to(customers, new_orders, "customer_id")
         upsert(table, fct_orders(new_orders, buyers), "order_id", source=new_orders, stamp=run_id)
     return table
@@ -87,35 +103,51 @@ def backfill_months(table: Table, orders: DataFrame, customers: DataFrame, month
         return
     # A source that can skip rows by time needs a range on the time itself, not a condition on its month.
     lowest, beyond = F.lit(starts[0]), F.add_months(F.lit(starts[-1]), 1)
-    in_range = orders.where((F.col("ordered_at") >= lowest) & (F.col("ordered_at") < beyond))
-    chosen = in_range.where(month_of("ordered_at").isin(starts))
+    times = ["ordered_at", *_periods_of(orders)]
+    in_range = orders.where(all_of((F.col(name) >= lowest) & (F.col(name) < beyond) for name in times))
+    chosen = in_range.where(all_of(month_of(name).isin(starts) for name in times))
     # A partition is named by its first day, whether it holds a day or a month.
     days = [start + timedelta(offset) for start in starts for offset in range(monthrange(start.year, start.month)[1])]
     table.replace_partitions(fct_orders(chosen, customers), [day.isoformat() for day in days])
 
 
+def with_present_names(customers: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The customers' ids and names as ``repair_names`` leaves them: from ``profiles`` wherever those have the id."""
+    present = profiles.select("customer_id", F.struct("full_name").alias("present"))
+    renamed = lookup_join(customers.select("customer_id", "full_name"), present, "customer_id")
+    unknown = profiles.join(distinct_keys(customers, "customer_id"), "customer_id", "left_anti")
+    return renamed.select("customer_id", _present_name()).unionByName(unknown.select("customer_id", "full_name"))
+
+
+def _present_name() -> Column:
+    return F.when(F.isnull("present"), F.col("full_name")).otherwise(F.col("present.full_name")).alias("full_name")
+
+
 def repair_names(warehouse: Warehouse, name: str, profiles: DataFrame) -> DataFrame:
     """Give the rows of a fact table their customers' present names; ``profiles`` has one row per customer.
 
-    Rows of customers who are not in ``profiles`` keep their name. The changed rows are stored as
+    Rows of customers who are not in ``profiles`` keep their name. The changed rows are added to
     ``audit.<name>_renames`` and returned. The renamed customers are found first, from the distinct stored
     names. Usually they are few, and the partitions with a change are then rewritten without a shuffle.
     """
     layout = by_order_time(warehouse)
     facts = fact_table(warehouse, name).read()
     present = profiles.select("customer_id", F.struct("full_name").alias("present"))
-    new_name = F.when(F.isnull("present"), F.col("full_name")).otherwise(F.col("present.full_name"))
+    new_name = _present_name()
     is_stale = ~new_name.eqNullSafe(F.col("full_name"))
 
     compared = facts.select("customer_id", "full_name").distinct().join(present, "customer_id")
     renamed = materialize(compared.where(is_stale).select(*present.columns).distinct())
     stale = lookup_join(facts, renamed, "customer_id", "inner").where(is_stale)
-    renames = warehouse.table(f"{name}_renames", AUDIT).replace(
-        stale.select(
-            "order_id", "customer_id", "ordered_at", F.col("full_name").alias("old_name"), new_name.alias("new_name")
-        )
-    )
-    if touched := layout.values_in(renames):
+    names = F.col("full_name").alias("old_name"), new_name.alias("new_name")
+    renames = materialize(stale.select("order_id", "customer_id", "ordered_at", *names))
+    audit, touched = warehouse.table(f"{name}_renames", AUDIT), layout.values_in(renames)
+    if not audit.exists():
+        audit.replace(renames)
+    elif touched:
+        # A repair that was stopped after this step finds the same rows again.
+        audit.append(renames.exceptAll(audit.read()))
+    if touched:
         table = warehouse.table(name, MARTS, replace(layout, rebalance=not is_small(renamed)))
         joined = lookup_join(table.read(touched), renamed, "customer_id")
         table.replace_partitions(joined.withColumn("full_name", new_name), touched)

@@ -15,17 +15,17 @@ from martworks.models.profiles import PROFILE_COLUMNS, PROFILE_LOG, one_profile_
 from martworks.models.staging import stg_customer_profile_history, stg_customer_snapshot_source
 from martworks.operators.scd2 import scd2
 from martworks.operators.snapshots import snapshot_check
-from martworks.session import cached, materialize
-from martworks.warehouse import Table, by_day
+from martworks.session import cached, folder_exists, make_folder, materialize
+from martworks.warehouse import RevisedTable, Table, by_day
 from martworks.warehouse.layers import MARTS, SNAPSHOTS, STAGING, STATE, Warehouse
-from martworks.warehouse.writes import append_unseen, distinct_with_origin, keys_for, swap_rows
+from martworks.warehouse.writes import append_unseen, distinct_with_origin, keys_for
 
 # Open versions have no closing day, so they form a partition of their own.
 BY_CLOSING_DAY = by_day("valid_to", "closed_on", rebalance=False)
 # The time of the empty run that creates the table when there is no extract yet.
 BEFORE_ANY_EXTRACT = datetime(1970, 1, 1)
 # Beyond this many extracts, copying each to a folder of its own is cheaper than scanning them all in every run.
-MAX_RESCANS = 8
+MAX_RESCANS = 4
 
 
 @dataclass(frozen=True)
@@ -36,25 +36,38 @@ class Snapshot:
     key: Names
     checked: Sequence[str]
     close_missing: bool = False
+    check_keys: bool = True
+
+    def table(self, warehouse: Warehouse) -> Table:
+        return warehouse.table(self.name, SNAPSHOTS, BY_CLOSING_DAY)
 
     def run(self, warehouse: Warehouse, current: DataFrame, run_at: datetime) -> Table:
-        """Record how the table looks at ``run_at``. A run that is not later than the last changes nothing.
+        """Record how the table looks at ``run_at``. Repeating a run changes nothing; any other earlier run is refused.
 
         It reads and rewrites the open versions and those closed on its own day. Older history is never
         touched, however long it grows.
         """
-        table = warehouse.table(self.name, SNAPSHOTS, BY_CLOSING_DAY)
-        last_run, touched = table.stamp(), [None, run_at.date().isoformat()]
-        if not last_run or run_at > datetime.fromisoformat(last_run):
-            with warehouse.run_log.step("snapshot", self.name):
-                history = table.read(touched) if table.exists() else None
-                updated = snapshot_check(history, current, self.key, self.checked, run_at, self.close_missing)
-                table.replace_partitions(updated, touched, stamp=run_at.isoformat())
+        table, touched = self.table(warehouse), [None, run_at.date().isoformat()]
+        last_run = datetime.fromisoformat(stamp) if (stamp := table.stamp()) else None
+
+        def mark_of(run: datetime) -> str:
+            return f"{table.home}/_runs/{run:%Y%m%dT%H%M%S.%f}"
+
+        if last_run and run_at <= last_run:
+            if run_at < last_run and not folder_exists(warehouse.spark, mark_of(run_at)):
+                raise ValueError(f"{table.name} has reached {last_run} and never took in the extract of {run_at}.")
+            return table
+        with warehouse.run_log.step("snapshot", self.name):
+            if last_run:
+                make_folder(warehouse.spark, mark_of(last_run))
+            history, rules = table.read(touched) if table.exists() else None, (self.close_missing, self.check_keys)
+            updated = snapshot_check(history, current, self.key, self.checked, run_at, *rules)
+            table.replace_partitions(updated, touched, stamp=run_at.isoformat())
         return table
 
 
-# An edit time that moves by itself opens no version.
-PROFILE_SNAPSHOT = Snapshot("customer_profile_snapshot", "customer_id", PROFILE_COLUMNS)
+# An edit time that moves by itself opens no version. Its jobs reduce each extract to one row per customer first.
+PROFILE_SNAPSHOT = Snapshot("customer_profile_snapshot", "customer_id", PROFILE_COLUMNS, check_keys=False)
 
 
 def snapshot_profiles(warehouse: Warehouse, run_at: datetime) -> Table:
@@ -68,34 +81,38 @@ def snapshot_extracts(warehouse: Warehouse, raw_extracts: DataFrame, snapshot: S
     run_times = raw_extracts.select("extracted_at").distinct().collect()
     if len(run_times) > MAX_RESCANS:
         raw_extracts = materialize(raw_extracts.hint("rebalance", "extracted_at"), partition_by="extracted_at")
-    for run_at in sorted(row.extracted_at for row in run_times) or [BEFORE_ANY_EXTRACT]:
+    table = snapshot.table(warehouse)
+    for run_at in sorted(row.extracted_at for row in run_times) or [BEFORE_ANY_EXTRACT] * (not table.exists()):
         extract = raw_extracts.where(F.col("extracted_at") == literal(run_at)).drop("extracted_at")
         table = snapshot.run(warehouse, one_profile_each(stg_customer_snapshot_source(extract)), run_at)
     return table
 
 
-def profile_versions_table(warehouse: Warehouse, name: str) -> Table:
-    return warehouse.table(name, MARTS, warehouse.by_key("customer_id"))
+def profile_versions_table(warehouse: Warehouse, name: str) -> RevisedTable:
+    return RevisedTable(warehouse, name, MARTS, ["customer_id", "valid_from", "change_hash"])
 
 
-def merge_profile_changes(warehouse: Warehouse, delivery: DataFrame, name: str = "customer_profile_versions") -> Table:
+def merge_profile_changes(
+    warehouse: Warehouse, delivery: DataFrame, name: str = "customer_profile_versions"
+) -> RevisedTable:
     """Splice new raw change-log rows, however late, into a stored type 2 dimension.
 
     A late row can split a closed version or turn a collapsed repeat into a version, so the log is kept
-    as well, in ``state.<name>_log``. Only the customers in the delivery are rebuilt from it. The result
-    equals a full rebuild, whatever the order of deliveries and however often one is repeated.
+    as well, in ``state.<name>_log``. Only the customers in the delivery are rebuilt from it, and only their
+    versions that differ are written. The result equals a full rebuild, whatever the order of deliveries and
+    however often one is repeated.
     """
     dimension = profile_versions_table(warehouse, name)
-    log = warehouse.table(f"{name}_log", STATE, dimension.partitioning)
+    log = warehouse.table(f"{name}_log", STATE, warehouse.by_key("customer_id"))
     changes = stg_customer_profile_history(delivery)
     if not dimension.exists():
         append_unseen(log, changes, "customer_id")
         dimension.replace(_versions(log.read(log.partitions())))
         return dimension
 
-    concerned = keys_for(dimension, changes, "customer_id")
+    concerned = keys_for(log, changes, "customer_id")
     with cached(distinct_with_origin(concerned.matching(log.read(concerned.partitions)), changes)) as their_log:
-        swap_rows(dimension, concerned, _versions(their_log.drop("is_new")))
+        dimension.rebuild(concerned, _versions(their_log.drop("is_new")))
         log.append(their_log.where("is_new"), concerned.partitions)
     return dimension
 

@@ -153,7 +153,7 @@ FROM (
 
 def customer_profile_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile history that one snapshot run per extract builds up in schema ``snapshots``."""
-    return snapshot_extracts(trial_warehouse(spark), read_raw(spark, data_dir, "raw_customer_snapshot")).read()
+    return snapshot_extracts(trial_warehouse(spark), read_raw(spark, data_dir, "raw_customer_snapshot")).frozen()
 
 
 CUSTOMER_PROFILE_SNAPSHOT_SQL = f"""
@@ -170,7 +170,7 @@ def snapshot_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile snapshot when a customer who vanishes from an extract is closed, and reopened on return."""
     snapshot = replace(PROFILE_SNAPSHOT, name="customer_presence_snapshot", close_missing=True)
     extracts = read_raw(spark, data_dir, "raw_customer_snapshot")
-    return snapshot_extracts(trial_warehouse(spark), extracts, snapshot).read()
+    return snapshot_extracts(trial_warehouse(spark), extracts, snapshot).frozen()
 
 
 SNAPSHOT_WITH_DELETES_SQL = f"""

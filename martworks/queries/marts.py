@@ -83,7 +83,7 @@ def _loaded_run_by_run(
     for cutoff in (*cutoffs, None):
         orders = stg_orders(delivered_by(raw_orders, cutoff))
         table = load_new_facts(warehouse, orders, customers, name=name, look_back=look_back, run_id=f"until {cutoff}")
-    return table.read()
+    return table.frozen()
 
 
 _THREE_RUNS = f"""
@@ -124,7 +124,7 @@ def delete_insert_orders(spark: SparkSession, data_dir: str, stored_at: datetime
     earlier, batch = deliveries(read_raw(spark, data_dir, "raw_orders"), [stored_at])
     table.replace(earlier)
     upsert(table, batch, "order_id")
-    return table.read()
+    return table.frozen()
 
 
 DELETE_INSERT_ORDERS_SQL = """
@@ -146,7 +146,7 @@ def backfill_fact_months(
     customers = stg_customers(read_raw(spark, data_dir, "raw_customers"))
     table.replace(marts.fct_orders(stg_orders(delivered_by(raw_orders, stored_at)), customers))
     backfill_months(table, stg_orders(raw_orders), customers, months)
-    return spark.table(table.name)
+    return table.frozen(with_partition=True)
 
 
 BACKFILL_FACT_MONTHS_SQL = f"""

@@ -25,7 +25,7 @@ from martworks.session import scratch_folder
 from martworks.sources.landing import deliveries, land, read_landed
 from martworks.sources.raw import read_raw
 from martworks.streaming import alerts, orders, profiles, signups, totals
-from martworks.warehouse import Table
+from martworks.warehouse import RevisedTable, Table
 
 # The column that tells when a row of each raw table arrived.
 ARRIVAL_COLUMNS = {
@@ -38,7 +38,7 @@ ARRIVAL_COLUMNS = {
 def _replayed(
     spark: SparkSession,
     data_dir: str,
-    job: Callable[..., Table],
+    job: Callable[..., Table | RevisedTable],
     *tables: str,
     cutoffs: Sequence[datetime] = RUN_CUTOFFS,
 ) -> DataFrame:
@@ -49,7 +49,7 @@ def _replayed(
         for name, batch in zip(tables, batches):
             land(batch, f"{landing}/{name}")
         table = job(warehouse, *[read_landed(spark, f"{landing}/{name}", name) for name in tables])
-    return table.read()
+    return table.frozen()
 
 
 def load_orders_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from martworks.plans.build import build_models, read_model, sources_of
 from martworks.session import scratch_folder
 from martworks.sources.csv_archive import restore_files
 from martworks.sources.raw import FEED_SCHEMAS, attach_raw_tables, read_raw
-from martworks.warehouse import Table, Warehouse
+from martworks.warehouse import RevisedTable, Warehouse
 
 TODAY = date(2026, 1, 1)
 MID_YEAR = datetime(2025, 7, 1)
@@ -59,7 +59,7 @@ def built_model(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def after_each_run(
-    warehouse: Warehouse, job: Callable[[Warehouse, DataFrame], Table], batches: Iterable[DataFrame]
+    warehouse: Warehouse, job: Callable[[Warehouse, DataFrame], RevisedTable], batches: Iterable[DataFrame]
 ) -> DataFrame:
     """Run a job once per batch, and return its table as it was stored after each run, under ``run_no``."""
     return labelled("run_no", {no: job(warehouse, batch).frozen() for no, batch in enumerate(batches, start=1)})

@@ -13,6 +13,7 @@ from martworks.operators.keys import measure_keys
 from martworks.streaming.runner import maintain
 from martworks.warehouse import Table, by_batch
 from martworks.warehouse.layers import AUDIT, STATE, Warehouse
+from martworks.warehouse.writes import store_batch
 
 
 def alert_stuck_orders(
@@ -32,13 +33,13 @@ def alert_stuck_orders(
     def apply(batch: DataFrame, batch_no: int) -> None:
         seen = warehouse.table(f"{name}_seen", STATE, by_batch(batch_no))
         alerts = warehouse.table(name, AUDIT, by_batch(batch_no))
-        seen.replace_partitions(batch, [str(batch_no)])
+        store_batch(seen, batch, batch_no, "order_id")
         clock = alerts.stamp()
         before = datetime.fromisoformat(clock) if clock else datetime.min + patience
         now = max(before, batch.agg(F.max("loaded_at")).first()[0] or before)
         if now > before or not clock:
             stuck = _stuck_between(seen.read(), before, now, patience)
-            alerts.replace_partitions(stuck, [str(batch_no)], stamp=now.isoformat())
+            store_batch(alerts, stuck, batch_no, "order_id", stamp=now.isoformat())
 
     return maintain(warehouse.table(name, AUDIT, by_batch(0)), sightings, apply)
 

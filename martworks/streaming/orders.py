@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from martworks.functions.columns import filled
+from martworks.functions.times import day_of
 from martworks.models.marts import fct_orders
 from martworks.models.orders import latest_orders, valid_orders
 from martworks.models.staging import stg_orders
-from martworks.operators.keys import narrowed_to
-from martworks.plans.facts import by_order_time, fact_table
+from martworks.operators.keys import measure_keys, narrowed_to
+from martworks.plans.facts import by_order_time
 from martworks.session import cached
 from martworks.streaming.runner import maintain
-from martworks.warehouse import Table
-from martworks.warehouse.layers import STAGING, Warehouse
-from martworks.warehouse.writes import append_unseen, keys_for, swap_rows
+from martworks.warehouse import RevisedTable, Table
+from martworks.warehouse.layers import MARTS, STAGING, Warehouse
+from martworks.warehouse.writes import append_unseen
 
 # Stored beside the fact columns, so that a stored row can be weighed against a later delivery.
 DELIVERY_COLUMNS = ("product_id", "amount_cents", "loaded_at")
@@ -22,31 +23,29 @@ DELIVERY_COLUMNS = ("product_id", "amount_cents", "loaded_at")
 
 def upsert_arriving_orders(
     warehouse: Warehouse, orders: DataFrame, customers: DataFrame, name: str = "fct_orders_latest"
-) -> Table:
+) -> RevisedTable:
     """Keep a fact table of each order's latest valid delivery, however old its order time.
 
     ``customers`` is the static staged table. A delivery replaces a stored row only if it ranks above it,
-    so neither a replayed batch nor a file that lands out of turn can set an order back.
+    so neither a replayed batch nor a file that lands out of turn can set an order back. A batch writes only its
+    own orders. Filter the table by ``ordered_on`` to skip the files of other days.
     """
-    table = fact_table(warehouse, name)
+    table = RevisedTable(warehouse, name, MARTS, "order_id")
 
     def facts(latest: DataFrame) -> DataFrame:
         buyers = narrowed_to(customers, latest, "customer_id")
-        return fct_orders(stg_orders(latest, keep=["amount_cents", "loaded_at"]), buyers, keep=DELIVERY_COLUMNS)
+        named = fct_orders(stg_orders(latest, keep=["amount_cents", "loaded_at"]), buyers, keep=DELIVERY_COLUMNS)
+        return named.withColumn("ordered_on", day_of("ordered_at"))
 
     def apply(batch: DataFrame, _: int) -> None:
-        if not table.exists():
-            with cached(latest_orders(batch)) as winners:
-                table.replace(facts(winners))
-            return
-        arriving = keys_for(table, valid_orders(batch), "order_id")
-        with (
-            cached(arriving.matching(table.read().select(*batch.columns))) as rivals,
-            cached(latest_orders(rivals.unionByName(batch))) as winners,
-        ):
-            swap_rows(table, keys_for(table, rivals, "order_id"), facts(winners), arriving.partitions)
-
-    return maintain(table, orders, apply)
+        if table.exists():
+            rivals = table.read(measure_keys(valid_orders(batch), "order_id"))
+            batch = rivals.select(*batch.columns).unionByName(batch)
+        with cached(latest_orders(batch)) as winners:
+            table.revise(facts(winners))
+
+    maintain(table.view, orders, apply)
+    return table
 
 
 def append_distinct_orders(warehouse: Warehouse, orders: DataFrame, name: str = "distinct_orders") -> Table:

@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame
 
 from martworks.plans.history import merge_profile_changes, profile_versions_table
 from martworks.streaming.runner import maintain
-from martworks.warehouse import Table, Warehouse
+from martworks.warehouse import RevisedTable, Warehouse
 
 
-def update_profile_versions(warehouse: Warehouse, changes: DataFrame, name: str = "live_profile_versions") -> Table:
+def update_profile_versions(
+    warehouse: Warehouse, changes: DataFrame, name: str = "live_profile_versions"
+) -> RevisedTable:
     """Splice each batch of raw change-log rows, in any order, into the stored dimension.
 
     The log lives in a table rather than in per-customer streaming state, where one customer's whole
     history would have to fit in one value.
     """
     table = profile_versions_table(warehouse, name)
-    return maintain(table, changes, lambda batch, _: merge_profile_changes(warehouse, batch, name))
+    maintain(table.view, changes, lambda batch, _: merge_profile_changes(warehouse, batch, name))
+    return table

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
-from martworks.session import default_settings
+from martworks.session import changed_settings, default_settings
 from martworks.warehouse import Table
 
 # State per customer outgrows the heap, so it is kept on disk unless the session says otherwise.
@@ -20,12 +20,17 @@ STATE_SETTINGS = {
 
 
 def maintain(
-    table: Table, stream: DataFrame, apply: Callable[[DataFrame, int], object], mode: str = "append"
+    table: Table,
+    stream: DataFrame,
+    apply: Callable[[DataFrame, int], object],
+    mode: str = "append",
+    settings: Mapping[str, str] | None = None,
 ) -> Table:
     """Call ``apply(batch, batch_no)`` for each micro-batch of the input that is there now, and return.
 
     Progress is kept beside the table's files. After a stop, Spark offers the last batch again under the
-    same number, so ``apply`` must be harmless to repeat or must recognise that number.
+    same number, so ``apply`` must be harmless to repeat or must recognise that number. A stream copies the
+    session when it starts, so its ``settings`` don't outlast that moment for other jobs.
     """
 
     def on_batch(batch: DataFrame, batch_no: int) -> None:
@@ -34,7 +39,7 @@ def maintain(
         apply(batch, batch_no)
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(availableNow=True)
-    with default_settings(table.spark, STATE_SETTINGS):
+    with default_settings(table.spark, STATE_SETTINGS), changed_settings(table.spark, settings or {}):
         query = writer.start(checkpointLocation=f"{table.home}/_progress")
     query.awaitTermination()
     return table

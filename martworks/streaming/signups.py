@@ -16,6 +16,7 @@ from martworks.session import concurrently
 from martworks.streaming.runner import maintain
 from martworks.warehouse import Table, by_batch
 from martworks.warehouse.layers import MARTS, STATE, Warehouse
+from martworks.warehouse.writes import store_batch
 
 ACCOUNT_COLUMNS = ("customer_id", "created_at")
 ORDER_COLUMNS = ("customer_id", "order_id", "ordered_at", "amount_dollars", "status")
@@ -44,8 +45,8 @@ def append_signup_orders(
 
     That rules out a watermark, and without one Spark's own stream join would hold every order in its state.
     Both sides are kept in Parquet tables instead. Each batch pairs its orders with all accounts, and its
-    accounts with the earlier orders of their time span. Every table has one partition per batch, so a
-    replayed batch only replaces what it wrote before.
+    accounts with the earlier orders of their time span. A batch has its own partition in every table, so a
+    replay only replaces what it wrote before.
     """
     # Parquet scans skip rows by a date, but not by a time without a zone.
     ordered_on = day_of("ordered_at").alias("ordered_on")
@@ -57,7 +58,8 @@ def append_signup_orders(
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         def store(table: str, layer: str, rows: DataFrame) -> DataFrame:
-            warehouse.table(table, layer, by_batch(batch_no)).replace_partitions(rows, [str(batch_no)])
+            order = "ordered_on" if "ordered_on" in rows.columns else "customer_id"
+            store_batch(warehouse.table(table, layer), rows, batch_no, order)
             return warehouse.read(table, layer).where(F.col("batch_no") <= batch_no)
 
         def remember(side: str) -> DataFrame:

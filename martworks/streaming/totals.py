@@ -12,11 +12,9 @@ from martworks.models.marts import lifetime_figures
 from martworks.models.orders import valid_orders
 from martworks.models.staging import ORDER_STATUSES, stg_orders
 from martworks.operators.keys import distinct_keys, narrowed_to
-from martworks.session import cached, changed_settings
 from martworks.streaming.runner import maintain
-from martworks.warehouse import Table
+from martworks.warehouse import RevisedTable, Table
 from martworks.warehouse.layers import AUDIT, MARTS, Warehouse
-from martworks.warehouse.writes import upsert
 
 DAILY_STATE_STORES = 4
 
@@ -31,22 +29,19 @@ def update_daily_revenue(warehouse: Warehouse, orders: DataFrame, name: str = "d
     )
     table = warehouse.table(name, MARTS)
     # There are three rows a day however large the shop. They need few state stores, and each batch stores them all.
-    with changed_settings(warehouse.spark, {"spark.sql.shuffle.partitions": str(DAILY_STATE_STORES)}):
-        return maintain(table, totals, lambda days, _: table.replace(days), "complete")
+    settings = {"spark.sql.shuffle.partitions": str(DAILY_STATE_STORES)}
+    return maintain(table, totals, lambda days, _: table.replace(days), "complete", settings)
 
 
-def update_customer_totals(warehouse: Warehouse, orders: DataFrame, name: str = "customer_totals") -> Table:
+def update_customer_totals(warehouse: Warehouse, orders: DataFrame, name: str = "customer_totals") -> RevisedTable:
     """Keep every buyer's lifetime figures, counted as in the customer dimension.
 
-    Spark's state holds the totals and emits those that changed. Storing a total twice changes nothing.
+    Spark's state holds the totals and emits those that changed, and only they are written.
+    Storing a total twice changes nothing.
     """
-    table = warehouse.table(name, MARTS, warehouse.by_key("customer_id"))
-
-    def apply(batch: DataFrame, _: int) -> None:
-        with cached(batch) as changed:
-            upsert(table, changed, "customer_id")
-
-    return maintain(table, lifetime_figures(stg_orders(orders)), apply, "update")
+    table = RevisedTable(warehouse, name, MARTS, "customer_id")
+    maintain(table.view, lifetime_figures(stg_orders(orders)), lambda changed, _: table.revise(changed), "update")
+    return table
 
 
 def violation_counts(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Where results are kept: schemas, views and Parquet tables in the session's catalog."""
 
 from martworks.warehouse.layers import Warehouse
+from martworks.warehouse.revisions import RevisedTable
 from martworks.warehouse.tables import Partitioning, Table, by_batch, by_bucket, by_day, by_month
 
-__all__ = ["Partitioning", "Table", "Warehouse", "by_batch", "by_bucket", "by_day", "by_month"]
+__all__ = ["Partitioning", "RevisedTable", "Table", "Warehouse", "by_batch", "by_bucket", "by_day", "by_month"]

@@ -2,14 +2,26 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from threading import Lock
-from urllib.parse import unquote, urlparse
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martworks.session import is_local
 from martworks.warehouse import ddl
 from martworks.warehouse.run_log import RunLog
-from martworks.warehouse.tables import HOME, STAMP, Partitioning, Table, absolute, by_bucket, by_day, by_month
+from martworks.warehouse.tables import (
+    HOME,
+    STAMP,
+    Partitioning,
+    Table,
+    absolute,
+    by_bucket,
+    by_day,
+    by_month,
+    folders_of,
+)
 
 LAYERS = STAGING, MARTS, SNAPSHOTS, AUDIT, STATE = "staging", "marts", "snapshots", "audit", "state"
 
@@ -41,6 +53,8 @@ class Warehouse:
     ) -> None:
         if period not in PERIODS:
             raise ValueError(f"The period is one of {', '.join(PERIODS)}, not {period!r}.")
+        if not is_local(spark) and _is_in_working_folder(root):
+            raise ValueError(f"{root} lies in this machine's working folder. Name one that all executors share.")
         self.spark = spark
         self.root = absolute(root)
         self.target = target
@@ -99,13 +113,10 @@ class Warehouse:
         your own retention rule, while no job is writing.
         """
 
-        def folders(rows: DataFrame) -> set[str]:
-            return {unquote(file).rpartition("/")[0] for file in rows.inputFiles()}
-
         def owner(folder: str) -> tuple[str, ...]:
             return tuple(folder.partition(f"{urlparse(self.root).path}/")[2].split("/")[:2])
 
-        stored = folders(self.spark.read.load(self.root, "binaryFile", recursiveFileLookup=True))
+        stored = folders_of(self.spark.read.load(self.root, "binaryFile", recursiveFileLookup=True))
         schemas = {owner(folder)[0] for folder in stored} | {self.schema_name(layer) for layer in LAYERS}
         tables = {
             (schema, name)
@@ -113,5 +124,12 @@ class Warehouse:
             for name, kind in self.contents(schema.removeprefix(self.prefix)).items()
             if kind == "table" and schema.startswith(self.prefix)
         }
-        in_use = set().union(*[folders(self.spark.table(ddl.identifier(*table))) for table in tables])
+        in_use = set().union(*[folders_of(self.spark.table(ddl.identifier(*table))) for table in tables])
         return sorted(folder for folder in stored - in_use if owner(folder) in tables)
+
+
+def _is_in_working_folder(root: str) -> bool:
+    """True for a relative path, and for Spark's default warehouse folder."""
+    place = urlparse(root)
+    path = Path(place.path)
+    return place.scheme in ("", "file") and (not path.is_absolute() or path == Path.cwd() / "spark-warehouse")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martworks.functions.times import day_of, month_of
-from martworks.session import folder_entries
+from martworks.session import folder_entries, move_files
 from martworks.warehouse import ddl
 
 HOME, STAMP, SWITCH = "martworks.home", "martworks.stamp", "martworks.switch"
@@ -75,7 +75,7 @@ class Table:
     """A handle on a Parquet table, which need not exist yet. Each job gets its own from ``Warehouse.table``.
 
     Each write can carry a ``stamp``, a label that is stored with it. A job that finds its own stamp on a
-    table knows that this step is done.
+    table knows that this step is done. A write to only some partitions keeps the stamp unless it brings one.
     """
 
     spark: SparkSession
@@ -109,36 +109,49 @@ class Table:
             rows = rows.where(_among(F.col(column), partitions))
         return rows.drop(column)
 
-    def frozen(self) -> DataFrame:
-        """Like ``read``, but tied to the present files, so that later writes don't change the result."""
+    def frozen(self, with_partition: bool = False) -> DataFrame:
+        """Like ``read``, but tied to the present folders, so that replacing the table doesn't change the result."""
         rows = self.read()
-        files = [unquote(file) for file in rows.inputFiles()]
-        return self.spark.read.schema(rows.schema).parquet(*files) if files else rows.where(F.lit(False))
+        folders = folders_of(rows)
+        if self.partitioning is None or not folders:
+            return rows if folders else (self.spark.table(self.name) if with_partition else rows).where(F.lit(False))
+        tied = self.spark.read.schema(rows.schema).parquet(*folders)
+        if not with_partition:
+            return tied
+        column = self.spark.table(self.name).schema[self.partitioning.column]
+        folder_name = F.substring_index(F.substring_index("_metadata.file_path", f"/{column.name}=", -1), "/", 1)
+        return tied.withColumn(column.name, folder_name.try_cast(column.dataType))
 
     def new_folder(self) -> str:
         return f"{self.home}/{uuid.uuid4().hex[:12]}"
 
     def replace(self, rows: DataFrame, stamp: str | None = None) -> DataFrame:
         """Make ``rows`` the whole content of the table, and return them as stored."""
-        placed = self._laid_out(rows)
+        placed = self.laid_out(rows)
         self.point_at(self._write(placed), placed.schema, stamp)
         return self.read()
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Partitions, stamp: str | None = None, kept: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        partitions: Partitions,
+        stamp: str | None = None,
+        kept: DataFrame | None = None,
+        extended: Partitions = (),
     ) -> None:
         """Make the named partitions hold their share of ``rows``. The files of all others stay as they are.
 
         ``kept`` are further rows, read from these partitions without a shuffle. They are copied file by file.
+        Those of the partitions that are ``extended`` keep their files too, and gain new ones in the same change.
         """
         wanted = rows.where(_among(self.partitioning.value(), partitions))
         if not self.exists():
             self.replace(wanted, stamp)
             return
-        placed = self._laid_out(wanted.to(self.read().schema))
+        placed = self.laid_out(wanted.to(self.read().schema))
         if kept is not None:
             placed = placed.unionByName(kept.withColumn(self.partitioning.column, self.partitioning.value()))
-        self._switch(self._write(placed), partitions, stamp)
+        self._switch(self._write(placed), partitions, stamp or self.stamp(), extended)
 
     def append(self, rows: DataFrame, partitions: Partitions | None = None) -> None:
         """Add rows to the table in place. ``partitions`` saves a scan where the caller knows theirs."""
@@ -147,7 +160,7 @@ class Table:
             # Registered first, or a stop could leave files that no reader sees until a later append.
             partitions = self.partitioning.values_in(rows) if partitions is None else partitions
             self._alter_partitions("ADD IF NOT EXISTS", " ", [self._spec(value) for value in partitions])
-        self._laid_out(rows).write.insertInto(self.name)
+        self.laid_out(rows).write.insertInto(self.name)
         self.spark.catalog.refreshTable(self.name)
 
     def set_stamp(self, stamp: str | None) -> None:
@@ -176,8 +189,8 @@ class Table:
             self._finish_switch(**switch)
         self._is_known_whole = True
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gives each partition few files, yet splits a very large one over many tasks."""
+    def laid_out(self, rows: DataFrame) -> DataFrame:
+        """Add the partition column, and shuffle so that a partition gets few files but a large one many tasks."""
         if self.partitioning is None:
             return rows
         column = self.partitioning.column
@@ -208,10 +221,11 @@ class Table:
         self._is_known_whole = True
         return found
 
-    def _switch(self, folder: str, partitions: Partitions | None, stamp: str | None) -> None:
-        emptied = None if partitions is None else list(set(partitions) - set(self._written(folder)))
+    def _switch(self, folder: str, partitions: Partitions | None, stamp: str | None, extended: Partitions = ()) -> None:
+        emptied = None if partitions is None else list(set(partitions) - set(self._written(folder)) - set(extended))
         emptied = emptied and list(self.partitions().intersection(emptied))
-        switch = {"folder": folder, "emptied": emptied, "stamp": stamp}
+        homes = sorted(folders_of(self.read(extended))) if extended else []
+        switch = {"folder": folder, "emptied": emptied, "stamp": stamp, "extended": homes}
         if self.partitioning:
             switch["column"] = self.partitioning.column
         self._is_known_whole = False
@@ -220,12 +234,25 @@ class Table:
         self._is_known_whole = True
 
     def _finish_switch(
-        self, folder: str, emptied: Partitions | None, stamp: str | None, column: str | None = None
+        self,
+        folder: str,
+        emptied: Partitions | None,
+        stamp: str | None,
+        column: str | None = None,
+        extended: Collection[str] = (),
     ) -> None:
-        """Safe to repeat. ``emptied`` lists the partitions that lose all rows; None means all not written."""
+        """Safe to repeat. ``emptied`` lists the partitions that lose all rows; None means all not written.
+
+        ``extended`` lists the folders of partitions that stay where they are and take in their new files.
+        """
         self._alter(f"SET LOCATION {ddl.text(folder)}")
         if column:
             written = self._written(folder)
+            for home in extended:
+                if arrived := written.pop(_partition_value(home.rpartition("/")[2]), None):
+                    move_files(self.spark, arrived, home)
+            if extended:
+                self.spark.catalog.refreshTable(self.name)
             outdated = self.partitions() if emptied is None else {*emptied, *written}
             self._alter_partitions("DROP IF EXISTS", ", ", [self._spec(value, column) for value in outdated])
             located = [f"{self._spec(value, column)} LOCATION {ddl.text(path)}" for value, path in written.items()]
@@ -253,6 +280,10 @@ def absolute(path: str) -> str:
     return path.rstrip("/") if urlparse(path).scheme else os.path.abspath(path)
 
 
+def folders_of(rows: DataFrame) -> set[str]:
+    return {unquote(file).rpartition("/")[0] for file in rows.inputFiles()}
+
+
 def _partition_value(folder_name: str) -> str | None:
     value = unquote(folder_name.split("=", 1)[1])
     return None if value == NULL_PARTITION else value

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +13,11 @@ from martworks.functions.columns import Names, as_names, filled
 from martworks.operators.incremental import delete_insert
 from martworks.operators.keys import KeySet, measure_keys
 from martworks.session import cached, folder_entries, shuffle_partitions
-from martworks.warehouse.tables import Partitions, Table
+from martworks.warehouse.tables import Partitions, Table, by_batch
 
 # Spark numbers its part files with five digits; beyond that, names no longer sort in order.
 MAX_ORDERED_FILES = 100_000
+BATCHES_PER_FOLD = 8
 
 
 def keys_for(table: Table, batch: DataFrame, key: Names) -> KeySet:
@@ -27,8 +30,8 @@ def upsert(
 ) -> None:
     """Delete the stored rows whose key is in the batch, then insert the whole batch.
 
-    Only partitions that gain or lose a row are rewritten. If the partition does not follow from the key,
-    those that lose one are found by scanning the key column. ``source`` is a table with the batch's keys
+    Only partitions that lose a row are rewritten. If the partition does not follow from the key,
+    they are found by scanning the key column. ``source`` is a table with the batch's keys
     and partitions that is cheaper to read, such as the batch before a join.
     """
     if not table.exists():
@@ -51,16 +54,43 @@ def swap_rows(table: Table, leaving: KeySet, rows: DataFrame, into: Partitions =
     """Delete the stored rows with the ``leaving`` keys and insert ``rows``, as one change to a partitioned table.
 
     The deleted rows must lie in the partitions of ``leaving``, and the inserted ones in those or in ``into``.
+    The former are rewritten; the others only gain files.
     """
-    touched = leaving.partitions.union(into)
+    touched, extended = leaving.partitions.union(into), set(into) - leaving.partitions
     if not touched:
-        table.set_stamp(stamp)
+        table.set_stamp(stamp or table.stamp())
         return
-    kept = leaving.others(table.read(touched))
+    kept = leaving.others(table.read(leaving.partitions))
     if leaving.is_broadcast:
-        table.replace_partitions(rows, touched, stamp, kept)
+        table.replace_partitions(rows, touched, stamp, kept, extended)
     else:
-        table.replace_partitions(kept.unionByName(rows), touched, stamp)
+        table.replace_partitions(kept.unionByName(rows), touched, stamp, extended=extended)
+
+
+def store_batch(table: Table, rows: DataFrame, batch_no: int, order: Names, stamp: str | None = None) -> None:
+    """Make ``rows`` the partition of a stream's batch, so that a replay replaces only what it wrote before.
+
+    Earlier batches will not be replayed, and are folded together, sorted by ``order``: every 8 into one partition,
+    every 8 of those into one, and so on. A year of hourly batches leaves under 30 partitions, and has copied each
+    row at most four times.
+    """
+    replace(table, partitioning=by_batch(batch_no)).replace_partitions(rows, [str(batch_no)], stamp)
+    folds = defaultdict(list)
+    for number in map(int, table.partitions()):
+        span = 1
+        while number // (span * BATCHES_PER_FOLD) < batch_no // (span * BATCHES_PER_FOLD):
+            span *= BATCHES_PER_FOLD
+        folds[number - number % span].append(str(number))
+    for first, members in folds.items():
+        if len(members) > 1:
+            folded = replace(table, partitioning=by_batch(first))
+            folded.replace_partitions(clustered(folded.read(members), order), {*members, str(first)})
+
+
+def clustered(rows: DataFrame, order: Names) -> DataFrame:
+    """Sort rows into files, so that a scan for a range of ``order`` skips most. A frequent value takes several."""
+    order = as_names(order)
+    return rows.repartitionByRange(*order, F.xxhash64(*rows.columns)).sortWithinPartitions(*order)
 
 
 def distinct_with_origin(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -93,9 +123,10 @@ def compact(table: Table, partitions: Partitions | None = None) -> None:
     table.replace_partitions(table.read(partitions), partitions, table.stamp())
 
 
-def write_split(rows: DataFrame, condition: Column, folder: str) -> tuple[str, str]:
+def write_split(rows: DataFrame, condition: Column, folder: str, *partition_by: str) -> tuple[str, str]:
     """Write the rows that meet the condition, and all others, to two folders in one pass; return both."""
-    rows.select("*", condition.eqNullSafe(True).alias("matches")).write.parquet(folder, partitionBy="matches")
+    judged = rows.select("*", condition.eqNullSafe(True).alias("matches"))
+    judged.write.parquet(folder, partitionBy=["matches", *partition_by])
     for side in {"matches=true", "matches=false"} - set(folder_entries(rows.sparkSession, folder)):
         rows.where(F.lit(False)).write.parquet(f"{folder}/{side}")
     return f"{folder}/matches=true", f"{folder}/matches=false"

@@ -29,6 +29,12 @@ def test_a_second_build_gives_the_same_report_and_doubles_nothing(warehouse, csv
     assert bag(figures) == bag([(1, 2, Decimal("21.49"), day(3), day(5)), (2, 0, Decimal("0.00"), None, None)])
 
 
+def test_a_first_build_joins_the_facts_once(loaded, monkeypatch):
+    monkeypatch.delattr("martworks.plans.facts.fct_orders")
+    build.build_models(loaded, build.LAYERS)
+    assert bag(build.read_model(loaded, "fct_orders_incremental")) == bag(build.read_model(loaded, "fct_orders"))
+
+
 def test_a_stopped_daily_build_resumes_at_its_unfinished_step(loaded, monkeypatch):
     def stop(*_):
         raise Stop

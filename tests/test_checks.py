@@ -5,7 +5,16 @@ from datetime import timedelta
 import pytest
 
 from martworks.models.suite import ALL_CHECKS
-from martworks.operators.checks import AcceptedValues, Freshness, NotNull, Relationship, Rule, Unique, quality_report
+from martworks.operators.checks import (
+    AcceptedValues,
+    Freshness,
+    NotNull,
+    Relationship,
+    Rule,
+    Unique,
+    quality_report,
+    run_checks,
+)
 from tests.helpers import day, frame
 
 ROWS = [(1, 10, "ok", 5), (1, 10, "ok", 0), (None, 99, "bad", -1), (None, None, None, None), (2, 99, "bad", 3)]
@@ -58,6 +67,14 @@ def test_a_check_that_cannot_run_does_not_stop_the_others(spark, read, broken):
     assert outcomes(spark, read, checks) == [(2, "fail"), (None, "error"), (1, "fail")]
 
 
+def test_a_scan_that_dies_is_not_repeated_to_find_a_culprit(spark, tmp_path):
+    # Damaged on purpose.
+    (tmp_path / "rows.parquet").write_text("not Parquet")
+    checks = [NotNull("rows", "id"), NotNull("rows", "status")]
+    found = run_checks(spark, lambda _: spark.read.schema("id INT, status STRING").parquet(str(tmp_path)), checks)
+    assert [(outcome.status, outcome.interrupted) for outcome in found] == [("error", True)] * 2
+
+
 def test_an_age_exactly_at_a_limit_is_within_it(spark):
     rule, second = Freshness("orders", "at", timedelta(days=1), timedelta(days=7)), timedelta(seconds=1)
 

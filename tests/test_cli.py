@@ -3,8 +3,10 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from martworks import cli
+from martworks.operators.checks import Unique
 from martworks.sources.landing import land
 from martworks.sources.raw import read_raw
 from tests.helpers import bag, day
@@ -66,9 +68,48 @@ def test_late_orders_and_a_rename_are_found_and_put_right(run, warehouse, csv_fo
     deliver("raw_customer_snapshot", "1,Ada King,ada@shop.example,active,2025-02-01 00:00:00")
     assert shown("repair") == "2 rows renamed\n"
     assert stored() == {1: "Ada King", 2: "Ada King", 3: "Bo O'Neil", 4: None}
+    assert "2025-01-01" not in shown("drift")
+    shown("backfill", "2025-01")
+    assert stored() == {1: "Ada King", 2: "Ada King", 3: "Bo O'Neil", 4: None}
     assert "dev.fct_orders_incremental" in shown("runs", "timings")
 
 
+def test_fact_jobs_skip_old_raw_files_and_a_repeated_look_back_loses_nothing(run, warehouse, csv_folder, tmp_path):
+    def deliver(*records):
+        with Path(csv_folder, "raw_orders.csv").open("a") as file:
+            file.writelines(f"\n{order_id},1,1,500,pending,{placed} 00:00:00" for order_id, placed in records)
+        assert run("load", csv_folder, "--feed", "raw_orders", "--feed", "raw_customers", "--single-line") == 0
+
+    deliver((9, "2024-06-01"))
+    assert run("run", "--upstream", "fct_orders_incremental") == 0
+    deliver((3, "2025-01-06"), (3, "2025-02-20"), (4, "2024-12-31"))
+    assert run("drift", "--output", str(tmp_path / "drift")) == 0
+    assert warehouse.spark.read.parquet(str(tmp_path / "drift")).count() == 3
+    # Damaged on purpose, so that opening an old file would fail the run.
+    old_files = list(Path(warehouse.root).glob("*/raw_orders/**/order_month=2024-06-01/*.parquet"))
+    assert [file.write_text("not Parquet") for file in old_files]
+    look_back = ["run", "fct_orders_incremental", "--look-back", "2"]
+    for command in (look_back, look_back, ["backfill", "2024-12"], look_back):
+        assert run(*command) == 0
+    assert bag(warehouse.read("fct_orders_incremental", "marts").select("order_id")) == bag(zip([1, 2, 3, 3, 4, 9]))
+    assert run("runs", "timings", "--output", str(tmp_path / "timings")) == 0
+    assert warehouse.spark.read.parquet(str(tmp_path / "timings")).count() == 5
+
+
+def test_a_check_whose_job_dies_keeps_the_gate_shut_and_is_run_again(run, warehouse, csv_folder, monkeypatch):
+    def lose_executors(*_):
+        raise PySparkException("Job aborted due to stage failure")
+
+    with Path(csv_folder, "raw_orders.csv").open("a") as file:
+        file.write("\n1,1,1,500,pending,2025-01-04 00:00:00")
+    assert run("load", csv_folder, "--strict") == 0
+    with monkeypatch.context() as patch:
+        patch.setattr(Unique, "failures", lose_executors)
+        assert run("daily") == cli.CHECK_BROKEN
+    assert "marts_checks" not in warehouse.contents("audit")
+    assert run("daily") == cli.CHECK_FAILED
+
+
 @pytest.mark.parametrize("into", cli.STREAMS)
 def test_each_stream_takes_in_landed_files(run, warehouse, odd_dir, tmp_path, into):
     land(read_raw(warehouse.spark, odd_dir, cli.STREAMS[into][1]), str(tmp_path / "landing"))

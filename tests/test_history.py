@@ -99,6 +99,8 @@ def test_snapshot_runs_close_and_open_versions(spark, warehouse):
 
     for number in (4, 2):
         snapshot.run(warehouse, current(spark, runs[number - 1].items()), day(number))
+    with pytest.raises(ValueError, match="never took in"):
+        snapshot.run(warehouse, current(spark, runs[0].items()), day(2.5))
     assert bag(table.read().drop("scd_id")) == expected
 
 

@@ -11,6 +11,7 @@ from martworks.plans import customers as customer_jobs
 from martworks.plans.facts import backfill_months, drift_by_month, load_new_facts, repair_names
 from martworks.plans.quarantine import quarantine_orders
 from martworks.sources.raw import read_raw
+from martworks.warehouse import RevisedTable
 from tests.helpers import Stop, bag, customer, day, frame, order
 
 FIRST = [order(1, 1), order(2, 35, status="pending")]
@@ -70,6 +71,24 @@ def test_a_look_back_takes_ties_and_a_finished_run_is_not_repeated(load):
         assert stored(table) == as_stored([FIRST[1], order(2, 35), order(4, 35), *LATER[:2], order(3, 60)])
 
 
+def test_a_look_back_needs_an_id_which_outlasts_upkeep(spark, warehouse, load, customers):
+    rows, week = [*FIRST, order(3, 36), order(3, 60)], timedelta(days=7)
+    load(FIRST)
+    with pytest.raises(ValueError, match="run_id"):
+        load(rows, look_back=week)
+    table = load(rows, look_back=week, run_id="second")
+    backfill_months(table, stg_orders(frame(spark, "raw_orders", rows)), customers, [date(2025, 1, 1)])
+    repair_names(warehouse, "fct_orders_incremental", frame(spark, "customer_id BIGINT, full_name STRING", [(1, "New")]))
+    assert stored(load(rows, look_back=week, run_id="second")) == as_stored(rows)
+
+
+def test_a_batch_of_only_new_orders_rewrites_no_stored_file(load):
+    before = set(load(FIRST).read().inputFiles())
+    table = load([*FIRST, order(3, 36), order(4, 70)])
+    assert before < set(table.read().inputFiles())
+    assert stored(table) == as_stored([*FIRST, order(3, 36), order(4, 70)])
+
+
 def test_backfilling_a_drifted_month_touches_no_other(spark, load, customers):
     table, orders = load(FIRST), stg_orders(frame(spark, "raw_orders", [*FIRST, order(5, 2), order(7, 33)]))
     february = {file for file in table.read().inputFiles() if "2025-02-01" in file}
@@ -88,24 +107,27 @@ def test_repairing_names_keeps_every_row_and_is_done_once(spark, warehouse, load
     files = table.read().inputFiles()
     assert repair_names(warehouse, "facts", profiles).count() == 0
     assert table.read().inputFiles() == files
+    assert warehouse.read("facts_renames", "audit").count() == 3
     names = bag(table.read().select("order_id", "full_name"))
     assert names == bag([(1, None), (1, None), (2, "Late Comer"), (3, None)])
+    assert repair_names(warehouse, "facts", profiles.replace("Late Comer", "Renamed")).count() == 1
+    assert warehouse.read("facts_renames", "audit").count() == 4
 
 
 def test_a_moved_order_leaves_its_former_buyer_even_after_a_stop_between_the_writes(spark, warehouse, monkeypatch):
     def deliver(*rows):
         return bag(customer_jobs.update_customer_figures(warehouse, frame(spark, "raw_orders", rows)).read())
 
-    swap_rows = customer_jobs.swap_rows
+    revise = RevisedTable.revise
 
     def stop_after_first_table(*arguments, **options):
-        swap_rows(*arguments, **options)
+        revise(*arguments, **options)
         raise Stop
 
     deliver(order(1, 1, customer=1), order(2, 2, customer=2), order(3, 3, customer=2))
     corrections = [order(1, 4, customer=3, cents=250), order(3, 5, customer=3)]
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(customer_jobs, "swap_rows", stop_after_first_table)
+        patch.setattr(RevisedTable, "revise", stop_after_first_table)
         deliver(*corrections)
     expected = bag([(2, 1, Decimal("1.00"), day(2), day(2)), (3, 2, Decimal("3.50"), day(4), day(5))])
     assert deliver(*corrections) == expected

@@ -50,3 +50,10 @@ def test_matches_sql_on_empty_tables(spark, empty_dir, name):
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in EXACT])
 def test_estimates_and_models_accept_empty_tables(spark, empty_dir, name):
     assert len(QUERIES[name](spark, empty_dir).collect()) == (13 if name == "approx_column_profile" else 0)
+
+
+def test_a_result_keeps_its_rows_when_another_query_builds_a_table_of_the_same_name(spark, odd_dir):
+    result = QUERIES["fct_orders_incremental"](spark, odd_dir)
+    before = bag(result)
+    QUERIES["refresh_marts_layer"](spark, odd_dir)
+    assert bag(result.select("*")) == before

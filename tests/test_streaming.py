@@ -5,10 +5,11 @@ from importlib import import_module
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from martworks.models.staging import stg_customers
 from martworks.queries import streams
-from martworks.session import shuffle_partitions
+from martworks.session import changed_settings, shuffle_partitions
 from martworks.sources.landing import deliveries, land, read_landed
 from martworks.sources.raw import read_raw
 from martworks.streaming import alerts, orders, profiles, runner, signups, totals
@@ -26,12 +27,12 @@ JOBS = {
 }
 
 
-def maintain_then_stop(table, stream, apply, mode="append"):
+def maintain_then_stop(table, stream, apply, *options):
     def apply_then_stop(batch, batch_no):
         apply(batch, batch_no)
         raise Stop
 
-    return runner.maintain(table, stream, apply_then_stop, mode)
+    return runner.maintain(table, stream, apply_then_stop, *options)
 
 
 @pytest.mark.parametrize("query", JOBS, ids=lambda query: query.__name__)
@@ -93,3 +94,18 @@ def test_a_stream_with_state_does_not_write_a_file_per_task_and_partition(spark,
     land(frame(spark, "raw_orders", [order(number, customer=number) for number in range(500)]), str(tmp_path / "in"))
     table = totals.update_customer_totals(warehouse, read_landed(spark, str(tmp_path / "in"), "raw_orders"))
     assert len(table.read().inputFiles()) < warehouse.buckets + shuffle_partitions(spark)
+
+
+def test_a_running_stream_leaves_the_settings_of_the_session_alone(spark, warehouse, tmp_path, monkeypatch):
+    seen, wait = [], StreamingQuery.awaitTermination
+
+    def look_and_wait(query):
+        seen.append(shuffle_partitions(spark))
+        wait(query)
+        seen.append(query.lastProgress["stateOperators"][0]["numShufflePartitions"])
+
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", look_and_wait)
+    land(frame(spark, "raw_orders", [order(1)]), str(tmp_path / "in"))
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "9"}):
+        totals.update_daily_revenue(warehouse, read_landed(spark, str(tmp_path / "in"), "raw_orders"))
+    assert seen == [9, totals.DAILY_STATE_STORES]

@@ -71,12 +71,12 @@ def test_upsert_deletes_by_key_and_inserts_the_whole_batch(spark, warehouse, eit
         assert bag(table.read()) == bag(expected)
 
 
-def test_upsert_rewrites_only_partitions_that_gain_or_lose_a_row(spark, warehouse):
+def test_upsert_rewrites_only_partitions_that_lose_a_row(spark, warehouse):
     table = warehouse.table("events", partitioning=BY_MONTH)
     before = set(table.replace(frame(spark, COLUMNS, STORED)).inputFiles())
     upsert(table, frame(spark, COLUMNS, BATCH), "id")
     after = set(table.read().inputFiles())
-    assert before & after == {file for file in before if "month=2025-01-01" in file}
+    assert before & after == {file for file in before if "month=2025-01-01" in file or "month=2025-03-01" in file}
     assert table.partitions() == {"2025-01-01", "2025-03-01", "2025-04-01"}
     assert set(warehouse.unused_folders()) == {unquote(file).rpartition("/")[0] for file in before - after}
 
@@ -161,3 +161,11 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert scratch_folder(spark, "a") != scratch_folder(spark, "a")
     assert all(shared in file for file in materialize(spark.range(3)).inputFiles())
+
+
+def test_a_root_in_the_working_folder_is_refused_on_a_cluster(spark, monkeypatch):
+    monkeypatch.setattr("martworks.warehouse.layers.is_local", lambda _: False)
+    for root in ("warehouse", f"file:{Path.cwd()}/spark-warehouse"):
+        with pytest.raises(ValueError, match="executors share"):
+            Warehouse(spark, root)
+    assert Warehouse(spark, "hdfs://namenode/warehouse").root == "hdfs://namenode/warehouse"
