@@ -1,8 +1,8 @@
 """Typed CSV loading in which a value that does not fit rejects its record instead of becoming null.
 
-Spark's typed CSV reader silently gives null for a zone suffix on a time without a zone, and keeps no
-text of a record it was able to convert. So it is used to find the records, and their fields are
-typed here by column expressions.
+Spark's CSV reader silently gives null for a zone suffix on a time without a zone, keeps no text of a
+record it was able to convert, and fails the job on a record with very many fields. So files are read as
+lines, and records are found and typed here by column expressions.
 
 Commas separate fields. A quoted field may hold commas, line breaks and doubled quotes. Backslashes
 are ordinary, nothing is trimmed, and an empty field is null whether quoted or not.
@@ -16,6 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DateType, IntegralType, StructType, TimestampNTZType
 
+from martworks.operators.sequences import in_order, last_seen, previous, running_sum
+
+# A line that starts outside quotes and ends inside them.
+LEAVES_QUOTE_OPEN = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 # One field with the comma that ends it, and the spellings accepted for each type.
 FIELD = r'\G("(?:[^"]++|"")*+"|[^,]*+),'
 INTEGER = r"\A[+-]?\d++\z"
@@ -40,22 +44,55 @@ def is_loadable() -> Column:
 def read_records(spark: SparkSession, path: str | list[str], quoted_line_breaks: bool = True) -> DataFrame:
     """One row per record of the CSV files under ``path``, headers included and blank lines not.
 
-    ``body`` is the record's exact text, except that a record of one field loses quotes it doesn't need.
-    ``block`` and ``position`` order the records of a file's ``path``; positions within a block are consecutive.
-    A file that may have line breaks inside quotes must be read from its start, by one task; without
-    ``quoted_line_breaks`` a file of any size is split over many.
+    ``body`` is the record's exact text. ``block`` and ``position`` order the records of a file's ``path``;
+    positions within a block are consecutive. A file of any size is split over many tasks. The lines are shuffled
+    only if one of them ends inside quotes; without ``quoted_line_breaks`` the scan that looks for one is saved.
     """
-    reader = spark.read.options(recursiveFileLookup=True, lineSep="\n", escape='"', multiLine=quoted_line_breaks)
-    # With one declared column, Spark hands over the exact text of every record that has more.
-    records = reader.schema("only_field STRING, text STRING").csv(path, columnNameOfCorruptRecord="text")
-    records = records.where(F.isnotnull("text") | ~F.col("only_field").eqNullSafe("\r"))
-    only_field = F.regexp_replace(F.coalesce("only_field", F.lit("")), r"\r\z", "")
-    return records.select(
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),
-        F.coalesce("text", F.when(only_field.rlike(r'[",\r\n]'), quoted(only_field)), only_field).alias("body"),
+        F.col("value").alias("body"),
+    )
+    body = F.col("body")
+    if quoted_line_breaks and lines.where(_ends_in_quotes(body)).count():
+        records = _rejoined(lines)
+    else:
+        records = lines.where(~_is_blank(body)).withColumn("position", F.monotonically_increasing_id())
+    return records.withColumn("body", F.when(body.endswith("\r"), F.left(body, F.length(body) - 1)).otherwise(body))
+
+
+def _rejoined(lines: DataFrame) -> DataFrame:
+    """Join the lines of each record.
+
+    Whether a line ends inside quotes is either settled by the line alone, or the same as for the line before, or the
+    opposite. So it follows from the last line that settled it and the number of reversals since.
+    """
+    body = F.col("body")
+    from_inside = ~body.contains('"') | _ends_in_quotes(F.concat(F.lit('"'), body))
+    judged = lines.withColumns({"from_outside": _ends_in_quotes(body), "from_inside": from_inside})
+    settles, reverses = F.expr("from_outside = from_inside"), F.expr("from_outside AND NOT from_inside")
+    is_open = (F.coalesce("settled", F.lit(0)) + F.col("reversals")) % 2 == 1
+    starts_record = ~F.coalesce("continues", F.lit(False)) & ~_is_blank(body)
+    numbered = (
+        in_order(judged, "path", ["block", "position"], like=lines)
+        .annotate(reversals=running_sum(reverses.cast("int")))
+        .annotate(settled=last_seen(F.when(settles, F.col("from_outside").cast("int") + F.col("reversals"))))
+        .annotate(continues=previous(is_open))
+        .annotate(record=running_sum(starts_record.cast("int")))
+        .where(F.col("continues") | starts_record)
     )
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("block", "position", "body")))["body"], "\n")
+    records = numbered.to_frame().groupBy("path", "record").agg(text.alias("body"))
+    return records.select("path", F.lit(0).cast("bigint").alias("block"), F.col("record").alias("position"), "body")
+
+
+def _ends_in_quotes(line: Column) -> Column:
+    return line.contains('"') & line.rlike(LEAVES_QUOTE_OPEN)
+
+
+def _is_blank(line: Column) -> Column:
+    return line.isin("", "\r")
 
 
 def parse_records(records: DataFrame, schema: StructType) -> DataFrame:

@@ -40,11 +40,12 @@ def log_entries(logs: DataFrame) -> DataFrame:
     A log that is not one complete JSON object with a ``results`` array gives a single row with
     ``entry_no`` 0 and null fields, so it is visible and stops nothing.
     """
-    # Spark stops reading at the end of the first value. The marker after the log shows that nothing follows.
+    # Spark stops reading at the end of the first value. Only a single value reads both as a member and as an element.
+    is_one_element = F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1
     wrapped = F.concat(F.lit('{"log":'), "body", F.lit(',"is_whole":true}'))
     parsed = F.from_json(wrapped, f"log STRUCT<results: {RESULTS}>, is_whole BOOLEAN", STRICT_JSON)
-    decoded = logs.select("run_id", "archived_at", F.inline(F.array(parsed)))
-    results = F.when(F.col("is_whole"), F.col("log.results"))
+    decoded = logs.select("run_id", "archived_at", is_one_element.alias("is_alone"), F.inline(F.array(parsed)))
+    results = F.when(F.col("is_whole") & F.col("is_alone"), F.col("log.results"))
     entries = decoded.select(
         "run_id",
         "archived_at",

@@ -7,18 +7,17 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from martworks.plans.load import LoadError, load_feed, validate_archive
 from martworks.queries.loading import EMBEDDED_DATABASE
-from martworks.reports.runs import run_failures
+from martworks.reports.runs import failure_streaks, run_failures, run_timings
 from martworks.session import default_settings
 from martworks.sources.csv_archive import restore_files
 from martworks.sources.csv_files import read_csv
 from martworks.sources.jdbc import Database
 from martworks.sources.raw import read_raw
 from martworks.sources.run_logs import read_log_files
-from tests.helpers import bag, frame
+from tests.helpers import bag, frame, plan_of
 
 NOTES = "id INT, note STRING"
 
@@ -108,8 +107,7 @@ def test_files_restored_in_parts_load_with_the_rejects_that_the_archive_predicts
     restore_files(archive, str(tmp_path / "feeds"), records_per_part=100)
     assert load_feed(warehouse, str(tmp_path / "feeds"), "raw_orders").files == 3
     predicted = validate_archive(warehouse, archive).select("record_no", "body", "reason", "column_name")
-    lone_field_unquoted = F.regexp_replace("body", '^"([^",]*)"$', "$1")
-    assert rejects(warehouse, "raw_orders") == bag(predicted.withColumn("body", lone_field_unquoted))
+    assert rejects(warehouse, "raw_orders") == bag(predicted.replace("", '""', "body"))
     with pytest.raises(LoadError):
         validate_archive(warehouse, archive, strict=True)
 
@@ -124,6 +122,35 @@ def test_a_damaged_archived_record_takes_no_neighbour_with_it(spark, warehouse,
     assert bag(warehouse.read("raw_products")) == {(1, '5" nail', 'To"ys', 5, True): len(damaged)}
 
 
+@pytest.mark.parametrize("name", ["Kite", '"Two\nlines"'])
+def test_a_record_with_very_many_fields_is_rejected_alone(spark, warehouse, tmp_path, name):
+    header, wide = "product_id,product_name,category,price_cents,is_active", '"a",' * 50_000 + "," * 50_000
+    bodies = [header, f"1,{name},Toys,5,true", wide, "2,Yarn,Toys,5,true"]
+    archive = frame(spark, "csv_records", [(n, "raw_products", "a.csv", n, body) for n, body in enumerate(bodies, 1)])
+    restore_files(archive, str(tmp_path / "restored"))
+    (tmp_path / "raw_products.csv").write_text("\n".join(bodies))
+    for folder in (tmp_path, tmp_path / "restored"):
+        assert load_feed(warehouse, str(folder), "raw_products").loaded_rows == 2
+        assert rejects(warehouse, "raw_products") == bag([(3, wide, "field_count", None)])
+
+
+def test_a_file_with_quoted_line_breaks_is_split_over_tasks(spark, tmp_path, tiny_slices):
+    rng = random.Random(6)
+    rows = [(n, "".join(rng.choices(["a", ",", '"', "\n", '",', ',"'], k=rng.randint(1, 12)))) for n in range(300)]
+    with open(tmp_path / "notes.csv", "w", newline="") as file:
+        csv.writer(file, lineterminator="\n").writerows([("id", "note"), *rows])
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        loaded = read_csv(spark, str(tmp_path), NOTES)
+        assert "_slice" in plan_of(loaded) and bag(loaded) == bag(rows)
+
+
+def test_a_log_with_members_after_its_end_is_unreadable(spark):
+    bodies = ['{"results":[]},"x":1', '{"results":[{"unique_id":"a","status":"error"}]}, "elapsed_time": 2.3']
+    logs = frame(spark, "run_logs", [(number, datetime(2025, 1, 1), body) for number, body in enumerate(bodies)])
+    assert bag(run_failures(logs).select("run_id", "problem")) == bag([(0, "unreadable_log"), (1, "unreadable_log")])
+    assert run_timings(logs).isEmpty() and failure_streaks(logs).isEmpty()
+
+
 def test_a_feed_cannot_take_the_name_of_a_helper_column(spark, tmp_path):
     with pytest.raises(ValueError, match="body"):
         read_csv(spark, str(tmp_path), "id INT, Body STRING")
