@@ -22,7 +22,6 @@ from martworks.llm.substring_dedup import remove_repeated_passages
 from martworks.llm.token_counts import count_tokens
 from martworks.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from martworks.llm.warc import read_archives, write_archives
-from martworks.operators.skew import lookup_join
 from martworks.session import scratch_folder
 from martworks.sources.raw import raw_path
 
@@ -40,9 +39,8 @@ def held_out() -> Column:
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Learn from the labelled documents that are not held out. Of a document's conflicting labels, toxic wins."""
-    verdicts = labels.where(~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return train_toxicity(lookup_join(docs.select("doc_id", "text"), verdicts, "doc_id", "inner"))
+    """Learn from the labelled documents that are not held out."""
+    return train_toxicity(docs, labels.where(~held_out()))
 
 
 def tokenizer_fertility(spark: SparkSession, data_dir: str) -> DataFrame:

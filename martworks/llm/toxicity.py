@@ -91,25 +91,35 @@ class ToxicityModel:
 
 
 def train_toxicity(
-    labelled: DataFrame, text: str = "text", label: str = "toxic", rows_per_class: int = 10_000
+    docs: DataFrame,
+    labels: DataFrame | None = None,
+    rows_per_class: int = 10_000,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    label: str = "toxic",
 ) -> ToxicityModel:
     """Learn from at most ``rows_per_class`` distinct whole texts of each class, chosen by hash.
 
-    A label other than 0 or null is toxic, and rows with a null label teach nothing. Scores reflect how common each
-    class is among all labelled rows. With one class only, all scores lean to it; with no rows they stay below 0.5.
+    The label is a column of ``labels``, matched by id, or else of the documents. Any value but 0 is toxic, and that
+    wins if a text has conflicting labels. Rows with a null label teach nothing. Scores reflect how common each class
+    is among all labelled texts. With one class only, all scores lean to it; with no rows they stay below 0.5.
     """
-    rows = labelled.select(clean_text(text).alias("text"), (F.col(label).cast("int") != 0).alias("toxic")).dropna()
-    rows = rows.withColumn("key", F.xxhash64("text", "toxic"))
-    keys = store(rows.select("key", "toxic").distinct())
+    key, is_toxic = F.xxhash64(clean_text(text)).alias("key"), F.bool_or(F.col(label).cast("int") != 0)
+    if labels is None:
+        labelled = docs.select(key, label)
+    else:
+        verdicts = labels.groupBy(doc_id).agg(is_toxic.alias(label))
+        labelled = lookup_join(docs.select(key, doc_id), verdicts, doc_id, "inner")
+    keys = store(labelled.groupBy("key").agg(is_toxic.alias("toxic")).dropna())
     totals = {False: 0, True: 0} | dict(keys.groupBy("toxic").count().collect())
-    ordinary, toxic = (bounded_sample(keys.where(F.col("toxic") == kind), rows_per_class, totals[kind]) for kind in totals)
-    sample = rows.join(F.broadcast(ordinary.union(toxic)), "key", "left_semi").dropDuplicates(["key"])
-    sample = store(sample.withColumn("fold", F.pmod("key", F.lit(FOLDS))))
+    chosen = [bounded_sample(keys.where(F.col("toxic") == kind), rows_per_class, totals[kind]) for kind in totals]
+    sample = docs.select(key, clean_text(text).alias("text")).join(F.broadcast(DataFrame.union(*chosen)), "key")
+    sample = store(sample.dropDuplicates(["key"]).withColumn("fold", F.pmod("key", F.lit(FOLDS))))
 
     *without_fold, final = _train_dictionaries(sample)
-    evidence, is_toxic = _unseen_evidence(sample, without_fold)
-    stands_for = np.where(is_toxic, totals[True], totals[False]) / np.bincount(is_toxic, minlength=2)[is_toxic]
-    return ToxicityModel(final, _fit_logistic(_features(evidence), is_toxic, stands_for))
+    evidence, classes = _unseen_evidence(sample, without_fold)
+    stands_for = np.where(classes, totals[True], totals[False]) / np.bincount(classes, minlength=2)[classes]
+    return ToxicityModel(final, _fit_logistic(_features(evidence), classes, stands_for))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
