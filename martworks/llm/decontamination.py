@@ -11,7 +11,7 @@ ordinary one, so the benchmark may be of any size.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -20,14 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martworks.llm.arrays import mix, offsets_of, ranges, run_offsets
+from martworks.llm.bloom import BloomFilter, split_by_keys
 from martworks.llm.frames import annotate, row_key, store
 from martworks.llm.texts import ALPHANUMERIC_OR_NOT_ASCII, Texts, Words
 from martworks.operators.skew import lookup_join
 
-MIN_FILTER_CELLS = 1 << 16
-MAX_FILTER_CELLS = 1 << 22
-FILTER_SHIFTS = (40, 46, 52, 58)
-
 SEEDS = """n_words BIGINT, seeds ARRAY<STRUCT<
     fingerprint: BIGINT, position: BIGINT, gram: ARRAY<STRING>, before: ARRAY<STRING>, after: ARRAY<STRING>>>"""
 
@@ -37,6 +34,9 @@ class Grams(NamedTuple):
     length: np.ndarray
     fingerprint: np.ndarray
 
+    def take(self, chosen: np.ndarray) -> Grams:
+        return Grams(*(column[chosen] for column in self))
+
 
 def find_contamination(
     docs: DataFrame,
@@ -89,7 +89,9 @@ def drop_contaminated(
     items = benchmark.select(F.lit(0).alias("item_id"), F.col(item_text).alias("text"))
     scanned, hits = _scan(docs, items, width, gram, doc_id, text)
     rows = docs.select(row_key(doc_id, text).alias("key"), F.struct("*").alias("row"))
-    return lookup_join(rows, store(hits.select("key").distinct()), "key", "left_anti", like=scanned).select("row.*")
+    contaminated = store(hits.select("key").distinct())
+    suspects, clean = split_by_keys(rows, contaminated, "key")
+    return clean.union(lookup_join(suspects, contaminated, "key", "left_anti", like=scanned)).select("row.*")
 
 
 def _scan(docs: DataFrame, items: DataFrame, width: int, gram: int, doc_id: str, text: str) -> tuple[DataFrame, ...]:
@@ -97,15 +99,14 @@ def _scan(docs: DataFrame, items: DataFrame, width: int, gram: int, doc_id: str,
     if not 1 <= gram <= width:
         raise ValueError(f"A gram has 1 to {width} words, not {gram}.")
     item_seeds = store(_item_seeds(items, width, gram))
-    sizes = dict(item_seeds.groupBy("needed").count().collect())
-    short_lengths = sorted(set(sizes) - {width})
-    cells = docs.sparkSession.sparkContext.broadcast(_bloom_filter(item_seeds, sum(sizes.values())))
+    short_lengths = [row.needed for row in item_seeds.select("needed").distinct().collect() if row.needed < width]
+    known = docs.sparkSession.sparkContext.broadcast(BloomFilter.of(item_seeds.select("fingerprint")))
 
     def seed(texts: Texts) -> dict:
         words = texts.words(ALPHANUMERIC_OR_NOT_ASCII, lower=True)
-        kinds = [_might_hold(cells.value, _winnow(words, width, gram))]
-        kinds += [_might_hold(cells.value, _grams(words, words.window_starts(size), size)) for size in short_lengths]
-        return _seeds(words, kinds, width - gram)
+        short = (_grams(words, words.window_starts(length), length) for length in short_lengths)
+        kinds = chain([_winnow(words, width, gram)], short)
+        return _seeds(words, [grams.take(known.value.might_hold(grams.fingerprint)) for grams in kinds], width - gram)
 
     keyed = docs.select(row_key(doc_id, text).alias("key"), F.col(doc_id).alias("id"), F.col(text).alias("text"))
     scanned = store(annotate(keyed, "text", SEEDS, seed).drop("text"))
@@ -142,8 +143,7 @@ def _winnow(words: Words, width: int, gram: int) -> Grams:
     for step in range(1, width - gram + 1):
         other = grams.fingerprint[windows + step]
         chosen, least = np.where(other <= least, windows + step, chosen), np.minimum(other, least)
-    chosen = chosen[run_offsets(chosen)[:-1]]
-    return Grams(*(column[chosen] for column in grams))
+    return grams.take(chosen[run_offsets(chosen)[:-1]])
 
 
 def _seeds(words: Words, kinds: Iterable[Grams], reach: int) -> dict:
@@ -167,22 +167,6 @@ def _seeds(words: Words, kinds: Iterable[Grams], reach: int) -> dict:
     return {"n_words": words.counts, "seeds": pa.ListArray.from_arrays(np.searchsorted(starts, words.offsets), seeds)}
 
 
-def _bloom_filter(seeds: DataFrame, count: int) -> np.ndarray:
-    """One 64-bit cell per fingerprint, and 32 MB at most. An overfull filter only sends more rows to the join."""
-    cells = np.zeros(min(max(1 << count.bit_length(), MIN_FILTER_CELLS), MAX_FILTER_CELLS), np.int64)
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(fingerprint, {shift}) & 63))" for shift in FILTER_SHIFTS)
-    cell = F.col("fingerprint").bitwiseAND(len(cells) - 1).alias("cell")
-    filled = seeds.groupBy(cell).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
-    cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-    return cells
-
-
-def _might_hold(cells: np.ndarray, grams: Grams) -> Grams:
-    bits = reduce(np.bitwise_or, (1 << (grams.fingerprint >> shift & 63) for shift in FILTER_SHIFTS))
-    held = np.flatnonzero(cells[grams.fingerprint & (len(cells) - 1)] & bits == bits)
-    return Grams(*(column[held] for column in grams))
-
-
 def _common_length(one: Column, other: Column) -> Column:
     """How many leading words two arrays share."""
     equal = F.zip_with(one, other, lambda left, right: F.coalesce(left == right, F.lit(False)))

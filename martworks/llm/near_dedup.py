@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martworks.llm.arrays import Ragged, mix, offsets_of, owners_of, ranges, row_sums, run_offsets
+from martworks.llm.bloom import split_by_keys
 from martworks.llm.frames import annotate, row_key, store
 from martworks.llm.group_links import Similar, group_sizes, link_within_groups
 from martworks.llm.texts import Texts
@@ -166,12 +167,17 @@ def drop_near_duplicates(
 
     Of several rows with a group's least id, one stays, chosen by a hash. Rows without words stay, once per id and text.
     """
-    kept = _judge(docs, rule, doc_id, text).where("kept")
-    keys = kept.groupBy("component", F.when(F.col("n_shingles") == 0, F.col("key"))).agg(F.min("key").alias("key"))
+    judged = _judge(docs, rule, doc_id, text)
+    judged = store(judged.select("key", "kept", F.coalesce(F.col("component").cast("string"), "key").alias("group")))
+    winner = F.min(F.when(F.col("kept"), F.col("key"))).alias("winner")
+    contested = store(judged.groupBy("group").agg(winner, F.count("*").alias("size")).where("size > 1"))
+    verdicts = lookup_join(judged, contested, "group", "inner").select("key", F.expr("key = winner").alias("wins"))
+    verdicts = store(verdicts.distinct())
+
     rows = docs.select(row_key(doc_id, text).alias("key"), F.struct("*").alias("row"))
-    others = F.xxhash64(F.col("row").withField(f"`{text}`", F.lit("")).cast("string"))
-    once = rows.groupBy("key").agg(F.min_by("row", others).alias("row"))
-    return once.join(store(keys.select("key")), "key", "left_semi").select("row.*")
+    rivals, alone = split_by_keys(rows, verdicts, "key")
+    once = rivals.groupBy("key").agg(F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row"))
+    return alone.union(once.join(verdicts.where(~F.col("wins")), "key", "left_anti")).select("row.*")
 
 
 def _judge(docs: DataFrame, rule: Resemblance, doc_id: str, text: str) -> DataFrame:
@@ -204,6 +210,7 @@ def _candidates(sets: DataFrame, rule: Resemblance) -> DataFrame:
 
 def _confirmed_links(candidates: DataFrame, keyed: DataFrame, rule: Resemblance) -> DataFrame:
     sized = lookup_join(candidates, group_sizes(candidates, F.col("n_shingles") * 8), "group", "inner")
-    texts = keyed.select("key", "text").dropDuplicates(["key"]).join(sized, "key")
+    wanted, _ = split_by_keys(keyed.select("key", "text"), candidates, "key")
+    texts = wanted.dropDuplicates(["key"]).join(sized, "key")
     members = annotate(texts, "text", "payload BINARY", lambda part: {"payload": rule.shingle_sets(part).to_binary()})
     return link_within_groups(members.select("group", "node", "size", "blocks", "payload"), rule.compare_sets)
