@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import struct
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -35,9 +36,11 @@ class Vocabulary:
     """
 
     def __init__(self, model: bytes):
-        fields = list(_fields(model))
-        entries = [dict(_fields(value)) for number, value in fields if number == PIECES]
-        trainer, normalizer = (dict(_fields(dict(fields).get(number, b""))) for number in (TRAINER, NORMALIZER))
+        parts = defaultdict(list)
+        for number, value in _fields(model):
+            parts[number].append(value)
+        entries = [dict(_fields(entry)) for entry in parts[PIECES]]
+        trainer, normalizer = (dict(_fields(b"".join(parts[number]))) for number in (TRAINER, NORMALIZER))
         names = [entry[PIECE_TEXT].decode() for entry in entries]
         kinds = [entry.get(PIECE_KIND, NORMAL) for entry in entries]
         ids = {name: number for number, name in enumerate(names) if kinds[number] == NORMAL}
