@@ -2,13 +2,18 @@
 
 Each stage is a function of (spark, docs, sf_dir), where ``sf_dir`` is the folder with the ``labels`` and ``benchmark``
 tables. It works on all that the stage before it kept. All but the last return the columns they were given.
+
+    spark-submit --py-files martworks.zip corpus_pipeline.py TABLES_FOLDER OUTPUT_FOLDER
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martworks import build_session
 from martworks.llm.decontamination import drop_contaminated
 from martworks.llm.frames import store
 from martworks.llm.near_dedup import Resemblance, drop_near_duplicates
@@ -35,7 +40,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put ``<SECRET>`` in the place of each credential. Every document stays, and ``n_chars`` follows a changed text."""
+    """Put ``<SECRET>`` in the place of each credential. Every document stays, and ``n_chars`` is kept right."""
     return redact_secrets(docs, train_tagger(docs), length="n_chars" if "n_chars" in docs.columns else None)
 
 
@@ -59,3 +64,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
+    parser.add_argument("tables_folder")
+    parser.add_argument("output_folder", help="a new folder for the encoded documents, as Parquet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables_folder).write.parquet(arguments.output_folder)

@@ -35,7 +35,7 @@ RUN_PIECE = f"part BIGINT, size BIGINT, continued BIGINT, entries ARRAY<STRUCT<s
 
 
 def url_key(url: Column) -> Column:
-    """The key that web archives sort by: ``https://www.Example.com:443/a?y=2&x=1#top`` is ``com,example)/a?x=1&y=2``."""
+    """The key that web archives sort by: ``https://www.Example.com/a?y=2&x=1#top`` is ``com,example)/a?x=1&y=2``."""
     bare = F.regexp_replace(F.lower(F.coalesce(url, F.lit(""))), r"(?s)^[a-z][a-z0-9+.-]*://([^/?#]*@)?|#.*|\x00", "")
     parts = r"(?s)^(?:www\d*\.)?([^/?]*?)(?::(?:80|443)|(:\d+))?(/[^?]*)?(?:\?(.*))?\z"
     host, port, path, query = (F.regexp_extract(bare, parts, group) for group in (1, 2, 3, 4))

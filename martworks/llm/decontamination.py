@@ -128,7 +128,8 @@ def _item_seeds(items: DataFrame, width: int, gram: int) -> DataFrame:
 
     needed = F.least("n_words", F.lit(width)).alias("needed")
     seeds = annotate(items, "text", SEEDS, seed).select("item_id", needed, F.inline("seeds"))
-    return seeds.select("fingerprint", "item_id", "needed", F.struct("gram", "before", "after").alias("item")).distinct()
+    item = F.struct("gram", "before", "after").alias("item")
+    return seeds.select("fingerprint", "item_id", "needed", item).distinct()
 
 
 def _grams(words: Words, starts: np.ndarray, length: int | np.ndarray) -> Grams:

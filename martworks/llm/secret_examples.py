@@ -43,7 +43,8 @@ HARMLESS = """
     {digit:1-3}.{digit:1-3}.{digit:1-3}.{digit:1-3} ({digit:3}) {digit:3}-{digit:4} 20{digit:2}-0{digit:1}-1{digit:1}
     v{digit:1}.{digit:1-2}.{digit:1} https://{low:4-9}.org/{low:3-9}/{digit:1-5}?{low:2-5}={low:1-6} #{hex:6}
     /{low:3}/{low:3-8}/{low:4-9}_{low:3-6}{digit:1}.{low:2-4} {low:3-6}{up:1}{low:3-9}{up:1}{low:3-9}
-    {up:1}{low:3-8}{up:1}{low:3-8}{up:1}{low:3-8}{up:1}{low:3-8} {up:3-8}_{up:3-8} {low:3-5}{digit:1-3} {up:2-4}{digit:2-4}
+    {up:1}{low:3-8}{up:1}{low:3-8}{up:1}{low:3-8}{up:1}{low:3-8} {up:3-8}_{up:3-8} {low:3-5}{digit:1-3}
+    {up:2-4}{digit:2-4}
 """.split()
 PLACEHOLDERS = "null none true ${{up:4-9}_{up:3-6}} <{low:4-9}> ******** ... os.environ['{up:4-12}'] {low:2-6}".split()
 SECRET_NAMES = """
@@ -51,7 +52,7 @@ SECRET_NAMES = """
     client_secret auth_token access_token db_password credential credentials auth signing_key
 """.split()
 OTHER_NAMES = "name host port user id version path url email date color request_id type class level {low:3-10}".split()
-ASSIGNMENTS = ("%s=%s", "%s = %s", "%s: %s", '%s = "%s"', "%s='%s'", '"%s": "%s",', "export %s=%s", "--%s %s", "?%s=%s&")
+ASSIGNMENTS = """%s=%s|%s = %s|%s: %s|%s = "%s"|%s='%s'|"%s": "%s",|export %s=%s|--%s %s|?%s=%s&""".split("|")
 SECRET_SETTINGS = ("Authorization: Bearer %s", "postgres://{low:3-8}:%s@{low:4-9}/{low:3-6}", "the password is %s")
 TRAILERS = ("", "", "", "", ".", ",", ";", "!!", "###", " |")
 
@@ -59,7 +60,7 @@ _FIELD = re.compile(r"\{(\w+):(\d+)(?:-(\d+))?\}")
 
 
 def make_examples(excerpts: Sequence[str], count: int, seed: int = 0) -> list[Example]:
-    """Texts with the (start, end) of their secrets: some are settings files, the others ``excerpts`` with insertions."""
+    """Texts with the (start, end) of their secrets: settings files, and ``excerpts`` with insertions."""
     draw, examples = random.Random(seed), []
     for number in range(count):
         is_file = number % 3 == 0

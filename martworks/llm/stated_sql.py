@@ -11,7 +11,8 @@ WITH split AS (
 ), removed AS (
     SELECT doc_id, list(DISTINCT start + step) AS places FROM repeated, range(13) AS steps(step) GROUP BY doc_id
 ), kept AS (
-    SELECT doc_id, words, list_filter(words, lambda word, place: NOT coalesce(list_contains(places, place), false)) AS rest
+    SELECT doc_id, words,
+           list_filter(words, lambda word, place: NOT coalesce(list_contains(places, place), false)) AS rest
     FROM split LEFT JOIN removed USING (doc_id)
 )
 SELECT doc_id, len(words) AS n_words, len(words) - len(rest) AS n_removed,
@@ -86,7 +87,8 @@ FROM split LEFT JOIN covered USING (doc_id)
 PATTERN_SECRET_COUNTS_SQL = r"""
 SELECT doc_id,
        len(list_filter(
-           regexp_extract_all(body, '(?i)(password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([A-Z0-9+/_.=-]+)', 2),
+           regexp_extract_all(
+               body, '(?i)(password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([A-Z0-9+/_.=-]+)', 2),
            lambda found: length(found) >= 8)) AS n_assign,
        len(list_filter(regexp_extract_all(body, 'AKIA[A-Z0-9]+'), lambda found: length(found) >= 16)) AS n_access,
        len(list_filter(regexp_extract_all(body, '[0-9a-f]+'), lambda found: length(found) >= 32)) AS n_hex

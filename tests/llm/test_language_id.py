@@ -37,7 +37,8 @@ def models(spark):
 
 def test_texts_become_lower_case_letters_and_single_spaces():
     grams = character_grams(Texts(["Ab, 1É", None, "12 ́", " c"]))
-    assert list(map(spelt, grams.rows())) == [["\0\0 a", "\0 ab", " ab ", "ab é", "b é "], [], [], ["\0\0 c", "\0 c "]]
+    expected = [["\0\0 a", "\0 ab", " ab ", "ab é", "b é "], [], [], ["\0\0 c", "\0 c "]]
+    assert list(map(spelt, grams.rows())) == expected
 
 
 def test_probabilities_follow_the_recursion_and_add_up_to_one():
@@ -78,4 +79,5 @@ def test_small_models_still_work_and_a_tie_goes_to_the_first_name(spark):
 
 def test_without_training_rows_every_text_is_undetermined(spark):
     blank = train_language_models(frame(spark, LABELLED, []))
-    assert identify_languages(documents(spark, [(1, "words")]), blank).select("lang_pred", "score").first() == ("und", 0)
+    identified = identify_languages(documents(spark, [(1, "words")]), blank).first()
+    assert (identified.lang_pred, identified.score) == ("und", 0)

@@ -49,7 +49,7 @@ def test_every_payload_comes_back_and_every_offset_points_at_its_record(spark, t
 
 
 @pytest.mark.parametrize(("least_bytes", "empty_refers_to"), [(0, 21), (4, None)])
-def test_equal_payloads_revisit_the_page_with_the_largest_id(spark, tmp_path, tiny_slices, least_bytes, empty_refers_to):
+def test_equal_payloads_revisit_the_largest_id(spark, tmp_path, tiny_slices, least_bytes, empty_refers_to):
     pages = [(key, "same") for key in (None, -1, *range(3, 11), 10)] + [(20, None), (21, ""), (None, "alone")]
     files = archive(spark, tmp_path, [(key, None, html, None) for key, html in pages], min_revisit_bytes=least_bytes)
     captures = read_archives(files).collect()
