@@ -63,7 +63,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--root", help="folder of the warehouse's files (default: spark.sql.warehouse.dir)")
     parser.add_argument("--target", default="dev", help="dev, prod or a name of your own")
     parser.add_argument("--prefix", default="", help="text before every schema name")
-    parser.add_argument("--buckets", type=int, default=8, help="partitions of the tables laid out by customer")
+    parser.add_argument("--buckets", type=int, default=8, help="partitions of the stored profile change log")
     parser.add_argument("--period", choices=PERIODS, default="month", help="span of a partition of the order tables")
     commands = parser.add_subparsers(required=True, dest="command", metavar="command")
     now = datetime.now(timezone.utc).replace(tzinfo=None)
@@ -100,6 +100,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--full-refresh", action="store_true", help="rebuild the incremental mart from scratch")
     options.add_argument("--look-back", type=_days, metavar="DAYS", help="let the incremental mart take late orders")
     options.add_argument("--run-id", help="skip what this run has built (default with a look-back: its input files)")
+    options.add_argument("--dev-days", type=int, metavar="DAYS", help="on the dev target, stage only recent orders")
 
     options = command(_check)
     options.add_argument("tables", nargs="*")
@@ -155,7 +156,7 @@ def _run(warehouse: Warehouse, args: argparse.Namespace) -> None:
         files = sorted(file for name in build.sources_of(args.models) for file in warehouse.read(name).inputFiles())
         run_id = hashlib.sha256(repr((files, args.look_back, args.full_refresh)).encode()).hexdigest()
     options = {"upstream": args.upstream, "full_refresh": args.full_refresh, "look_back": args.look_back}
-    build.build_models(warehouse, args.models, run_id=run_id, **options)
+    build.build_models(warehouse, args.models, run_id=run_id, dev_days=args.dev_days, **options)
 
 
 def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> int:

@@ -17,11 +17,18 @@ from pyspark.sql import functions as F
 
 from martworks.functions.money import DOLLARS, sum_dollars
 from martworks.models import marts
-from martworks.models.staging import STAGING_MODELS
+from martworks.models.staging import STAGING_MODELS, stg_orders
 from martworks.models.suite import ALL_CHECKS, MART_CHECKS, STAGING_CHECKS
 from martworks.operators.checks import Check, Outcome, as_report, run_checks
 from martworks.operators.filters import any_row
-from martworks.plans.facts import INCREMENTAL_MART, ORDER_PERIODS, fact_table, load_new_facts, staged_orders
+from martworks.plans.facts import (
+    INCREMENTAL_MART,
+    ORDER_PERIODS,
+    fact_table,
+    load_new_facts,
+    publish_dated_orders,
+    staged_orders,
+)
 from martworks.plans.load import load_feed, load_feeds
 from martworks.session import concurrently, report_frame
 from martworks.warehouse.layers import AUDIT, MARTS, STAGING, Warehouse
@@ -82,11 +89,13 @@ def build_models(
     full_refresh: bool = False,
     look_back: timedelta | None = None,
     run_id: str | None = None,
+    dev_days: int | None = None,
 ) -> None:
     """Publish the named staging views, then store the named marts side by side, and nothing else.
 
     ``upstream`` adds the views that the marts read. ``full_refresh`` and ``look_back`` are for the incremental
     mart; see ``load_new_facts``. Models already built under this ``run_id`` are skipped, so a stopped run resumes.
+    With ``dev_days``, the ``dev`` target stages only the orders of the last so many days; other targets ignore it.
     """
     names = with_upstream(names) if upstream else selected(names)
     if unknown := [name for name in names if layer_of(name) is None]:
@@ -96,6 +105,10 @@ def build_models(
     def publish(name: str) -> None:
         model = STAGING_MODELS[name]
         with warehouse.run_log.step("model", name):
+            if model is stg_orders:
+                if dev_days is not None and warehouse.target == "dev":
+                    model = replace(model, where=f"{model.where} AND ordered_at >= current_date() - {dev_days:d}")
+                publish_dated_orders(warehouse, model)
             raw = warehouse.table(model.source)
             warehouse.publish_view(name, STAGING, model.sql(raw.name, raw.read().columns), run_id)
 

@@ -14,13 +14,13 @@ from martworks.functions.columns import all_of
 from martworks.functions.money import sum_dollars
 from martworks.functions.times import day_of, month_of
 from martworks.models.marts import fct_orders
-from martworks.models.staging import stg_orders
+from martworks.models.staging import StagingModel, stg_orders
 from martworks.operators.incremental import after_high_water_mark, row_differences
 from martworks.operators.keys import distinct_keys, narrowed_to
 from martworks.operators.skew import lookup_join
 from martworks.session import cached, is_small, materialize
 from martworks.warehouse import Partitioning, Table
-from martworks.warehouse.layers import AUDIT, MARTS, STAGING, Warehouse
+from martworks.warehouse.layers import AUDIT, MARTS, STAGING, STATE, Warehouse
 from martworks.warehouse.writes import upsert
 
 INCREMENTAL_MART = "fct_orders_incremental"
@@ -37,10 +37,20 @@ def fact_table(warehouse: Warehouse, name: str) -> Table:
     return warehouse.table(name, MARTS, by_order_time(warehouse))
 
 
+def publish_dated_orders(warehouse: Warehouse, model: StagingModel) -> None:
+    """If the raw orders have a date column, publish a twin of their staging view that carries it along."""
+    raw = warehouse.table(model.source)
+    for period in _periods_of(raw.read()):
+        dated = replace(model, columns=(*model.columns, period))
+        warehouse.publish_view(f"{model.name}_by_{period}", STATE, dated.sql(raw.name, []))
+
+
 def staged_orders(warehouse: Warehouse) -> DataFrame:
-    """The rows of ``stg_orders``, with the raw table's date partition if it has one, so that old files can be skipped."""
-    published, raw = warehouse.read(stg_orders.name, STAGING), warehouse.read(stg_orders.source)
-    return stg_orders(raw, keep=list(periods)) if (periods := _periods_of(raw)) else published
+    """The rows of ``stg_orders``, from its dated twin if it has one, so that old files can be skipped."""
+    for period in _periods_of(warehouse.read(stg_orders.source)):
+        if (twin := warehouse.table(f"{stg_orders.name}_by_{period}", STATE)).exists():
+            return twin.read()
+    return warehouse.read(stg_orders.name, STAGING)
 
 
 def _periods_of(orders: DataFrame) -> dict[str, Callable[[Column], Column]]:

@@ -1,5 +1,6 @@
 """Whole and partial builds, from a small made-up shop whose data passes every check."""
 
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -35,6 +36,13 @@ def test_a_first_build_joins_the_facts_once(loaded, monkeypatch):
     assert bag(build.read_model(loaded, "fct_orders_incremental")) == bag(build.read_model(loaded, "fct_orders"))
 
 
+def test_a_development_build_is_limited_only_when_asked(loaded):
+    since_the_fourth = (loaded.spark.sql("SELECT current_date()").first()[0] - date(2025, 1, 4)).days
+    for dev_days, orders in [(since_the_fourth, 1), (None, 2)]:
+        build.build_models(loaded, ["fct_orders_incremental"], upstream=True, full_refresh=True, dev_days=dev_days)
+        assert build.read_model(loaded, "fct_orders_incremental").count() == orders
+
+
 def test_a_stopped_daily_build_resumes_at_its_unfinished_step(loaded, monkeypatch):
     def stop(*_):
         raise Stop

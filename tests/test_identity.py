@@ -61,7 +61,8 @@ def test_a_flood_of_alike_accounts_becomes_one_person(spark, tiny_slices):
 
 
 def people(spark, accounts):
-    found = duplicate_accounts(frame(spark, "raw_customers", accounts), frame(spark, "raw_customer_profile_history", []))
+    no_changes = frame(spark, "raw_customer_profile_history", [])
+    found = duplicate_accounts(frame(spark, "raw_customers", accounts), no_changes)
     return dict(found.where("customer_id != person_id").select("customer_id", "person_id").collect())
 
 

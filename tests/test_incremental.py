@@ -78,7 +78,8 @@ def test_a_look_back_needs_an_id_which_outlasts_upkeep(spark, warehouse, load, c
         load(rows, look_back=week)
     table = load(rows, look_back=week, run_id="second")
     backfill_months(table, stg_orders(frame(spark, "raw_orders", rows)), customers, [date(2025, 1, 1)])
-    repair_names(warehouse, "fct_orders_incremental", frame(spark, "customer_id BIGINT, full_name STRING", [(1, "New")]))
+    profiles = frame(spark, "customer_id BIGINT, full_name STRING", [(1, "New")])
+    repair_names(warehouse, "fct_orders_incremental", profiles)
     assert stored(load(rows, look_back=week, run_id="second")) == as_stored(rows)
 
 

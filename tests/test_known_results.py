@@ -10,7 +10,7 @@ from martworks.queries import all_queries
 from tests.helpers import bag, customer, day, order
 from tests.odd_tables import write_tables
 
-JAN, FEB, MAR = (date(2025, month, 1) for month in (1, 2, 3))
+JAN, FEB = date(2025, 1, 1), date(2025, 2, 1)
 INSTANT = timedelta(microseconds=1)
 END_OF_JANUARY = 32 - 1 / 86_400
 
@@ -120,7 +120,7 @@ def test_customer_spend_ranking(result):
 
 def test_reconcile_order_totals(result):
     orders = [order(1, END_OF_JANUARY), order(None, 1), order(2, 32, customer=None), order(3, None, status="lost")]
-    found = result("reconcile_order_totals", raw_orders=orders, raw_customers=[customer(1), customer(1), customer(None)])
+    found = result("reconcile_order_totals", raw_orders=orders, raw_customers=list(map(customer, (1, 1, None))))
     assert found == bag(
         [
             (JAN, 2, D(2), 1, D(1), 2, D(2), 0, D(0)),

@@ -73,8 +73,8 @@ def test_the_forecast_against_the_mean_of_the_last_four_weeks(spark, data_dir):
 def test_the_forecast_learns_from_sales_of_any_age(spark):
     """A year ago, the weeks to be forecast sold twice as much as usual. Crafts have not sold since."""
     products = frame(spark, "raw_products", [(1, "Kite", "Toys", 1, True), (2, "Yarn", "Crafts", 1, True)])
-    days = spark.range(1, 500).selectExpr("id AS age", "explode(sequence(1, if(id BETWEEN 338 AND 365, 400, 200))) AS n")
-    orders = days.selectExpr(
+    days = spark.range(1, 500).selectExpr("id AS age", "if(id BETWEEN 338 AND 365, 400, 200) AS sales")
+    orders = days.selectExpr("age", "explode(sequence(1, sales)) AS n").selectExpr(
         "n AS order_id",
         "if(age > 400 AND n = 1, 2, 1) AS product_id",
         "'completed' AS status",
