@@ -25,12 +25,14 @@ from pyspark.sql import functions as F
 
 from martworks.llm.arrays import Memo, Ragged, mix, offsets_of, ranges, run_offsets
 from martworks.llm.frames import annotate, bounded_sample, clean_text, map_batches, store
+from martworks.llm.near_dedup import Resemblance
 from martworks.llm.texts import ALPHANUMERIC_OR_NOT_ASCII, Texts, Words, text_slices
 from martworks.operators.skew import lookup_join
 
 WINDOW_BYTES = 32
 GAIN_THRESHOLDS = (2, 3, 4, 5)
 FOLDS = 4
+NEAR_COPIES = Resemblance(samples=64, miss_rate=0.05)
 
 DICTIONARY_BYTES = 1 << 16
 TRAINING_WINDOWS = 50_000
@@ -114,7 +116,7 @@ def train_toxicity(
     totals = {False: 0, True: 0} | dict(keys.groupBy("toxic").count().collect())
     chosen = [bounded_sample(keys.where(F.col("toxic") == kind), rows_per_class, totals[kind]) for kind in totals]
     sample = docs.select(key, clean_text(text).alias("text")).join(F.broadcast(DataFrame.union(*chosen)), "key")
-    sample = store(sample.dropDuplicates(["key"]).withColumn("fold", F.pmod("key", F.lit(FOLDS))))
+    sample = _without_near_copies(sample.dropDuplicates(["key"])).withColumn("fold", F.pmod("key", F.lit(FOLDS)))
 
     *without_fold, final = _train_dictionaries(sample)
     evidence, classes = _unseen_evidence(sample, without_fold)
@@ -133,6 +135,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     return annotate(docs, text, columns, lambda texts: shared.value.predict(texts))
 
 
+def _without_near_copies(sample: DataFrame) -> DataFrame:
+    """The texts that come first in all their MinHash bands. Copies of one would make its every word seem typical."""
+    banded = store(annotate(sample, "text", "bands ARRAY<BIGINT>", NEAR_COPIES.sketch))
+    firsts = banded.select("key", F.explode("bands").alias("band")).groupBy("band").agg(F.min("key").alias("key"))
+    leading = firsts.groupBy("key").count().where(F.col("count") == NEAR_COPIES.samples // NEAR_COPIES.band_rows)
+    return banded.drop("bands").join(F.broadcast(store(leading)), "key", "left_semi")
+
+
 def _distinct_windows(texts: Texts) -> Words:
     """Each text's distinct lower-case words. A longer word than a window is covered by windows that half overlap."""
     words, step = Texts(pc.utf8_lower(texts.array)).words(ALPHANUMERIC_OR_NOT_ASCII), WINDOW_BYTES // 2

@@ -6,7 +6,7 @@ import pytest
 
 from martworks.llm.toxicity import Dictionaries, score_toxicity, train_toxicity
 from tests.helpers import bag, frame
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
 
 INSULTS = ["blorg", "snivvet", "grumbolt", "zurpface", "krümpel", "жмырь"]
 LABELLED = "text STRING, toxic INT"
@@ -24,7 +24,8 @@ def text_of(number, toxic):
 def model(spark):
     rows = [(text_of(number, number % 8 == 0), int(number % 8 == 0)) for number in range(800)]
     odd_rows = [(text, 0) for text in ODD_TEXTS] + [("blorg " * 9, None)] + rows[:1] * 300
-    return train_toxicity(frame(spark, LABELLED, rows + odd_rows), rows_per_class=400)
+    copies = [(edited(f"{prose('copied', 300)} blorg marigold", 1, number), 1) for number in range(200)]
+    return train_toxicity(frame(spark, LABELLED, rows + odd_rows + copies), rows_per_class=400)
 
 
 def test_a_window_gains_only_from_the_dictionary_that_has_it():
@@ -32,6 +33,11 @@ def test_a_window_gains_only_from_the_dictionary_that_has_it():
     assert gains[0] >= 5 and not gains[1:].any()
 
 
+def test_near_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(model):
+    assert all(insult.encode() in model.dictionaries.toxic for insult in INSULTS)
+    assert b"marigold" not in model.dictionaries.toxic
+
+
 def test_unseen_texts_are_told_apart(spark, model):
     rows = [(text_of(number, number % 2), number % 2) for number in range(1000, 1400)]
     outcomes = bag(score_toxicity(frame(spark, LABELLED, rows), model).select("toxic", "predicted"))
