@@ -179,11 +179,14 @@ def in_order(rows: DataFrame, key: Names, order: Sequence[ColumnOrName], like: D
 
 
 def _cut_points(rows: DataFrame, place: Column, slice_rows: int) -> list[str]:
-    """Evenly spaced values of ``place`` from a sample, in order and as JSON; at most ``2 * MAX_SLICES``."""
+    """Evenly spaced values of ``place`` from a sample that Spark sorts, in order and as JSON.
+
+    There is about one per slice, and never more than ``2 * MAX_SLICES``.
+    """
     stride = min(SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.select(place.alias("place")).sample(stride / slice_rows, SAMPLE_SEED).limit(2 * MAX_SLICES * stride)
-    cuts = F.filter(F.sort_array(F.collect_list("place")), lambda _, index: index % stride == stride - 1)
-    return sample.agg(F.transform(cuts, lambda cut: F.to_json(cut, EXACT_JSON))).first()[0]
+    sample = rows.select(place.alias("place")).sample(stride / slice_rows, SAMPLE_SEED).orderBy("place")
+    cuts = sample.withColumn("number", F.monotonically_increasing_id()).where(F.col("number") % stride == 0)
+    return [cut for (cut,) in cuts.select(F.to_json("place", EXACT_JSON)).take(2 * MAX_SLICES)]
 
 
 def _with_slice(rows: DataFrame, place: Column, cuts: list[str]) -> DataFrame:

@@ -29,7 +29,7 @@ def distinct_estimate(sketches: str) -> Column:
 def column_profile(rows: DataFrame) -> DataFrame:
     """One row per column: the table's rows and the column's nulls exactly, its distinct values estimated."""
     numbered = list(enumerate(rows.columns))
-    partial = rows.groupBy(_merge_group()).agg(
+    partial = rows.groupBy(merge_group()).agg(
         F.count("*").alias("rows"),
         *[F.count_if(F.isnull(name)).alias(f"nulls_{index}") for index, name in numbered],
         *[distinct_sketch(name).alias(f"sketch_{index}") for index, name in numbered],
@@ -56,7 +56,7 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     # A frequent-items sketch of m counters errs by less than 4/m of the rows.
     counters, reported = math.ceil(20 / share), math.ceil(2 / share)
     values = rows.unpivot([], list(columns), "column_name", "value").where(F.isnotnull("value"))
-    partial = values.groupBy("column_name", _merge_group()).agg(
+    partial = values.groupBy("column_name", merge_group()).agg(
         F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(value, {counters})").alias("sketch")
     )
     merged = partial.groupBy("column_name").agg(
@@ -68,5 +68,6 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     )
 
 
-def _merge_group() -> Column:
+def merge_group() -> Column:
+    """A further grouping column for a first merge of sketches."""
     return (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")

@@ -17,7 +17,7 @@ from martworks.operators.checks import orphans
 from martworks.operators.keys import distinct_keys
 from martworks.operators.ranking import cumulative_counts, quantile
 from martworks.operators.sequences import in_order, position, running_sum, total
-from martworks.operators.sketches import distinct_estimate, distinct_sketch
+from martworks.operators.sketches import distinct_estimate, distinct_sketch, merge_group
 from martworks.session import materialize
 
 SCORE_LEVELS = 5
@@ -113,8 +113,10 @@ def monthly_buyer_sketches(raw_orders: DataFrame) -> DataFrame:
     return (
         valid_orders(raw_orders)
         .where(filled("customer_id", "ordered_at"))
-        .groupBy(month_of("ordered_at").alias("month"))
+        .groupBy(month_of("ordered_at").alias("month"), merge_group())
         .agg(F.count("*").alias("order_rows"), distinct_sketch("customer_id").alias("buyer_sketch"))
+        .groupBy("month")
+        .agg(F.sum("order_rows").alias("order_rows"), F.hll_union_agg("buyer_sketch").alias("buyer_sketch"))
     )
 
 

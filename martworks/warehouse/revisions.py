@@ -49,6 +49,10 @@ class RevisedTable:
     def view(self) -> Table:
         return self.warehouse.table(self.label, self.layer)
 
+    @property
+    def name(self) -> str:
+        return self.view.name
+
     def exists(self) -> bool:
         return self.view.exists()
 

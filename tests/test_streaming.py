@@ -71,7 +71,7 @@ def test_a_restart_reads_only_new_files_and_an_old_delivery_sets_no_order_back(s
     table = run()
     assert bag(table.read().select("order_id", "status")) == bag([(1, "completed"), (2, "completed")])
 
-    spark.sql(f"DROP TABLE {table.name}")
+    spark.sql(f"DROP VIEW {table.name}")
     land(frame(spark, "raw_orders", [order(3)]), landing)
     with pytest.raises(StreamingQueryException, match="not in the catalog"):
         run()
