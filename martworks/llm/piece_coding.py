@@ -108,22 +108,26 @@ def _cut(giants: DataFrame, size: int, lattice: Lattice) -> DataFrame:
 def _scan(chunks: DataFrame, shared: Broadcast) -> DataFrame:
     """The ``piece_ids`` and ``n_chunks`` of each ``key``."""
 
-    def symbols(body: Texts, before: pa.Array, after: pa.Array) -> list[list[np.ndarray]]:
+    def symbols(body: pa.Array, before: pa.Array, after: pa.Array) -> list[list[np.ndarray]]:
         opens_text = pc.binary_length(before).to_numpy() == 0
-        parts = (Texts(before), False), (body, opens_text), (Texts(after), False)
+        parts = (Texts(before), False), (Texts(body), opens_text), (Texts(after), False)
         return [shared.value.vocabulary.symbols(*part).rows() for part in parts]
 
     def transfer(body: Texts, before: pa.Array, after: pa.Array) -> dict:
-        lefts, bodies, rights = symbols(body, before, after)
+        # The chunks that have no forced cut cost most, and in a long run of one character they are all alike.
+        windows = list(zip(*(column.to_pylist() for column in (body.array, before, after))))
+        distinct = list(dict.fromkeys(windows))
+        lefts, bodies, rights = symbols(*(pa.array(column) for column in zip(*distinct)))
         exits = shared.value.states(bodies, rights)
         matrices = shared.value.transfers(bodies, shared.value.states(lefts, bodies), exits)
-        return {"scores": [matrix.ravel() for matrix in matrices], "overhangs": [leaving.ahead for leaving in exits]}
+        found = {window: (matrix.ravel(), leaving.ahead) for window, matrix, leaving in zip(distinct, matrices, exits)}
+        return dict(zip(("scores", "overhangs"), zip(*map(found.get, windows))))
 
     def settle(documents: pa.Array) -> Iterator[dict]:
         yield {"cuts": [_overhangs(transfers.as_py()) for transfers in documents]}
 
     def backtrace(body: Texts, before: pa.Array, after: pa.Array, skipped: pa.Array, borrowed: pa.Array) -> dict:
-        _, bodies, rights = symbols(body, before, after)
+        _, bodies, rights = symbols(body.array, before, after)
         ends = zip(bodies, rights, skipped.to_pylist(), borrowed.to_pylist())
         own = Ragged.from_rows([np.concatenate([chunk[skip:], right[:borrow]]) for chunk, right, skip, borrow in ends])
         return {"piece_ids": shared.value.segment(own).to_arrow()}

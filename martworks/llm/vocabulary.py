@@ -117,15 +117,19 @@ class Vocabulary:
         pre_tokens = Ragged(symbols.values, self.forced_cuts(symbols))
 
         def as_table(rows: np.ndarray) -> np.ndarray:
-            pieces, table = segment(pre_tokens.take(rows)), np.full((len(rows), REMEMBERED_PIECES), NO_PIECE)
-            fits = pieces.lengths <= REMEMBERED_PIECES
-            table[np.arange(REMEMBERED_PIECES) < (pieces.lengths * fits)[:, None]] = pieces.take(*fits.nonzero()).values
+            table = np.full((len(rows), REMEMBERED_PIECES), NO_PIECE)
+            may_fit = np.flatnonzero(pre_tokens.lengths[rows] <= REMEMBERED_PIECES * self.longest)
+            pieces = segment(pre_tokens.take(rows[may_fit]))
+            fits = np.flatnonzero(pieces.lengths <= REMEMBERED_PIECES)
+            table.ravel()[ranges(may_fit[fits] * REMEMBERED_PIECES, pieces.lengths[fits])] = pieces.take(fits).values
             return table
 
         edges = pre_tokens.offsets * self._narrow.itemsize
-        table = recent.get(hash_spans(symbols.values.astype(self._narrow).tobytes(), edges[:-1], edges[1:]), as_table)
+        keys = hash_spans(symbols.values.astype(self._narrow).tobytes(), edges[:-1], edges[1:])
+        table = recent.get(keys, as_table)
         cells, long = np.flatnonzero(table != NO_PIECE), np.flatnonzero(table[:, 0] == NO_PIECE)
-        rest = segment(pre_tokens.take(long))
+        _, distinct, uses = np.unique(keys[long], return_index=True, return_inverse=True)
+        rest = segment(pre_tokens.take(long[distinct])).take(uses)
         places = np.repeat(np.searchsorted(cells, long * REMEMBERED_PIECES), rest.lengths)
         firsts = np.searchsorted(pre_tokens.offsets, symbols.offsets)
         offsets = np.searchsorted(cells, firsts * REMEMBERED_PIECES) + rest.offsets[np.searchsorted(long, firsts)]

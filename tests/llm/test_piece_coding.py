@@ -53,7 +53,7 @@ def test_tiny_chunks_give_the_ids_of_the_library_for_every_row(spark, library):
 
 
 def test_giant_documents_come_back_from_their_ids(spark, library):
-    texts = [prose("giant", 200_000, "fr"), "a" * 40_001]
+    texts = [prose("giant", 200_000, "fr"), "a" * 200_001]
     for row in decode_pieces(encode_pieces(documents(spark, enumerate(texts)))).collect():
         assert row.n_chunks > 2 and row.piece_ids == library.encode(row.text) and row.decoded == row.text
 
