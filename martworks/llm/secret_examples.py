@@ -27,6 +27,9 @@ ALPHABETS = {
     "base62": string.ascii_letters + string.digits,
     "base64": string.ascii_letters + string.digits + "+/",
     "url64": string.ascii_letters + string.digits + "-_",
+    "dash": "-",
+    "equals": "=",
+    "mark": string.punctuation,
 }
 EVIDENT_SECRETS = """
     AKIA{base32:16} ASIA{BASE36:16} ghp_{base62:36} glpat-{url64:20} sk_live_{base62:24} sk-{base62:48} hf_{base62:34}
@@ -46,6 +49,11 @@ HARMLESS = """
     {up:1}{low:3-8}{up:1}{low:3-8}{up:1}{low:3-8}{up:1}{low:3-8} {up:3-8}_{up:3-8} {low:3-5}{digit:1-3}
     {up:2-4}{digit:2-4}
 """.split()
+CODE = """
+    {low:1-6}{digit:1-2}{low:3-10} {low:4-10}{digit:1} {low:3-7}{digit:3-6} {low:3-8}_{low:2-6}{digit:1} 0x{hex:2-8}
+    {up:1}{low:3-7}{digit:1-2}{up:1}{low:3-7} {digit:1}E+{digit:1-2} {digit:1}.{digit:4-15} {equals:2-30} {dash:2-30}
+    +{dash:3-9}+{dash:3-9}+{dash:3-9}+ +{equals:3-9}+{equals:3-9}+ {mark:2-8}
+""".split()
 PLACEHOLDERS = "null none true ${{up:4-9}_{up:3-6}} <{low:4-9}> ******** ... os.environ['{up:4-12}'] {low:2-6}".split()
 SECRET_NAMES = """
     password passwd pwd pass passphrase secret token api_key apikey api-key access_key secret_key private_key
@@ -54,6 +62,7 @@ SECRET_NAMES = """
 OTHER_NAMES = "name host port user id version path url email date color request_id type class level {low:3-10}".split()
 ASSIGNMENTS = """%s=%s|%s = %s|%s: %s|%s = "%s"|%s='%s'|"%s": "%s",|export %s=%s|--%s %s|?%s=%s&""".split("|")
 SECRET_SETTINGS = ("Authorization: Bearer %s", "postgres://{low:3-8}:%s@{low:4-9}/{low:3-6}", "the password is %s")
+CODE_SETTINGS = ("%s", "# %s", "('{low:3-8}', '%s')", "{low:2-6}(%s)", "if {low:1-5} != %s:", "{low:2-8} = %s")
 TRAILERS = ("", "", "", "", ".", ",", ";", "!!", "###", " |")
 
 _FIELD = re.compile(r"\{(\w+):(\d+)(?:-(\d+))?\}")
@@ -101,6 +110,8 @@ def _insertion(draw: random.Random) -> tuple[str, str, str]:
             (draw.choice([*SECRET_NAMES, "password is"]) + " %s", HARMLESS[:6], False),
             ("%s", HARMLESS, False),
             ("%s", HARMLESS, False),
+            (assigned(OTHER_NAMES), CODE, False),
+            (_fill(draw, draw.choice(CODE_SETTINGS)), CODE, False),
         ]
     )
     (before, after), value = (setting + draw.choice(TRAILERS)).split("%s"), _fill(draw, draw.choice(formats))

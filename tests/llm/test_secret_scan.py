@@ -71,6 +71,7 @@ def test_the_tagger_adds_what_no_pattern_finds_and_leaves_other_text_alone(spark
         "schön " + prose("long", 200_000) + " %s": "ghp_a1B2c3D4e5F6g7H8i9J0k1L2m3N4o5P6q7R8",
     }
     harmless = [*ODD_TEXTS, prose("clean", 5000, "de"), "call +1 (555) 010-4477, mail ada.7@shop.example or 10.0.0.1"]
+    harmless += ["Title\n" + "=" * 70 + "\n+-----+-----+\nfrom urllib import url2pathname\nmask = 0x7fffffff"]
     found = spans_in(spark, tagger, [*(setting % secret for setting, secret in secrets.items()), *harmless])
     tagged = [[("crf", at := setting.index("%s"), at + len(secret))] for setting, secret in secrets.items()]
     assert found == tagged + [[]] * len(harmless)
