@@ -191,12 +191,16 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
-    """Each language's grams down to the lowest count at which they all fit into its share."""
-    levels = counts.groupBy("lang", "uses").count()
+    """Each language's grams down to the lowest count at which they all fit into its share.
+
+    Counts are told apart in four steps per doubling, so a language has a few dozen levels however large the corpus.
+    """
+    level = F.floor(4 * F.log2("uses")).alias("level")
+    levels = counts.groupBy("lang", level).count()
     share = max_grams // max(counts.select("lang").distinct().count(), 1)
-    fitting = levels.withColumn("above", F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("uses"))))
-    floors = fitting.where(F.col("above") <= share).groupBy("lang").agg(F.min("uses").alias("floor"))
-    return lookup_join(counts, store(floors), "lang", "inner").where("uses >= floor").drop("floor")
+    fitting = levels.withColumn("above", F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("level"))))
+    floors = fitting.where(F.col("above") <= share).groupBy("lang").agg(F.min("level").alias("floor"))
+    return lookup_join(counts, store(floors), "lang", "inner").where(level >= F.col("floor")).drop("floor")
 
 
 def _posteriors(entropies: np.ndarray, lengths: np.ndarray, sharpness: float) -> np.ndarray:
