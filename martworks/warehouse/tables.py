@@ -112,9 +112,10 @@ class Table:
     def frozen(self, with_partition: bool = False) -> DataFrame:
         """Like ``read``, but tied to the present folders, so that replacing the table doesn't change the result."""
         rows = self.read()
-        folders = folders_of(rows)
-        if self.partitioning is None or not folders:
-            return rows if folders else (self.spark.table(self.name) if with_partition else rows).where(F.lit(False))
+        if self.partitioning is None:
+            return rows
+        if not (folders := folders_of(rows)):
+            return (self.spark.table(self.name) if with_partition else rows).where(F.lit(False))
         tied = self.spark.read.schema(rows.schema).parquet(*folders)
         if not with_partition:
             return tied
