@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martworks.queries.shared_sql import LATEST_ORDERS, SALES, month, total_dollars
+from martworks.queries.shared_sql import LATEST_ORDERS, NEWEST_DELIVERY_FIRST, SALES, VALID_ORDERS, month, total_dollars
 from martworks.queries.trial import TODAY
 from martworks.reports import revenue
 from martworks.sources.raw import read_raw
@@ -94,3 +94,30 @@ SELECT CASE WHEN age IS NULL THEN 'unknown' WHEN age > 30 THEN 'older' WHEN age
 FROM (SELECT *, DATE '2026-01-01' - ordered_at::DATE AS age FROM {LATEST_ORDERS})
 WHERE status = 'pending' GROUP BY 1
 """
+
+
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's revenue as known at each monthly close, and how late, corrected and cancelled orders revised it."""
+    return revenue.revenue_restatements(read_raw(spark, data_dir, "raw_orders"))
+
+
+REVENUE_RESTATEMENTS_SQL = f"""
+WITH closes AS (
+    SELECT close_month, lead(close_month) OVER (ORDER BY close_month) AS next_close
+    FROM (SELECT DISTINCT {month('loaded_at')} AS close_month FROM raw_orders)),
+books AS (
+    SELECT close_month, next_close, order_id, {month('ordered_at')} AS order_month,
+        coalesce(amount_cents, 0)::BIGINT AS cents
+    FROM (
+        FROM {VALID_ORDERS} JOIN closes ON {month('loaded_at')} <= close_month
+        QUALIFY row_number() OVER (PARTITION BY close_month, order_id ORDER BY {NEWEST_DELIVERY_FIRST}) = 1)
+    WHERE status = 'completed' AND ordered_at IS NOT NULL)
+SELECT close_month, order_month, count(*) FILTER (old_cents IS NULL) AS added_orders,
+    count(*) FILTER (cents IS NULL) AS removed_orders, count(*) FILTER (cents <> old_cents) AS repriced_orders,
+    count(cents) AS booked_orders, {total_dollars('cents')} AS revenue_dollars,
+    {total_dollars('coalesce(cents, 0) - coalesce(old_cents, 0)')} AS change_dollars
+FROM books FULL JOIN (
+    SELECT next_close AS close_month, order_id, order_month, cents AS old_cents FROM books WHERE next_close IS NOT NULL
+) USING (close_month, order_id, order_month)
+GROUP BY 1, 2 HAVING added_orders + removed_orders + repriced_orders > 0
+"""

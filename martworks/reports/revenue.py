@@ -7,13 +7,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from martworks.functions.columns import filled
+from martworks.functions.columns import filled, zero_fill
 from martworks.functions.money import cents_to_dollars, sum_as_dollars, sum_cents
 from martworks.functions.times import day_of, month_of
-from martworks.models.orders import completed_sales, latest_orders, valid_orders
+from martworks.models.orders import completed_sales, latest_orders, newest_delivery_first, valid_orders
 from martworks.models.products import product_categories
 from martworks.operators.calendar import with_look_back
-from martworks.operators.ranking import top_per_key
+from martworks.operators.ranking import first_per_key, top_per_key
 from martworks.operators.sequences import following, in_order, total
 from martworks.operators.skew import lookup_join
 from martworks.session import materialize
@@ -127,3 +127,39 @@ def amount_quantiles(raw_orders: DataFrame, percents: tuple[int, ...] = (50, 90,
             *[cents_to_dollars(estimates[at]).alias(f"p{percent}_dollars") for at, percent in enumerate(percents)],
         )
     )
+
+
+def revenue_restatements(raw_orders: DataFrame) -> DataFrame:
+    """Each month's completed revenue at every monthly close that changed it, and the orders behind the change.
+
+    A close knows an order by its latest delivery so far, and books it if it is completed and dated; a null amount is
+    0. Deliveries are first reduced to one per order and close, so no window holds more rows than there are months.
+    """
+    delivered = valid_orders(raw_orders).withColumn("close_month", month_of("loaded_at"))
+    states = first_per_key(delivered, ["order_id", "close_month"], newest_delivery_first())
+    booked_to = F.when(F.col("status") == "completed", month_of("ordered_at"))
+    booking = F.struct(booked_to.alias("month"), zero_fill("amount_cents").cast("bigint").alias("cents"))
+    earlier = F.lag(booking).over(Window.partitionBy("order_id").orderBy("close_month"))
+    moves = states.select("close_month", booking.alias("new"), earlier.alias("old")).selectExpr(
+        "close_month",
+        """stack(3,
+            'added', IF(new.month <=> old.month, NULL, new.month), new.cents,
+            'removed', IF(new.month <=> old.month, NULL, old.month), -old.cents,
+            'repriced', IF(new.month = old.month AND new.cents != old.cents, new.month, NULL), new.cents - old.cents
+        ) AS (move, order_month, cents)""",
+    )
+    counts = {f"{move}_orders": F.count_if(F.col("move") == move) for move in ("added", "removed", "repriced")}
+    changes = (
+        moves.where(filled("order_month"))
+        .groupBy("close_month", "order_month")
+        .agg(*(count.alias(name) for name, count in counts.items()), F.sum("cents").alias("cents"))
+    )
+    so_far = Window.partitionBy("order_month").orderBy("close_month")
+    return changes.select(
+        "close_month",
+        "order_month",
+        *counts,
+        F.sum(F.col("added_orders") - F.col("removed_orders")).over(so_far).alias("booked_orders"),
+        cents_to_dollars(F.sum("cents").over(so_far)).alias("revenue_dollars"),
+        cents_to_dollars("cents").alias("change_dollars"),
+    )
