@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import replace
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 from typing import NamedTuple
 
@@ -29,8 +29,9 @@ from martworks.plans.facts import (
     publish_dated_orders,
     staged_orders,
 )
-from martworks.plans.load import load_feed, load_feeds
+from martworks.plans.load import extract_tables, load_feed, load_feeds
 from martworks.session import concurrently, report_frame
+from martworks.sources.jdbc import Database
 from martworks.warehouse.layers import AUDIT, MARTS, STAGING, Warehouse
 
 
@@ -52,6 +53,8 @@ MART_MODELS = {
     "dim_customer_profile_scd2": Mart(marts.dim_customer_profile_scd2, ("stg_customer_profile_history",)),
 }
 LAYERS = {STAGING: STAGING_MODELS, MARTS: MART_MODELS}
+# What is built from the four tables of the shop's own database, which keeps no history.
+SHOP_MODELS = ("stg_customers", "stg_orders", "stg_products", "stg_product2", "fct_orders", "dim_customers")
 
 
 def layer_of(name: str) -> str | None:
@@ -90,12 +93,14 @@ def build_models(
     look_back: timedelta | None = None,
     run_id: str | None = None,
     dev_days: int | None = None,
+    today: date | None = None,
 ) -> None:
     """Publish the named staging views, then store the named marts side by side, and nothing else.
 
     ``upstream`` adds the views that the marts read. ``full_refresh`` and ``look_back`` are for the incremental
     mart; see ``load_new_facts``. Models already built under this ``run_id`` are skipped, so a stopped run resumes.
-    With ``dev_days``, the ``dev`` target stages only the orders of the last so many days; other targets ignore it.
+    With ``dev_days``, the ``dev`` target stages only the orders from so many days before ``today`` on, which by
+    default is the day on which the view is read. Other targets ignore both.
     """
     names = with_upstream(names) if upstream else selected(names)
     if unknown := [name for name in names if layer_of(name) is None]:
@@ -107,7 +112,9 @@ def build_models(
         with warehouse.run_log.step("model", name):
             if model is stg_orders:
                 if dev_days is not None and warehouse.target == "dev":
-                    model = replace(model, where=f"{model.where} AND ordered_at >= current_date() - {dev_days:d}")
+                    last_day = f"DATE '{today:%Y-%m-%d}'" if today else "current_date()"
+                    since = f"CAST(date_sub({last_day}, {dev_days:d}) AS TIMESTAMP_NTZ)"
+                    model = replace(model, where=f"{model.where} AND ordered_at >= {since}")
                 publish_dated_orders(warehouse, model)
             raw = warehouse.table(model.source)
             warehouse.publish_view(name, STAGING, model.sql(raw.name, raw.read().columns), run_id)
@@ -132,6 +139,27 @@ def build_models(
     concurrently(warehouse.spark, lambda chain: list(map(store, chain)), [facts, *alone] if copies_facts else alone)
 
 
+def build_target(warehouse: Warehouse, limit: bool = False, today: date | None = None, days: int = 100) -> None:
+    """Build every view and mart anew for the warehouse's target.
+
+    With ``limit``, the ``dev`` target keeps only the orders from ``days`` days before ``today`` on: future ones stay
+    and undated ones go. Every other target stays whole, so one schedule can serve them all.
+    """
+    build_models(warehouse, LAYERS, full_refresh=True, dev_days=days if limit else None, today=today)
+
+
+def build_from_database(warehouse: Warehouse, database: Database, tables: Mapping[str, str] | None = None) -> None:
+    """Build the ``SHOP_MODELS`` from a database, which is only read. See ``extract_tables`` for how.
+
+    ``tables`` gives the database's name of each source that does not bear its logical name there.
+    """
+    sources = {name: name for name in sources_of(SHOP_MODELS)}
+    if unknown := set(tables or ()) - set(sources):
+        raise ValueError(f"Unknown sources: {', '.join(sorted(unknown))}.")
+    extract_tables(warehouse, database, {**sources, **(tables or {})})
+    build_models(warehouse, SHOP_MODELS)
+
+
 def check_tables(
     warehouse: Warehouse, tables: Iterable[str] | None = None, severities: Mapping[str, str] | None = None
 ) -> DataFrame:

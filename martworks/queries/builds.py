@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martworks.functions.money import DOLLARS, sum_dollars
 from martworks.models.staging import STAGING_MODELS
 from martworks.models.suite import SOURCE_CHECKS, tables_read_by_checks
 from martworks.plans import build
@@ -14,9 +16,30 @@ from martworks.queries import suite_sql
 from martworks.queries.feed_sql import LOADED_FEEDS
 from martworks.queries.staging import STG_PRODUCT2_SQL
 from martworks.queries.suite_sql import MODELS, NEWEST_EXTRACT, ONLY_EXTRACT, report
-from martworks.queries.trial import TODAY, labelled, restored_csv_folder, trial_warehouse, warehouse_over
-from martworks.sources.raw import FEED_SCHEMAS
-from martworks.warehouse.layers import MARTS, STAGING
+from martworks.queries.trial import (
+    TODAY,
+    labelled,
+    restored_csv_folder,
+    trial_database,
+    trial_warehouse,
+    warehouse_over,
+)
+from martworks.sources.raw import FEED_SCHEMAS, attach_raw_tables, read_raw
+from martworks.warehouse.layers import MARTS, STAGING, Warehouse
+
+# For each model, the columns that a summary of it goes by: a name, an amount and a time.
+SUMMARY_COLUMNS = {
+    "stg_customers": ("full_name", None, "created_at"),
+    "stg_orders": (None, "amount_dollars", "ordered_at"),
+    "stg_products": ("product_name", "price_dollars", None),
+    "stg_product2": ("product_name", "price_dollars", None),
+    "stg_customer_profile_history": ("full_name", None, None),
+    "stg_customer_snapshot_source": ("full_name", None, None),
+    "fct_orders": ("full_name", "amount_dollars", "ordered_at"),
+    "fct_orders_incremental": ("full_name", "amount_dollars", "ordered_at"),
+    "dim_customers": ("full_name", "total_spent", "last_order_at"),
+    "dim_customer_profile_scd2": ("full_name", None, None),
+}
 
 
 def build_warehouse(spark: SparkSession, data_dir: str, target: str = "dev") -> DataFrame:
@@ -57,6 +80,70 @@ FROM counts
 """
 
 
+def _summaries(warehouse: Warehouse, models: Sequence[str]) -> DataFrame:
+    def summary(model: str) -> DataFrame:
+        name, amount, time = SUMMARY_COLUMNS[model]
+        return build.read_model(warehouse, model).agg(
+            F.count("*").alias("row_count"),
+            (F.count_if(F.isnull(name)) if name else F.lit(None).cast("bigint")).alias("null_names"),
+            (sum_dollars(amount) if amount else F.lit(None).cast(DOLLARS)).alias("total_dollars"),
+            (F.max(time) if time else F.lit(None).cast("timestamp_ntz")).alias("newest_at"),
+        )
+
+    return labelled("table_name", {model: summary(model) for model in models})
+
+
+def _summaries_sql(models: Sequence[str]) -> str:
+    def summary(model: str) -> str:
+        name, amount, time = SUMMARY_COLUMNS[model]
+        null_names = f"count(*) - count({name})" if name else "NULL"
+        total = f"coalesce(sum({amount}), 0)" if amount else "NULL"
+        return f"""SELECT '{model}' AS table_name, count(*) AS row_count, ({null_names})::BIGINT AS null_names,
+            {total}::DECIMAL(18,2) AS total_dollars, max({time or 'NULL'})::TIMESTAMP AS newest_at
+            FROM {model.removesuffix('_incremental')}"""
+
+    return " UNION ALL ".join(map(summary, models))
+
+
+def build_dev_and_prod(spark: SparkSession, data_dir: str, today: date = TODAY, days: int = 100) -> DataFrame:
+    """Build all models for production and for development, which alone heeds the limit to recent orders."""
+
+    def built(target: str) -> DataFrame:
+        warehouse = trial_warehouse(spark, target, own_schemas=True)
+        attach_raw_tables(warehouse, data_dir)
+        build.build_target(warehouse, limit=True, today=today, days=days)
+        return _summaries(warehouse, list(SUMMARY_COLUMNS)).select("table_name", "row_count", "total_dollars")
+
+    return labelled("target", {target: built(target) for target in ("prod", "dev")})
+
+
+BUILD_DEV_AND_PROD_SQL = f"""
+SELECT 'prod' AS target, table_name, row_count, total_dollars
+FROM (WITH {MODELS}, {NEWEST_EXTRACT} {_summaries_sql(list(SUMMARY_COLUMNS))})
+UNION ALL
+SELECT 'dev', table_name, row_count, total_dollars
+FROM (
+    WITH raw_orders AS (FROM raw_orders WHERE ordered_at >= TIMESTAMP '2025-09-23'), {MODELS}, {NEWEST_EXTRACT}
+    {_summaries_sql(list(SUMMARY_COLUMNS))})
+"""
+
+
+def build_from_database(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """Copy four raw tables into a database as ``trial_<name>``, build views and marts from it alone, and sum them up.
+
+    The address is ``url``, else ``spark.martworks.jdbcUrl``. A local session can do with an embedded database.
+    """
+    warehouse, database = trial_warehouse(spark, own_schemas=True), trial_database(spark, url)
+    tables = {name: f"trial_{name}" for name in build.sources_of(build.SHOP_MODELS)}
+    for name, table in tables.items():
+        database.write(read_raw(spark, data_dir, name), table)
+    build.build_from_database(warehouse, database, tables)
+    return _summaries(warehouse, build.SHOP_MODELS)
+
+
+BUILD_FROM_DATABASE_SQL = f"WITH {MODELS} {_summaries_sql(build.SHOP_MODELS)}"
+
+
 def check_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the twelve checks on the raw source tables."""
     sources = {check.table for check in SOURCE_CHECKS}

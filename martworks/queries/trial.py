@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martworks.plans.build import build_models, read_model, sources_of
-from martworks.session import scratch_folder
+from martworks.session import is_local, scratch_folder
 from martworks.sources.csv_archive import restore_files
+from martworks.sources.jdbc import Database
 from martworks.sources.raw import FEED_SCHEMAS, attach_raw_tables, read_raw
 from martworks.warehouse import RevisedTable, Warehouse
 
@@ -21,6 +22,10 @@ MID_YEAR = datetime(2025, 7, 1)
 # Deliveries are replayed in three runs: up to each of these times, and then the rest.
 RUN_CUTOFFS = (datetime(2025, 1, 1), MID_YEAR)
 
+JDBC_URL_SETTING = "spark.martworks.jdbcUrl"
+# A database inside the session's own process. It needs no server, and no other machine can see it.
+EMBEDDED_DATABASE = "jdbc:derby:memory:martworks;create=true"
+
 
 def trial_warehouse(spark: SparkSession, target: str = "dev", own_schemas: bool = False) -> Warehouse:
     """An empty warehouse in the scratch folder.
@@ -44,6 +49,15 @@ def warehouse_over(
     return warehouse
 
 
+def trial_database(spark: SparkSession, url: str | None = None) -> Database:
+    """The database at ``url``, else at ``spark.martworks.jdbcUrl``. A local session can do with an embedded one."""
+    url = url or spark.conf.get(JDBC_URL_SETTING, EMBEDDED_DATABASE if is_local(spark) else None)
+    if not url:
+        raise ValueError(f"Set {JDBC_URL_SETTING} to a database that all executors can reach.")
+    # The embedded database keeps text in a type that it cannot compare, so Spark must do the filtering.
+    return Database(spark, url, options={"pushDownPredicate": str(url != EMBEDDED_DATABASE)})
+
+
 def restored_csv_folder(spark: SparkSession, data_dir: str, feeds: Iterable[str] = FEED_SCHEMAS) -> str:
     """Restore feeds from the folder's ``csv_records`` archive as CSV files, and return where they are."""
     folder = scratch_folder(spark, "feeds")
