@@ -1,6 +1,7 @@
 """Run the warehouse's jobs from a shell or a scheduler.
 
-The exit status is 1 if a check fails or a source is stale, 3 if none fails but one cannot run, else 0.
+The exit status is 1 if a check fails or a source is stale, 3 if none fails but one cannot run, 4 if an erasure leaves
+folders to expire, else 0.
 """
 
 from __future__ import annotations
@@ -16,19 +17,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martworks.models.profiles import one_profile_each
 from martworks.models.suite import source_freshness
-from martworks.plans import build, facts, history, load
+from martworks.plans import build, erasure, facts, history, load
 from martworks.plans.quarantine import quarantine_orders
 from martworks.plans.run_logs import archived_run, log_folder
 from martworks.queries import all_queries
 from martworks.reports import runs
 from martworks.session import build_session, cached
+from martworks.sources.jdbc import Database
 from martworks.sources.landing import read_landed
 from martworks.sources.raw import FEED_SCHEMAS, attach_raw_tables
 from martworks.sources.run_logs import read_log_files
 from martworks.streaming import alerts, orders, profiles, totals
+from martworks.warehouse.compaction import TARGET_FILE_BYTES, merge_small_files
 from martworks.warehouse.layers import PERIODS, STAGING, Warehouse
 
-CHECK_FAILED, CHECK_BROKEN = 1, 3
+CHECK_FAILED, CHECK_BROKEN, COPIES_LEFT = 1, 3, 4
 ROWS_SHOWN = 100
 OUTPUT_HELP = "write the whole result to this new folder, as Parquet"
 CURRENT_PROFILES = "stg_customer_snapshot_source"
@@ -83,6 +86,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_backfill).add_argument("months", nargs="+", type=_month, metavar="YYYY-MM")
     command(_repair)
     command(_quarantine)
+    command(_erase).add_argument("ids", help="a Parquet table with the customer_id of each customer to erase")
     command(_unused)
     command(_queries)
 
@@ -101,6 +105,16 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--look-back", type=_days, metavar="DAYS", help="let the incremental mart take late orders")
     options.add_argument("--run-id", help="skip what this run has built (default with a look-back: its input files)")
     options.add_argument("--dev-days", type=int, metavar="DAYS", help="on the dev target, stage only recent orders")
+    options.add_argument("--today", type=date.fromisoformat, help="the day that --dev-days counts back from")
+
+    options = command(_pull)
+    options.add_argument("jdbc_url")
+    options.add_argument("--table", nargs=2, action="append", default=[], metavar=("SOURCE", "DATABASE_TABLE"))
+    options.add_argument("--connections", type=int, default=8, help="the most that are open at once")
+
+    options = command(_compact)
+    options.add_argument("table", metavar="[LAYER.]TABLE")
+    options.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES, help="the size that files aim for")
 
     options = command(_check)
     options.add_argument("tables", nargs="*")
@@ -156,7 +170,12 @@ def _run(warehouse: Warehouse, args: argparse.Namespace) -> None:
         files = sorted(file for name in build.sources_of(args.models) for file in warehouse.read(name).inputFiles())
         run_id = hashlib.sha256(repr((files, args.look_back, args.full_refresh)).encode()).hexdigest()
     options = {"upstream": args.upstream, "full_refresh": args.full_refresh, "look_back": args.look_back}
-    build.build_models(warehouse, args.models, run_id=run_id, dev_days=args.dev_days, **options)
+    build.build_models(warehouse, args.models, run_id=run_id, dev_days=args.dev_days, today=args.today, **options)
+
+
+def _pull(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Read customers, orders and price lists from a database, and build their views and marts."""
+    build.build_from_database(warehouse, Database(warehouse.spark, args.jdbc_url, args.connections), dict(args.table))
 
 
 def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> int:
@@ -231,6 +250,20 @@ def _repair(warehouse: Warehouse, args: argparse.Namespace) -> None:
     print(f"{renames.count()} rows renamed")
 
 
+def _erase(warehouse: Warehouse, args: argparse.Namespace) -> int:
+    """Erase customers' names and addresses from the stored tables, and print the old folders that must go too."""
+    report, folders = erasure.erase_customers(warehouse, warehouse.spark.read.parquet(args.ids))
+    _show(report.orderBy("table_name", "column_name"))
+    print(*folders, sep="\n")
+    return COPIES_LEFT if folders else 0
+
+
+def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Merge a table's small files, and print the old folders that can be expired."""
+    layer, _, name = args.table.rpartition(".")
+    print(*merge_small_files(warehouse.stored(name, layer), args.file_bytes), sep="\n")
+
+
 def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Take in the files that have landed since the last run."""
     job, source, static = STREAMS[args.into]

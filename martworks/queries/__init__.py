@@ -25,9 +25,11 @@ from martworks.queries import (
     sales,
     staging,
     streams,
+    upkeep,
 )
 
-AREAS = (loading, staging, marts, history, builds, quality, streams, sales, customers, runs, estimates, predictions)
+JOBS = (loading, staging, marts, history, builds, upkeep, quality, streams)
+AREAS = (*JOBS, sales, customers, runs, estimates, predictions)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -131,6 +131,32 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of the folders directly inside a folder, but for those that Spark's readers skip as hidden."""
+    file_system, path = _located(spark, folder)
+    names = [entry.getPath().getName() for entry in file_system.listStatus(path) if entry.isDirectory()]
+    return [f"{folder}/{name}" for name in names if not name.startswith(("_", "."))]
+
+
+class OwnFolders:
+    """The folders that one run has made. They, and what lies in them, are all that it may remove."""
+
+    def __init__(self) -> None:
+        self._made: set[str] = set()
+
+    def new(self, parent: str) -> str:
+        folder = f"{parent}/{uuid.uuid4().hex[:12]}"
+        self._made.add(folder)
+        return folder
+
+    def remove(self, spark: SparkSession, folder: str) -> bool:
+        """Remove the folder if this run made it, and tell whether it is gone."""
+        if not any(f"{folder}/".startswith(f"{made}/") for made in tuple(self._made)):
+            return False
+        file_system, path = _located(spark, folder)
+        return file_system.delete(path, True)
+
+
 def move_files(spark: SparkSession, folder: str, target: str) -> None:
     """Move a folder's files into another on the same file system. If it is stopped, a second call moves the rest."""
     file_system, path = _located(spark, folder)

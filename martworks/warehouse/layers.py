@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martworks.session import is_local
+from martworks.session import OwnFolders, is_local
 from martworks.warehouse import ddl
 from martworks.warehouse.run_log import RunLog
 from martworks.warehouse.tables import (
@@ -18,6 +18,7 @@ from martworks.warehouse.tables import (
     Table,
     absolute,
     by_bucket,
+    by_column,
     by_day,
     by_month,
     folders_of,
@@ -63,6 +64,7 @@ class Warehouse:
         self.period = period
         self.isolated = isolated
         self.run_log = RunLog(prefix + target)
+        self._own_folders = OwnFolders()
         self._created: set[str] = set()
         self._creating = Lock()
 
@@ -86,7 +88,18 @@ class Warehouse:
             if schema not in self._created:
                 self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {ddl.identifier(schema)} LOCATION {ddl.text(folder)}")
                 self._created.add(schema)
-        return Table(self.spark, ddl.identifier(schema, name), f"{folder}/{name}", partitioning, self.isolated)
+        identifier = ddl.identifier(schema, name)
+        return Table(self.spark, identifier, f"{folder}/{name}", partitioning, self.isolated, self._own_folders)
+
+    def stored(self, name: str, layer: str | None = None) -> Table:
+        """A handle for the upkeep of an existing table, with the partition column that the catalog gives it."""
+        table = self.table(name, layer)
+        if not table.exists() or self.spark.catalog.getTable(table.name).tableType == "VIEW":
+            raise LookupError(f"{table.name} is no stored table.")
+        columns = [column.name for column in self.spark.catalog.listColumns(table.name) if column.isPartition]
+        if len(columns) > 1:
+            raise ValueError(f"{table.name} is partitioned by more than one column.")
+        return self.table(name, layer, by_column(columns[0])) if columns else table
 
     def read(self, name: str, layer: str | None = None) -> DataFrame:
         """A table or view by name, with all its columns."""

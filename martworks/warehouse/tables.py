@@ -10,8 +10,7 @@ from __future__ import annotations
 
 import json
 import os
-import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass, field
 from urllib.parse import unquote, urlparse
 
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martworks.functions.times import day_of, month_of
-from martworks.session import folder_entries, move_files
+from martworks.session import OwnFolders, folder_entries, folder_exists, move_files, qualified, subfolders
 from martworks.warehouse import ddl
 
 HOME, STAMP, SWITCH = "martworks.home", "martworks.stamp", "martworks.switch"
@@ -70,6 +69,11 @@ def by_batch(batch_no: int) -> Partitioning:
     return Partitioning("batch_no", None, lambda: F.lit(batch_no).cast("bigint"), rebalance=False)
 
 
+def by_column(column: str) -> Partitioning:
+    """The layout of rows that already carry their partition column, and are written where they are."""
+    return Partitioning(column, None, lambda: F.col(column), rebalance=False)
+
+
 @dataclass
 class Table:
     """A handle on a Parquet table, which need not exist yet. Each job gets its own from ``Warehouse.table``.
@@ -83,6 +87,7 @@ class Table:
     home: str
     partitioning: Partitioning | None = None
     isolated: bool = False
+    own_folders: OwnFolders = field(default_factory=OwnFolders, repr=False, compare=False)
     _is_known_whole: bool = field(default=False, init=False, repr=False)
 
     def exists(self) -> bool:
@@ -93,7 +98,7 @@ class Table:
 
     def partitions(self) -> set[str | None]:
         """The values, as text, of the partitions in the catalog."""
-        return {_partition_value(row[0]) for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+        return {partition_value(row[0]) for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The rows of the table, or of some partitions, without the derived partition column."""
@@ -109,6 +114,18 @@ class Table:
             rows = rows.where(_among(F.col(column), partitions))
         return rows.drop(column)
 
+    def partition_text(self) -> Column:
+        """The partition, as text, of each row of ``placed``. A table without partitions is one, named null."""
+        return (F.col(self.partitioning.column) if self.partitioning else F.lit(None)).cast("string")
+
+    def placed(self, partitions: Partitions | None = None) -> DataFrame:
+        """Like ``read``, but with the partition column, as ``rewrite`` takes the rows."""
+        self.read()
+        rows = self.spark.table(self.name)
+        if self.partitioning is None or partitions is None:
+            return rows
+        return rows.where(_among(F.col(self.partitioning.column), partitions))
+
     def frozen(self, with_partition: bool = False) -> DataFrame:
         """Like ``read``, but tied to the present folders, so that replacing the table doesn't change the result."""
         rows = self.read()
@@ -124,7 +141,7 @@ class Table:
         return tied.withColumn(column.name, folder_name.try_cast(column.dataType))
 
     def new_folder(self) -> str:
-        return f"{self.home}/{uuid.uuid4().hex[:12]}"
+        return self.own_folders.new(self.home)
 
     def replace(self, rows: DataFrame, stamp: str | None = None) -> DataFrame:
         """Make ``rows`` the whole content of the table, and return them as stored."""
@@ -154,6 +171,32 @@ class Table:
             placed = placed.unionByName(kept.withColumn(self.partitioning.column, self.partitioning.value()))
         self._switch(self._write(placed), partitions, stamp or self.stamp(), extended)
 
+    def rewrite(self, placed: DataFrame, partitions: Partitions) -> None:
+        """Swap the files of these partitions for one per task and partition of ``placed``. The stamp stays."""
+        folder = self._write(placed, maxRecordsPerFile=0)
+        self._switch(folder, partitions if self.partitioning else None, self.stamp())
+
+    def free_replaced(self) -> list[str]:
+        """Remove the folders that this run wrote for the table and that it reads no more.
+
+        DataFrames of its earlier states stop working. The replaced folders of other runs stay, and are returned.
+        """
+        read = {qualified(self.spark, folder) for folder in folders_of(self.placed())}
+        details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()}
+        # New partitions are made under the table's own location, so that stays even while it holds no rows.
+        needed = read | {qualified(self.spark, form(details["Location"])) for form in (str, unquote)}
+
+        def replaced(parent: str) -> Iterator[str]:
+            for folder in subfolders(self.spark, parent):
+                full = qualified(self.spark, folder)
+                if full in read:
+                    continue
+                is_needed = any(f"{other}/".startswith(f"{full}/") for other in needed)
+                yield from replaced(folder) if is_needed else [folder]
+
+        unread = sorted(replaced(self.home)) if folder_exists(self.spark, self.home) else []
+        return [folder for folder in unread if not self.own_folders.remove(self.spark, folder)]
+
     def append(self, rows: DataFrame, partitions: Partitions | None = None) -> None:
         """Add rows to the table in place. ``partitions`` saves a scan where the caller knows theirs."""
         rows = rows.to(self.read().schema)
@@ -204,9 +247,9 @@ class Table:
         dealt = placed.withColumn("_writer", F.spark_partition_id() % WRITERS_PER_PARTITION)
         return dealt.hint("rebalance", column, "_writer").drop("_writer")
 
-    def _write(self, placed: DataFrame) -> str:
-        folder = self.new_folder()
-        placed.write.parquet(folder, partitionBy=self.partitioning.column if self.partitioning else None)
+    def _write(self, placed: DataFrame, **options: int) -> str:
+        folder, column = self.new_folder(), self.partitioning.column if self.partitioning else None
+        placed.write.options(**options).parquet(folder, partitionBy=column)
         return folder
 
     def _properties(self) -> dict[str, str] | None:
@@ -250,7 +293,7 @@ class Table:
         if column:
             written = self._written(folder)
             for home in extended:
-                if arrived := written.pop(_partition_value(home.rpartition("/")[2]), None):
+                if arrived := written.pop(partition_value(home.rpartition("/")[2]), None):
                     move_files(self.spark, arrived, home)
             if extended:
                 self.spark.catalog.refreshTable(self.name)
@@ -263,7 +306,7 @@ class Table:
     def _written(self, folder: str) -> dict[str | None, str]:
         """The partitions found in a folder, with their paths."""
         names = folder_entries(self.spark, folder)
-        return {_partition_value(name): f"{folder}/{name}" for name in names if "=" in name}
+        return {partition_value(name): f"{folder}/{name}" for name in names if "=" in name}
 
     def _spec(self, value: str | None, column: str | None = None) -> str:
         return f"PARTITION ({ddl.identifier(column or self.partitioning.column)} = {ddl.text(value)})"
@@ -285,7 +328,7 @@ def folders_of(rows: DataFrame) -> set[str]:
     return {unquote(file).rpartition("/")[0] for file in rows.inputFiles()}
 
 
-def _partition_value(folder_name: str) -> str | None:
+def partition_value(folder_name: str) -> str | None:
     value = unquote(folder_name.split("=", 1)[1])
     return None if value == NULL_PARTITION else value
 
