@@ -10,7 +10,7 @@ from martworks.plans.load import load_feeds
 from martworks.plans.run_logs import archived_run, log_folder
 from martworks.reports.runs import run_failures, run_timings
 from martworks.sources.run_logs import read_log_files
-from tests.helpers import Stop, bag, day
+from tests.helpers import Stop, bag, day, frame, order
 
 
 @pytest.fixture
@@ -97,3 +97,11 @@ def test_a_failed_run_leaves_a_log_that_the_reports_read(warehouse, csv_folder,
     assert bag(run_failures(logs).select("unique_id", "message")) == bag([(mart, "out of disk")])
     timings = {row.unique_id: (row.entries, row.errors, row.rows_affected) for row in run_timings(logs).collect()}
     assert (timings[mart], timings[feed], len(timings)) == ((2, 1, 1), (2, 0, 2), 11)
+
+
+def test_the_limit_is_opt_in_and_keeps_its_first_midnight_and_future_orders(spark, warehouse):
+    orders = [order(1, 4.999), order(2, 5), order(3, 400), order(4, None)]
+    warehouse.table("raw_orders").replace(frame(spark, "raw_orders", orders))
+    for days, kept in ((5, [2, 3]), (None, [1, 2, 3, 4])):
+        build.build_models(warehouse, ["stg_orders"], dev_days=days, today=day(10).date())
+        assert sorted(row.order_id for row in build.read_model(warehouse, "stg_orders").collect()) == kept

@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 
 from martworks.plans.load import LoadError, load_feed, validate_archive
-from martworks.queries.loading import EMBEDDED_DATABASE
+from martworks.queries.trial import EMBEDDED_DATABASE
 from martworks.reports.runs import failure_streaks, run_failures, run_timings
 from martworks.session import default_settings
 from martworks.sources.csv_archive import restore_files
