@@ -7,9 +7,13 @@ from pyspark.errors import PySparkException
 
 from martworks import cli
 from martworks.operators.checks import Unique
+from martworks.plans.build import SHOP_MODELS, sources_of
+from martworks.queries.marts import FCT_ORDERS_SQL
+from martworks.queries.trial import EMBEDDED_DATABASE
+from martworks.sources.jdbc import Database
 from martworks.sources.landing import land
 from martworks.sources.raw import read_raw
-from tests.helpers import bag, day
+from tests.helpers import bag, day, duck
 
 
 @pytest.fixture
@@ -117,3 +121,23 @@ def test_each_stream_takes_in_landed_files(run, warehouse, odd_dir, tmp_path, in
     assert run("ingest", str(tmp_path / "landing"), "--into", into) == 0
     (progress,) = Path(warehouse.root).glob("*/*/_progress")
     assert not warehouse.spark.table(".".join(progress.parts[-3:-1])).isEmpty()
+
+
+def test_pull_builds_the_marts_from_database_tables_of_other_names(run, warehouse, odd_dir):
+    database, options = Database(warehouse.spark, EMBEDDED_DATABASE), []
+    for source in sources_of(SHOP_MODELS):
+        database.write(read_raw(warehouse.spark, odd_dir, source), warehouse.prefix + source)
+        options += ["--table", source, warehouse.prefix + source]
+    assert run("pull", database.url, "--connections", "2", *options) == 0
+    assert bag(warehouse.read("fct_orders", "marts")) == bag(duck(odd_dir).execute(FCT_ORDERS_SQL).fetchall())
+
+
+@pytest.mark.parametrize("layer, name", [(None, "events"), ("marts", "marts.events")])
+def test_compact_merges_the_files_and_names_the_folder_that_it_leaves(run, warehouse, capsys, layer, name):
+    table = warehouse.table("events", layer)
+    rows = bag(table.replace(warehouse.spark.range(0, 60, 1, 6)))
+    small_files = list(Path(table.home).rglob("*.parquet"))
+    assert run("compact", name) == 0
+    assert set(capsys.readouterr().out.splitlines()) == {str(file.parent) for file in small_files}
+    assert len(small_files) == 6 and all(file.exists() for file in small_files)
+    assert len(table.read().inputFiles()) == 1 and bag(table.read()) == rows
