@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from martworks.functions.columns import filled
 from martworks.models.orders import completed_sales
 from martworks.models.products import category_key
+from martworks.operators.grouping import group_in_tasks, task_count
 from martworks.operators.ranking import top_per_key
 from martworks.operators.sequences import in_order, running_sum, total
-from martworks.operators.skew import expand_copies, lookup_join
+from martworks.operators.skew import expand_copies, find_hot_keys, lookup_join
 from martworks.session import materialize
 
 # A customer's taste starts from everyone's, which weighs as much as this many of their own purchases.
@@ -35,19 +36,30 @@ def recommend_products(raw_orders: DataFrame, raw_products: DataFrame, cutoff: d
         F.min("category").alias("category"), F.bool_or("is_active").alias("is_active")
     )
     bought = past.select("customer_id", "product_id")
-    owned = lookup_join(bought, catalogue, "product_id").withColumn("category", category_key("category"))
-    owned = materialize(owned.distinct())
-    shelves = materialize(_shelves(owned))
+    pairs = group_in_tasks(bought, bought.columns, lambda rows: rows.distinct())
+    owned = lookup_join(pairs, catalogue, "product_id", like=bought).withColumn("category", category_key("category"))
+    owned = materialize(owned)
+    shelves, purchases = materialize(_shelves(owned)), owned.count()
 
-    tastes = owned.withColumn("shelf", _both_shelves()).groupBy("customer_id", "shelf").count()
-    browsed = expand_copies(tastes.withColumn("depth", F.col("count") + count), "depth", together="customer_id")
+    tastes = materialize(group_in_tasks(owned, "customer_id", _tastes, 2 * purchases))
+    # A purchase adds itself to the candidates, and one more product from each of its two shelves.
+    tasks = task_count(owned.sparkSession, 3 * purchases + count * tastes.count())
+    browsed = expand_copies(tastes.withColumn("depth", F.col("count") + count), "depth", "customer_id", tasks)
     liking = F.when(F.col("shelf") != ALL_PRODUCTS, F.col("count") / F.col("shelf_buyers")).otherwise(0.0)
-    score = F.col("buyers") * (liking + PRIOR_PURCHASES / max(1, owned.count()))
-    offered = lookup_join(browsed, shelves, ["shelf", "depth"], "inner").select(*bought.columns, score.alias("score"))
+    score = F.col("buyers") * (liking + PRIOR_PURCHASES / max(1, purchases))
+    offered = lookup_join(browsed, shelves, ["shelf", "depth"], "inner", tasks=tasks)
+    offered = offered.select(*bought.columns, score.alias("score"))
+
+    # A customer's candidates meet in one task, or in a few for a very large buyer, and only the best leave it.
+    large = find_hot_keys(owned, "customer_id", tasks)
+    share = F.when(large.contains("customer_id"), F.pmod(F.hash("product_id"), F.lit(large.slices)))
+    together = ["customer_id", "share"] if large else ["customer_id"]
     # An owned product enters without a score, so one grouping both merges the shelves and rules it out.
     candidates = (
         offered.unionByName(owned.select(*bought.columns), allowMissingColumns=True)
-        .groupBy("customer_id", "product_id")
+        .withColumn("share", share)
+        .repartition(tasks, *together)
+        .groupBy(*together, "product_id")
         .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
         .where(~F.col("is_owned"))
     )
@@ -59,6 +71,11 @@ def _both_shelves() -> Column:
     return F.explode(F.array(F.col("category"), F.lit(ALL_PRODUCTS)))
 
 
+def _tastes(owned: DataFrame) -> DataFrame:
+    """How many products each customer owns from each shelf."""
+    return owned.withColumn("shelf", _both_shelves()).groupBy("customer_id", "shelf").count()
+
+
 def _shelves(owned: DataFrame) -> DataFrame:
     """The active products of each shelf, numbered by ``depth`` from the one with most buyers."""
     products = owned.groupBy("product_id", "category", "is_active").agg(F.count("*").alias("buyers"))

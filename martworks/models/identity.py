@@ -8,9 +8,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martworks.functions.columns import filled
+from martworks.functions.columns import filled, zero_fill
 from martworks.functions.text import email_address, is_ascii
 from martworks.operators.components import connected_components, link_by_shared
+from martworks.operators.grouping import group_in_tasks
 from martworks.operators.keys import distinct_keys
 from martworks.operators.skew import lookup_join
 from martworks.session import materialize
@@ -111,14 +112,25 @@ def _shared_email_links(states: DataFrame) -> DataFrame:
     by_address = [F.struct(F.lit("address"), F.col("email"), name) for name in (F.get("words", 0), _whole_name())]
     by_mailbox = F.struct(F.lit("mailbox"), F.when(mailbox.rlike(r"\d"), mailbox), _whole_name())
     rules = [rule.cast("struct<rule:string,shared:string,name:string>") for rule in (*by_address, by_mailbox)]
-    clues = states.select("customer_id", F.inline(F.array(*rules))).where(filled("shared", "name"))
-    clues, shared = materialize(clues.distinct()), ["rule", "shared"]
+    shared = ["rule", "shared"]
+
+    def distinct_clues(rows: DataFrame) -> DataFrame:
+        return rows.select("customer_id", F.inline(F.array(*rules))).where(filled("shared", "name")).distinct()
+
+    def first_bearers(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*shared, "name").agg(F.min("customer_id").alias("customer_id"))
+
+    def contested_emails(rows: DataFrame) -> DataFrame:
+        is_shared = F.min("customer_id") < F.max("customer_id")
+        return first_bearers(rows).groupBy(*shared).agg(is_shared.alias("is_shared")).where("is_shared")
+
+    clues = materialize(group_in_tasks(states, "customer_id", distinct_clues, len(rules) * states.count()))
     same = link_by_shared(clues, "customer_id", [*shared, "name"])
 
-    names = clues.groupBy(*shared, "name").agg(F.min("customer_id").alias("customer_id"))
     # Most emails now belong to one account. Spellings are worked out only for the others.
-    contested = names.groupBy(*shared).agg((F.min("customer_id") < F.max("customer_id")).alias("is_shared"))
-    names = lookup_join(names, contested.where("is_shared"), shared, "left_semi", like=clues)
+    contested = materialize(group_in_tasks(clues, shared, contested_emails))
+    disputed = lookup_join(clues, contested, shared, "left_semi")
+    names = group_in_tasks(disputed, [*shared, "name"], first_bearers, like=clues)
     alike = link_by_shared(_with_spellings(materialize(names)), "customer_id", [*shared, "spelling"])
     return same.select(*LINK_COLUMNS).union(alike.select(*LINK_COLUMNS))
 
@@ -126,13 +138,23 @@ def _shared_email_links(states: DataFrame) -> DataFrame:
 def _signup_links(states: DataFrame, gap: timedelta) -> DataFrame:
     """The pairs of accounts that were opened close in time and are each other's only namesake."""
     signups = states.where("is_signup").select("customer_id", "created_at", _whole_name().alias("name"))
-    spelt = _with_spellings(signups.where(filled("name"))).groupBy("spelling", "customer_id")
-    spelt, account = materialize(spelt.agg(F.min("created_at").alias("created_at"))), F.col("customer_id")
-    bearers = spelt.groupBy("spelling").agg(F.struct(F.count("*"), F.min(account), F.max(account)).alias("bearers"))
-    bearers = bearers.withColumn("bearers", F.col("bearers").cast("struct<accounts:bigint,low:bigint,high:bigint>"))
-    namesakes = lookup_join(spelt, bearers.where("bearers.accounts > 1"), "spelling", "inner").groupBy(account)
-    only_bearers = F.when(F.min("bearers") == F.max("bearers"), F.min("bearers"))
-    namesakes = namesakes.agg(only_bearers.alias("pair"), F.min("created_at").alias("opened"))
+    signups, account = signups.where(filled("name")), F.col("customer_id")
+
+    def spellings(rows: DataFrame) -> DataFrame:
+        return _with_spellings(rows).groupBy("spelling", account).agg(F.min("created_at").alias("created_at"))
+
+    def shared_spellings(rows: DataFrame) -> DataFrame:
+        bearers = F.struct(F.count("*").alias("accounts"), F.min(account).alias("low"), F.max(account).alias("high"))
+        return rows.groupBy("spelling").agg(bearers.alias("bearers")).where("bearers.accounts > 1")
+
+    def sole_namesakes(rows: DataFrame) -> DataFrame:
+        only_bearers = F.when(F.min("bearers") == F.max("bearers"), F.min("bearers"))
+        return rows.groupBy(account).agg(only_bearers.alias("pair"), F.min("created_at").alias("opened"))
+
+    most_spellings = signups.agg(zero_fill(F.sum(F.length("name") + 1))).first()[0]
+    spelt = materialize(group_in_tasks(signups, "customer_id", spellings, most_spellings))
+    with_bearers = lookup_join(spelt, group_in_tasks(spelt, "spelling", shared_spellings), "spelling", "inner")
+    namesakes = group_in_tasks(with_bearers, "customer_id", sole_namesakes, like=spelt)
     is_close = (F.count("opened") == 2) & (F.max("opened") - F.min("opened") <= gap)
     pairs = namesakes.where("pair.accounts = 2").groupBy("pair").agg(is_close.alias("is_close")).where("is_close")
     return pairs.select("pair.high", "pair.low", F.lit("signup")).toDF(*LINK_COLUMNS)

@@ -13,11 +13,13 @@ from martworks.functions.times import day_of, month_of
 from martworks.models.orders import completed_sales, latest_orders, newest_delivery_first, valid_orders
 from martworks.models.products import product_categories
 from martworks.operators.calendar import with_look_back
+from martworks.operators.grouping import group_in_tasks
 from martworks.operators.ranking import first_per_key, top_per_key
 from martworks.operators.sequences import following, in_order, total
 from martworks.operators.skew import lookup_join
 from martworks.session import materialize
 
+GRAINS = ("month_category", "month", "category", "total")
 SAME_WEEKDAY_A_YEAR_AGO = 364
 # Estimated quantiles are off by at most one part in this many of a group's rows.
 QUANTILE_ACCURACY = 2_000
@@ -28,13 +30,23 @@ def revenue_rollup(raw_orders: DataFrame, raw_products: DataFrame) -> DataFrame:
     sales = completed_sales(raw_orders).select(
         month_of("ordered_at").alias("order_month"), "product_id", "customer_id", "amount_cents"
     )
-    grains = F.array(*map(F.lit, ("month_category", "month", "category", "total")))
-    groups = [["order_month", "category"], ["order_month"], ["category"], []]
-    per_buyer = (
-        lookup_join(sales, product_categories(raw_products), "product_id")
-        .groupingSets([["customer_id", *group] for group in groups], "customer_id", "order_month", "category")
-        .agg(grains[F.grouping_id()].alias("grain"), F.count("*").alias("sales"), F.sum("amount_cents").alias("cents"))
-    )
+    grain = F.col("grain")
+    within_grain = {
+        "order_month": F.when(grain.isin("month_category", "month"), F.col("order_month")),
+        "category": F.when(grain.isin("month_category", "category"), F.col("category")),
+    }
+
+    def buyer_totals(rows: DataFrame) -> DataFrame:
+        # Grouping sets would shuffle again, although a buyer's sales already share a task.
+        return (
+            rows.withColumn("grain", F.explode(F.array(*map(F.lit, GRAINS))))
+            .withColumns(within_grain)
+            .groupBy("customer_id", "grain", "order_month", "category")
+            .agg(F.count("*").alias("sales"), F.sum("amount_cents").alias("cents"))
+        )
+
+    categorised = lookup_join(sales, product_categories(raw_products), "product_id")
+    per_buyer = group_in_tasks(categorised, "customer_id", buyer_totals, len(GRAINS) * sales.count(), like=sales)
     return per_buyer.groupBy("grain", "order_month", "category").agg(
         F.sum("sales").alias("order_rows"),
         F.count("customer_id").alias("buyers"),

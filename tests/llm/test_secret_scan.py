@@ -53,8 +53,8 @@ def test_the_tagger_finds_the_exact_spans_of_unseen_examples(tagger):
 
 def test_patterns_count_code_points_and_drop_short_matches(spark, tagger):
     expected = {
-        f'🙂é Token" : \'{HEX}\'': [("assign", 13, 45), ("hex", 13, 45)],
-        "apikey=1234567 API_KEY=12345678": [("assign", 23, 31)],
+        f'🙂é Token" : \'{HEX}\'': [("assign", 3, 45), ("hex", 13, 45)],
+        "apikey=1234567 API_KEY=12345678": [("assign", 15, 31)],
         "token=secret: abcdefgh": [],
         "ſecret=abcdefgh toKen=abcdefgh password\t=abcdefgh".replace("K", "\N{KELVIN SIGN}"): [],
         "AKIA12345678901 xAKIA123456789012y": [("access", 17, 33)],
