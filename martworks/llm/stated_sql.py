@@ -84,15 +84,35 @@ SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0
 FROM split LEFT JOIN covered USING (doc_id)
 """
 
-PATTERN_SECRET_COUNTS_SQL = r"""
+# Both cases are spelt out, since the flag for that would also take the long s and the Kelvin sign for letters.
+_SECRET_NAMES = "".join(
+    f"[{sign}{sign.upper()}]" if sign.isalpha() else sign for sign in "password|passwd|secret|token|api_?key"
+)
+
+PATTERN_SECRET_COUNTS_SQL = f"""
+WITH kinds(place, kind, pattern, shortest) AS (
+    VALUES (1, 'assign', '({_SECRET_NAMES})["'']? *[:=] *["'']?([A-Za-z0-9+/_.=-]+)', 8),
+           (2, 'access', '()(AKIA[A-Z0-9]+)', 16),
+           (3, 'hex', '()([0-9a-f]+)', 32)
+), split AS (
+    SELECT *, string_split_regex(body, pattern) AS gaps
+    FROM (SELECT row_number() OVER () AS row_no, doc_id, coalesce(text, '') AS body FROM documents), kinds
+), matches AS (
+    SELECT row_no, doc_id, place, kind, generate_subscripts(gaps, 1) AS match_no, length(unnest(gaps)) AS skipped,
+           length(unnest(regexp_extract_all(body, pattern))) AS width,
+           length(unnest(regexp_extract_all(body, pattern, 2))) >= shortest AS is_secret
+    FROM split
+), spans AS (
+    SELECT *, sum(skipped + width) OVER (PARTITION BY row_no, place ORDER BY match_no) - width AS start FROM matches
+)
 SELECT doc_id,
-       len(list_filter(
-           regexp_extract_all(
-               body, '(?i)(password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([A-Z0-9+/_.=-]+)', 2),
-           lambda found: length(found) >= 8)) AS n_assign,
-       len(list_filter(regexp_extract_all(body, 'AKIA[A-Z0-9]+'), lambda found: length(found) >= 16)) AS n_access,
-       len(list_filter(regexp_extract_all(body, '[0-9a-f]+'), lambda found: length(found) >= 32)) AS n_hex
-FROM (SELECT doc_id, coalesce(text, '') AS body FROM documents)
+       count(*) FILTER (is_secret AND kind = 'assign') AS n_assign,
+       count(*) FILTER (is_secret AND kind = 'access') AS n_access,
+       count(*) FILTER (is_secret AND kind = 'hex') AS n_hex,
+       sha256(coalesce(
+           string_agg(concat_ws(':', kind, start, start + width), ',' ORDER BY start, place) FILTER (is_secret),
+           '')) AS base_sha256
+FROM spans GROUP BY row_no, doc_id
 """
 
 ARCHIVE_RECORDS_SQL = """
