@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from martworks.functions.columns import filled, zero_fill
 from martworks.functions.text import email_address, is_ascii
 from martworks.operators.components import connected_components, link_by_shared
-from martworks.operators.grouping import group_in_tasks
+from martworks.operators.grouping import group_in_tasks, task_count
 from martworks.operators.keys import distinct_keys
 from martworks.operators.skew import lookup_join
 from martworks.session import materialize
@@ -69,7 +69,7 @@ def duplicate_accounts(
         return F.max(newest_first)[name].alias(f"merged_{name}")
 
     merged = (
-        lookup_join(states, people, "customer_id", "inner")
+        lookup_join(states, people, "customer_id", "inner", tasks=_tasks_for(states))
         .groupBy("person_id")
         .agg(latest("full_name"), latest("email"), latest("status"), F.min("created_at").alias("first_created_at"))
     )
@@ -129,7 +129,7 @@ def _shared_email_links(states: DataFrame) -> DataFrame:
 
     # Most emails now belong to one account. Spellings are worked out only for the others.
     contested = materialize(group_in_tasks(clues, shared, contested_emails))
-    disputed = lookup_join(clues, contested, shared, "left_semi")
+    disputed = lookup_join(clues, contested, shared, "left_semi", tasks=_tasks_for(clues))
     names = group_in_tasks(disputed, [*shared, "name"], first_bearers, like=clues)
     alike = link_by_shared(_with_spellings(materialize(names)), "customer_id", [*shared, "spelling"])
     return same.select(*LINK_COLUMNS).union(alike.select(*LINK_COLUMNS))
@@ -153,13 +153,18 @@ def _signup_links(states: DataFrame, gap: timedelta) -> DataFrame:
 
     most_spellings = signups.agg(zero_fill(F.sum(F.length("name") + 1))).first()[0]
     spelt = materialize(group_in_tasks(signups, "customer_id", spellings, most_spellings))
-    with_bearers = lookup_join(spelt, group_in_tasks(spelt, "spelling", shared_spellings), "spelling", "inner")
+    contested = materialize(group_in_tasks(spelt, "spelling", shared_spellings))
+    with_bearers = lookup_join(spelt, contested, "spelling", "inner", tasks=_tasks_for(spelt))
     namesakes = group_in_tasks(with_bearers, "customer_id", sole_namesakes, like=spelt)
     is_close = (F.count("opened") == 2) & (F.max("opened") - F.min("opened") <= gap)
     pairs = namesakes.where("pair.accounts = 2").groupBy("pair").agg(is_close.alias("is_close")).where("is_close")
     return pairs.select("pair.high", "pair.low", F.lit("signup")).toDF(*LINK_COLUMNS)
 
 
+def _tasks_for(stored: DataFrame) -> int:
+    return task_count(stored.sparkSession, stored.count())
+
+
 def _whole_name() -> Column:
     """A name of several words in alphabetical order, so that swapped first and last names agree."""
     return F.when(F.size("words") > 1, F.array_join(F.sort_array("words"), " "))

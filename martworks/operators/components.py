@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martworks.functions.columns import Names, as_names, filled
-from martworks.operators.grouping import group_in_tasks
+from martworks.operators.grouping import group_in_tasks, task_count
 from martworks.operators.skew import lookup_join
 from martworks.session import materialize
 
@@ -19,9 +19,11 @@ def link_by_shared(rows: DataFrame, node: str, shared: Names) -> DataFrame:
     shared = as_names(shared)
     members = rows.where(filled(node, *shared)).select(node, *shared)
     ends = F.min(node).alias("linked_to"), F.max(node).alias("_greatest")
-    hubs = group_in_tasks(members, shared, lambda part: part.groupBy(*shared).agg(*ends))
+    member_count = members.count()
+    hubs = group_in_tasks(members, shared, lambda part: part.groupBy(*shared).agg(*ends), member_count)
     hubs = hubs.where(F.col("linked_to") < F.col("_greatest")).drop("_greatest")
-    return lookup_join(members, hubs, shared, "inner").where(F.col(node) != F.col("linked_to"))
+    linked = lookup_join(members, hubs, shared, "inner", tasks=task_count(rows.sparkSession, member_count))
+    return linked.where(F.col(node) != F.col("linked_to"))
 
 
 def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:

@@ -123,7 +123,10 @@ def _salted_join(
     rows: DataFrame, lookup: DataFrame, key: list[str], how: str, hot: HotKeys, tasks: int | None = None
 ) -> DataFrame:
     def join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
-        return (left.repartition(tasks, *on) if tasks else left).join(right, on, how)
+        if tasks:
+            # Both sides, or Spark would bring the rows to the fewer partitions of a lookup that is grouped by the key.
+            left, right = left.repartition(tasks, *on), right.repartition(tasks, *on)
+        return left.join(right, on, how)
 
     if not hot:
         return join(rows, lookup, key)

@@ -9,6 +9,7 @@ import pytest
 
 from martworks import Warehouse, build_session
 from martworks.operators import keys
+from martworks.operators.grouping import TASK_ROWS_SETTING
 from martworks.operators.skew import MIN_SLICE_ROWS_SETTING
 from martworks.session import changed_settings
 from tests.odd_tables import odd_rows, write_tables
@@ -47,6 +48,14 @@ def tiny_slices(spark, monkeypatch):
         yield
 
 
+@pytest.fixture
+def task_rows(spark, monkeypatch):
+    """Make a few rows a whole task's share, rule out broadcasts, and tell how few."""
+    monkeypatch.setattr(keys, "MAX_BROADCAST_BYTES", 0)
+    with changed_settings(spark, {TASK_ROWS_SETTING: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield 20
+
+
 @pytest.fixture
 def csv_folder(tmp_path):
     folder = tmp_path / "feeds"

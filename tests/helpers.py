@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 import sys
 from collections import Counter
 from collections.abc import Iterable
@@ -13,7 +14,7 @@ import duckdb
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martworks.session import default_settings, report_frame
+from martworks.session import default_settings, materialize, report_frame
 from martworks.sources.raw import TABLE_SCHEMAS, raw_path
 
 
@@ -70,3 +71,21 @@ def largest_share(rows: DataFrame) -> float:
     with default_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         sizes = bag(rows.select(F.spark_partition_id())).values()
     return max(sizes) / sum(sizes)
+
+
+def stored_plans(monkeypatch, module) -> list[str]:
+    """A list that gains the plan of each intermediate result that the module stores from now on."""
+    plans = []
+
+    def recording(rows: DataFrame) -> DataFrame:
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(module, "materialize", recording)
+    return plans
+
+
+def fixed_tasks(plan: str, column: str) -> int:
+    """The most tasks of a shuffle by ``column`` and maybe more, among those that Spark may not merge; 0 if none."""
+    shuffles = re.findall(rf"Exchange hashpartitioning\({column}#.* (\d+)\), REPARTITION_BY_NUM", plan)
+    return max(map(int, shuffles), default=0)

@@ -5,8 +5,9 @@ import string
 
 import pytest
 
+from martworks.models import identity
 from martworks.models.identity import duplicate_accounts
-from tests.helpers import bag, customer, day, frame
+from tests.helpers import bag, customer, day, fixed_tasks, frame, plan_of, stored_plans
 
 ACCOUNTS = [
     # Took a new last name, and opened the second account with the first one's address.
@@ -89,3 +90,14 @@ def test_planted_duplicates_are_found_with_few_strangers_at_any_size(spark, size
     found = people(spark, accounts)
     right = len(found.items() & planted.items())
     assert right / len(found) >= 0.97 and right / len(planted) >= 0.97
+
+
+def test_clues_and_spellings_are_joined_in_tasks_that_follow_their_number(spark, task_rows, monkeypatch):
+    names = [first + last for first in "abcdefghij" for last in "klmno"]
+    accounts = [customer(key, *names[key // 2], email=f"box{key // 2}@post.example") for key in range(100)]
+    plans = stored_plans(monkeypatch, identity)
+    log = frame(spark, "raw_customer_profile_history", [])
+    found = duplicate_accounts(frame(spark, "raw_customers", accounts), log)
+    assert bag(found.select("customer_id", "person_id")) == bag((key, key - key % 2) for key in range(100))
+    for plan, key in [(plans[-1], "rule"), (plans[-1], "spelling"), (plan_of(found), "customer_id")]:
+        assert fixed_tasks(plan, key) * task_rows >= len(accounts)
