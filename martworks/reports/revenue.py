@@ -13,7 +13,7 @@ from martworks.functions.times import day_of, month_of
 from martworks.models.orders import completed_sales, latest_orders, newest_delivery_first, valid_orders
 from martworks.models.products import product_categories
 from martworks.operators.calendar import with_look_back
-from martworks.operators.grouping import group_in_tasks
+from martworks.operators.grouping import group_in_tasks, task_count
 from martworks.operators.ranking import first_per_key, top_per_key
 from martworks.operators.sequences import following, in_order, total
 from martworks.operators.skew import lookup_join
@@ -45,8 +45,10 @@ def revenue_rollup(raw_orders: DataFrame, raw_products: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("sales"), F.sum("amount_cents").alias("cents"))
         )
 
-    categorised = lookup_join(sales, product_categories(raw_products), "product_id")
-    per_buyer = group_in_tasks(categorised, "customer_id", buyer_totals, len(GRAINS) * sales.count(), like=sales)
+    sale_count = sales.count()
+    tasks = task_count(sales.sparkSession, sale_count)
+    categorised = lookup_join(sales, product_categories(raw_products), "product_id", tasks=tasks)
+    per_buyer = group_in_tasks(categorised, "customer_id", buyer_totals, len(GRAINS) * sale_count, like=sales)
     return per_buyer.groupBy("grain", "order_month", "category").agg(
         F.sum("sales").alias("order_rows"),
         F.count("customer_id").alias("buyers"),

@@ -10,8 +10,9 @@ from martworks.models.profiles import with_profile_as_of
 from martworks.models.staging import stg_customer_profile_history, stg_orders
 from martworks.operators.incremental import after_high_water_mark
 from martworks.queries import all_queries
+from martworks.reports.revenue import GRAINS, revenue_rollup
 from martworks.sources.raw import read_raw
-from tests.helpers import day, frame, plan_of
+from tests.helpers import bag, day, fixed_tasks, frame, order, plan_of
 
 
 @pytest.fixture
@@ -58,3 +59,13 @@ def test_latest_rows_are_picked_before_the_shuffle(orders):
 
 def test_a_run_log_is_parsed_once(spark, odd_dir):
     assert plan_of(all_queries()["run_log_failures"](spark, odd_dir)).count("from_json") == 1
+
+
+@pytest.mark.parametrize("sales", [100, 200])
+def test_the_revenue_rollup_joins_and_groups_in_tasks_that_follow_the_sales(spark, task_rows, sales):
+    orders = frame(spark, "raw_orders", [order(key, customer=key // 2, product=key) for key in range(sales)])
+    products = frame(spark, "raw_products", [(key, "Kite", "Toys", 100, True) for key in range(sales)])
+    report = revenue_rollup(orders, products)
+    assert fixed_tasks(plan_of(report), "product_id") * task_rows >= sales
+    assert fixed_tasks(plan_of(report), "customer_id") * task_rows >= len(GRAINS) * sales
+    assert bag(report.drop("order_month", "category")) == bag((grain, sales, sales // 2, sales) for grain in GRAINS)
