@@ -36,9 +36,10 @@ def recommend_products(raw_orders: DataFrame, raw_products: DataFrame, cutoff: d
         F.min("category").alias("category"), F.bool_or("is_active").alias("is_active")
     )
     bought = past.select("customer_id", "product_id")
-    pairs = group_in_tasks(bought, bought.columns, lambda rows: rows.distinct())
-    owned = lookup_join(pairs, catalogue, "product_id", like=bought).withColumn("category", category_key("category"))
-    owned = materialize(owned)
+    sale_count = bought.count()
+    pairs = group_in_tasks(bought, bought.columns, lambda rows: rows.distinct(), sale_count)
+    owned = lookup_join(pairs, catalogue, "product_id", like=bought, tasks=task_count(bought.sparkSession, sale_count))
+    owned = materialize(owned.withColumn("category", category_key("category")))
     shelves, purchases = materialize(_shelves(owned)), owned.count()
 
     tastes = materialize(group_in_tasks(owned, "customer_id", _tastes, 2 * purchases))

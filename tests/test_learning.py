@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from martworks.learning import recommendations
 from martworks.learning.cancellations import predict_cancellations
 from martworks.learning.forecast import forecast_daily_sales
 from martworks.learning.price_units import infer_price_units
@@ -15,7 +16,7 @@ from martworks.learning.repeat_buyers import predict_repeat_purchases
 from martworks.queries import predictions
 from martworks.queries.shared_sql import SALES
 from martworks.sources.raw import read_raw
-from tests.helpers import bag, duck, frame
+from tests.helpers import bag, duck, fixed_tasks, frame, order, plan_of, stored_plans
 
 CUTOFF = date(2025, 10, 1)
 PURCHASES = f"(FROM {SALES} WHERE customer_id IS NOT NULL AND product_id IS NOT NULL)"
@@ -154,3 +155,13 @@ def test_odd_prices_get_a_chance_that_ignores_held_out_flags(spark, odd_dir):
     assert predicted.total() == prices.where("product_id IS NOT NULL AND price > 0").count()
     assert all(0 <= chance <= 1 for _, chance in predicted)
     assert bag(infer_price_units(flipped, held_out).select("product_id", "p_dollar")) == predicted
+
+
+def test_recommendations_are_made_in_tasks_that_follow_the_purchases(spark, task_rows, monkeypatch):
+    orders = [order(key, customer=key, product=key % 2) for key in range(100)]
+    products = frame(spark, "raw_products", [(key, "Kite", "Toys", 100, True) for key in range(2)])
+    plans = stored_plans(monkeypatch, recommendations)
+    found = recommend_products(frame(spark, "raw_orders", orders), products, CUTOFF, count=1)
+    assert bag(found) == bag((key, 1, 1 - key % 2) for key in range(100))
+    for plan, key in [(plans[0], "customer_id"), (plans[0], "product_id"), (plan_of(found), "customer_id")]:
+        assert fixed_tasks(plan, key) * task_rows >= len(orders)
