@@ -2,7 +2,8 @@
 
 A shuffle join would move the whole table for every batch. So the batch is measured first. The range of
 its keys reaches the table's scan, and keys that prove to be few are broadcast, which leaves the table's
-rows where they are. Only a batch beyond that bound is joined by a shuffle.
+rows where they are. Only a batch beyond that bound is joined by a shuffle. Keys compress too well for their
+bytes to size its tasks, so these follow from the number of rows.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql.types import NumericType, StructField
 
 from martworks.functions.columns import Names, as_names, filled
 from martworks.functions.times import literal
+from martworks.operators.grouping import group_in_tasks, task_count
 from martworks.operators.skew import lookup_join
 from martworks.session import is_small
 
@@ -34,6 +36,7 @@ class KeySet:
     """The keys of a batch, and the ``partitions``, as text, that its rows fall into. See ``measure_keys``."""
 
     keys: DataFrame
+    batch_rows: int
     is_broadcast: bool
     in_range: Column
     partitions: frozenset[str | None]
@@ -51,10 +54,13 @@ class KeySet:
         return self.matching(rows) if self.is_broadcast else rows.where(self.in_range)
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        key = self.keys.columns
         if self.is_broadcast:
-            joined = rows.join(F.broadcast(self.keys), self.keys.columns, how)
+            joined = rows.join(F.broadcast(self.keys), key, how)
         else:
-            joined = lookup_join(rows, self.keys.distinct(), self.keys.columns, how)
+            size = self.batch_rows + rows.count()
+            once_each = group_in_tasks(self.keys, key, lambda part: part.distinct(), size)
+            joined = lookup_join(rows, once_each, key, how, tasks=task_count(rows.sparkSession, size))
         return joined.select(*rows.columns)
 
 
@@ -65,6 +71,7 @@ def measure_keys(batch: DataFrame, key: Names, partition: Column | None = None)
     measures = (
         batch.groupBy((F.lit(None) if partition is None else partition).alias("partition"))
         .agg(
+            F.count("*").alias("rows"),
             F.sum(sum(map(_field_bytes, keys.schema), F.lit(ROW_BYTES))).alias("bytes"),
             F.array_compact(F.array(F.min(key[0]), F.max(key[0]))).alias("ends"),
         )
@@ -74,6 +81,7 @@ def measure_keys(batch: DataFrame, key: Names, partition: Column | None = None)
     ends = [end for measure in measures for end in measure.ends]
     return KeySet(
         keys,
+        batch_rows=sum(measure.rows for measure in measures),
         is_broadcast=sum(measure.bytes or 0 for measure in measures) <= MAX_BROADCAST_BYTES,
         in_range=F.col(key[0]).between(literal(min(ends)), literal(max(ends))) if ends else F.lit(False),
         partitions=frozenset(measure.partition for measure in measures),

@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from martworks.operators import keys
+from martworks.operators.incremental import row_differences
 from martworks.operators.keys import measure_keys, narrowed_to
 from martworks.sources.raw import read_raw
-from tests.helpers import bag, day, frame, plan_of
+from tests.helpers import bag, day, fixed_tasks, frame, plan_of
 
 VALUES = {
     "BIGINT": [-(2**40), -1, 0, 7, 2**40],
@@ -54,3 +55,19 @@ def test_a_large_lookup_is_narrowed_to_the_keys_of_the_batch(spark):
     batch, small, large = frame(spark, "id BIGINT", [(3,), (3,), (None,), (70,)]), spark.range(99), spark.range(10**7)
     assert narrowed_to(small, batch, "id") is small
     assert bag(narrowed_to(large, batch, "id")) == bag([(3,), (70,)])
+
+
+def test_keys_too_many_to_broadcast_are_joined_in_tasks_that_follow_the_rows(spark, task_rows):
+    stored = frame(spark, "key BIGINT", [(key,) for key in [*range(150), None]])
+    arriving = measure_keys(frame(spark, "key BIGINT", [(key,) for key in [*range(25), None] * 2]), "key")
+    assert fixed_tasks(plan_of(arriving.others(stored)), "key") * task_rows >= 200
+    assert bag(arriving.others(stored)) == bag((key,) for key in [*range(25, 150), None])
+    assert bag(arriving.matching(stored)) == bag((key,) for key in range(25))
+
+
+def test_whole_rows_are_compared_in_tasks_that_follow_their_number(spark, task_rows):
+    stored = frame(spark, "key BIGINT", [(key,) for key in [*range(100), None, None]])
+    expected = frame(spark, "key BIGINT", [(key,) for key in [*range(100), 7, None]])
+    differences = row_differences(stored, expected)
+    assert fixed_tasks(plan_of(differences), "key") * task_rows >= 200
+    assert bag(differences) == bag([(None, 1), (7, -1)])
