Read each delivery once in dim_customers_incremental

Symptom: Every run after the first scanned its delivery four times and repeated its key matches against the stored tables.
Evidence: 40,039,134 rows read for 3,039,175 orders, with 91 file scans, 51 exchanges and 44 broadcasts in the plans; a keyed read of a revisions table held its match three times.
Fix: Keep the valid delivery for the run and take from it only the resent order ids and distinct buyers; a revisions table now reads chosen keys, and writes a rebuild's differences, in one pass.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1550 -> 896 s, shuffle 7.77 -> 4.08 GB, spill 0.00 -> 0.00 GB, read 9.33 -> 7.14 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 336 -> 402 MB; at 6 GB of input CPU 6238 -> 3412 s, shuffle 45.85 -> 28.33 GB, spill 1.62 -> 0.02 GB, read 57.51 -> 44.38 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 940 -> 705 MB; with hot keys, at 1 GB of input CPU 1501 -> 864 s, shuffle 7.49 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 9.18 -> 7.07 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 336 -> 392 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from martworks.models.marts import lifetime_figures
 from martworks.models.orders import latest_orders, valid_orders
 from martworks.models.staging import stg_orders
-from martworks.operators.keys import measure_keys
+from martworks.operators.keys import distinct_keys, measure_keys
 from martworks.session import cached, materialize
 from martworks.warehouse import RevisedTable
 from martworks.warehouse.layers import MARTS, STATE, Warehouse
@@ -28,13 +28,19 @@ def update_customer_figures(warehouse: Warehouse, delivery: DataFrame, name: str
     if not figures.exists():
         figures.replace(_figures(latest.read()))
 
-    arriving = measure_keys(valid_orders(delivery), "order_id")
-    rivals = materialize(latest.read(arriving).unionByName(valid_orders(delivery)))
-    buyers = measure_keys(rivals, "customer_id")
-    with cached(latest_orders(rivals)) as winners:
-        orders = arriving.others(buyers.narrow(latest.read())).unionByName(winners)
-        figures.rebuild(buyers, buyers.matching(_figures(orders)))
-        latest.revise(winners)
+    with cached(valid_orders(delivery)) as arrived:
+        stored = materialize(latest.read(measure_keys(arrived, "order_id")))
+        rivals = stored.unionByName(arrived)
+        # Most orders are new and buyers repeat, so these keys can be broadcast even when the delivery's cannot.
+        resent = measure_keys(stored, "order_id")
+        buyers = measure_keys(materialize(distinct_keys(rivals, "customer_id")), "customer_id")
+        with cached(latest_orders(rivals)) as winners:
+            recomputed = _figures(resent.others(buyers.narrow(latest.read())).unionByName(winners))
+            if not buyers.is_broadcast:
+                # A match by shuffle counts and samples its rows before it joins them.
+                recomputed = materialize(recomputed)
+            figures.rebuild(buyers, buyers.matching(recomputed))
+            latest.revise(winners)
     return figures
 
 

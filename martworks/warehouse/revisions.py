@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from martworks.functions.columns import Names, as_names
 from martworks.operators.keys import KeySet
-from martworks.session import cached
 from martworks.warehouse import ddl
 from martworks.warehouse.layers import STATE, Warehouse
 from martworks.warehouse.tables import Table, by_batch
@@ -34,6 +33,11 @@ SELECT * EXCEPT (age)
 FROM (SELECT *, rank() OVER (PARTITION BY {key} ORDER BY batch_no DESC) AS age FROM {log} WHERE batch_no > 0)
 WHERE age = 1
 """
+# The current rows in one scan. It shuffles the base rows too, so it is for some keys and not for the whole table.
+_CURRENT_ROWS_OF_KEYS = """
+SELECT {columns} FROM (SELECT *, max(batch_no) OVER (PARTITION BY {key}) AS _newest FROM {log})
+WHERE batch_no = _newest AND NOT is_removed
+"""
 
 
 @dataclass(frozen=True)
@@ -58,7 +62,9 @@ class RevisedTable:
 
     def read(self, among: KeySet | None = None) -> DataFrame:
         """The current rows, or only those with some keys, which are then picked before any revision is weighed."""
-        return self.view.read() if among is None else self._select(_CURRENT_ROWS, among.matching(self._stored()))
+        if among is None:
+            return self.view.read()
+        return self._select(_CURRENT_ROWS_OF_KEYS, among.matching(self._stored()))
 
     def frozen(self) -> DataFrame:
         """Like ``read``, but tied to the present files, so that later writes don't change the result."""
@@ -71,11 +77,14 @@ class RevisedTable:
         return self.read()
 
     def revise(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
-        """Let ``rows`` replace all rows with their keys, and drop the other keys in ``removed``, as one change."""
+        """Let ``rows`` replace all rows with their keys, and drop the other keys in ``removed``, as one change.
+
+        If both come from one query, ``rows`` can mark the keys to drop itself, in a column ``is_removed``.
+        """
+        changes = rows if "is_removed" in rows.columns else rows.withColumn("is_removed", F.lit(False))
         if not self.exists():
-            self.replace(rows)
+            self.replace(changes.where("NOT is_removed").drop("is_removed"))
             return
-        changes = rows.withColumn("is_removed", F.lit(False))
         if removed is not None:
             marks = removed.select(*as_names(self.key), F.lit(True).alias("is_removed"))
             changes = changes.unionByName(marks, allowMissingColumns=True)
@@ -89,8 +98,9 @@ class RevisedTable:
         key, old, new = as_names(self.key), F.col("old"), F.col("new")
         sides = {"old": self.read(among), "new": rows}
         before, after = (side.select(*key, F.struct(*rows.columns).alias(name)) for name, side in sides.items())
-        with cached(before.join(after, key, "full").where(~old.eqNullSafe(new))) as differing:
-            self.revise(differing.where(new.isNotNull()).select("new.*"), differing.where(new.isNull()))
+        differing = before.join(after, key, "full").where(~old.eqNullSafe(new))
+        values = [new[name].alias(name) for name in rows.columns if name not in key]
+        self.revise(differing.select(*key, *values, new.isNull().alias("is_removed")))
 
     def compact(self, rebase_share: float = 0.0) -> None:
         """Fold the revisions into one, or into the base rows if they are more than ``rebase_share`` of those."""

@@ -56,6 +56,13 @@ def task_rows(spark, monkeypatch):
         yield 20
 
 
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_match(request, monkeypatch):
+    """Run a test once for each way in which the keys of a batch can meet a stored table."""
+    if request.param == "shuffled":
+        monkeypatch.setattr(keys, "MAX_BROADCAST_BYTES", 0)
+
+
 @pytest.fixture
 def csv_folder(tmp_path):
     folder = tmp_path / "feeds"

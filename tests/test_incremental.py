@@ -12,7 +12,7 @@ from martworks.plans.facts import backfill_months, drift_by_month, load_new_fact
 from martworks.plans.quarantine import quarantine_orders
 from martworks.sources.raw import read_raw
 from martworks.warehouse import RevisedTable
-from tests.helpers import Stop, bag, customer, day, frame, order
+from tests.helpers import Stop, bag, counted, customer, day, frame, order
 
 FIRST = [order(1, 1), order(2, 35, status="pending")]
 LATER = [order(3, 36), order(1, 37), order(4, 35), order(5, 2), order(2, 35), order(6, None)]
@@ -135,6 +135,26 @@ def test_a_moved_order_leaves_its_former_buyer_even_after_a_stop_between_the_wri
     assert deliver(*corrections, order(1, 1, customer=1)) == expected
 
 
+def test_customer_figures_read_a_delivery_once(spark, warehouse, either_match):
+    customer_jobs.update_customer_figures(warehouse, frame(spark, "raw_orders", [order(1), order(2)]))
+    delivery, reads = counted(frame(spark, "raw_orders", [order(2, 2, customer=2), order(3, 2)]))
+    figures = customer_jobs.update_customer_figures(warehouse, delivery)
+    assert bag(figures.read().select("customer_id", "total_orders")) == bag([(1, 2), (2, 1)])
+    assert reads.value == 2
+
+
+def test_customer_figures_take_nulls_copies_stale_rows_and_empty_deliveries(spark, warehouse, either_match):
+    def deliver(*rows):
+        return bag(customer_jobs.update_customer_figures(warehouse, frame(spark, "raw_orders", rows)).read())
+
+    deliver(order(1, 5, customer=1), order(2, 5, customer=None), order(3, 5, customer=3))
+    moved = [order(1, 6, customer=None), order(2, None, customer=2, cents=None, loaded=6)]
+    ignored = [order(None, 6, customer=3), order(3, 4, customer=4), order(3, 6, status=None)]
+    expected = bag([(2, 1, Decimal("0.00"), None, None), (3, 1, Decimal("1.00"), day(5), day(5))])
+    assert deliver(*moved, *moved, *ignored) == expected
+    assert deliver() == expected
+
+
 def test_clean_and_quarantined_rows_together_are_the_input(spark, warehouse, odd_dir):
     orders = read_raw(spark, odd_dir, "raw_orders")
     for _ in range(2):

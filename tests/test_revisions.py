@@ -18,7 +18,7 @@ from martworks.streaming.orders import upsert_arriving_orders
 from martworks.streaming.profiles import update_profile_versions
 from martworks.streaming.totals import update_customer_totals
 from martworks.warehouse import RevisedTable, by_batch, revisions, writes
-from tests.helpers import bag, frame
+from tests.helpers import bag, frame, plan_of
 
 COLUMNS = "key INT, value INT"
 
@@ -41,6 +41,26 @@ def test_revisions_and_removals_read_like_a_dictionary_through_every_fold(spark,
     assert bag(table.read(some)) == bag(row for row in expected.items() if row[0] < 10)
 
 
+def test_some_keys_are_read_in_one_scan_with_all_their_newest_rows(spark, warehouse, either_match):
+    table = RevisedTable(warehouse, "values", "marts", "key")
+    table.replace(frame(spark, COLUMNS, [(1, None), (1, None), (2, 0), (3, 0), (4, 0), (5, 0)]))
+    table.revise(frame(spark, COLUMNS, [(2, 1), (2, 1)]), frame(spark, "key INT", zip([3, 4])))
+    table.revise(frame(spark, COLUMNS, [(4, 2)]))
+    some = table.read(measure_keys(frame(spark, "key INT", zip([1, 1, 2, 3, 4, None])), "key"))
+    assert plan_of(some).count("FileScan") == 1
+    assert bag(some) == bag([(1, None), (1, None), (2, 1), (2, 1), (4, 2)])
+
+
+def test_a_rebuild_writes_just_the_changed_rows_and_the_removals(spark, warehouse):
+    table = RevisedTable(warehouse, "values", "marts", "key")
+    table.replace(frame(spark, COLUMNS, [(1, None), (2, 0), (3, None), (5, 0)]))
+    some = measure_keys(frame(spark, "key INT", zip(range(5))), "key")
+    table.rebuild(some, frame(spark, COLUMNS, [(1, None), (2, None), (4, 1)]))
+    written = warehouse.table("values_revisions", "state", by_batch(1)).read(["1"])
+    assert bag(written) == bag([(2, None, False), (3, None, True), (4, 1, False)])
+    assert bag(table.read()) == bag([(1, None), (2, None), (4, 1), (5, 0)])
+
+
 @pytest.mark.parametrize(
     ("job", "source", "is_stream"),
     [
