Compute each batch's change log once in stream_profile_scd2

Symptom: Every batch after the first was scanned six times, and its customers' log was read and deduplicated twice.
Evidence: 6,623,487 rows read for 523,487 log rows; the log's stages ran again at the append, because registering partitions that already exist drops the cached result.
Fix: Keep the cleaned batch while it is merged, and let an append register only missing partitions so that the cached log lasts until it is written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 842 -> 696 s, shuffle 4.83 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 6.95 -> 4.54 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 232 -> 265 MB; at 6 GB of input CPU 2892 -> 2164 s, shuffle 35.41 -> 28.52 GB, spill 0.00 -> 0.00 GB, read 52.27 -> 33.15 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 419 -> 419 MB; with hot keys, at 1 GB of input CPU 840 -> 656 s, shuffle 4.83 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 6.80 -> 4.81 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 232 -> 265 MB.

@@ -203,7 +203,9 @@ class Table:
         if self.partitioning:
             # Registered first, or a stop could leave files that no reader sees until a later append.
             partitions = self.partitioning.values_in(rows) if partitions is None else partitions
-            self._alter_partitions("ADD IF NOT EXISTS", " ", [self._spec(value) for value in partitions])
+            # Even adding a partition that is there would drop every cached result that was read from the table.
+            missing = set(partitions) - self.partitions()
+            self._alter_partitions("ADD IF NOT EXISTS", " ", [self._spec(value) for value in missing])
         self.laid_out(rows).write.insertInto(self.name)
         self.spark.catalog.refreshTable(self.name)
 

@@ -11,7 +11,7 @@ from martworks.operators.snapshots import snapshot_check
 from martworks.plans.history import Snapshot, merge_profile_changes, snapshot_extracts
 from martworks.queries.history import CUSTOMER_PROFILE_SNAPSHOT_SQL
 from martworks.sources.raw import read_raw
-from tests.helpers import bag, day, duck, frame
+from tests.helpers import bag, counted, day, duck, frame
 
 SPEC = ChangeLog("key", ["state"], "at", tie_breakers=["seq"])
 LOGS = {
@@ -78,6 +78,20 @@ def test_a_late_row_revives_a_collapsed_repeat_and_a_repeated_run_changes_nothin
     assert warehouse.read("customer_profile_versions_log", "state").count() == 4
 
 
+def test_a_delivery_with_nulls_and_copies_is_spliced_in_with_one_read(spark, warehouse, either_match):
+    def deliver(*entries):
+        rows = [(key, name, None, None, at and day(at), day(9)) for key, name, at in entries]
+        delivery, reads = counted(frame(spark, "raw_customer_profile_history", rows))
+        table = merge_profile_changes(warehouse, delivery)
+        return bag(table.read().select("customer_id", "full_name", "valid_from", "valid_to")), reads.value
+
+    deliver((1, "A", 1), (1, None, 5))
+    late = [(1, None, 3), (1, None, 3), (None, "B", 2), (1, "B", None), (1, "A", 1)]
+    spliced = bag([(1, "A", day(1), day(3)), (1, None, day(3), None)])
+    assert deliver(*late) == (spliced, len(late))
+    assert deliver() == (spliced, 0)
+
+
 def current(spark, states, note=""):
     return frame(spark, "key INT, state STRING, note STRING", [(key, state, note) for key, state in states])
 

@@ -12,13 +12,14 @@ from martworks.models.staging import stg_customers
 from martworks.operators.keys import measure_keys
 from martworks.plans.customers import update_customer_figures
 from martworks.plans.history import merge_profile_changes
+from martworks.session import cached
 from martworks.sources.landing import deliveries, land, read_landed
 from martworks.sources.raw import read_raw
 from martworks.streaming.orders import upsert_arriving_orders
 from martworks.streaming.profiles import update_profile_versions
 from martworks.streaming.totals import update_customer_totals
 from martworks.warehouse import RevisedTable, by_batch, revisions, writes
-from tests.helpers import bag, frame, plan_of
+from tests.helpers import bag, counted, frame, plan_of
 
 COLUMNS = "key INT, value INT"
 
@@ -91,3 +92,14 @@ def test_earlier_batches_fold_into_few_partitions_and_a_replay_changes_nothing(s
         writes.store_batch(table, frame(spark, COLUMNS, [(-number, number)]), number, "key", stamp=f"batch {number}")
     assert (table.partitions(), table.stamp()) == ({"0", "9", "12"}, "batch 12")
     assert bag(table.read()) == bag((-number, number) for number in set(numbers))
+
+
+def test_an_append_does_not_recompute_rows_cached_from_its_own_table(spark, warehouse):
+    table = warehouse.table("log", "state", warehouse.by_key("key"))
+    stored, reads = counted(table.replace(frame(spark, COLUMNS, [(1, 0), (None, 0)])))
+    with cached(stored):
+        stored.count()
+        table.append(stored)
+    assert reads.value == 2
+    table.append(frame(spark, COLUMNS, [(key, 1) for key in range(20)]))
+    assert bag(table.read()) == bag([(1, 0), (None, 0)] * 2 + [(key, 1) for key in range(20)])
