@@ -37,12 +37,18 @@ def upsert_arriving_orders(
         named = fct_orders(stg_orders(latest, keep=["amount_cents", "loaded_at"]), buyers, keep=DELIVERY_COLUMNS)
         return named.withColumn("ordered_on", day_of("ordered_at"))
 
+    def store_latest(rows: DataFrame) -> None:
+        with cached(latest_orders(rows)) as winners:
+            table.revise(facts(winners), rebalance=False)
+
     def apply(batch: DataFrame, _: int) -> None:
-        if table.exists():
-            rivals = table.read(measure_keys(valid_orders(batch), "order_id"))
-            batch = rivals.select(*batch.columns).unionByName(batch)
-        with cached(latest_orders(batch)) as winners:
-            table.revise(facts(winners))
+        if not table.exists():
+            store_latest(batch)
+            return
+        # Each use of a stream's batch would read all columns of its files again, even to get just the ids.
+        with cached(valid_orders(batch)) as arrived:
+            rivals = table.read(measure_keys(arrived, "order_id"))
+            store_latest(rivals.select(*batch.columns).unionByName(arrived))
 
     maintain(table.view, orders, apply)
     return table

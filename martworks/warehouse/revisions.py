@@ -76,10 +76,11 @@ class RevisedTable:
         self.warehouse.publish_view(self.label, self.layer, self._sql(_CURRENT_ROWS, self._log(0).name, rows.columns))
         return self.read()
 
-    def revise(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
+    def revise(self, rows: DataFrame, removed: DataFrame | None = None, *, rebalance: bool = True) -> None:
         """Let ``rows`` replace all rows with their keys, and drop the other keys in ``removed``, as one change.
 
         If both come from one query, ``rows`` can mark the keys to drop itself, in a column ``is_removed``.
+        The change is shuffled into few files. Turn ``rebalance`` off where a shuffle has just sized its tasks.
         """
         changes = rows if "is_removed" in rows.columns else rows.withColumn("is_removed", F.lit(False))
         if not self.exists():
@@ -89,7 +90,7 @@ class RevisedTable:
             marks = removed.select(*as_names(self.key), F.lit(True).alias("is_removed"))
             changes = changes.unionByName(marks, allowMissingColumns=True)
         batch_no = 1 + max(map(int, self._log(0).partitions()), default=0)
-        self._log(batch_no).replace_partitions(changes.hint("rebalance"), [str(batch_no)])
+        self._log(batch_no).replace_partitions(changes.hint("rebalance") if rebalance else changes, [str(batch_no)])
         if batch_no >= MAX_REVISIONS:
             self.compact(REBASE_SHARE)
 

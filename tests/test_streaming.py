@@ -13,7 +13,8 @@ from martworks.session import changed_settings, shuffle_partitions
 from martworks.sources.landing import deliveries, land, read_landed
 from martworks.sources.raw import read_raw
 from martworks.streaming import alerts, orders, profiles, runner, signups, totals
-from tests.helpers import Stop, bag, customer, day, duck, frame, order, stated_sql
+from martworks.warehouse import Table
+from tests.helpers import Stop, bag, counted, customer, day, duck, frame, order, plan_of, stated_sql
 
 JOBS = {
     streams.load_orders_on_arrival: (orders.upsert_arriving_orders, ["raw_orders"]),
@@ -77,6 +78,32 @@ def test_a_restart_reads_only_new_files_and_an_old_delivery_sets_no_order_back(s
         run()
 
 
+def test_a_batch_with_nulls_and_copies_is_read_once_and_not_shuffled_to_be_written(
+    spark, warehouse, tmp_path, monkeypatch, either_match
+):
+    accounts = [customer(1), customer(2, None), customer(2, None), customer(None)]
+    landing, customers = str(tmp_path / "landing"), stg_customers(frame(spark, "raw_customers", accounts))
+    plans, write = [], Table._write
+
+    def record_and_write(table, rows):
+        plans.append(plan_of(rows))
+        return write(table, rows)
+
+    def deliver(*rows):
+        land(frame(spark, "raw_orders", rows), landing)
+        stream, reads = counted(read_landed(spark, landing, "raw_orders"))
+        table = orders.upsert_arriving_orders(warehouse, stream, customers)
+        return bag(table.read().select("order_id", "customer_id", "full_name")), reads.value
+
+    monkeypatch.setattr(Table, "_write", record_and_write)
+    deliver(order(1, 5, customer=2), order(2, 5, customer=2))
+    later = [order(1, 4), order(1, 6, status=None), order(2, 6), order(2, 6), order(3, customer=None), order(None)]
+    expected = bag([(1, 2, None), (1, 2, None), (2, 1, "Ada Byron"), (3, None, None)])
+    assert deliver(*later) == (expected, len(later))
+    assert deliver() == (expected, 0)
+    assert plans and "REBALANCE" not in "".join(plans)
+
+
 def test_an_order_is_stuck_once_other_orders_move_the_clock_past_its_due_time(spark, warehouse, tmp_path):
     def deliver(*rows):
         land(frame(spark, "raw_orders", rows), str(tmp_path / "landing"))
